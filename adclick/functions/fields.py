@@ -1,5 +1,7 @@
 """Reading the text fields of logs and lookups."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,19 @@ from adclick.schema import NUMBER_FIELDS
 _INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 
+def has_content(line: str) -> Column:
+    """Whether a line holds more than spaces and tabs. A null line does not."""
+    return F.expr(f"`{line}` IS NOT NULL AND `{line}` RLIKE r'[^ \\t]'")
+
+
+def named_fields(pieces: str, names: Sequence[str]) -> list[Column]:
+    """The pieces of a split line, named by position. Empty and missing ones are null."""
+    return [
+        F.expr(f"nullif(get(`{pieces}`, {place}), '') AS `{name}`")
+        for place, name in enumerate(names)
+    ]
+
+
 def text(name: str) -> Column:
     """The field exactly as written, or null if it is empty."""
     return F.expr(f"nullif(`{name}`, '') AS `{name}`")

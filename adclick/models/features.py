@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adclick.functions.literals import constant, sql_text
+from adclick.functions.literals import constant, sql_numbers, sql_text
 from adclick.operators.encoding import Vocabulary
 from adclick.schema import FEATURE_BLOCKS
 
@@ -52,14 +52,14 @@ class FeatureSpace:
         ]
         return F.expr(f"array({', '.join(categories + numbers)})")
 
-    def feature_of(self, slot: Column) -> Column:
-        """One number per feature: the thresholds of a column are tried together or not at all."""
+    def feature_of(self, slot: str) -> str:
+        """SQL for one number per feature, so that a column's thresholds are tried together."""
         if not self.thresholds:
             return slot
         first = self.vocabulary.n_slots
         columns = [column for column, _ in self.thresholds]
-        leaders = constant([first + columns.index(column) for column in columns], "ARRAY<BIGINT>")
-        return F.when(slot < first, slot).otherwise(F.get(leaders, (slot - first).cast("int")))
+        leaders = sql_numbers([first + columns.index(column) for column in columns], "BIGINT")
+        return f"if({slot} < {first}, {slot}, get({leaders}, int({slot} - {first})))"
 
     def describe(self, slots: Collection[int]) -> dict[int, tuple[str, str]]:
         """The (column, category) of the few slots that a model tests."""

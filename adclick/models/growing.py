@@ -14,10 +14,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from adclick.functions.literals import constant
+from adclick.functions.literals import sql_numbers
 from adclick.models.features import NO_SLOT
 from adclick.models.training_data import TrainingData
 from adclick.models.trees import Forest, Node, NodeIndex, Split
@@ -58,19 +58,17 @@ DEFAULT_FOREST = ForestSettings()
 SINGLE_TREE = ForestSettings(n_trees=1, slot_share=1, bootstrap=False, exact=True)
 
 
-def with_split_gain(slots: DataFrame, n_all: Column, mean_all: Column) -> DataFrame:
-    """Add mean_set, mean_rest and gain to rows of n_set and sum_set that leave some rest.
+def with_split_gain(slots: DataFrame) -> DataFrame:
+    """Add mean_set, mean_rest and gain to rows of n_set, sum_set, n_all and mean_all.
 
-    The gain, p * (1 - p) * (mean_set - mean_rest)^2, is the variance that the split removes.
+    With p = n_set / n_all, the gain is p * (1 - p) * (mean_set - mean_rest)^2: the label
+    variance that splitting on the slot removes.
     """
-    n_set, sum_set = F.col("n_set"), F.col("sum_set")
-    share = n_set / n_all
-    means = {
-        "mean_set": sum_set / n_set,
-        "mean_rest": F.try_divide(n_all * mean_all - sum_set, n_all - n_set),
-    }
-    gain = share * (1 - share) * F.expr("pow(mean_set - mean_rest, 2)")
-    return slots.withColumns(means).withColumn("gain", gain)
+    return slots.selectExpr(
+        "*",
+        "sum_set / n_set AS mean_set",
+        "try_divide(n_all * mean_all - sum_set, n_all - n_set) AS mean_rest",
+    ).selectExpr("*", "n_set / n_all * (1 - n_set / n_all) * pow(mean_set - mean_rest, 2) AS gain")
 
 
 def grow_forests(
@@ -95,10 +93,6 @@ def _bootstrap_weights() -> list[int]:
     return [sum(limit < (draw + 0.5) / _DRAWS for limit in cumulative) for draw in range(_DRAWS)]
 
 
-def _draw(*keys: Column | str) -> Column:
-    return F.xxhash64(*keys).bitwiseAND(_DRAWS - 1).cast("int")
-
-
 class _Growth:
     """The trees of several forests, all grown down to `depth`."""
 
@@ -112,7 +106,9 @@ class _Growth:
         self.data = data
         self.settings = settings
         self.depth = 0
-        self.trees = [{1: Node(0, None)} for _ in range(len(held_out) * settings.n_trees)]
+        # With very few rows a tree's sample can be empty. Its root then keeps the overall mean.
+        root = self._node(0, data.labels.mean)
+        self.trees = [{1: root} for _ in range(len(held_out) * settings.n_trees)]
         self.at_roots = self._sample(examples, held_out)
 
     def count_level(self) -> None:
@@ -143,42 +139,47 @@ class _Growth:
         labels = self.data.labels
         return Node(n_rows, min(max(mean, labels.lowest), labels.highest))
 
+    def _draw(self, *keys: str) -> str:
+        return f"int(xxhash64({self.settings.seed}, {', '.join(keys)}) & {_DRAWS - 1})"
+
     def _sample(self, examples: DataFrame, held_out: Sequence[int | None]) -> DataFrame:
         """Each example at the root of every tree that learns from it, with its weight there."""
         n_trees = self.settings.n_trees
-        unseen_folds = constant([fold for fold in held_out for _ in range(n_trees)], "ARRAY<INT>")
-        rooted = examples.select("*", F.posexplode(unseen_folds).alias("node", "unseen_fold"))
-
-        weight = F.col("n_rows")
+        unseen_folds = sql_numbers([fold for fold in held_out for _ in range(n_trees)], "INT")
+        weight = "n_rows"
         if self.settings.bootstrap:
-            draw = _draw(F.lit(self.settings.seed), "row_key", F.col("node") % n_trees)
-            weight *= F.get(constant(_bootstrap_weights(), "ARRAY<INT>"), draw)
-        seen = rooted.where("fold IS DISTINCT FROM unseen_fold")
-        return seen.select("node", "slots", "label", weight.alias("weight")).where("weight > 0")
+            draw = self._draw("row_key", f"node % {n_trees}")
+            weight += f" * get({sql_numbers(_bootstrap_weights(), 'INT')}, {draw})"
+        return (
+            examples.selectExpr("*", f"posexplode({unseen_folds}) AS (node, unseen_fold)")
+            .where("fold IS DISTINCT FROM unseen_fold")
+            .selectExpr("node", "slots", "label", f"{weight} AS weight")
+            .where("weight > 0")
+        )
 
     def _candidate_splits(self, index: NodeIndex) -> DataFrame:
         """The gain of every slot that is tried at, and set within, one of the deepest nodes."""
         settings = self.settings
         depth = index.at_node([node_id.bit_length() - 1 for _, node_id, _ in index.entries], "INT")
+        n_all = index.at_node([node.n_rows for node in index.nodes], "BIGINT")
+        mean_all = index.at_node([node.mean for node in index.nodes], "DOUBLE")
         node_key = index.at_node(
             [tree_no % settings.n_trees * 2**32 + node_id for tree_no, node_id, _ in index.entries],
             "BIGINT",
         )
-        slot = F.explode(F.when(depth == self.depth, F.col("slots"))).alias("slot")
-        draw = _draw(F.lit(settings.seed), node_key, self.data.features.feature_of(F.col("slot")))
-        sums = (
+        draw = self._draw(node_key, self.data.features.feature_of("slot"))
+        open_slots = f"if({depth} = {self.depth}, slots, NULL)"
+        return (
             index.descend(self.at_roots)
-            .select("node", "weight", "label", slot)
-            .where((F.col("slot") != NO_SLOT) & (draw < math.ceil(settings.slot_share * _DRAWS)))
+            .selectExpr("node", "weight", "label", f"explode({open_slots}) AS slot")
+            .where(f"slot != {NO_SLOT} AND {draw} < {math.ceil(settings.slot_share * _DRAWS)}")
             .groupBy("node", "slot")
             .agg(F.expr("sum(weight) AS n_set"), F.expr("sum(weight * label) AS sum_set"))
+            .selectExpr("*", f"{n_all} AS n_all", f"{mean_all} AS mean_all")
+            .where(f"least(n_set, n_all - n_set) >= {settings.min_leaf_rows}")
+            .transform(with_split_gain)
         )
 
-        n_all = index.at_node([node.n_rows for node in index.nodes], "BIGINT")
-        mean_all = index.at_node([node.mean for node in index.nodes], "DOUBLE")
-        smaller_side = F.least("n_set", n_all - F.col("n_set"))
-        return with_split_gain(sums.where(smaller_side >= settings.min_leaf_rows), n_all, mean_all)
-
     def _best_splits(self, candidates: DataFrame) -> list[Row]:
         if self.settings.exact:
             highest = candidates.groupBy("node").agg(F.max("gain").alias("merit"))

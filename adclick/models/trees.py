@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adclick.functions.literals import constant
+from adclick.functions.literals import sql_numbers
 
 
 @dataclass(frozen=True)
@@ -23,7 +23,7 @@ class Node:
     """The number and mean label of the training rows that reached a node, and its split."""
 
     n_rows: int
-    mean: float | None
+    mean: float
     split: Split | None = None
 
 
@@ -70,9 +70,7 @@ def mean_leaf(forest: Forest, conditions: Mapping[int, str]) -> Column:
 
 def within_leaves(mean: Column, trees: Sequence[Tree]) -> Column:
     """Keep a mean of leaf values inside their range, which adding can miss in the last digit."""
-    means = [node.mean for _, _, node in walk(trees) if node.mean is not None]
-    if not means:
-        return mean
+    means = [node.mean for _, _, node in walk(trees)]
     return F.least(F.greatest(mean, F.lit(min(means))), F.lit(max(means)))
 
 
@@ -89,14 +87,13 @@ class NodeIndex:
         self.depth = self.entries[-1][1].bit_length() - 1
 
     @staticmethod
-    def at_node(facts: Sequence, data_type: str) -> Column:
-        """The fact, out of one per node, for the number in the column `node`. None reads as 0.
+    def at_node(facts: Sequence[float | None], data_type: str) -> str:
+        """SQL for the fact, out of one per node, of the column `node`. None reads as 0.
 
         The result is never null. Otherwise Spark would infer a null filter and push it down
         through `descend`, multiplying its size at every level.
         """
-        fact = F.get(constant(facts, f"ARRAY<{data_type}>"), "node")
-        return F.coalesce(fact, F.lit(0))
+        return f"coalesce(get({sql_numbers(facts, data_type)}, node), 0)"
 
     def descend(self, at_roots: DataFrame) -> DataFrame:
         """Move `node` from a root to the leaf that the row's `slots` lead to."""
@@ -106,9 +103,10 @@ class NodeIndex:
             for tree_no, node_id, node in self.entries
         ]
         splits = [node.split or _NEVER_SET for node in self.nodes]
-        answer = F.get("slots", self.at_node([split.position for split in splits], "INT"))
-        is_set = answer.eqNullSafe(self.at_node([split.slot for split in splits], "BIGINT"))
-        next_node = self.at_node(if_unset, "INT") + is_set.cast("int")
+        position = self.at_node([split.position for split in splits], "INT")
+        slot = self.at_node([split.slot for split in splits], "BIGINT")
+        is_set = f"get(slots, {position}) <=> {slot}"
+        next_node = F.expr(f"{self.at_node(if_unset, 'INT')} + int({is_set})")
 
         routed = at_roots
         for _ in range(self.depth):

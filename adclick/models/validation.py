@@ -135,8 +135,9 @@ def _predict_held_out(
     index = NodeIndex(trees)
     roots = F.get(constant(roots_by_fold, "ARRAY<ARRAY<INT>>"), "fold")
     at_roots = examples.withColumn("node", F.explode(roots))
-    at_leaves = index.descend(at_roots.withColumn("candidate", index.at_node(owners, "INT")))
-    mean = F.avg(index.at_node([node.mean for node in index.nodes], "DOUBLE"))
+    candidate = F.expr(index.at_node(owners, "INT"))
+    at_leaves = index.descend(at_roots.withColumn("candidate", candidate))
+    mean = F.avg(F.expr(index.at_node([node.mean for node in index.nodes], "DOUBLE")))
     example = [name for name in examples.columns if name != "slots"]
     return at_leaves.groupBy(*example, "candidate").agg(mean.alias("prediction"))
 

@@ -9,13 +9,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adclick.functions.literals import constant
 from adclick.functions.vectors import one_hot_vector, set_slots, vector_length
 from adclick.operators.joins import attach, measure
-from adclick.operators.ordering import with_position
+from adclick.operators.ordering import rank_in_groups
 from adclick.schema import FEATURE_BLOCKS
 from adclick.sources import folders
 
@@ -51,17 +51,14 @@ class Vocabulary:
             .groupBy("column_name", "category")
             .agg(F.expr("count(*) AS n_rows"))
         )
-        ranked = with_position(counts, ["column_name", F.desc("n_rows"), "category"], "position")
-        sizes = dict(sorted(ranked.groupBy("column_name").count().collect()))
+        order = [F.desc("n_rows"), "category"]
+        ranked, sizes = rank_in_groups(counts, "column_name", order, "category_index")
         blocks = _lay_out({name: max(sizes.get(name, 0) - 1, 0) for name in features})
 
-        index = F.col("position") - _per_column(_lay_out(sizes), "start")
-        slot = _per_column(blocks, "start") + index
-        table = ranked.select(
-            *counts.columns,
-            index.alias("category_index"),
-            F.when(slot < _per_column(blocks, "stop"), slot).alias("slot"),
-        )
+        bounds = {name: [block.start, block.stop] for name, block in blocks.items()}
+        block = F.try_element_at(constant(bounds, "MAP<STRING, ARRAY<BIGINT>>"), "column_name")
+        slot = block[0] + F.col("category_index")
+        table = ranked.withColumn("slot", F.when(slot < block[1], slot))
         return cls(table, blocks)
 
     @property
@@ -140,9 +137,3 @@ def _lay_out(widths: Mapping[str, int]) -> dict[str, range]:
         name: range(stop - width, stop)
         for (name, width), stop in zip(widths.items(), stops, strict=True)
     }
-
-
-def _per_column(ranges: Mapping[str, range], bound: str) -> Column:
-    """The start or stop of the range that belongs to the row's column_name, if any does."""
-    bounds = {name: getattr(span, bound) for name, span in ranges.items()}
-    return F.try_element_at(constant(bounds, "MAP<STRING, BIGINT>"), "column_name")

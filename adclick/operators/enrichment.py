@@ -6,8 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from adclick.operators.joins import JoinSide, attach, measure
-from adclick.operators.pairs import TOP_PAIRS, keep_frequent_pairs
+from adclick.operators.joins import JoinSide, attach, measure, narrowed
+from adclick.operators.pairs import TOP_PAIRS, frequent_pairs, keep_pairs
 from adclick.operators.parsing import type_lookup
 from adclick.schema import LOOKUP_KEYS, TOKEN_FIELDS
 
@@ -34,17 +34,22 @@ class Lookups:
     @cached_property
     def sides(self) -> list[JoinSide]:
         """The lookups, ready to be joined."""
-        return measure([(table, [LOOKUP_KEYS[name]]) for name, table in self.tables.items()])
+        keyed = [(table, [LOOKUP_KEYS[name]]) for name, table in self.tables.items()]
+        return measure(keyed, unique=False)
 
 
-def enrich(log: DataFrame, lookups: Lookups) -> DataFrame:
+def enrich(log: DataFrame, lookups: Lookups, ids_within: DataFrame | None = None) -> DataFrame:
     """One row per log row and combination of matching lookup rows.
 
     An id that a lookup lacks drops the row, and one that it repeats multiplies the row.
+    `ids_within` is a small table known to hold all of the log's values of some id columns. It
+    saves shuffling a large lookup for the sake of a few of its ids.
     """
-    return attach(log, lookups.sides, "inner")
+    sides = lookups.sides if ids_within is None else narrowed(lookups.sides, ids_within)
+    return attach(log, sides, "inner")
 
 
 def prepare(log: DataFrame, lookups: Lookups, n_pairs: int = TOP_PAIRS) -> DataFrame:
     """The enriched rows of the most frequent pairs. Pairs are counted before any lookup."""
-    return enrich(keep_frequent_pairs(log, n_pairs), lookups)
+    pairs = frequent_pairs(log, n_pairs)
+    return enrich(keep_pairs(log, pairs), lookups, ids_within=pairs.table)

@@ -15,24 +15,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from adclick.functions.literals import small_table
+from adclick.schema import AD_IDS
 from adclick.session import broadcast_limit, shuffle_width
+from adclick.sources.scratch import materialize
 
 # Hot keys are found in this share of the rows. A miss costs balance, never a row.
 _SAMPLE_FRACTION = 0.01
 _SAMPLE_SEED = 42
 # One salt of a hot key holds at most about a quarter of a partition's even share.
 _SALTS_PER_PARTITION = 4
+# Bundling costs about two shuffles of the log, so it pays from three sides up.
+_MIN_BUNDLE = 3
+_MAX_HASHED_BYTES = 64 * 2**20
 _FIELD_BYTES = 8
 _ROW_BYTES = 32
 
 
 @dataclass(frozen=True)
 class JoinSide:
-    """A table to be joined on `keys`, with the bytes that it takes in memory."""
+    """A table to be joined on `keys`, with the bytes that it takes in memory.
+
+    `unique` promises that no key occurs twice.
+    """
 
     table: DataFrame
     keys: tuple[str, ...]
     n_bytes: int
+    unique: bool
 
     @property
     def values(self) -> list[str]:
@@ -60,21 +69,26 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
-def measure(sides: Sequence[tuple[DataFrame, Sequence[str]]]) -> list[JoinSide]:
+def measure(sides: Sequence[tuple[DataFrame, Sequence[str]]], unique: bool = True) -> list[JoinSide]:
     """Size (table, keys) pairs in one job. Materialize a table first if it is costly to compute."""
+    if not sides:
+        return []
     sizes = union_all(
         table.selectExpr(f"{place} AS side", f"{_row_bytes(table)} AS n_bytes")
         for place, (table, _) in enumerate(sides)
     )
     n_bytes = dict(sizes.groupBy("side").sum("n_bytes").collect())
     return [
-        JoinSide(table, tuple(keys), n_bytes.get(place, 0))
+        JoinSide(table, tuple(keys), n_bytes.get(place, 0), unique)
         for place, (table, keys) in enumerate(sides)
     ]
 
 
 def attach(rows: DataFrame, sides: Sequence[JoinSide], how: str = "left") -> DataFrame:
-    """Add the value columns of every side to `rows`, by left or inner joins."""
+    """Add the value columns of every side to `rows`, by left or inner joins.
+
+    If a side is too large to broadcast, `rows` is read more than once.
+    """
     if how not in ("left", "inner"):
         raise ValueError(f"attach joins are left or inner, not {how}")
     limit = broadcast_limit(rows.sparkSession)
@@ -82,12 +96,33 @@ def attach(rows: DataFrame, sides: Sequence[JoinSide], how: str = "left") -> Dat
     small = [side for side in sides if side.n_bytes <= limit]
 
     # Shuffling first keeps the columns of the small sides out of the shuffles.
-    joined = _join_salted(rows, large, how) if large else rows
+    joined = _join_salted(rows, _bundled(rows, large, how), how) if large else rows
     for side in small:
         joined = null_safe_join(joined, F.broadcast(side.table), side.keys, how)
     return joined.select(*rows.columns, *(name for side in sides for name in side.values))
 
 
+def narrowed(sides: Sequence[JoinSide], wanted: DataFrame) -> list[JoinSide]:
+    """Cut large sides down to the keys in `wanted`, where those are few enough to broadcast.
+
+    A large side is then scanned instead of shuffled, and often ends up small itself.
+    """
+    limit = broadcast_limit(wanted.sparkSession)
+    large = {
+        place: side
+        for place, side in enumerate(sides)
+        if side.n_bytes > limit >= 0 and set(side.keys) <= set(wanted.columns)
+    }
+    keys = measure([(wanted.select(*side.keys).distinct(), side.keys) for side in large.values()])
+    cut = {}
+    for (place, side), used in zip(large.items(), keys, strict=True):
+        if used.n_bytes <= limit:
+            kept = null_safe_join(side.table, F.broadcast(used.table), side.keys, "left_semi")
+            cut[place] = (materialize(kept, "narrowed"), side.keys)
+    smaller = dict(zip(cut, measure(list(cut.values()), unique=False), strict=True))
+    return [smaller.get(place, side) for place, side in enumerate(sides)]
+
+
 def _row_bytes(table: DataFrame) -> str:
     fields = table.schema.fields
     contents = [
@@ -98,20 +133,43 @@ def _row_bytes(table: DataFrame) -> str:
     return " + ".join([f"{_ROW_BYTES + _FIELD_BYTES * len(fields)}L", *contents])
 
 
+def _bundled(rows: DataFrame, sides: Sequence[JoinSide], how: str) -> Sequence[JoinSide]:
+    """Join the sides keyed by an ad's ids to their combinations first, making them one side."""
+    related = [side for side in sides if set(side.keys) <= set(AD_IDS)]
+    if len(related) < _MIN_BUNDLE:
+        return sides
+    keys = tuple(dict.fromkeys(key for side in related for key in side.keys))
+    combinations = materialize(rows.select(*keys).distinct(), "id-combinations")
+    bundle = materialize(_join_salted(combinations, related, how), "bundle")
+    unrelated = [side for side in sides if side not in related]
+    return unrelated + measure([(bundle, keys)], unique=all(side.unique for side in related))
+
+
 def _join_salted(rows: DataFrame, sides: Sequence[JoinSide], how: str) -> DataFrame:
     # The partition number parts exact copies of a row. Unlike a random draw, it is the same
     # when a lost task is run again, so a retry sends every row where it went before.
     joined = rows.withColumn("_spread", F.xxhash64(F.spark_partition_id(), *rows.columns))
     for side, hot_keys in zip(sides, _hot_keys(rows, sides), strict=True):
-        if not hot_keys:
-            joined = null_safe_join(joined, side.table, side.keys, how)
-            continue
-        salts = small_table(rows.sparkSession, hot_keys, "_key_hash BIGINT, _n_salts BIGINT")
+        joined = _shuffle_join(joined, side, hot_keys, how)
+    return joined.drop("_spread")
+
+
+def _shuffle_join(
+    rows: DataFrame, side: JoinSide, hot_keys: Sequence[tuple[int, int]], how: str
+) -> DataFrame:
+    spark = rows.sparkSession
+    table, keys = side.table, side.keys
+    if hot_keys:
+        salts = small_table(spark, hot_keys, "_key_hash BIGINT, _n_salts BIGINT")
         n_salts = F.coalesce("_n_salts", F.lit(1))
-        left = _with_salt(joined, side.keys, salts, F.pmod("_spread", n_salts))
-        right = _with_salt(side.table, side.keys, salts, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        joined = null_safe_join(left, right, (*side.keys, "_salt"), how).drop("_salt")
-    return joined
+        rows = _with_salt(rows, keys, salts, F.pmod("_spread", n_salts))
+        table = _with_salt(table, keys, salts, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        keys = (*keys, "_salt")
+    # Unique keys spread evenly, so the side's size tells whether each part fits in a hash table,
+    # which saves sorting the rows.
+    if side.unique and side.n_bytes <= _MAX_HASHED_BYTES * shuffle_width(spark):
+        table = table.hint("shuffle_hash")
+    return null_safe_join(rows, table, keys, how).drop("_salt")
 
 
 def _with_salt(table: DataFrame, keys: Sequence[str], salts: DataFrame, salt: Column) -> DataFrame:

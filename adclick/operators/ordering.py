@@ -1,9 +1,10 @@
-"""Positions, running totals and top rows of tables too large to order in one task.
+"""Ranks, running totals and top rows of tables too large to order in one task.
 
 Every `order` given here must leave no ties, so that results never depend on partitioning.
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -51,20 +52,29 @@ def first_rows_per_group(
     return ranked.where(F.col(rank) <= n)
 
 
-def with_position(table: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number all rows from 0.
+def rank_in_groups(
+    table: DataFrame, group: str, order: Order, name: str
+) -> tuple[DataFrame, dict[str, int]]:
+    """Number the rows of each of a few named groups from 0, and give the size of each group.
 
-    Ranges of the order are sorted side by side and stored. Only their lengths are collected,
-    one number per shuffle partition.
+    Ranges of the order are sorted side by side and stored, so a group may be of any size. Only
+    the lengths of the ranges are collected, about one number per shuffle partition.
     """
-    ranges = table.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = table.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
     marks = {"_range": F.spark_partition_id(), "_place": _place_in_partition()}
     stored = materialize(ranges.withColumns(marks), "sorted")
 
-    lengths = dict(stored.groupBy("_range").count().collect())
-    earlier = (lengths.get(number, 0) for number in range(max(lengths, default=0)))
-    starts = constant(list(accumulate(earlier, initial=0)), "ARRAY<BIGINT>")
-    return stored.select(*table.columns, (starts[F.col("_range")] + F.col("_place")).alias(name))
+    group_sizes, range_sizes = Counter(), Counter()
+    for group_name, range_no, n_rows in sorted(stored.groupBy(group, "_range").count().collect()):
+        group_sizes[group_name] += n_rows
+        range_sizes[range_no] += n_rows
+    earlier_ranges = (range_sizes[number] for number in range(max(range_sizes, default=0)))
+    range_starts = list(accumulate(earlier_ranges, initial=0))
+    group_starts = dict(zip(group_sizes, accumulate(group_sizes.values(), initial=0), strict=False))
+
+    position = constant(range_starts, "ARRAY<BIGINT>")[F.col("_range")] + F.col("_place")
+    rank = position - constant(group_starts, "MAP<STRING, BIGINT>")[F.col(group)]
+    return stored.select(*table.columns, rank.alias(name)), dict(group_sizes)
 
 
 def with_total_before(

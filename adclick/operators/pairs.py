@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adclick.operators.joins import attach, measure, null_safe_join
-from adclick.operators.ordering import first_rows, with_position
+from adclick.operators.joins import JoinSide, attach, measure
+from adclick.operators.ordering import first_rows, rank_in_groups
 from adclick.schema import PAIR
+from adclick.sources.scratch import materialize
 
 TOP_PAIRS = 25_000
 
-# A list of up to this many pairs is a few megabytes: it is ranked in one task and broadcast.
+# A list of up to this many pairs is a few megabytes, so one task can rank it.
 _SHORT_LIST = 100_000
 
 
@@ -26,17 +27,20 @@ def rank_pairs(counts: DataFrame, n: int = TOP_PAIRS, by: str = "pair_rows") ->
     order = [F.desc(by), *PAIR]
     if n <= _SHORT_LIST:
         return first_rows(counts, order, n, "pair_rank")
-    ranked = with_position(_contenders(counts, n, by), order, "pair_rank")
-    kept = ranked.where(F.col("pair_rank") < n)
-    return kept.withColumn("pair_rank", F.expr("CAST(pair_rank + 1 AS INT)"))
+    contenders = _contenders(counts, n, by).withColumn("list", F.lit("pairs"))
+    ranked, _ = rank_in_groups(contenders, "list", order, "place")
+    return ranked.where(f"place < {n}").selectExpr(*counts.columns, "int(place + 1) AS pair_rank")
 
 
-def keep_frequent_pairs(log: DataFrame, n: int = TOP_PAIRS) -> DataFrame:
-    """All log rows of the `n` most frequent pairs, with pair_rows."""
-    top = rank_pairs(count_pairs(log), n).drop("pair_rank")
-    if n <= _SHORT_LIST:
-        return null_safe_join(log, F.broadcast(top), PAIR)
-    return attach(log, measure([(top, PAIR)]), "inner")
+def frequent_pairs(log: DataFrame, n: int = TOP_PAIRS) -> JoinSide:
+    """The log's `n` most frequent pairs with their pair_rows, stored and ready to be joined."""
+    top = materialize(rank_pairs(count_pairs(log), n).drop("pair_rank"), "top-pairs")
+    return measure([(top, PAIR)])[0]
+
+
+def keep_pairs(log: DataFrame, pairs: JoinSide) -> DataFrame:
+    """All log rows of the listed pairs, with the list's other columns."""
+    return attach(log, [pairs], "inner")
 
 
 def compare_top_pairs(counts: DataFrame, n: int = TOP_PAIRS) -> DataFrame:

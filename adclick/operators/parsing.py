@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adclick.functions.fields import typed_field
+from adclick.functions.fields import has_content, named_fields, typed_field
 from adclick.functions.rates import has_possible_counts, has_possible_place
 from adclick.schema import (
     COUNTS,
@@ -35,14 +35,14 @@ def type_lookup(raw: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """One typed row per delivered line that is not blank. A resent line counts once."""
-    parsed = type_log(_split(lines.where(_has_content())), keep=LINE_ORIGIN)
+    parsed = type_log(_split(lines.where(has_content("line_text"))), keep=LINE_ORIGIN)
     return parsed.dropDuplicates(list(LINE_KEY))
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Each distinct line, typed, with the first `reason` to reject it, or null if it is sound."""
     reason = (
-        F.when(~_has_content(), "blank")
+        F.when(~has_content("line_text"), "blank")
         .when(F.col("n_fields") != len(LOG_FIELDS), "field_count")
         .when(_any_null((*COUNTS, *PLACE)), "bad_number")
         .when(_any_null(IDS), "missing_id")
@@ -56,13 +56,9 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 def _split(lines: DataFrame) -> DataFrame:
     """Cut each line at every tab. Quotes mean nothing, and missing fields are null."""
-    named = [f"get(fields, {place}) AS {name}" for place, name in enumerate(LOG_FIELDS)]
     split = lines.withColumn("fields", F.split("line_text", "\t"))
-    return split.selectExpr(*lines.columns, "size(fields) AS n_fields", *named)
-
-
-def _has_content() -> Column:
-    return F.expr(r"line_text IS NOT NULL AND line_text RLIKE r'[^ \t]'")
+    n_fields = F.size("fields").alias("n_fields")
+    return split.select(*lines.columns, n_fields, *named_fields("fields", LOG_FIELDS))
 
 
 def _any_null(names: Sequence[str]) -> Column:

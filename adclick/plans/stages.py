@@ -40,7 +40,7 @@ def export_raw_files(log: DataFrame, lookups: Mapping[str, DataFrame], folder: s
         for name, table in tables.items()
     ]
     run_together(log.sparkSession, *writes)
-    return RawFiles(f"{folder}/log", {name: f"{folder}/{name}" for name in lookups}, multiline=True)
+    return RawFiles(f"{folder}/log", {name: f"{folder}/{name}" for name in lookups}, quoted=True)
 
 
 def write_enriched_log(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adclick.operators.enrichment import enrich, prepare
-from adclick.operators.pairs import count_pairs, keep_frequent_pairs, rank_pairs
+from adclick.operators.pairs import count_pairs, frequent_pairs, keep_pairs, rank_pairs
 from adclick.plans import stages
 from adclick.plans.warehouse import Warehouse
 from adclick.schema import PAIR
@@ -43,7 +43,8 @@ def top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed log rows of the 25,000 most frequent pairs."""
-    return keep_frequent_pairs(Warehouse(spark, data_dir).log)
+    log = Warehouse(spark, data_dir).log
+    return keep_pairs(log, frequent_pairs(log))
 
 
 def join_query_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

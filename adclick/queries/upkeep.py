@@ -9,11 +9,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from adclick.operators.pairs import count_pairs, rank_pairs
+from adclick.operators.pairs import frequent_pairs
 from adclick.plans.incremental import DailyAdRates, HourlyAdvertiserRates, KeyRates, PairCounts
 from adclick.plans.warehouse import Warehouse
 from adclick.schema import RAW_UNLABELLED_LOG
-from adclick.sources.scratch import materialize, scratch_folder
+from adclick.sources.scratch import scratch_folder
 from adclick.sources.versioned import read_appended
 from adclick.streaming import backfill, ingest, rates, rows
 from adclick.streaming.running import watch
@@ -56,8 +56,7 @@ def stream_ingest_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_prepare_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving lines, narrowed to the training log's frequent pairs and enriched."""
     tables = Warehouse(spark, data_dir)
-    pairs = materialize(rank_pairs(count_pairs(tables.log)), "top-pairs")
-    lookups = tables.lookups()
+    pairs, lookups = frequent_pairs(tables.log), tables.lookups()
     folder = scratch_folder(spark, "prepared-lines")
     _backfill_lines(spark, data_dir, lambda lines: rows.start_preparing(lines, pairs, lookups, folder))
     return read_appended(spark, folder, rows.PREPARED_LINES)

@@ -72,5 +72,6 @@ def split_gains(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .where(F.col("n_set") < labels.n_rows)
     )
     slots = sums.join(vocabulary.table.where("slot IS NOT NULL"), ["column_name", "category"])
-    gains = with_split_gain(slots, F.lit(labels.n_rows), F.lit(labels.mean))
+    overall = {"n_all": F.lit(labels.n_rows), "mean_all": F.lit(labels.mean)}
+    gains = with_split_gain(slots.withColumns(overall))
     return gains.select("slot", "column_name", "category", "n_set", "mean_set", "mean_rest", "gain")

@@ -32,6 +32,8 @@ PLACE = ("ad_depth", "ad_position")
 PAIR = ("ad_id", "query_id")
 NUMBER_FIELDS = (*COUNTS, *PLACE, "age")
 IDS = tuple(name for name in LOG_FIELDS if name not in NUMBER_FIELDS)
+# The ids that belong to an ad. They vary together, so a log holds few combinations of them.
+AD_IDS = tuple(name for name in IDS if name not in ("query_id", "user_id"))
 
 # A log that is still to be scored has no counts. Its files may hold two fillers in their place.
 UNLABELLED_FIELDS = tuple(name for name in LOG_FIELDS if name not in COUNTS)

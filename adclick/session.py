@@ -17,6 +17,8 @@ def start_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         "spark.ui.enabled": "false",
         # Recording the Python call site of every expression makes plans much slower to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One training run generates more classes than the default 100, and repeats most of them.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
     return builder.getOrCreate()

@@ -8,12 +8,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from adclick.functions.fields import has_content, named_fields
 from adclick.schema import (
     LOG_FIELDS,
     LOOKUP_FIELDS,
     RAW_UNLABELLED_LOG,
+    TOKEN_FIELDS,
     UNLABELLED_FIELDS,
     raw_schema,
 )
@@ -24,10 +27,10 @@ TAB = "\t"
 _DIALECT = {
     "quote": '"',
     "escape": "\\",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WHOLE_FILE = {"multiLine": True, "lineSep": "\n"}
 
 # A file whose values may span lines is read by a single task, so written files stay small.
 _MAX_ROWS_PER_FILE = 500_000
@@ -36,23 +39,14 @@ _MAX_ROWS_PER_FILE = 500_000
 def write_delimited(table: DataFrame, folder: str, separator: str, header: bool = True) -> None:
     """Write `*.csv` files into a new folder. Fails if the folder exists."""
     writer = table.write.options(**_DIALECT, maxRecordsPerFile=_MAX_ROWS_PER_FILE)
-    writer.csv(folder, mode="errorifexists", sep=separator, header=header, lineSep="\n")
+    writer.csv(folder, mode="errorifexists", sep=separator, header=header)
 
 
 def read_delimited(
-    spark: SparkSession,
-    pattern: str,
-    schema: StructType,
-    separator: str,
-    header: bool = True,
-    multiline: bool = True,
+    spark: SparkSession, pattern: str, schema: StructType, separator: str, header: bool = True
 ) -> DataFrame:
-    """Read the files that a path or pattern names. A header must agree with the schema.
-
-    With `multiline`, quoted values may span lines and each file is one task. Without it, large
-    files are split across tasks and lines of only white space are skipped.
-    """
-    reader = spark.read.options(**_DIALECT, **(_WHOLE_FILE if multiline else {}))
+    """Read the files that a path or pattern names. A header must agree with the schema."""
+    reader = spark.read.options(**_DIALECT, multiLine=True)
     return reader.csv(pattern, schema, sep=separator, header=header, enforceSchema=not header)
 
 
@@ -60,13 +54,17 @@ def read_delimited(
 class RawFiles:
     """Where a log and its five lookups lie, as headerless tab-separated files.
 
-    Fields are named by position and read as text. Missing fields are null and extra ones are
-    ignored. Each location is a file, a folder or a pattern.
+    Each location is a file, a folder or a pattern. Fields are named by position and read as
+    text. Missing fields are null and extra ones are ignored.
+
+    As a server writes them, files are plain: every line that is not blank is a row, quotes are
+    ordinary characters, and a token text runs to the end of its line. Plain files of any size
+    are split across tasks. `quoted` is for the files of `write_delimited`, which can hold any text.
     """
 
     log: str
     lookups: Mapping[str, str]
-    multiline: bool = False
+    quoted: bool = False
 
     def read_log(self, spark: SparkSession) -> DataFrame:
         """The twelve fields of a click log."""
@@ -85,4 +83,9 @@ class RawFiles:
         }
 
     def _read(self, spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:
-        return read_delimited(spark, pattern, schema, TAB, header=False, multiline=self.multiline)
+        if self.quoted:
+            return read_delimited(spark, pattern, schema, TAB, header=False)
+        n_pieces = len(schema) if schema.names[-1] in TOKEN_FIELDS else len(schema) + 1
+        lines = spark.read.text(pattern).where(has_content("value"))
+        pieces = lines.select(F.split("value", TAB, n_pieces).alias("fields"))
+        return pieces.select(*named_fields("fields", schema.names))

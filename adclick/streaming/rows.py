@@ -5,16 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adclick.models.click_model import ClickModel
 from adclick.operators.enrichment import Lookups, enrich
-from adclick.operators.joins import attach, measure
+from adclick.operators.joins import JoinSide
+from adclick.operators.pairs import keep_pairs
 from adclick.operators.parsing import type_unlabelled_log
-from adclick.schema import (
-    LINE_KEY,
-    LOG_FIELDS,
-    LOOKUP_VALUES,
-    PAIR,
-    UNLABELLED_FIELDS,
-    typed_schema,
-)
+from adclick.schema import LINE_KEY, LOG_FIELDS, LOOKUP_VALUES, UNLABELLED_FIELDS, typed_schema
 from adclick.sources.versioned import append_once
 from adclick.streaming.running import start
 
@@ -23,13 +17,12 @@ SCORED_ROWS = typed_schema((*UNLABELLED_FIELDS, "gender")).add("prediction", "do
 
 
 def start_preparing(
-    lines: DataFrame, pairs: DataFrame, lookups: Lookups, folder: str, every: str | None = None
+    lines: DataFrame, pairs: JoinSide, lookups: Lookups, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Narrow ingested lines to a stored list of distinct pairs, and enrich them."""
-    wanted = measure([(pairs.select(*PAIR), PAIR)])
+    """Narrow ingested lines to a fixed list of pairs, and enrich them."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        prepared = enrich(attach(batch, wanted, "inner"), lookups)
+        prepared = enrich(keep_pairs(batch, pairs), lookups, ids_within=batch)
         append_once(prepared.select(*PREPARED_LINES.names), folder, batch_id)
 
     return start(lines, store, folder, every)
@@ -42,7 +35,8 @@ def start_scoring(
     model = ClickModel.load(raw_rows.sparkSession, model_folder)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        scored = model.score(enrich(type_unlabelled_log(batch), lookups))
+        typed = type_unlabelled_log(batch)
+        scored = model.score(enrich(typed, lookups, ids_within=typed))
         append_once(scored.select(*SCORED_ROWS.names), folder, batch_id)
 
     return start(raw_rows, store, folder, every)
