@@ -1,6 +1,8 @@
-"""Comparing Spark results with DuckDB SQL over the same tables."""
+"""Comparing Spark results with DuckDB SQL, and looking at plans and stored files."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -30,6 +32,18 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
         assert got == wanted or all(map(_close, got, wanted)), (got, wanted)
 
 
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """When each file under a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
+
+
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, field.type) for field in table.schema]
 
