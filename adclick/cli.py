@@ -27,15 +27,16 @@ from adclick.schema import LOOKUP_FIELDS, UNLABELLED_FIELDS
 from adclick.session import start_session
 from adclick.sources.delimited import RawFiles
 from adclick.sources.folders import require_absent
+from adclick.sources.scratch import scratch_scope
 
-_JOB_MODULES = (files, preparation, rates, encoding, quality, reporting, learning, evaluation, upkeep)
+_MODULES = (files, preparation, rates, encoding, quality, reporting, learning, evaluation, upkeep)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The ready-made jobs by name."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in _MODULES
         for name, job in inspect.getmembers(module, inspect.isfunction)
         if job.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -58,11 +59,12 @@ def _run(options: argparse.Namespace) -> None:
     spark = start_session(f"adclick {options.job}")
     if options.output:
         require_absent(spark, options.output)
-    result = jobs()[options.job](spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=40)
+    with scratch_scope(spark):
+        result = jobs()[options.job](spark, options.data_dir)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(truncate=40)
 
 
 def _train(options: argparse.Namespace) -> None:
@@ -78,9 +80,10 @@ def _score(options: argparse.Namespace) -> None:
     spark = start_session("adclick score")
     require_absent(spark, options.output)
     model = ClickModel.load(spark, options.model)
-    rows = read_rows_to_score(spark, _raw_files(options), fillers=not options.ten_fields)
-    scored = model.score(rows).select(*UNLABELLED_FIELDS, "gender", "prediction")
-    scored.write.parquet(options.output)
+    with scratch_scope(spark):
+        rows = read_rows_to_score(spark, _raw_files(options), fillers=not options.ten_fields)
+        scored = model.score(rows).select(*UNLABELLED_FIELDS, "gender", "prediction")
+        scored.write.parquet(options.output)
 
 
 def _raw_files(options: argparse.Namespace) -> RawFiles:

@@ -19,6 +19,15 @@ def totals() -> list[Column]:
     ]
 
 
+def weighted_totals(times: str) -> list[Column]:
+    """Like `totals`, for rows that each stand for `times` log rows."""
+    return [
+        F.expr(f"sum({times}) AS n_rows"),
+        F.expr(f"sum({times} * click) AS click_sum"),
+        F.expr(f"sum({times} * impression) AS impression_sum"),
+    ]
+
+
 def summed(*names: str) -> list[Column]:
     """Aggregates that add up the named columns under their own names."""
     return [F.expr(f"sum(`{name}`) AS `{name}`") for name in names]

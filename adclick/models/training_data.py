@@ -57,7 +57,10 @@ class TrainingData:
         categories: Sequence[str] = FEATURE_BLOCKS,
         numbers: Sequence[str] = (),
     ) -> "TrainingData":
-        """Fit a feature space to rows that hold the named columns and `label`."""
+        """Fit a feature space to rows that hold the named columns and `label`.
+
+        The rows are read several times, so store them first if they take a shuffle to compute.
+        """
         features = FeatureSpace.fit(rows, categories, numbers)
         return cls(features, features.vocabulary.with_slots(rows), LabelSummary.of(rows))
 
@@ -85,7 +88,8 @@ class TrainingData:
         survive the loss of an executor and do not depend on the order or partitioning of rows.
         """
         labelled = self.encoded.where("label IS NOT NULL")
-        copies = labelled.groupBy(*fold_by, self.features.slot_array().alias("slots"), "label").count()
+        slots = self.features.slot_array().alias("slots")
+        copies = labelled.groupBy(*fold_by, slots, "label").count()
         parts = copies.selectExpr("*", f"explode(sequence(1, least(count, {_MAX_PARTS}))) AS part")
         keyed = parts.select(
             *fold_by,

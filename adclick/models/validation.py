@@ -26,7 +26,9 @@ def rmse(prediction: Column | str = "prediction") -> Column:
     return F.sqrt(F.avg(F.pow(F.col("label") - predicted, 2)))
 
 
-def settings_grid(base: ForestSettings = DEFAULT_FOREST, **choices: Sequence) -> list[ForestSettings]:
+def settings_grid(
+    base: ForestSettings = DEFAULT_FOREST, **choices: Sequence
+) -> list[ForestSettings]:
     """Every combination of the given setting values. No choices give just `base`."""
     return [
         replace(base, **dict(zip(choices, values, strict=True)))
@@ -61,7 +63,7 @@ class CrossValidation:
         """The candidate with the lowest mean error. Ties go to shallower, then fewer, trees."""
         return min(
             self.candidates,
-            key=lambda settings: (self.mean_rmse(settings) or 0, settings.max_depth, settings.n_trees),
+            key=lambda tried: (self.mean_rmse(tried) or 0, tried.max_depth, tried.n_trees),
         )
 
 
@@ -192,7 +194,9 @@ def _score_folds(
     return [_fold(by_fold[fold_no], list(forests), labels) for fold_no in range(n_folds)]
 
 
-def _fold(scores: Sequence[Row], candidates: Sequence[ForestSettings], labels: LabelSummary) -> Fold:
+def _fold(
+    scores: Sequence[Row], candidates: Sequence[ForestSettings], labels: LabelSummary
+) -> Fold:
     n_rows = scores[0].n_rows if scores else 0
     if n_rows in (0, labels.n_rows):
         return Fold(n_rows, None, {})

@@ -60,6 +60,11 @@ def with_every_group(table: DataFrame, column: str, groups: Iterable) -> DataFra
     return union_all([table, small_table(table.sparkSession, [(group,) for group in groups], ddl)])
 
 
+def count_copies(table: DataFrame, name: str) -> DataFrame:
+    """Each distinct row with its count, to weigh the rows it joins instead of repeating them."""
+    return table.groupBy(*table.columns).agg(F.count("*").alias(name))
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -69,7 +74,9 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
-def measure(sides: Sequence[tuple[DataFrame, Sequence[str]]], unique: bool = True) -> list[JoinSide]:
+def measure(
+    sides: Sequence[tuple[DataFrame, Sequence[str]]], unique: bool = True
+) -> list[JoinSide]:
     """Size (table, keys) pairs in one job. Materialize a table first if it is costly to compute."""
     if not sides:
         return []

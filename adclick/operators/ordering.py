@@ -8,7 +8,7 @@ from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from adclick.functions.literals import constant
@@ -88,15 +88,15 @@ def with_total_before(
     ranges = table.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id())
     stored = materialize(ranges, "ranges")
 
-    def before(window: Window) -> Column:
-        earlier_rows = window.rowsBetween(Window.unboundedPreceding, -1)
-        return F.sum(weight).over(earlier_rows)
+    def before(window: WindowSpec) -> Column:
+        return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     # Only a range's first group can have begun earlier, which leaves one row per range at most.
+    earlier_ranges = before(Window.partitionBy(group).orderBy("_range"))
     carried = (
         stored.groupBy(group, "_range")
         .agg(F.sum(weight).alias(weight))
-        .select(group, "_range", before(Window.partitionBy(group).orderBy("_range")).alias("_carried"))
+        .select(group, "_range", earlier_ranges.alias("_carried"))
         .where("_carried IS NOT NULL")
     )
     within = before(Window.partitionBy(group, "_range").orderBy(*order))

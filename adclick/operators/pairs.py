@@ -51,7 +51,9 @@ def compare_top_pairs(counts: DataFrame, n: int = TOP_PAIRS) -> DataFrame:
         new.withColumnRenamed("pair_rank", "new_rank"), allowMissingColumns=True
     )
     movement = (
-        F.when(F.isnull("old_rank"), "entered").when(F.isnull("new_rank"), "left").otherwise("stayed")
+        F.when(F.isnull("old_rank"), "entered")
+        .when(F.isnull("new_rank"), "left")
+        .otherwise("stayed")
     )
     return (
         listed.groupBy(*PAIR, "old_rows", "new_rows")

@@ -39,7 +39,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.dropDuplicates(list(LINE_KEY))
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def validate_lines(lines: DataFrame) -> DataFrame:
     """Each distinct line, typed, with the first `reason` to reject it, or null if it is sound."""
     reason = (
         F.when(~has_content("line_text"), "blank")

@@ -40,7 +40,8 @@ class PairCounts:
     """The row count of every pair, since any of them may rise into the training cut."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = TotalsTable(spark, folder, "ad_id STRING, query_id STRING, n_rows BIGINT", PAIR)
+        schema = "ad_id STRING, query_id STRING, n_rows BIGINT"
+        self.table = TotalsTable(spark, folder, schema, PAIR)
 
     def add(self, log: DataFrame, load_id: str) -> bool:
         """Count typed log rows in. False if this load was added before."""

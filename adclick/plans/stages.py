@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, StructType
 from adclick.operators.encoding import Vocabulary
 from adclick.operators.enrichment import Lookups, enrich, prepare
 from adclick.operators.pairs import TOP_PAIRS
-from adclick.operators.parsing import judge_lines, type_log, type_unlabelled_log
+from adclick.operators.parsing import validate_lines, type_log, type_unlabelled_log
 from adclick.operators.rates import rate_features, with_label
 from adclick.schema import ENRICHED_LOG, FEATURE_TABLE, LINE_KEY, PARSED_LINES
 from adclick.session import run_together
@@ -103,9 +103,9 @@ def sort_out_lines(lines: DataFrame, accepted_folder: str, quarantine_folder: st
     """Store every distinct line once: typed if it is sound, else as delivered, with the reason."""
     spark = lines.sparkSession
     require_absent(spark, accepted_folder, quarantine_folder)
-    judged = judge_lines(lines)
-    accepted = judged.where("reason IS NULL").select(*PARSED_LINES.names)
-    rejected = judged.where("reason IS NOT NULL").select(*LINE_KEY, "reason", "line_text")
+    validated = validate_lines(lines)
+    accepted = validated.where("reason IS NULL").select(*PARSED_LINES.names)
+    rejected = validated.where("reason IS NOT NULL").select(*LINE_KEY, "reason", "line_text")
     run_together(
         spark,
         partial(accepted.write.parquet, accepted_folder),

@@ -24,7 +24,9 @@ from adclick.sources.versioned import VersionedFolder
 logger = logging.getLogger(__name__)
 
 
-def score_feature_table(feature_table: DataFrame, model: ClickModel, cv_rmse: float | None) -> DataFrame:
+def score_feature_table(
+    feature_table: DataFrame, model: ClickModel, cv_rmse: float | None
+) -> DataFrame:
     """Each row's log fields, gender, label and prediction, with the model's held-out error."""
     scored = model.score(with_label(feature_table).select(*LOG_FIELDS, "gender", "label"))
     return scored.withColumn("cv_rmse", F.lit(cv_rmse).cast("double"))

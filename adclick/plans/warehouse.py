@@ -16,7 +16,7 @@ from adclick.plans.stages import files_in, write_feature_table
 from adclick.schema import LOOKUP_FIELDS
 from adclick.sources.delimited import COMMA, write_delimited
 from adclick.sources.scratch import materialize, scratch_folder
-from adclick.sources.tables import read_table
+from adclick.sources.tables import read_table, spread
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,8 @@ class Warehouse:
 
     def raw(self, name: str) -> DataFrame:
         """One table as stored, every log or lookup field still text."""
-        return read_table(self.spark, self.data_dir, name)
+        table = read_table(self.spark, self.data_dir, name)
+        return spread(table, ["query_id", "user_id"]) if name == "ad_log" else table
 
     def raw_lookups(self, names: Sequence[str] = tuple(LOOKUP_FIELDS)) -> dict[str, DataFrame]:
         """The named lookups as stored."""

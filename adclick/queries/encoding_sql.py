@@ -12,6 +12,7 @@ from adclick.queries.shared_sql import (
 )
 from adclick.schema import ENCODED_COLUMNS, FEATURE_BLOCKS, IDS, LOG_FIELDS
 
+_CATEGORIES = listed(ENCODED_COLUMNS)
 _INDEX = "v_{0}.category_index AS {0}_index"
 _BLOCK = """
 (SELECT greatest(count(*) - 1, 0) FROM codes WHERE column_name = '{0}')::INT AS {0}_width,
@@ -20,9 +21,9 @@ nullif(v_{0}.category_index, (SELECT max(category_index) FROM codes WHERE column
 
 VOCABULARIES = vocabulary(PREPARED_LOG, ENCODED_COLUMNS)
 UNCUT_VOCABULARIES = vocabulary(ENRICHED_FULL_LOG, ENCODED_COLUMNS)
-INDEXED_CATEGORIES = coded(PREPARED_LOG, listed(ENCODED_COLUMNS), VOCABULARIES, ENCODED_COLUMNS, _INDEX)
+INDEXED_CATEGORIES = coded(PREPARED_LOG, _CATEGORIES, VOCABULARIES, ENCODED_COLUMNS, _INDEX)
 INDEXED_FULL_LOG = coded(LOG, "r.*", vocabulary(LOG, IDS), IDS, _INDEX)
-ONE_HOT_BLOCKS = coded(PREPARED_LOG, listed(ENCODED_COLUMNS), VOCABULARIES, ENCODED_COLUMNS, _BLOCK)
+ONE_HOT_BLOCKS = coded(PREPARED_LOG, _CATEGORIES, VOCABULARIES, ENCODED_COLUMNS, _BLOCK)
 ENCODED_TRAINING_ROWS = in_training_slots(PREPARED_LOG, listed(FEATURE_BLOCKS))
 ENCODED_UNLABELLED_ROWS = in_training_slots(PREPARED_UNLABELLED_LOG, listed(FEATURE_BLOCKS))
 LABELS = f"SELECT {listed(LOG_FIELDS)}, label FROM ({LABELLED_ROWS})"

@@ -101,12 +101,14 @@ def _overall_error(scored: DataFrame) -> DataFrame:
     )
 
 
-def _search_results(spark: SparkSession, search: CrossValidation, labels: LabelSummary) -> DataFrame:
-    overall = (labels.n_rows, labels.stddev)
+def _search_results(
+    spark: SparkSession, search: CrossValidation, labels: LabelSummary
+) -> DataFrame:
+    overall, best = (labels.n_rows, labels.stddev), search.best
     return small_table(
         spark,
         [
-            (tried.max_depth, tried.n_trees, *overall, search.mean_rmse(tried), tried == search.best)
+            (tried.max_depth, tried.n_trees, *overall, search.mean_rmse(tried), tried == best)
             for tried in search.candidates
         ],
         "max_depth INT, n_trees INT, n_labelled BIGINT, label_stddev DOUBLE,"

@@ -24,7 +24,8 @@ RANKING_AUC = " UNION ALL ".join(
         WHERE impression > 0 AND click BETWEEN 0 AND impression
         GROUP BY score)
     SELECT '{name}' AS predictor,
-           coalesce(sum(hits), 0)::BIGINT AS positives, coalesce(sum(misses), 0)::BIGINT AS negatives,
+           coalesce(sum(hits), 0)::BIGINT AS positives,
+           coalesce(sum(misses), 0)::BIGINT AS negatives,
            (SELECT sum(a.hits * b.misses * if(a.score > b.score, 2, 1)) / 2
             FROM scores AS a JOIN scores AS b ON a.score >= b.score)
                / nullif(sum(hits) * sum(misses), 0) AS auc

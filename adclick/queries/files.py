@@ -77,4 +77,5 @@ def _through_files(tables: list[DataFrame], separator: str, header: bool = True)
     folder = scratch_folder(spark, "export")
     for number, table in enumerate(tables):
         write_delimited(table, f"{folder}/{number}", separator, header)
-    return read_delimited(spark, stages.files_in(f"{folder}/*"), tables[0].schema, separator, header)
+    pattern = stages.files_in(f"{folder}/*")
+    return read_delimited(spark, pattern, tables[0].schema, separator, header)

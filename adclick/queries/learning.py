@@ -36,7 +36,8 @@ def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
     data = TrainingData.from_vectors(stages.read_training_set(spark, folder), vocabulary)
     validation = cross_validate(data)
-    return score_feature_table(feature_table, validation.model, validation.mean_rmse(DEFAULT_FOREST))
+    cv_rmse = validation.mean_rmse(DEFAULT_FOREST)
+    return score_feature_table(feature_table, validation.model, cv_rmse)
 
 
 def raw_files_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,8 @@ def raw_files_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Warehouse(spark, data_dir)
     folder = scratch_folder(spark, "run")
     log = tables.later_log.select(*LOG_FIELDS)
-    run = TrainingRun(spark, stages.export_raw_files(log, tables.raw_lookups(), f"{folder}/raw"), folder)
+    raw = stages.export_raw_files(log, tables.raw_lookups(), f"{folder}/raw")
+    run = TrainingRun(spark, raw, folder)
     run.run()
     return run.predictions()
 
@@ -77,7 +79,8 @@ def rank_ads_by_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_forest_uncut(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest trained on, and applied to, the whole enriched log with no cut to pairs."""
     tables = Warehouse(spark, data_dir)
-    rows = with_label(materialize(enrich(tables.log, tables.lean_lookups), "uncut-rows"))
+    enriched = materialize(enrich(tables.log, tables.lean_lookups), "uncut-rows")
+    rows = materialize(with_label(enriched), "uncut-labels")
     return ClickModel.fit(TrainingData.from_rows(rows)).score(rows).select(*_SCORED_COLUMNS)
 
 
@@ -136,5 +139,5 @@ def grow_regression_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each usable later line, the chance of a click, learned from the whole training log."""
     tables = Warehouse(spark, data_dir)
-    scored = ClickChanceModel.fit(tables.log).score(tables.later_log.where(has_possible_counts()))
-    return scored.select(*LINE_KEY, *COUNTS, "probability")
+    usable = materialize(tables.later_log.where(has_possible_counts()), "usable-lines")
+    return ClickChanceModel.fit(tables.log).score(usable).select(*LINE_KEY, *COUNTS, "probability")

@@ -30,7 +30,9 @@ from adclick.schema import (
     PLACE,
 )
 
-_TYPED_LINES = typed_table(f"({SPLIT_LINES})", LOG_FIELDS, (*LINE_KEY, "line_text", "fields", "blank"))
+_TYPED_LINES = typed_table(
+    f"({SPLIT_LINES})", LOG_FIELDS, keep=(*LINE_KEY, "line_text", "fields", "blank")
+)
 QUARANTINED_LINES = f"""
 SELECT file_id, line_no,
        CASE WHEN blank THEN 'blank'
@@ -48,7 +50,8 @@ FIELD_PROFILE = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS field_name, count(*) AS n_rows, count(*) - count(raw) AS n_missing,
            count(raw) - count(value) AS n_unreadable, count(DISTINCT value) AS n_distinct,
-           coalesce(max(copies), 0) AS top_rows, min(number) AS min_number, max(number) AS max_number
+           coalesce(max(copies), 0) AS top_rows,
+           min(number) AS min_number, max(number) AS max_number
     FROM (SELECT nullif({name}, '') AS raw, {typed(name)} AS value,
                  {"NULL::INT" if name in IDS else "value"} AS number,
                  count(value) OVER (PARTITION BY value) AS copies

@@ -32,7 +32,8 @@ def typed(name: str) -> str:
 
 def typed_table(source: str, fields: Sequence[str], keep: Sequence[str] = ()) -> str:
     """The typed fields of a raw table."""
-    return f"SELECT {listed([*keep, *(f'{typed(name)} AS {name}' for name in fields)])} FROM {source}"
+    columns = [*keep, *(f"{typed(name)} AS {name}" for name in fields)]
+    return f"SELECT {listed(columns)} FROM {source}"
 
 
 def lookup(name: str) -> str:
@@ -74,8 +75,8 @@ def labelled(log: str) -> str:
 
 def stacked(rows: str, columns: Sequence[str], name: str, value: str) -> str:
     """Each row once per column, with that column's name and value."""
-    names = listed(columns, "'{0}'")
-    return f"SELECT *, unnest([{names}]) AS {name}, unnest([{listed(columns)}]) AS {value} FROM ({rows})"
+    names, values = listed(columns, "'{0}'"), listed(columns)
+    return f"SELECT *, unnest([{names}]) AS {name}, unnest([{values}]) AS {value} FROM ({rows})"
 
 
 def vocabulary(rows: str, columns: Sequence[str], features: Sequence[str] = FEATURE_BLOCKS) -> str:

@@ -58,7 +58,9 @@ def stream_prepare_log(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Warehouse(spark, data_dir)
     pairs, lookups = frequent_pairs(tables.log), tables.lookups()
     folder = scratch_folder(spark, "prepared-lines")
-    _backfill_lines(spark, data_dir, lambda lines: rows.start_preparing(lines, pairs, lookups, folder))
+    _backfill_lines(
+        spark, data_dir, lambda lines: rows.start_preparing(lines, pairs, lookups, folder)
+    )
     return read_appended(spark, folder, rows.PREPARED_LINES)
 
 

@@ -1,5 +1,7 @@
 """How much the ids tell about clicks without any model: yardsticks for the forest."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,16 +18,13 @@ from adclick.schema import COUNTS, IDS, RATE_KEYS
 
 def rate_errors(feature_table: DataFrame) -> DataFrame:
     """The error of predicting the label by each id's scaled rate, and by the mean label."""
-
-    def score(predictor: str, n_rows, error):
-        return F.struct(F.lit(predictor).alias("predictor"), n_rows.alias("n_rows"), error.alias("rmse"))
-
     scores = [
-        score(name, F.expr(f"count(label, {name}_rate_norm)"), rmse(f"{name}_rate_norm"))
+        (F.lit(name), F.expr(f"count(label, {name}_rate_norm)"), rmse(f"{name}_rate_norm"))
         for name in IDS
     ]
-    scores.append(score("mean", F.count("label"), F.stddev_pop("label")))
-    return with_label(feature_table).agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
+    scores.append((F.lit("mean"), F.count("label"), F.stddev_pop("label")))
+    one_row_each = F.stack(F.lit(len(scores)), *chain(*scores))
+    return with_label(feature_table).select(one_row_each.alias("predictor", "n_rows", "rmse"))
 
 
 def ranking_auc(past_log: DataFrame, later_log: DataFrame) -> DataFrame:
@@ -57,7 +56,8 @@ def ranking_auc(past_log: DataFrame, later_log: DataFrame) -> DataFrame:
             *(tally(name, name) for name in outcomes),
             F.expr("sum(positives * (lower_negatives + negatives / 2)) AS wins"),
         )
-        .selectExpr("predictor", *outcomes, "try_divide(wins, double(positives) * negatives) AS auc")
+        .withColumn("auc", F.expr("try_divide(wins, double(positives) * negatives)"))
+        .drop("wins")
     )
 
 

@@ -1,11 +1,17 @@
 """Observed click rates by place, audience, account, query, creative and period."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adclick.functions.rates import click_rate, position_factor, summed, tally, totals
-from adclick.operators.enrichment import Lookups, enrich
-from adclick.operators.joins import union_all, with_every_group
+from adclick.functions.rates import (
+    click_rate,
+    position_factor,
+    summed,
+    tally,
+    totals,
+    weighted_totals,
+)
+from adclick.operators.joins import attach, count_copies, measure, union_all, with_every_group
 from adclick.operators.ordering import first_rows_per_group
 from adclick.operators.rates import rate_table, with_group_rate, with_rate
 from adclick.schema import COUNTS, PAIR, PLACE
@@ -17,7 +23,7 @@ _CREATIVE = ("ad_id", "title_id", "description_id")
 
 def rates_by_place(log: DataFrame) -> DataFrame:
     """The rate of each place on the page, next to its position factor and the top place's rate."""
-    first_rate = F.max(F.expr("if(ad_position = 1, rate, NULL)")).over(Window.partitionBy("ad_depth"))
+    first_rate = F.expr("max(if(ad_position = 1, rate, NULL)) OVER (PARTITION BY ad_depth)")
     return rate_table(log, PLACE).withColumns(
         {"position_factor": position_factor(), "rate_vs_first": F.try_divide("rate", first_rate)}
     )
@@ -25,8 +31,9 @@ def rates_by_place(log: DataFrame) -> DataFrame:
 
 def rates_by_audience(log: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each advertiser's rate by gender and age band, over the users who have a profile."""
-    seen = enrich(log.select(*COUNTS, "advertiser_id", "user_id"), Lookups({"user_dim": profiles}))
-    cells = seen.groupBy("advertiser_id", "gender", "age").agg(*totals())
+    side = measure([(count_copies(profiles, "copies"), ["user_id"])], unique=False)
+    seen = attach(log.select(*COUNTS, "advertiser_id", "user_id"), side, "inner")
+    cells = seen.groupBy("advertiser_id", "gender", "age").agg(*weighted_totals("copies"))
     return with_group_rate(cells, "advertiser_id", "advertiser_rate").drop("n_cells")
 
 
@@ -42,11 +49,11 @@ def account_totals(log: DataFrame) -> DataFrame:
 
 
 def best_observed_ads(log: DataFrame, n: int = 3, min_impressions: int = 10) -> DataFrame:
-    """Each query's ads with the highest rate, among those shown often enough to judge."""
+    """Each query's ads with the highest rate, among those shown often enough to tell."""
     pairs = rate_table(log.dropna(subset=list(PAIR)), PAIR)
-    judged = pairs.where(f"click_sum IS NOT NULL AND impression_sum >= {min_impressions}")
+    eligible = pairs.where(f"click_sum IS NOT NULL AND impression_sum >= {min_impressions}")
     order = [F.desc("rate"), F.desc("impression_sum"), "ad_id"]
-    best = first_rows_per_group(judged, "query_id", order, n, "ad_rank")
+    best = first_rows_per_group(eligible, "query_id", order, n, "ad_rank")
     return best.select("query_id", "ad_rank", "ad_id", "click_sum", "impression_sum", "rate")
 
 
@@ -76,7 +83,9 @@ def rate_drift(old_log: DataFrame, new_log: DataFrame, key: str = "ad_id") -> Da
     periods = union_all([period(old_log, "old"), period(new_log, "new")])
     side_by_side = periods.groupBy(key).agg(*summed("old_rows", "new_rows", *figures))
     presence = (
-        F.when(F.isnull("old_rows"), "new_only").when(F.isnull("new_rows"), "old_only").otherwise("both")
+        F.when(F.isnull("old_rows"), "new_only")
+        .when(F.isnull("new_rows"), "old_only")
+        .otherwise("both")
     )
     ratio = F.try_divide("new_rate", "old_rate")
     return side_by_side.select(key, presence.alias("presence"), *figures, ratio.alias("rate_ratio"))

@@ -55,10 +55,11 @@ def best_predicted_ads(scored: DataFrame, n: int = 3) -> DataFrame:
 
     Means are kept to nine decimals, so that the order of summing cannot break a tie.
     """
-    means = scored.dropna(subset=list(PAIR)).groupBy(*PAIR)
-    candidates = materialize(means.agg(F.round(_mean_prediction(), 9).alias("prediction")), "candidates")
+    mean = F.round(_mean_prediction(), 9).alias("prediction")
+    candidates = materialize(scored.dropna(subset=list(PAIR)).groupBy(*PAIR).agg(mean), "ads")
     counts = candidates.groupBy("query_id").agg(F.count("*").alias("n_candidates"))
-    best = first_rows_per_group(candidates, "query_id", [F.desc("prediction"), "ad_id"], n, "ad_rank")
+    order = [F.desc("prediction"), "ad_id"]
+    best = first_rows_per_group(candidates, "query_id", order, n, "ad_rank")
     columns = ("query_id", "ad_rank", "ad_id", "prediction", "n_candidates")
     return best.join(counts, "query_id").select(*columns)
 

@@ -66,7 +66,11 @@ def lookup_audit(log: DataFrame, raw_lookups: Mapping[str, DataFrame]) -> DataFr
     ids = (
         union_all([variants, lookup_id_totals(log, list(raw_lookups))])
         .groupBy("lookup_name", "id")
-        .agg(tally("copies", "in_lookup"), tally("n_rows", "in_log"), F.expr("count(copies) AS variants"))
+        .agg(
+            tally("copies", "in_lookup"),
+            tally("n_rows", "in_log"),
+            F.count("copies").alias("variants"),
+        )
     )
     return (
         with_every_group(ids, "lookup_name", raw_lookups)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adclick.functions.rates import TOTALS, summed, tally, totals
+from adclick.functions.rates import TOTALS, summed, tally, totals, weighted_totals
 from adclick.operators.enrichment import Lookups
 from adclick.operators.joins import attach, measure, union_all, with_every_group
 from adclick.operators.pairs import TOP_PAIRS, rank_pairs
@@ -39,11 +39,7 @@ def funnel(log: DataFrame, lookups: Lookups, n_pairs: int = TOP_PAIRS) -> DataFr
         .selectExpr(*PAIR, *COUNTS, f"posexplode(array({', '.join(products)})) AS (place, times)")
         .where("times IS NOT NULL")
         .groupBy(F.expr("place + 1 AS step_no"), *PAIR)
-        .agg(
-            F.expr("sum(times) AS n_rows"),
-            F.expr("sum(times * click) AS click_sum"),
-            F.expr("sum(times * impression) AS impression_sum"),
-        )
+        .agg(*weighted_totals("times"))
     )
     all_pairs = union_all([pairs.withColumn("step_no", F.lit(0)), later_pairs])
     by_step = (

@@ -87,9 +87,9 @@ def heavy_pairs(log: DataFrame, one_in: int = 5_000) -> DataFrame:
     pairs = log.select(*PAIR, bucket.alias("bucket"))
     is_heavy = F.col("count") * one_in > F.col("log_rows")
 
-    buckets = pairs.groupBy("bucket").count()
-    heavy = buckets.withColumn("log_rows", F.sum("count").over(Window.partitionBy())).where(is_heavy)
-    suspects = pairs.join(F.broadcast(heavy.drop("count")), "bucket")
+    all_buckets = F.sum("count").over(Window.partitionBy())
+    buckets = pairs.groupBy("bucket").count().withColumn("log_rows", all_buckets)
+    suspects = pairs.join(F.broadcast(buckets.where(is_heavy).drop("count")), "bucket")
     counted = suspects.groupBy(*PAIR, "log_rows").count().where(is_heavy)
     return counted.select(*PAIR, F.col("count").alias("approx_rows"), "log_rows")
 
@@ -103,7 +103,8 @@ def scaled_rate_quantiles(log: DataFrame, percents: Sequence[int] = PERCENTS) ->
     keys = ("key_name", "key_0", "key_1")
     cells = by_rate_key(log, (*COUNTS, *PLACE)).groupBy(*keys, *PLACE).agg(*totals())
     places_of_key = Window.partitionBy(*keys)
-    rate = F.try_divide(*(F.sum(name).over(places_of_key) for name in ("click_sum", "impression_sum")))
+    clicks = F.sum("click_sum").over(places_of_key)
+    rate = F.try_divide(clicks, F.sum("impression_sum").over(places_of_key))
     histogram = materialize(
         cells.withColumn("approx_value", rate * position_factor())
         .where("approx_value IS NOT NULL")
@@ -121,7 +122,8 @@ def scaled_rate_quantiles(log: DataFrame, percents: Sequence[int] = PERCENTS) ->
     found = (
         with_total_before(histogram, "rate_name", ["approx_value"], "n_rows", "n_lower")
         .join(F.broadcast(wanted), "rate_name")
-        .where("greatest((n_values * pct + 99) DIV 100, 1) BETWEEN n_lower + 1 AND n_lower + n_rows")
+        .withColumn("place", F.expr("greatest((n_values * pct + 99) DIV 100, 1)"))
+        .where("place BETWEEN n_lower + 1 AND n_lower + n_rows")
         .select("rate_name", "pct", "approx_value")
     )
     return wanted.join(found, ["rate_name", "pct"], "left")

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adclick.functions.fields import distinct_tokens
-from adclick.functions.rates import TOTALS, summed
-from adclick.operators.enrichment import Lookups, enrich
+from adclick.functions.rates import TOTALS, summed, weighted_totals
+from adclick.operators.enrichment import Lookups
 from adclick.operators.joins import attach, measure, union_all
-from adclick.operators.rates import lookup_id_totals, rate_table, with_rate
+from adclick.operators.rates import lookup_id_totals, with_rate
 from adclick.schema import COUNTS, LOOKUP_FIELDS
 from adclick.sources.scratch import materialize
 
@@ -29,15 +29,14 @@ def rates_by_token(log: DataFrame, token_lookups: Lookups) -> DataFrame:
 
 def rates_by_word_overlap(log: DataFrame, queries: DataFrame, titles: DataFrame) -> DataFrame:
     """The totals by the number of query words, and of those that the ad's title repeats."""
-    words = Lookups(
-        {
-            "query_dim": queries.withColumn("query_tokens", distinct_tokens("query_tokens")),
-            "title_dim": titles.withColumn("title_tokens", distinct_tokens("title_tokens")),
-        }
-    )
-    overlaps = enrich(log.select(*COUNTS, "query_id", "title_id"), words).select(
-        *COUNTS,
+
+    def words(lookup: DataFrame, kind: str) -> tuple[DataFrame, list[str]]:
+        texts = count_copies(lookup, f"{kind}_copies")
+        return texts.withColumn(f"{kind}_tokens", distinct_tokens(f"{kind}_tokens")), [f"{kind}_id"]
+
+    sides = measure([words(queries, "query"), words(titles, "title")], unique=False)
+    overlaps = attach(log.select(*COUNTS, "query_id", "title_id"), sides, "inner").groupBy(
         F.size("query_tokens").alias("query_words"),
         F.size(F.array_intersect("title_tokens", "query_tokens")).alias("shared_words"),
     )
-    return rate_table(overlaps, ["query_words", "shared_words"])
+    return with_rate(overlaps.agg(*weighted_totals("query_copies * title_copies")))

@@ -1,6 +1,9 @@
 """Folder operations on whichever file system a path names, through Spark's Hadoop client."""
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +48,18 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new random name, and remove that folder when the block ends."""
+    own_folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, own_folder)
+    file_system.mkdirs(location)
+    try:
+        yield own_folder
+    finally:
+        file_system.delete(location, True)
+
+
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Write a small new JSON file."""
     file_system, location = _locate(spark, path)

@@ -4,9 +4,16 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adclick.sources.folders import temporary_folder
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -21,10 +28,24 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark)}/adclick-{spark.sparkContext.applicationId}"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path under `spark.checkpoint.dir`, grouped by application for easy expiry."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/adclick-{application}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders of a block when it ends. Its results must be stored elsewhere."""
+    with temporary_folder(spark, _application_folder(spark)) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(table: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """The raw logs and lookups as Parquet tables, kept in one folder as `<name>.parquet`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adclick.schema import (
@@ -17,7 +19,21 @@ TABLE_SCHEMAS = {
     **{name: raw_schema(fields) for name, fields in LOOKUP_FIELDS.items()},
 }
 
+_MAX_TASKS_PER_SPLIT = 4
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw table, with every log or lookup field still text."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def spread(scan: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Deal a scan of a few splits out to more tasks, since a row group is read by only one.
+
+    A single split is too little work to share, and a large table keeps all cores busy as it is.
+    """
+    splits = scan.rdd.getNumPartitions()
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 1 < splits < cores:
+        return scan.repartition(min(cores, _MAX_TASKS_PER_SPLIT * splits), *by)
+    return scan

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from adclick.functions.literals import small_table
 from adclick.sources import folders
-from adclick.sources.scratch import materialize
+from adclick.sources.scratch import materialize, scratch_scope
 
 _VERSION = re.compile(r"version=(?P<number>\d+)_(?P<load_id>[\w.-]+)")
 
@@ -62,7 +62,8 @@ class VersionedFolder:
         name = f"version={number:08d}_{load_id}"
         if not _VERSION.fullmatch(name):
             raise ValueError(f"a load id is letters, digits, '.', '-' and '_', not {load_id!r}")
-        write(f"{self.folder}/{name}")
+        with scratch_scope(self.spark):
+            write(f"{self.folder}/{name}")
         folders.mark_complete(self.spark, f"{self.folder}/{name}")
         return True
 

@@ -12,8 +12,8 @@ N_DELIVERIES = 3
 
 def deliver_lines(lines: DataFrame, inbox: str, n: int = N_DELIVERIES) -> Iterator[int]:
     """Put log lines into an inbox in order of arrival, pausing after each of `n` time spans."""
-    first, last = lines.selectExpr("min(unix_seconds(arrived_at))", "max(unix_seconds(arrived_at))").first()
-    first, last = first or 0, last or 0
+    arrival = F.unix_seconds("arrived_at")
+    first, last = lines.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
     span = F.expr(f"(unix_seconds(arrived_at) - {first}) * {n} DIV {last - first + 1}")
     return _deliver(lines, span, inbox, n)
 

@@ -61,15 +61,12 @@ def file_ledger(lines: DataFrame) -> DataFrame:
 
 def _stored_in_same_hours(delivered: DataFrame, table: str) -> DataFrame | None:
     spark = delivered.sparkSession
-    partitions = folders.find(spark, table, "batch=*/log_date=*")
-    if not partitions:
-        return None
     hour_no = "unix_seconds(log_hour) DIV 3600"
-    covered = delivered.select(F.expr(hour_no), utc_date("log_hour").cast("string")).distinct()
-    date_by_hour = dict(covered.collect())
-    dates = set(date_by_hour.values())
-    paths = [f"{table}/{path}" for path in partitions if path.rpartition("=")[2] in dates]
+    covered = delivered.select(F.expr(hour_no), utc_date("log_hour")).distinct().collect()
+    dates = ",".join({date.isoformat() for _, date in covered})
+    paths = folders.find(spark, table, f"batch=*/log_date={{{dates}}}")
     if not paths:
         return None
-    stored = spark.read.schema(PARSED_LINES).parquet(*paths)
-    return stored.where(f"{hour_no} IN ({', '.join(map(str, date_by_hour))})").select(*LINE_KEY)
+    stored = spark.read.schema(PARSED_LINES).parquet(*(f"{table}/{path}" for path in paths))
+    hours = ", ".join(str(hour) for hour, _ in covered)
+    return stored.where(f"{hour_no} IN ({hours})").select(*LINE_KEY)

@@ -48,4 +48,8 @@ def start_hourly_rates(lines: DataFrame, folder: str, every: str | None = None)
     every hour in state. Restating the stored days that a batch touches needs neither.
     """
     rates = HourlyAdvertiserRates(lines.sparkSession, folder)
-    return start(lines, lambda batch, batch_id: rates.add(batch, f"batch-{batch_id}"), folder, every)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rates.add(batch, f"batch-{batch_id}")
+
+    return start(lines, store, folder, every)

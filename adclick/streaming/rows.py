@@ -9,6 +9,7 @@ from adclick.operators.joins import JoinSide
 from adclick.operators.pairs import keep_pairs
 from adclick.operators.parsing import type_unlabelled_log
 from adclick.schema import LINE_KEY, LOG_FIELDS, LOOKUP_VALUES, UNLABELLED_FIELDS, typed_schema
+from adclick.sources.scratch import scratch_scope
 from adclick.sources.versioned import append_once
 from adclick.streaming.running import start
 
@@ -22,8 +23,9 @@ def start_preparing(
     """Narrow ingested lines to a fixed list of pairs, and enrich them."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        prepared = enrich(keep_pairs(batch, pairs), lookups, ids_within=batch)
-        append_once(prepared.select(*PREPARED_LINES.names), folder, batch_id)
+        with scratch_scope(batch.sparkSession):
+            prepared = enrich(keep_pairs(batch, pairs), lookups, ids_within=batch)
+            append_once(prepared.select(*PREPARED_LINES.names), folder, batch_id)
 
     return start(lines, store, folder, every)
 
@@ -36,7 +38,8 @@ def start_scoring(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         typed = type_unlabelled_log(batch)
-        scored = model.score(enrich(typed, lookups, ids_within=typed))
-        append_once(scored.select(*SCORED_ROWS.names), folder, batch_id)
+        with scratch_scope(batch.sparkSession):
+            scored = model.score(enrich(typed, lookups, ids_within=typed))
+            append_once(scored.select(*SCORED_ROWS.names), folder, batch_id)
 
     return start(raw_rows, store, folder, every)

@@ -50,8 +50,8 @@ def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
 
 def _in_utc(table: pa.Table) -> pa.Table:
     utc = pa.timestamp("us", "UTC")
-    fields = [(name, utc if pa.types.is_timestamp(kind) else kind) for name, kind in _columns(table)]
-    return table.cast(pa.schema(fields))
+    kinds = {name: utc if pa.types.is_timestamp(kind) else kind for name, kind in _columns(table)}
+    return table.cast(pa.schema(kinds))
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

@@ -92,7 +92,8 @@ def _lookup(draw: random.Random, name: str, key: str) -> list[dict]:
     def entry(identifier: str) -> dict:
         if name == "user_dim":
             gender = draw.choice(["1", "1", "2", "2", "0", "u", "U", "1 ", "", None])
-            return {key: identifier, "gender": gender, "age": draw.choice([*"123456", *ODD_NUMBERS])}
+            age = draw.choice([*"123456", *ODD_NUMBERS])
+            return {key: identifier, "gender": gender, "age": age}
         words = "|".join(str(draw.randrange(9)) for _ in range(3))
         tokens = draw.choice(ODD_TOKENS) if draw.random() < 0.4 else words
         return {key: identifier, name.replace("dim", "tokens"): tokens}

@@ -2,7 +2,9 @@
 
 from collections import Counter
 from itertools import product
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -10,13 +12,14 @@ from pyspark.errors import AnalysisException
 from adclick.functions.literals import small_table
 from adclick.schema import raw_schema
 from adclick.sources.delimited import COMMA, TAB, RawFiles, read_delimited, write_delimited
-from adclick.sources.scratch import materialize, scratch_folder
+from adclick.sources.scratch import materialize, scratch_folder, scratch_scope
 from tests.tables import line
 
 
 @pytest.mark.parametrize(("separator", "header"), [(COMMA, True), (TAB, True), (TAB, False)])
 def test_any_text_survives_writing_and_reading(spark, tmp_path, separator, header):
-    texts = ["".join(chars) for size in (1, 2, 3) for chars in product('a \t,"\\\n\r\0#é', repeat=size)]
+    awkward = 'a \t,"\\\n\r\0#é'
+    texts = ["".join(chars) for size in (1, 2, 3) for chars in product(awkward, repeat=size)]
     rows = [(text, None, text) for text in texts] + [(None, None, None)]
     table = small_table(spark, rows, "a STRING, b STRING, c STRING")
     write_delimited(table, str(tmp_path / "out"), separator, header)
@@ -67,6 +70,17 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_tables_only(spark):
+    def folder_of(table):
+        return Path(urlparse(table.inputFiles()[0]).path).parent
+
+    before = folder_of(materialize(spark.range(1), "before"))
+    with scratch_scope(spark):
+        inside = folder_of(materialize(spark.range(1), "inside"))
+    after = folder_of(materialize(spark.range(1), "after"))
+    assert [folder.exists() for folder in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -227,7 +227,8 @@ def test_cross_validation_jobs_agree_with_each_other(spark, odd_dir, learned, la
     best = min(tuned.values(), key=lambda row: row.mean_rmse)
     assert [row for row in tuned.values() if row.is_best] == [best]
 
-    by_depth = [row.mean_rmse for row in sorted(evaluation.error_by_depth(spark, odd_dir).collect())]
+    depths = sorted(evaluation.error_by_depth(spark, odd_dir).collect())
+    by_depth = [row.mean_rmse for row in depths]
     assert by_depth[0] == pytest.approx(label_spread, rel=0.01)
     assert by_depth[3::2] == pytest.approx([tuned[3, 20].mean_rmse, held_out])
 

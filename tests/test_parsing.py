@@ -1,8 +1,8 @@
-"""Typing fields, and parsing and judging delivered lines. The corrupted text is made up."""
+"""Typing fields, and parsing and validating delivered lines. The corrupted text is made up."""
 
 from adclick.functions.fields import distinct_tokens, integer, text
 from adclick.functions.literals import small_table
-from adclick.operators.parsing import judge_lines, parse_lines
+from adclick.operators.parsing import validate_lines, parse_lines
 from adclick.plans.stages import sort_out_lines
 from adclick.sources.tables import read_table
 from tests.tables import WEEK_START, line, typed_rows
@@ -62,8 +62,8 @@ def test_the_first_reason_that_applies_is_given(spark):
         line(ad_position=2): "bad_placement",
         line(ad_position=0): "bad_placement",
     }
-    judged = judge_lines(delivered(spark, expected))
-    assert dict(judged.select("line_text", "reason").collect()) == expected
+    validated = validate_lines(delivered(spark, expected))
+    assert dict(validated.select("line_text", "reason").collect()) == expected
 
 
 def test_every_line_is_either_accepted_or_quarantined(spark, odd_dir, tmp_path):

@@ -30,7 +30,8 @@ def test_rate_features_scan_once_per_rate_and_use_no_window(spark, odd_dir):
 
 
 def test_best_ads_are_limited_before_the_shuffle_by_query(spark, odd_dir):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(reporting.best_ads_per_query(spark, odd_dir)))
+    plan = plan_of(reporting.best_ads_per_query(spark, odd_dir))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_scoring_adds_no_join_and_no_python(warehouse, odd_dir):

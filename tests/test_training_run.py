@@ -72,8 +72,8 @@ def test_the_command_line_trains_and_then_scores(spark, raw, tmp_path, capsys):
     printed = dict(text.split(": ") for text in capsys.readouterr().out.splitlines())
     trained = spark.read.parquet(printed["predictions"])
 
-    output = f"{tmp_path}/scored"
-    cli.main(["score", f"--log={raw.log}", *lookups, "--model", printed["model"], "--output", output])
+    model, output = printed["model"], f"{tmp_path}/scored"
+    cli.main(["score", f"--log={raw.log}", *lookups, f"--model={model}", f"--output={output}"])
     predictions = sorted(spark.read.parquet(output).select("ad_id", "prediction").collect())
     assert predictions == sorted(trained.select("ad_id", "prediction").collect())
     assert dict(predictions)["1"] > dict(predictions)["2"]
