@@ -2,6 +2,8 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,14 +66,13 @@ def mean_leaf(forest: Forest, conditions: Mapping[int, str]) -> Column:
         if_set, if_unset = leaf(tree, 2 * node_id + 1), leaf(tree, 2 * node_id)
         return f"if({conditions[node.split.slot]}, {if_set}, {if_unset})"
 
-    total = F.expr(" + ".join(leaf(tree, 1) for tree in forest))
-    return within_leaves(total / len(forest), forest)
-
-
-def within_leaves(mean: Column, trees: Sequence[Tree]) -> Column:
-    """Keep a mean of leaf values inside their range, which adding can miss in the last digit."""
-    means = [node.mean for _, _, node in walk(trees)]
-    return F.least(F.greatest(mean, F.lit(min(means))), F.lit(max(means)))
+    leaves = [F.expr(leaf(tree, 1)) for tree in forest]
+    lowest = F.lit(min(node.mean for _, _, node in walk(forest)))
+    # Adding can leave the range of the leaves in the last digit. The bound that prevents this
+    # names each tree a second time, so Spark compiles each into a method of its own. One method
+    # for all trees is too long for the JVM to optimise, and scores several times slower.
+    mean = reduce(add, leaves) / len(leaves)
+    return F.least(F.greatest(mean, lowest), F.greatest(lowest, *leaves))
 
 
 class NodeIndex:

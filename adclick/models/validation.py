@@ -4,7 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import chain, product
+from itertools import product
 from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, Row
@@ -14,7 +14,7 @@ from adclick.functions.literals import constant
 from adclick.models.click_model import ClickModel
 from adclick.models.growing import DEFAULT_FOREST, ForestSettings, grow_forests
 from adclick.models.training_data import LabelSummary, TrainingData
-from adclick.models.trees import Forest, NodeIndex, prune, within_leaves
+from adclick.models.trees import Forest, NodeIndex, prune
 from adclick.sources.scratch import materialize
 
 N_FOLDS = 5
@@ -26,6 +26,12 @@ def rmse(prediction: Column | str = "prediction") -> Column:
     return F.sqrt(F.avg(F.pow(F.col("label") - predicted, 2)))
 
 
+def mean_prediction(weight: str = "1") -> Column:
+    """The aggregate mean prediction, kept between the extremes that summing can overshoot."""
+    mean = f"sum({weight} * prediction) / sum({weight})"
+    return F.expr(f"least(greatest({mean}, min(prediction)), max(prediction))")
+
+
 def settings_grid(
     base: ForestSettings = DEFAULT_FOREST, **choices: Sequence
 ) -> list[ForestSettings]:
@@ -102,14 +108,13 @@ def validate_by_group(
     data.require_labels()
     with data.examples(n_folds * settings.n_trees, settings.seed, n_folds, group) as examples:
         forests = grow_forests(data, examples, settings, _fold_numbers(n_folds))
-        mean_prediction = F.expr("sum(n_rows * prediction) / sum(n_rows)")
         errors = (
             _predict_held_out(examples, [forests], n_folds)
             .groupBy(*group, F.col("fold").alias("fold_no"))
             .agg(
                 F.expr("sum(n_rows) AS n_rows"),
                 F.expr("sum(n_rows * label) / sum(n_rows) AS mean_label"),
-                within_leaves(mean_prediction, list(chain(*forests))).alias("mean_prediction"),
+                mean_prediction("n_rows").alias("mean_prediction"),
                 F.expr("sum(n_rows * pow(label - prediction, 2)) AS squared_error"),
             )
         )

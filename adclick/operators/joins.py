@@ -22,8 +22,9 @@ from adclick.sources.scratch import materialize
 # Hot keys are found in this share of the rows. A miss costs balance, never a row.
 _SAMPLE_FRACTION = 0.01
 _SAMPLE_SEED = 42
-# One salt of a hot key holds at most about a quarter of a partition's even share.
-_SALTS_PER_PARTITION = 4
+_MIN_SIGHTINGS = 2
+# One salt of a hot key holds at most about an eighth of a partition's even share.
+_SALTS_PER_PARTITION = 8
 # Bundling costs about two shuffles of the log, so it pays from three sides up.
 _MIN_BUNDLE = 3
 _MAX_HASHED_BYTES = 64 * 2**20
@@ -153,10 +154,14 @@ def _bundled(rows: DataFrame, sides: Sequence[JoinSide], how: str) -> Sequence[J
 
 
 def _join_salted(rows: DataFrame, sides: Sequence[JoinSide], how: str) -> DataFrame:
-    # The partition number parts exact copies of a row. Unlike a random draw, it is the same
-    # when a lost task is run again, so a retry sends every row where it went before.
-    joined = rows.withColumn("_spread", F.xxhash64(F.spark_partition_id(), *rows.columns))
-    for side, hot_keys in zip(sides, _hot_keys(rows, sides), strict=True):
+    hot_rows, *hot_by_side = _hot_keys(rows, [rows.columns, *(side.keys for side in sides)])
+    # A row's salt comes from its content, so a task that is run again sends it the same way.
+    joined = rows.withColumn("_spread", F.xxhash64(*rows.columns))
+    if hot_rows:
+        # Exact copies can be parted only by numbering them. Sorting makes that repeatable too.
+        numbered = F.xxhash64(F.monotonically_increasing_id())
+        joined = joined.sortWithinPartitions("_spread").withColumn("_spread", numbered)
+    for side, hot_keys in zip(sides, hot_by_side, strict=True):
         joined = _shuffle_join(joined, side, hot_keys, how)
     return joined.drop("_spread")
 
@@ -184,20 +189,20 @@ def _with_salt(table: DataFrame, keys: Sequence[str], salts: DataFrame, salt: Co
     return marked.select(*table.columns, salt.alias("_salt"))
 
 
-def _hot_keys(rows: DataFrame, sides: Sequence[JoinSide]) -> list[list[tuple[int, int]]]:
-    """For each side, the (hash, number of salts) of the keys that are too frequent for one task.
+def _hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[list[tuple[int, int]]]:
+    """For each set of columns, the (hash, number of salts) of its values too frequent for a task.
 
-    A hot key holds over 1/n of the sample, so a side has fewer than n of them, where n depends
+    A hot value holds over 1/n of the sample, so a set has fewer than n of them, where n depends
     on the shuffle width alone.
     """
     n_shares = _SALTS_PER_PARTITION * shuffle_width(rows.sparkSession)
-    hashes = F.array(*(F.xxhash64(*side.keys) for side in sides))
+    hashes = F.array(*(F.xxhash64(*keys) for keys in key_sets))
     sample = rows.sample(_SAMPLE_FRACTION, _SAMPLE_SEED)
-    counts = sample.select(F.posexplode(hashes).alias("side", "key")).groupBy("side", "key").count()
-    share = counts.select(F.sum("count") / (len(sides) * n_shares)).scalar()
-    hot = counts.select("side", "key", (F.col("count") / share).alias("shares")).where("shares > 1")
+    counts = sample.select(F.posexplode(hashes).alias("set", "key")).groupBy("set", "key").count()
+    share = counts.select(F.sum("count") / (len(key_sets) * n_shares)).scalar()
+    shares = counts.withColumn("shares", F.col("count") / share)
 
-    found = [[] for _ in sides]
-    for side, key, shares in hot.collect():
-        found[side].append((key, math.ceil(shares)))
+    found = [[] for _ in key_sets]
+    for hot in shares.where(f"shares > 1 AND count >= {_MIN_SIGHTINGS}").collect():
+        found[hot.set].append((hot.key, math.ceil(hot.shares)))
     return found

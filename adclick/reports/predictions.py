@@ -1,21 +1,16 @@
 """What a fitted forest gets right and wrong, what it relies on, and which ads it favours."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adclick.models.click_model import ClickModel
-from adclick.models.validation import rmse
+from adclick.models.validation import mean_prediction, rmse
 from adclick.operators.joins import attach, measure
 from adclick.operators.ordering import first_rows_per_group
 from adclick.schema import PAIR, PLACE
 from adclick.sources.scratch import materialize
 
 
-def _mean_prediction() -> Column:
-    """The mean, kept between the extremes that summing can overshoot in the last digit."""
-    return F.expr("least(greatest(avg(prediction), min(prediction)), max(prediction))")
-
-
 def errors_by_place(scored: DataFrame) -> DataFrame:
     """The labels, predictions and error at each place on the page."""
     return (
@@ -25,7 +20,7 @@ def errors_by_place(scored: DataFrame) -> DataFrame:
             F.count("*").alias("n_rows"),
             F.avg("label").alias("mean_label"),
             F.stddev_pop("label").alias("label_stddev"),
-            _mean_prediction().alias("mean_prediction"),
+            mean_prediction().alias("mean_prediction"),
             rmse().alias("rmse"),
         )
     )
@@ -43,7 +38,7 @@ def errors_by_novelty(scored: DataFrame, training_rows: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_rows"),
             F.avg("label").alias("mean_label"),
-            _mean_prediction().alias("mean_prediction"),
+            mean_prediction().alias("mean_prediction"),
             rmse().alias("rmse"),
             rmse("baseline").alias("baseline_rmse"),
         )
@@ -55,7 +50,7 @@ def best_predicted_ads(scored: DataFrame, n: int = 3) -> DataFrame:
 
     Means are kept to nine decimals, so that the order of summing cannot break a tie.
     """
-    mean = F.round(_mean_prediction(), 9).alias("prediction")
+    mean = F.round(mean_prediction(), 9).alias("prediction")
     candidates = materialize(scored.dropna(subset=list(PAIR)).groupBy(*PAIR).agg(mean), "ads")
     counts = candidates.groupBy("query_id").agg(F.count("*").alias("n_candidates"))
     order = [F.desc("prediction"), "ad_id"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from adclick.functions.fields import distinct_tokens
 from adclick.functions.rates import TOTALS, summed, weighted_totals
 from adclick.operators.enrichment import Lookups
-from adclick.operators.joins import attach, measure, union_all
+from adclick.operators.joins import attach, count_copies, measure, union_all
 from adclick.operators.rates import lookup_id_totals, with_rate
 from adclick.schema import COUNTS, LOOKUP_FIELDS
 from adclick.sources.scratch import materialize

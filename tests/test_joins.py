@@ -33,7 +33,7 @@ def test_nulls_match_and_repeated_keys_multiply(spark, how, threshold):
 
 @pytest.mark.parametrize("other_column", ["id", "0"], ids=["different rows", "exact copies"])
 def test_a_key_with_a_third_of_the_rows_is_spread(spark, no_broadcasts, other_column):
-    rows = spark.range(0, 90_000, numPartitions=32).selectExpr(
+    rows = spark.range(0, 90_000, numPartitions=1).selectExpr(
         "if(id % 3 = 0, 0, id) AS key", f"{other_column} AS other"
     )
     side = measure([(spark.range(90_000).selectExpr("id AS key", "-id AS value"), ["key"])])
