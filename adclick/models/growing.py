@@ -181,6 +181,7 @@ class _Growth:
         )
 
     def _best_splits(self, candidates: DataFrame) -> list[Row]:
+        """The winning split of each node that has one worth making: one small row per node."""
         if self.settings.exact:
             highest = candidates.groupBy("node").agg(F.max("gain").alias("merit"))
             rated = candidates.join(F.broadcast(highest), "node")

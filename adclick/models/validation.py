@@ -20,10 +20,9 @@ from adclick.sources.scratch import materialize
 N_FOLDS = 5
 
 
-def rmse(prediction: Column | str = "prediction") -> Column:
+def rmse(prediction: str = "prediction") -> Column:
     """The aggregate root mean squared error against `label`, over rows that have both."""
-    predicted = F.col(prediction) if isinstance(prediction, str) else prediction
-    return F.sqrt(F.avg(F.pow(F.col("label") - predicted, 2)))
+    return F.expr(f"sqrt(avg(pow(label - `{prediction}`, 2)))")
 
 
 def mean_prediction(weight: str = "1") -> Column:

@@ -28,6 +28,7 @@ _SALTS_PER_PARTITION = 8
 # Bundling costs about two shuffles of the log, so it pays from three sides up.
 _MIN_BUNDLE = 3
 _MAX_HASHED_BYTES = 64 * 2**20
+# What a row takes in a join's hash table on top of its text.
 _FIELD_BYTES = 8
 _ROW_BYTES = 32
 
@@ -159,8 +160,8 @@ def _join_salted(rows: DataFrame, sides: Sequence[JoinSide], how: str) -> DataFr
     joined = rows.withColumn("_spread", F.xxhash64(*rows.columns))
     if hot_rows:
         # Exact copies can be parted only by numbering them. Sorting makes that repeatable too.
-        numbered = F.xxhash64(F.monotonically_increasing_id())
-        joined = joined.sortWithinPartitions("_spread").withColumn("_spread", numbered)
+        ordered = joined.sortWithinPartitions("_spread", *rows.columns)
+        joined = ordered.withColumn("_spread", F.xxhash64(F.monotonically_increasing_id()))
     for side, hot_keys in zip(sides, hot_by_side, strict=True):
         joined = _shuffle_join(joined, side, hot_keys, how)
     return joined.drop("_spread")
@@ -179,12 +180,13 @@ def _shuffle_join(
         keys = (*keys, "_salt")
     # Unique keys spread evenly, so the side's size tells whether each part fits in a hash table,
     # which saves sorting the rows.
-    if side.unique and side.n_bytes <= _MAX_HASHED_BYTES * shuffle_width(spark):
-        table = table.hint("shuffle_hash")
-    return null_safe_join(rows, table, keys, how).drop("_salt")
+    fits = side.unique and side.n_bytes <= _MAX_HASHED_BYTES * shuffle_width(spark)
+    strategy = "shuffle_hash" if fits else "merge"
+    return null_safe_join(rows, table.hint(strategy), keys, how).drop("_salt")
 
 
 def _with_salt(table: DataFrame, keys: Sequence[str], salts: DataFrame, salt: Column) -> DataFrame:
+    """Add `_salt`. The hot keys are few enough to broadcast: see `_hot_keys`."""
     marked = table.join(F.broadcast(salts), F.xxhash64(*keys) == F.col("_key_hash"), "left")
     return marked.select(*table.columns, salt.alias("_salt"))
 

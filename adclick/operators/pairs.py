@@ -8,6 +8,7 @@ from adclick.operators.ordering import first_rows, rank_in_groups
 from adclick.schema import PAIR
 from adclick.sources.scratch import materialize
 
+# How many of the most frequent pairs training keeps by default.
 TOP_PAIRS = 25_000
 
 # A list of up to this many pairs is a few megabytes, so one task can rank it.

@@ -33,14 +33,24 @@ def type_lookup(raw: DataFrame) -> DataFrame:
     return raw.select(*map(typed_field, raw.columns))
 
 
+def split_lines(lines: DataFrame) -> DataFrame:
+    """The twelve raw fields of each delivered line that is not blank. A resent line counts once."""
+    fields = _split(lines.where(has_content("line_text"))).select(*LINE_ORIGIN, *LOG_FIELDS)
+    return without_resends(fields)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """One typed row per delivered line that is not blank. A resent line counts once."""
-    parsed = type_log(_split(lines.where(has_content("line_text"))), keep=LINE_ORIGIN)
-    return parsed.dropDuplicates(list(LINE_KEY))
+    return type_log(split_lines(lines), keep=LINE_ORIGIN)
+
+
+def without_resends(lines: DataFrame) -> DataFrame:
+    """One row per place in a file. Resent lines are exact copies, so any of them will do."""
+    return lines.dropDuplicates(list(LINE_KEY))
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
-    """Each distinct line, typed, with the first `reason` to reject it, or null if it is sound."""
+    """Each line, typed, with the first `reason` to reject it, or null if it is sound."""
     reason = (
         F.when(~has_content("line_text"), "blank")
         .when(F.col("n_fields") != len(LOG_FIELDS), "field_count")
@@ -49,8 +59,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         .when(~has_possible_counts(), "bad_counts")
         .when(~has_possible_place(), "bad_placement")
     )
-    fields = _split(lines.dropDuplicates(list(LINE_KEY)))
-    typed = type_log(fields, keep=(*LINE_ORIGIN, "line_text", "n_fields"))
+    typed = type_log(_split(lines), keep=(*LINE_ORIGIN, "line_text", "n_fields"))
     return typed.withColumn("reason", reason).drop("n_fields")
 
 

@@ -1,13 +1,13 @@
 """Rate tables that are kept up to date load by load, without reading earlier logs again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adclick.functions.rates import TOTALS, click_rate, totals
 from adclick.functions.utc import utc_date, utc_hour
 from adclick.operators.pairs import TOP_PAIRS, compare_top_pairs, count_pairs
 from adclick.operators.rates import key_totals, with_rate
-from adclick.schema import COUNTS, PAIR
+from adclick.schema import PAIR
 from adclick.sources.scratch import materialize
 from adclick.sources.versioned import DailyTotalsTable, TotalsTable
 
@@ -66,25 +66,31 @@ class DailyAdRates:
 
     def add(self, lines: DataFrame, load_id: str) -> bool:
         """Fold parsed lines in. False if this load was added before."""
-        days = lines.groupBy(utc_date("log_hour").alias("log_date"), "ad_id")
-        last_load = F.max(utc_date("arrived_at")).alias("last_load")
-        return self.table.add(days.agg(*totals(), last_load), load_id)
+        return self.table.add(self._totals(lines), load_id)
 
     def catch_up(self, lines: DataFrame) -> list[str]:
         """Run one load per UTC date of arrival, oldest first, and return the dates that were new.
 
         A date is loaded once, so `lines` must hold whole days of arrivals.
         """
+        # The loads are summed in one pass over the lines, and then applied one by one.
         arrival = utc_date("arrived_at").cast("string").alias("arrival")
-        needed = lines.select("log_hour", "arrived_at", "ad_id", *COUNTS, arrival)
-        by_arrival = materialize(needed, "arrivals", partition_by="arrival")
-        dates = sorted(date for (date,) in by_arrival.select("arrival").distinct().collect())
-        return [date for date in dates if self.add(by_arrival.where(f"arrival = '{date}'"), date)]
+        loads = materialize(self._totals(lines, arrival), "loads", partition_by="arrival")
+        loaded = []
+        for (date,) in sorted(loads.select("arrival").distinct().collect()):
+            if self.table.add(loads.where(F.col("arrival") == date).drop("arrival"), date):
+                loaded.append(date)
+        return loaded
 
     def read(self) -> DataFrame:
         """The rates, with the latest arrival date among each row's lines."""
         return self.table.read().select("log_date", "ad_id", *TOTALS, click_rate(), "last_load")
 
+    @staticmethod
+    def _totals(lines: DataFrame, *also_by: Column) -> DataFrame:
+        days = lines.groupBy(*also_by, utc_date("log_hour").alias("log_date"), "ad_id")
+        return days.agg(*totals(), F.max(utc_date("arrived_at")).alias("last_load"))
+
 
 class HourlyAdvertiserRates:
     """Each advertiser's totals per UTC hour. Late lines correct their hour, however old it is."""

@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, StructType
 from adclick.operators.encoding import Vocabulary
 from adclick.operators.enrichment import Lookups, enrich, prepare
 from adclick.operators.pairs import TOP_PAIRS
-from adclick.operators.parsing import validate_lines, type_log, type_unlabelled_log
+from adclick.operators.parsing import type_log, type_unlabelled_log, validate_lines, without_resends
 from adclick.operators.rates import rate_features, with_label
 from adclick.schema import ENRICHED_LOG, FEATURE_TABLE, LINE_KEY, PARSED_LINES
 from adclick.session import run_together
@@ -108,6 +108,6 @@ def sort_out_lines(lines: DataFrame, accepted_folder: str, quarantine_folder: st
     rejected = validated.where("reason IS NOT NULL").select(*LINE_KEY, "reason", "line_text")
     run_together(
         spark,
-        partial(accepted.write.parquet, accepted_folder),
-        partial(rejected.write.parquet, quarantine_folder),
+        partial(without_resends(accepted).write.parquet, accepted_folder),
+        partial(without_resends(rejected).write.parquet, quarantine_folder),
     )

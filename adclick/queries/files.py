@@ -10,19 +10,19 @@ from adclick.operators.rates import rate_features
 from adclick.plans import stages
 from adclick.plans.warehouse import Warehouse
 from adclick.schema import LOG_FIELDS, PAIR_RATE, TOKEN_LOOKUPS
-from adclick.sources.delimited import COMMA, TAB, read_delimited, write_delimited
+from adclick.sources.delimited import COMMA, TAB, read_delimited, read_raw, write_delimited
 from adclick.sources.scratch import scratch_folder
 
 
 def scan_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click log as read from headerless tab-separated files, every field still text."""
-    return _through_files([Warehouse(spark, data_dir).raw("ad_log")], TAB, header=False)
+    return _through_raw_files(Warehouse(spark, data_dir).raw("ad_log"))
 
 
 def scan_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four token lookups as read from headerless tab-separated files."""
     return union_all(
-        _through_files([table], TAB, header=False)
+        _through_raw_files(table)
         .select(F.lit(name), "*")
         .toDF("lookup_name", "lookup_id", "tokens")
         for name, table in Warehouse(spark, data_dir).raw_lookups(TOKEN_LOOKUPS).items()
@@ -31,7 +31,7 @@ def scan_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user profiles as read from headerless tab-separated files."""
-    return _through_files([Warehouse(spark, data_dir).raw("user_dim")], TAB, header=False)
+    return _through_raw_files(Warehouse(spark, data_dir).raw("user_dim"))
 
 
 def export_enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,11 +71,17 @@ def _both_logs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [tables.log, tables.later_log.select(*LOG_FIELDS)]
 
 
-def _through_files(tables: list[DataFrame], separator: str, header: bool = True) -> DataFrame:
+def _through_raw_files(table: DataFrame) -> DataFrame:
+    folder = scratch_folder(table.sparkSession, "raw")
+    write_delimited(table, folder, TAB, header=False)
+    return read_raw(table.sparkSession, folder, table.columns, quoted=True)
+
+
+def _through_files(tables: list[DataFrame], separator: str) -> DataFrame:
     """Write tables of one schema to a folder each, and read all their files as one table."""
     spark = tables[0].sparkSession
     folder = scratch_folder(spark, "export")
     for number, table in enumerate(tables):
-        write_delimited(table, f"{folder}/{number}", separator, header)
+        write_delimited(table, f"{folder}/{number}", separator)
     pattern = stages.files_in(f"{folder}/*")
-    return read_delimited(spark, pattern, tables[0].schema, separator, header)
+    return read_delimited(spark, pattern, tables[0].schema, separator)

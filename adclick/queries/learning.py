@@ -12,6 +12,7 @@ from adclick.models.validation import cross_validate
 from adclick.operators.encoding import Vocabulary
 from adclick.operators.enrichment import enrich
 from adclick.operators.ordering import first_rows
+from adclick.operators.parsing import split_lines
 from adclick.operators.rates import with_label
 from adclick.plans import stages
 from adclick.plans.training_run import TrainingRun, score_feature_table
@@ -44,7 +45,7 @@ def raw_files_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole training run on the delivered lines, from raw files through every stored stage."""
     tables = Warehouse(spark, data_dir)
     folder = scratch_folder(spark, "run")
-    log = tables.later_log.select(*LOG_FIELDS)
+    log = split_lines(tables.raw("log_lines")).select(*LOG_FIELDS)
     raw = stages.export_raw_files(log, tables.raw_lookups(), f"{folder}/raw")
     run = TrainingRun(spark, raw, folder)
     run.run()

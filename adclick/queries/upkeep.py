@@ -13,6 +13,7 @@ from adclick.operators.pairs import frequent_pairs
 from adclick.plans.incremental import DailyAdRates, HourlyAdvertiserRates, KeyRates, PairCounts
 from adclick.plans.warehouse import Warehouse
 from adclick.schema import RAW_UNLABELLED_LOG
+from adclick.session import default_settings
 from adclick.sources.scratch import scratch_folder
 from adclick.sources.versioned import read_appended
 from adclick.streaming import backfill, ingest, rates, rows
@@ -67,7 +68,10 @@ def stream_prepare_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_pair_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running totals and click rate of every pair, kept up to date as lines arrive."""
     folder = scratch_folder(spark, "pair-rates")
-    _backfill_lines(spark, data_dir, lambda lines: rates.start_pair_rates(lines, folder))
+    # State partitions are never coalesced, so one per core suits better than Spark's fixed 200.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, one_per_core):
+        _backfill_lines(spark, data_dir, lambda lines: rates.start_pair_rates(lines, folder))
     return rates.pair_rate_table(spark, folder).read()
 
 

@@ -3,21 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adclick.functions.rates import (
-    click_rate,
-    position_factor,
-    summed,
-    tally,
-    totals,
-    weighted_totals,
-)
+from adclick.functions.rates import click_rate, position_factor, summed, totals, weighted_totals
 from adclick.operators.joins import attach, count_copies, measure, union_all, with_every_group
 from adclick.operators.ordering import first_rows_per_group
-from adclick.operators.rates import rate_table, with_group_rate, with_rate
+from adclick.operators.rates import by_rate_key, rate_table, with_group_rate, with_rate
 from adclick.schema import COUNTS, PAIR, PLACE
 
 _HIERARCHY = ("advertiser_id", "ad_id", "keyword_id")
-_GRAINS_FINEST_FIRST = ["keyword", "ad", "advertiser", "all"]
+_GRAINS = {"all": (), "advertiser": _HIERARCHY[:1], "ad": _HIERARCHY[:2], "keyword": _HIERARCHY}
 _CREATIVE = ("ad_id", "title_id", "description_id")
 
 
@@ -39,13 +32,10 @@ def rates_by_audience(log: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def account_totals(log: DataFrame) -> DataFrame:
     """Totals overall, per advertiser, per ad and per keyword. `grain` tells real nulls apart."""
-    finest = log.groupBy(*_HIERARCHY).agg(*totals())
-    grain = F.get(F.lit(_GRAINS_FINEST_FIRST), F.bit_count(F.grouping_id())).alias("grain")
-    sums = [tally("n_rows", "n_rows"), *summed("click_sum", "impression_sum")]
-    levels = finest.rollup(*_HIERARCHY).agg(grain, *sums)
-    # A rollup of no rows has no grand total.
-    complete = with_every_group(levels, "grain", ["all"])
-    return with_rate(complete.groupBy("grain", *_HIERARCHY).agg(*sums))
+    levels = by_rate_key(log, COUNTS, _GRAINS).toDF("grain", *_HIERARCHY, *COUNTS)
+    # Unlike a rollup, this has a grand total even for an empty log.
+    rows = with_every_group(levels.withColumn("times", F.lit(1)), "grain", ["all"])
+    return with_rate(rows.groupBy("grain", *_HIERARCHY).agg(*weighted_totals("coalesce(times, 0)")))
 
 
 def best_observed_ads(log: DataFrame, n: int = 3, min_impressions: int = 10) -> DataFrame:

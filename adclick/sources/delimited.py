@@ -4,7 +4,7 @@ Values that hold a separator, a quote or a line break are quoted, with backslash
 spaces are never trimmed, so text comes back as it was written. Empty text reads as null.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 
 from adclick.functions.fields import has_content, named_fields
 from adclick.schema import (
+    FILLER_FIELDS,
     LOG_FIELDS,
     LOOKUP_FIELDS,
-    RAW_UNLABELLED_LOG,
     TOKEN_FIELDS,
     UNLABELLED_FIELDS,
     raw_schema,
@@ -50,17 +50,27 @@ def read_delimited(
     return reader.csv(pattern, schema, sep=separator, header=header, enforceSchema=not header)
 
 
-@dataclass(frozen=True)
-class RawFiles:
-    """Where a log and its five lookups lie, as headerless tab-separated files.
-
-    Each location is a file, a folder or a pattern. Fields are named by position and read as
-    text. Missing fields are null and extra ones are ignored.
+def read_raw(
+    spark: SparkSession, pattern: str, fields: Sequence[str], quoted: bool = False
+) -> DataFrame:
+    """Read headerless tab-separated files as text fields, named by position.
 
-    As a server writes them, files are plain: every line that is not blank is a row, quotes are
-    ordinary characters, and a token text runs to the end of its line. Plain files of any size
-    are split across tasks. `quoted` is for the files of `write_delimited`, which can hold any text.
+    Missing fields are null and extra ones are ignored. As a server writes them, files are plain:
+    every line that is not blank is a row, quotes are ordinary characters, and a token text runs
+    to the end of its line. Plain files of any size are split across tasks. `quoted` is for the
+    files of `write_delimited`, which can hold any text.
     """
+    if quoted:
+        return read_delimited(spark, pattern, raw_schema(fields), TAB, header=False)
+    n_pieces = len(fields) if fields[-1] in TOKEN_FIELDS else len(fields) + 1
+    lines = spark.read.text(pattern).where(has_content("value"))
+    pieces = lines.select(F.split("value", TAB, n_pieces).alias("pieces"))
+    return pieces.select(*named_fields("pieces", fields))
+
+
+@dataclass(frozen=True)
+class RawFiles:
+    """Where `read_raw` finds a log and its lookups: each a file, a folder or a pattern."""
 
     log: str
     lookups: Mapping[str, str]
@@ -68,24 +78,16 @@ class RawFiles:
 
     def read_log(self, spark: SparkSession) -> DataFrame:
         """The twelve fields of a click log."""
-        return self._read(spark, self.log, raw_schema(LOG_FIELDS))
+        return read_raw(spark, self.log, LOG_FIELDS, self.quoted)
 
     def read_unlabelled_log(self, spark: SparkSession, fillers: bool = True) -> DataFrame:
         """The ten fields of a log without counts, after two filler fields if it has them."""
-        schema = RAW_UNLABELLED_LOG if fillers else raw_schema(UNLABELLED_FIELDS)
-        return self._read(spark, self.log, schema).select(*UNLABELLED_FIELDS)
+        fields = (*FILLER_FIELDS, *UNLABELLED_FIELDS) if fillers else UNLABELLED_FIELDS
+        return read_raw(spark, self.log, fields, self.quoted).select(*UNLABELLED_FIELDS)
 
     def read_lookups(self, spark: SparkSession) -> dict[str, DataFrame]:
         """The lookups by name."""
         return {
-            name: self._read(spark, pattern, raw_schema(LOOKUP_FIELDS[name]))
+            name: read_raw(spark, pattern, LOOKUP_FIELDS[name], self.quoted)
             for name, pattern in self.lookups.items()
         }
-
-    def _read(self, spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:
-        if self.quoted:
-            return read_delimited(spark, pattern, schema, TAB, header=False)
-        n_pieces = len(schema) if schema.names[-1] in TOKEN_FIELDS else len(schema) + 1
-        lines = spark.read.text(pattern).where(has_content("value"))
-        pieces = lines.select(F.split("value", TAB, n_pieces).alias("fields"))
-        return pieces.select(*named_fields("fields", schema.names))

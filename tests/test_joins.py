@@ -49,10 +49,9 @@ def test_only_sides_within_the_limit_are_broadcast(spark):
         table = spark.range(100).selectExpr("id", f"repeat('x', int(id) + {text_length}) AS text")
         return measure([(table, ["id"])])
 
-    limits = {BROADCAST_BYTES_SETTING: "50000", "spark.sql.autoBroadcastJoinThreshold": "0"}
-    with default_settings(spark, limits):
-        assert "ShuffledHashJoin" not in plan_of(attach(spark.range(10), side(1)))
-        assert "ShuffledHashJoin" in plan_of(attach(spark.range(10), side(1_000)))
+    with default_settings(spark, {BROADCAST_BYTES_SETTING: "50000"}):
+        assert "Broadcast" in plan_of(attach(spark.range(10), side(1)))
+        assert "Broadcast" not in plan_of(attach(spark.range(10), side(1_000)))
 
 
 def test_a_large_side_is_narrowed_to_few_wanted_keys_only(spark):

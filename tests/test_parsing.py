@@ -2,7 +2,7 @@
 
 from adclick.functions.fields import distinct_tokens, integer, text
 from adclick.functions.literals import small_table
-from adclick.operators.parsing import validate_lines, parse_lines
+from adclick.operators.parsing import parse_lines, validate_lines
 from adclick.plans.stages import sort_out_lines
 from adclick.sources.tables import read_table
 from tests.tables import WEEK_START, line, typed_rows
