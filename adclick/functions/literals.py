@@ -15,7 +15,7 @@ def constant(value: Sequence | Mapping, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def sql_numbers(values: Sequence[float | None], data_type: str) -> str:
+def sql_numbers(values: Sequence, data_type: str) -> str:
     """SQL for an array of numbers that the parser reads as one token, however long it is."""
     return f"from_json('{json.dumps(values)}', 'ARRAY<{data_type}>')"
 

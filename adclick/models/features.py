@@ -38,6 +38,11 @@ class FeatureSpace:
         thresholds = _find_thresholds(rows, numbers) if numbers else ()
         return cls(Vocabulary.fit(rows, categories), thresholds)
 
+    @property
+    def n_slots(self) -> int:
+        """The number of category and threshold slots."""
+        return self.vocabulary.n_slots + len(self.thresholds)
+
     def position_of(self, slot: int) -> int:
         """Where the answer to a slot stands in `slot_array`."""
         stops = [block.stop for block in self.vocabulary.blocks.values()]

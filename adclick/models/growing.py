@@ -10,7 +10,8 @@ Each level walks the rows down from the roots again, so the lineage never grows.
 """
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from adclick.functions.literals import sql_numbers
 from adclick.models.features import NO_SLOT
 from adclick.models.training_data import TrainingData
-from adclick.models.trees import Forest, Node, NodeIndex, Split
+from adclick.models.trees import Forest, Node, NodeIndex, Split, path_to
 
 # A random draw is a hash reduced to one of this many equally likely values.
 _DRAWS = 4096
@@ -75,10 +76,11 @@ def grow_forests(
     data: TrainingData,
     examples: DataFrame,
     settings: ForestSettings,
+    n_folds: int = 1,
     held_out: Sequence[int | None] = (None,),
 ) -> list[Forest]:
     """One forest per entry of `held_out`, which names the fold it must not see, if any."""
-    growth = _Growth(data, examples, settings, held_out)
+    growth = _Growth(data, examples, settings, n_folds, held_out)
     growth.count_level()
     while growth.depth < settings.max_depth and growth.split_level():
         if settings.exact:
@@ -101,15 +103,23 @@ class _Growth:
         data: TrainingData,
         examples: DataFrame,
         settings: ForestSettings,
+        n_folds: int,
         held_out: Sequence[int | None],
     ):
         self.data = data
         self.settings = settings
+        self.n_folds = n_folds
         self.depth = 0
+        # For each tree, the folds that it learns from, as one bit per fold.
+        self.seen_folds = [
+            sum(1 << fold for fold in range(n_folds) if fold != unseen)
+            for unseen in held_out
+            for _ in range(settings.n_trees)
+        ]
         # With very few rows a tree's sample can be empty. Its root then keeps the overall mean.
         root = self._node(0, data.labels.mean)
-        self.trees = [{1: root} for _ in range(len(held_out) * settings.n_trees)]
-        self.at_roots = self._sample(examples, held_out)
+        self.trees = [{1: root} for _ in self.seen_folds]
+        self.at_roots = self._sample(examples)
 
     def count_level(self) -> None:
         """Set the row count and mean label of the deepest nodes."""
@@ -142,41 +152,86 @@ class _Growth:
     def _draw(self, *keys: str) -> str:
         return f"int(xxhash64({self.settings.seed}, {', '.join(keys)}) & {_DRAWS - 1})"
 
-    def _sample(self, examples: DataFrame, held_out: Sequence[int | None]) -> DataFrame:
+    def _sample(self, examples: DataFrame) -> DataFrame:
         """Each example at the root of every tree that learns from it, with its weight there."""
-        n_trees = self.settings.n_trees
-        unseen_folds = sql_numbers([fold for fold in held_out for _ in range(n_trees)], "INT")
         weight = "n_rows"
         if self.settings.bootstrap:
-            draw = self._draw("row_key", f"node % {n_trees}")
+            draw = self._draw("row_key", f"node % {self.settings.n_trees}")
             weight += f" * get({sql_numbers(_bootstrap_weights(), 'INT')}, {draw})"
+        roots = f"posexplode({sql_numbers(self.seen_folds, 'BIGINT')}) AS (node, seen_folds)"
         return (
-            examples.selectExpr("*", f"posexplode({unseen_folds}) AS (node, unseen_fold)")
-            .where("fold IS DISTINCT FROM unseen_fold")
-            .selectExpr("node", "slots", "label", f"{weight} AS weight")
+            examples.selectExpr("*", roots)
+            .where("getbit(seen_folds, fold) = 1")
+            .selectExpr("node", "fold", "slots", "label", f"{weight} AS weight")
             .where("weight > 0")
         )
 
-    def _candidate_splits(self, index: NodeIndex) -> DataFrame:
-        """The gain of every slot that is tried at, and set within, one of the deepest nodes."""
-        settings = self.settings
-        depth = index.at_node([node_id.bit_length() - 1 for _, node_id, _ in index.entries], "INT")
-        n_all = index.at_node([node.n_rows for node in index.nodes], "BIGINT")
-        mean_all = index.at_node([node.mean for node in index.nodes], "DOUBLE")
-        node_key = index.at_node(
-            [tree_no % settings.n_trees * 2**32 + node_id for tree_no, node_id, _ in index.entries],
-            "BIGINT",
-        )
+    def _twins(self, index: NodeIndex) -> dict[int, list[int]]:
+        """The deepest nodes in groups of twins, by the number of each group's first.
+
+        All forests make the same random draws, so they mostly choose the same splits. Twins
+        have the same path and differ only in the folds that they see, so they can share sums.
+        """
+        groups = defaultdict(list)
+        for number, (tree_no, node_id, _) in enumerate(index.entries):
+            if node_id >= 2**self.depth:
+                path = path_to(self.trees[tree_no], node_id)
+                groups[self._node_key(tree_no, node_id), path].append(number)
+        return {twins[0]: twins for twins in groups.values()}
+
+    def _node_key(self, tree_no: int, node_id: int) -> int:
+        return tree_no % self.settings.n_trees * 2**32 + node_id
+
+    def _slot_sums(self, index: NodeIndex, groups: Mapping[int, Sequence[int]]) -> DataFrame:
+        """By group of twins and tried slot, each fold's weight n_<fold> and label sum_<fold>."""
+        firsts, counted_folds = [0] * len(index.nodes), [0] * len(index.nodes)
+        for first, twins in groups.items():
+            counted = 0
+            for number in twins:
+                # A row reaches several twins, and is counted at the first that sees its fold.
+                counted_folds[number] = self.seen_folds[index.entries[number][0]] & ~counted
+                counted |= counted_folds[number]
+                firsts[number] = first
+
+        is_counted = f"getbit({index.at_node(counted_folds, 'BIGINT')}, fold) = 1"
+        node_key = index.at_node([self._node_key(*entry[:2]) for entry in index.entries], "BIGINT")
         draw = self._draw(node_key, self.data.features.feature_of("slot"))
-        open_slots = f"if({depth} = {self.depth}, slots, NULL)"
+        sums = [
+            F.expr(f"sum(if(fold = {fold}, {amount}, 0)) AS {name}_{fold}")
+            for fold in range(self.n_folds)
+            for name, amount in (("n", "weight"), ("sum", "weight * label"))
+        ]
         return (
             index.descend(self.at_roots)
-            .selectExpr("node", "weight", "label", f"explode({open_slots}) AS slot")
-            .where(f"slot != {NO_SLOT} AND {draw} < {math.ceil(settings.slot_share * _DRAWS)}")
-            .groupBy("node", "slot")
-            .agg(F.expr("sum(weight) AS n_set"), F.expr("sum(weight * label) AS sum_set"))
-            .selectExpr("*", f"{n_all} AS n_all", f"{mean_all} AS mean_all")
-            .where(f"least(n_set, n_all - n_set) >= {settings.min_leaf_rows}")
+            .selectExpr("*", f"explode(if({is_counted}, slots, NULL)) AS slot")
+            .where(f"slot != {NO_SLOT} AND {draw} < {math.ceil(self.settings.slot_share * _DRAWS)}")
+            .groupBy(F.expr(f"{index.at_node(firsts, 'INT')} AS first_twin"), "slot")
+            .agg(*sums)
+        )
+
+    def _candidate_splits(self, index: NodeIndex) -> DataFrame:
+        """The gain of every slot that is tried at, and set within, one of the deepest nodes."""
+        groups = self._twins(index)
+        twins = sql_numbers([groups.get(first) for first in range(len(index.nodes))], "ARRAY<INT>")
+        seen_folds = [self.seen_folds[tree_no] for tree_no, _, _ in index.entries]
+
+        def over_seen_folds(name: str) -> str:
+            terms = (f"getbit(seen_folds, {fold}) * {name}_{fold}" for fold in range(self.n_folds))
+            return f"{' + '.join(terms)} AS {name}_set"
+
+        return (
+            self._slot_sums(index, groups)
+            .selectExpr("*", f"explode(get({twins}, first_twin)) AS node")
+            .selectExpr("*", f"{index.at_node(seen_folds, 'BIGINT')} AS seen_folds")
+            .selectExpr(
+                "node",
+                "slot",
+                over_seen_folds("n"),
+                over_seen_folds("sum"),
+                f"{index.at_node([node.n_rows for node in index.nodes], 'BIGINT')} AS n_all",
+                f"{index.at_node([node.mean for node in index.nodes], 'DOUBLE')} AS mean_all",
+            )
+            .where(f"least(n_set, n_all - n_set) >= {self.settings.min_leaf_rows}")
             .transform(with_split_gain)
         )
 
@@ -186,10 +241,13 @@ class _Growth:
             highest = candidates.groupBy("node").agg(F.max("gain").alias("merit"))
             rated = candidates.join(F.broadcast(highest), "node")
             rated = rated.where(F.col("gain") >= F.col("merit") * (1 - _TIE_TOLERANCE))
+            preference = "-slot"
         else:
             rated = candidates.withColumn("merit", F.col("gain").cast("float"))
-        best = F.expr(
-            "max(struct(merit, -slot AS lowness, slot, n_set, mean_set, mean_rest, gain)) AS best"
-        )
-        chosen = rated.groupBy("node").agg(best).select("node", "best.*")
+            # The slot weighs less than a float's last bit, so it only breaks ties. Ordering by
+            # one number instead of a pair spares Spark a sort of all candidates.
+            preference = f"double(merit) * (1 - slot / {(self.data.features.n_slots + 1) * 2**25}D)"
+        figures = ("slot", "n_set", "mean_set", "mean_rest", "gain", "merit")
+        best = [F.expr(f"max_by({name}, {preference}) AS {name}") for name in figures]
+        chosen = rated.groupBy("node").agg(*best)
         return chosen.where(F.col("merit") > self.settings.min_gain).collect()

@@ -44,6 +44,12 @@ def walk(forest: Forest) -> Iterator[tuple[int, int, Node]]:
             yield tree_no, node_id, tree[node_id]
 
 
+def path_to(tree: Tree, node_id: int) -> frozenset[tuple[int, bool]]:
+    """The slots tested above a node, each with whether the node's rows set it."""
+    steps = (node_id >> up for up in range(node_id.bit_length() - 1))
+    return frozenset((tree[step // 2].split.slot, step % 2 == 1) for step in steps)
+
+
 def prune(forest: Forest, n_trees: int, max_depth: int) -> Forest:
     """The first trees cut off at a depth, which is what growing with those limits would give."""
     return [

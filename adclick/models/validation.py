@@ -18,6 +18,7 @@ from adclick.models.trees import Forest, NodeIndex, prune
 from adclick.sources.scratch import materialize
 
 N_FOLDS = 5
+_MAX_FOLDS = 32
 
 
 def rmse(prediction: str = "prediction") -> Column:
@@ -86,7 +87,7 @@ def cross_validate(
     held_out = [*_fold_numbers(n_folds), *([None] if refit else [])]
     n_trees = len(held_out) * max(settings.n_trees for settings in candidates)
     with data.examples(n_trees, candidates[0].seed, n_folds) as examples:
-        forests = _grow_candidates(data, examples, candidates, held_out)
+        forests = _grow_candidates(data, examples, candidates, n_folds, held_out)
         result = CrossValidation(candidates, _score_folds(examples, data.labels, forests, n_folds))
     if not refit:
         return result
@@ -106,7 +107,7 @@ def validate_by_group(
     """
     data.require_labels()
     with data.examples(n_folds * settings.n_trees, settings.seed, n_folds, group) as examples:
-        forests = grow_forests(data, examples, settings, _fold_numbers(n_folds))
+        forests = grow_forests(data, examples, settings, n_folds, _fold_numbers(n_folds))
         errors = (
             _predict_held_out(examples, [forests], n_folds)
             .groupBy(*group, F.col("fold").alias("fold_no"))
@@ -121,8 +122,8 @@ def validate_by_group(
 
 
 def _fold_numbers(n_folds: int) -> range:
-    if n_folds < 2:
-        raise ValueError("validation needs at least two folds")
+    if not 2 <= n_folds <= _MAX_FOLDS:
+        raise ValueError(f"validation needs between 2 and {_MAX_FOLDS} folds")
     return range(n_folds)
 
 
@@ -152,6 +153,7 @@ def _grow_candidates(
     data: TrainingData,
     examples: DataFrame,
     candidates: Sequence[ForestSettings],
+    n_folds: int,
     held_out: Sequence[int | None],
 ) -> dict[ForestSettings, list[Forest]]:
     """Candidates that differ only in size are all cut from one forest, which is grown once."""
@@ -166,7 +168,7 @@ def _grow_candidates(
             n_trees=max(member.n_trees for member in members),
             max_depth=max(member.max_depth for member in members),
         )
-        grown = grow_forests(data, examples, largest, held_out)
+        grown = grow_forests(data, examples, largest, n_folds, held_out)
         for member in members:
             forests[member] = [prune(forest, member.n_trees, member.max_depth) for forest in grown]
     return forests

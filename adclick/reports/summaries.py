@@ -1,4 +1,4 @@
-"""Summaries of the whole log that cost far less than counting every id or joining every row."""
+"""Summaries of the whole log that neither count every id nor join every row."""
 
 from collections.abc import Sequence
 
@@ -9,7 +9,7 @@ from adclick.functions.rates import position_factor, tally, totals
 from adclick.operators.joins import with_every_group
 from adclick.operators.ordering import with_total_before
 from adclick.operators.rates import by_rate_key
-from adclick.schema import COUNTS, PAIR, PLACE, RATE_KEYS, SCALED_RATES
+from adclick.schema import COUNTS, PAIR, RATE_KEYS, SCALED_RATES
 from adclick.sources.scratch import materialize
 
 UNKNOWN_USER = "0"
@@ -97,16 +97,17 @@ def heavy_pairs(log: DataFrame, one_in: int = 5_000) -> DataFrame:
 def scaled_rate_quantiles(log: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Percentiles of each of the nine position-scaled rates over the rows of the log.
 
-    Rows with the same key and place have the same value, so the percentiles are read from a
-    histogram of those cells and no rate is joined back to the log.
+    Rows with the same key and position factor have the same value, so the percentiles are read
+    from a histogram of those cells and no rate is joined back to the log.
     """
     keys = ("key_name", "key_0", "key_1")
-    cells = by_rate_key(log, (*COUNTS, *PLACE)).groupBy(*keys, *PLACE).agg(*totals())
-    places_of_key = Window.partitionBy(*keys)
-    clicks = F.sum("click_sum").over(places_of_key)
-    rate = F.try_divide(clicks, F.sum("impression_sum").over(places_of_key))
+    keyed = by_rate_key(log.withColumn("factor", position_factor()), (*COUNTS, "factor"))
+    cells = keyed.groupBy(*keys, "factor").agg(*totals())
+    cells_of_key = Window.partitionBy(*keys)
+    clicks = F.sum("click_sum").over(cells_of_key)
+    rate = F.try_divide(clicks, F.sum("impression_sum").over(cells_of_key))
     histogram = materialize(
-        cells.withColumn("approx_value", rate * position_factor())
+        cells.withColumn("approx_value", rate * F.col("factor"))
         .where("approx_value IS NOT NULL")
         .groupBy(F.expr("key_name || '_rate_norm' AS rate_name"), "approx_value")
         .agg(F.sum("n_rows").alias("n_rows")),

@@ -87,6 +87,22 @@ def test_a_smaller_forest_on_reshuffled_rows_is_a_cut_of_the_larger(data, model)
     assert splits_of(smaller.forest) == splits_of(prune(model.forest, 7, 2))
 
 
+def test_forests_that_share_sums_equal_those_grown_alone(data):
+    settings = ForestSettings(n_trees=6, max_depth=3)
+    with data.examples(24, settings.seed, n_folds=3) as examples:
+        together = grow_forests(data, examples, settings, 3, [0, 1, 2, None])
+        for forest, rows in [(together[1], examples.where("fold != 1")), (together[3], examples)]:
+            (alone,) = grow_forests(data, rows.withColumn("fold", F.lit(0)), settings)
+            assert splits_of(forest) == splits_of(alone)
+
+
+def test_of_equally_good_slots_the_lowest_wins(spark):
+    values = [(name, name, name, None, float(name == "a")) for name in "aaabbc"]
+    data = TrainingData.from_rows(small_table(spark, values, SCHEMA), COLUMNS)
+    for settings in (PLAIN_TREE, SINGLE_TREE):
+        assert ClickModel.fit(data, settings).tested == {0: ("user_id", "a")}
+
+
 def test_a_stored_model_comes_back_the_same(spark, rows, model, tmp_path):
     folder = str(tmp_path / "model")
     with pytest.raises(FileNotFoundError):
