@@ -29,8 +29,7 @@ class Warehouse:
 
     def raw(self, name: str) -> DataFrame:
         """One table as stored, every log or lookup field still text."""
-        table = read_table(self.spark, self.data_dir, name)
-        return spread(table, ["query_id", "user_id"]) if name == "ad_log" else table
+        return read_table(self.spark, self.data_dir, name)
 
     def raw_lookups(self, names: Sequence[str] = tuple(LOOKUP_FIELDS)) -> dict[str, DataFrame]:
         """The named lookups as stored."""
@@ -67,7 +66,8 @@ class Warehouse:
     @cached_property
     def training_rows(self) -> DataFrame:
         """The enriched rows of the training log's frequent pairs, without token texts."""
-        return materialize(prepare(self.log, self.lean_lookups, self.n_pairs), "training-rows")
+        prepared = prepare(spread(self.log), self.lean_lookups, self.n_pairs)
+        return materialize(prepared, "training-rows")
 
     @cached_property
     def labelled_rows(self) -> DataFrame:
@@ -89,7 +89,7 @@ class Warehouse:
         """The pattern of the feature table's files, made from those of the enriched log."""
         folder = scratch_folder(self.spark, "features")
         enriched, features = f"{folder}/enriched_log", f"{folder}/feature_table"
-        write_delimited(prepare(self.log, self.lookups(), self.n_pairs), enriched, COMMA)
+        write_delimited(prepare(spread(self.log), self.lookups(), self.n_pairs), enriched, COMMA)
         write_feature_table(self.spark, files_in(enriched), features)
         return files_in(features)
 

@@ -1,4 +1,4 @@
-"""Jobs that measure how well the forest, and simpler yardsticks, predict."""
+"""Jobs that measure how well the models, and simpler yardsticks, predict."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from adclick.models.validation import (
 )
 from adclick.operators.rates import rate_features, with_label
 from adclick.plans.warehouse import Warehouse
+from adclick.queries.learning import click_probability_model
 from adclick.reports import baselines, predictions
 from adclick.schema import PAIR
 from adclick.sources.scratch import scratch_folder
@@ -93,6 +94,11 @@ def prediction_error_by_position(spark: SparkSession, data_dir: str) -> DataFram
     return predictions.errors_by_place(tables.model.score(tables.labelled_rows))
 
 
+def click_probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the later log was clicked as often as predicted, from low chances to high ones."""
+    return predictions.calibration(click_probability_model(spark, data_dir)).orderBy("band_start")
+
+
 def _overall_error(scored: DataFrame) -> DataFrame:
     return scored.agg(
         F.count("label").alias("n_labelled"),

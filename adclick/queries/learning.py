@@ -21,6 +21,7 @@ from adclick.reports.baselines import split_gains
 from adclick.reports.predictions import best_predicted_ads, importance_ranking
 from adclick.schema import COUNTS, ENCODED_COLUMNS, LINE_KEY, LOG_FIELDS, PLACE, UNLABELLED_FIELDS
 from adclick.sources.scratch import materialize, scratch_folder
+from adclick.sources.tables import spread
 
 _SCORED_COLUMNS = (*LOG_FIELDS, "gender", "label", "prediction")
 
@@ -80,7 +81,7 @@ def rank_ads_by_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_forest_uncut(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest trained on, and applied to, the whole enriched log with no cut to pairs."""
     tables = Warehouse(spark, data_dir)
-    enriched = materialize(enrich(tables.log, tables.lean_lookups), "uncut-rows")
+    enriched = materialize(enrich(spread(tables.log), tables.lean_lookups), "uncut-rows")
     rows = materialize(with_label(enriched), "uncut-labels")
     return ClickModel.fit(TrainingData.from_rows(rows)).score(rows).select(*_SCORED_COLUMNS)
 

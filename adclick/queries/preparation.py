@@ -9,6 +9,7 @@ from adclick.plans import stages
 from adclick.plans.warehouse import Warehouse
 from adclick.schema import PAIR
 from adclick.sources.scratch import scratch_folder
+from adclick.sources.tables import spread
 
 
 def typed_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,8 @@ def prepare_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched log of the 25,000 most frequent pairs, from raw files to stored files."""
     tables = Warehouse(spark, data_dir)
     folder = scratch_folder(spark, "prepare")
-    raw = stages.export_raw_files(tables.raw("ad_log"), tables.raw_lookups(), f"{folder}/raw")
+    log = spread(tables.raw("ad_log"))
+    raw = stages.export_raw_files(log, tables.raw_lookups(), f"{folder}/raw")
     stages.write_enriched_log(spark, raw, f"{folder}/enriched_log")
     return stages.read_enriched_log(spark, stages.files_in(f"{folder}/enriched_log"))
 

@@ -1,8 +1,9 @@
-"""What a fitted forest gets right and wrong, what it relies on, and which ads it favours."""
+"""What a fitted model gets right and wrong, what it relies on, and which ads it favours."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adclick.functions.rates import totals
 from adclick.models.click_model import ClickModel
 from adclick.models.validation import mean_prediction, rmse
 from adclick.operators.joins import attach, measure
@@ -45,6 +46,24 @@ def errors_by_novelty(scored: DataFrame, training_rows: DataFrame) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame) -> DataFrame:
+    """Predicted against observed clicks, in bands of `probability` that double in width.
+
+    Ranking ads needs only the right order, but pricing them needs the right level. A band runs
+    from band_start up to twice that. click_ratio is above 1 where the model expects too little.
+    """
+    loss = "-click * ln(probability) - (impression - click) * ln(1 - probability)"
+    return (
+        scored.groupBy(F.expr("pow(2, floor(log2(probability))) AS band_start"))
+        .agg(
+            *totals(),
+            F.expr("sum(impression * probability) AS expected_clicks"),
+            F.expr(f"sum({loss}) / sum(impression) AS log_loss"),
+        )
+        .withColumn("click_ratio", F.expr("click_sum / expected_clicks"))
+    )
+
+
 def best_predicted_ads(scored: DataFrame, n: int = 3) -> DataFrame:
     """Each query's ads with the highest mean prediction, and how many it had to choose from.
 

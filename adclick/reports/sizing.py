@@ -51,7 +51,7 @@ def funnel(log: DataFrame, lookups: Lookups, n_pairs: int = TOP_PAIRS) -> DataFr
             *summed("click_sum", "impression_sum"),
         )
     )
-    return with_rate(by_step)
+    return with_rate(by_step).orderBy("step_no")
 
 
 def cut_sizing(log: DataFrame, cut_sizes: Sequence[int] = CUT_SIZES) -> DataFrame:
@@ -87,5 +87,6 @@ def cut_sizing(log: DataFrame, cut_sizes: Sequence[int] = CUT_SIZES) -> DataFram
             *summed("click_sum", "impression_sum"),
             tally("id_slots", "id_slots"),
         )
+        .orderBy("cut_size")
     )
     return with_rate(by_cut).select("cut_size", "n_pairs", *TOTALS, "rate", "id_slots")

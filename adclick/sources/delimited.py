@@ -1,7 +1,8 @@
 """Comma- and tab-separated files: raw logs, lookups, and the outputs of the text stages.
 
 Values that hold a separator, a quote or a line break are quoted, with backslash escapes, and
-spaces are never trimmed, so text comes back as it was written. Empty text reads as null.
+spaces are never trimmed, so text comes back as it was written. Empty text reads as null, and a
+byte order mark at the very start of a file is not part of its first value.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,6 +21,7 @@ from adclick.schema import (
     UNLABELLED_FIELDS,
     raw_schema,
 )
+from adclick.session import default_settings
 
 COMMA = ","
 TAB = "\t"
@@ -35,6 +37,9 @@ _DIALECT = {
 # A file whose values may span lines is read by a single task, so written files stay small.
 _MAX_ROWS_PER_FILE = 500_000
 
+# Spark otherwise looks for a stream's file list inside a pattern, and logs a stack trace.
+_PLAIN_LISTING = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
+
 
 def write_delimited(table: DataFrame, folder: str, separator: str, header: bool = True) -> None:
     """Write `*.csv` files into a new folder. Fails if the folder exists."""
@@ -47,7 +52,8 @@ def read_delimited(
 ) -> DataFrame:
     """Read the files that a path or pattern names. A header must agree with the schema."""
     reader = spark.read.options(**_DIALECT, multiLine=True)
-    return reader.csv(pattern, schema, sep=separator, header=header, enforceSchema=not header)
+    with default_settings(spark, _PLAIN_LISTING):
+        return reader.csv(pattern, schema, sep=separator, header=header, enforceSchema=not header)
 
 
 def read_raw(
@@ -63,7 +69,8 @@ def read_raw(
     if quoted:
         return read_delimited(spark, pattern, raw_schema(fields), TAB, header=False)
     n_pieces = len(fields) if fields[-1] in TOKEN_FIELDS else len(fields) + 1
-    lines = spark.read.text(pattern).where(has_content("value"))
+    with default_settings(spark, _PLAIN_LISTING):
+        lines = spark.read.text(pattern).where(has_content("value"))
     pieces = lines.select(F.split("value", TAB, n_pieces).alias("pieces"))
     return pieces.select(*named_fields("pieces", fields))
 

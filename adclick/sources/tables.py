@@ -1,7 +1,5 @@
 """The raw logs and lookups as Parquet tables, kept in one folder as `<name>.parquet`."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from adclick.schema import (
@@ -27,13 +25,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(scan: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Deal a scan of a few splits out to more tasks, since a row group is read by only one.
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan of a few splits out to more tasks, before its rows are written anywhere.
 
-    A single split is too little work to share, and a large table keeps all cores busy as it is.
+    A row group is read by one task, which would write one file and leave every later stage one
+    task too. A single split is too little work to share, and a large table is left as it is.
     """
     splits = scan.rdd.getNumPartitions()
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if 1 < splits < cores:
-        return scan.repartition(min(cores, _MAX_TASKS_PER_SPLIT * splits), *by)
+        return scan.repartition(min(cores, _MAX_TASKS_PER_SPLIT * splits))
     return scan

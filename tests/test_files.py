@@ -13,6 +13,7 @@ from adclick.functions.literals import small_table
 from adclick.schema import raw_schema
 from adclick.sources.delimited import COMMA, TAB, RawFiles, read_delimited, write_delimited
 from adclick.sources.scratch import materialize, scratch_folder, scratch_scope
+from adclick.sources.tables import spread
 from tests.tables import line
 
 
@@ -64,6 +65,12 @@ def test_an_unlabelled_log_may_or_may_not_have_fillers(spark, tmp_path):
     assert ten.collect() == twelve.collect() == [fields]
 
 
+def test_only_a_scan_of_a_few_splits_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for splits, expected in [(1, 1), (2, max(2, min(cores, 8))), (cores + 1, cores + 1)]:
+        assert spread(spark.range(0, 100, numPartitions=splits)).rdd.getNumPartitions() == expected
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(5), "numbers")
     assert stored.count() == 5

@@ -271,6 +271,18 @@ def test_every_usable_odd_line_gets_a_click_chance(spark, odd_dir):
     assert all(0 < chance < 1 for chance in table["probability"].to_pylist())
 
 
+def test_calibration_sums_up_the_click_chances(spark, odd_dir):
+    rows = learning.click_probability_model(spark, odd_dir).collect()
+    bands = evaluation.click_probability_calibration(spark, odd_dir).collect()
+    assert sum(band.n_rows for band in bands) == len(rows)
+    for band in bands:
+        inside = [row for row in rows if band.band_start <= row.probability < 2 * band.band_start]
+        clicks, shown = (sum(row[name] for row in inside) for name in ("click", "impression"))
+        expected = sum(row.impression * row.probability for row in inside)
+        loss = log_loss(inside, lambda row: row.probability) / shown
+        assert band[2:] == pytest.approx((clicks, shown, expected, loss, clicks / expected))
+
+
 def test_a_log_without_clicks_gives_small_chances(warehouse, odd_dir):
     log = warehouse(odd_dir).log
     scored = ClickChanceModel.fit(log.where("click = 0")).score(log).collect()
