@@ -19,6 +19,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, which means the same in every process."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)
@@ -60,26 +66,36 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def write_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Write a small new JSON file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
-def read_json(spark: SparkSession, path: str) -> dict:
-    """Read a small JSON file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(_java(spark, "org.apache.commons.io.IOUtils").toByteArray(stream))
+        return bytes(_java(spark, "org.apache.commons.io.IOUtils").toByteArray(stream))
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Write a small new JSON file."""
+    write_bytes(spark, path, json.dumps(content).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """Read a small JSON file."""
+    return json.loads(read_bytes(spark, path))
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Declare a folder fully written. The mark is one empty file, so it appears at once."""
     file_system, location = _locate(spark, f"{folder}/{_COMPLETION_MARK}")

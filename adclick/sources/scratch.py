@@ -1,6 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import atexit
+import functools
 import shutil
 import tempfile
 import uuid
@@ -15,32 +16,37 @@ from adclick.sources.folders import temporary_folder
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
+@functools.cache
+def _own_local_folder() -> str:
+    own_folder = tempfile.mkdtemp(prefix="adclick-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    return own_folder
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    own_folder = tempfile.mkdtemp(prefix="adclick-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    return _own_local_folder()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """The folder under `spark.checkpoint.dir` that holds all of this application's scratch."""
     return f"{_shared_folder(spark)}/adclick-{spark.sparkContext.applicationId}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path under `spark.checkpoint.dir`, grouped by application for easy expiry."""
-    return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders of a block when it ends. Its results must be stored elsewhere."""
-    with temporary_folder(spark, _application_folder(spark)) as folder:
+    with temporary_folder(spark, application_folder(spark)) as folder:
         outer = _scope.set(folder)
         try:
             yield
