@@ -66,8 +66,9 @@ class Sentences:
     def __iter__(self) -> Iterator[tuple[int, Sentence]]:
         """Each sentence with the number of its text."""
         words, start = self.words.to_pylist(), 0
-        for text, size in zip(self.text_of_sentence, np.bincount(self.sentence_of_word), strict=True):
-            yield int(text), tuple(words[start : start + size])
+        sizes = np.bincount(self.sentence_of_word).tolist()
+        for text, size in zip(self.text_of_sentence.tolist(), sizes, strict=True):
+            yield text, tuple(words[start : start + size])
             start += size
 
 
@@ -83,7 +84,10 @@ def toxic_sentences(sample: LabelledSample, seed: int) -> dict[Sentence, set[str
     Stems are tried from the most telling down. One becomes a cue if it accounts for a text that
     no earlier cue does, or if its evidence is convincing and does not come from copied sentences.
     """
-    candidates = _telling_stems(sample)
+    telling = _telling_stems(sample)
+    # Wrongly labelled texts offer only stems of weak evidence. With few texts, all of it is weak.
+    floor = min(_CONVINCING, max(telling.values(), default=0) / 4)
+    candidates = {stem: evidence for stem, evidence in telling.items() if evidence >= floor}
 
     def sightings(shard: Shard) -> list[tuple[str, int, Sentence, int]]:
         return [
@@ -102,7 +106,8 @@ def toxic_sentences(sample: LabelledSample, seed: int) -> dict[Sentence, set[str
     for stem, evidence in candidates.items():
         texts = {text for text, _, _ in by_stem[stem]}
         contexts = {sentence[max(place - 1, 0) : place + 2] for _, sentence, place in by_stem[stem]}
-        if texts - accounted_for or evidence >= _CONVINCING and len(contexts) > 0.6 * len(texts):
+        convincing = evidence >= _CONVINCING and 2 * len(contexts) > len(texts)
+        if convincing or texts - accounted_for:
             accounted_for |= texts
             for _, sentence, place in by_stem[stem]:
                 toxic[sentence].add(sentence[place])

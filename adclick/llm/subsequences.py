@@ -1,6 +1,7 @@
 """The gap-weighted subsequence kernel of Lodhi et al. (2002), between words and landmarks."""
 
 import functools
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -26,7 +27,7 @@ class SubsequenceKernel:
 
     decay: float = 0.8
     max_gaps: int = 3
-    degree: int = 2
+    degree: int = 3
 
     def features(self, words: Sequence[str]) -> Iterator[tuple[np.ndarray, ...]]:
         """For groups of equally long words: their places, then (word in group, triple, weight)."""
@@ -67,8 +68,8 @@ class Landmarks:
             cells = np.repeat(rows * len(self.words), lengths) + self._owners[postings]
             terms = np.repeat(weights, lengths) * self._weights[postings]
             cosines = np.bincount(cells, terms, len(places) * len(self.words))
-            kernels = cosines.astype(matrix.dtype).reshape(len(places), -1) ** self.kernel.degree
-            projected[places] = kernels @ matrix
+            cosines = cosines.astype(matrix.dtype, copy=False).reshape(len(places), -1)
+            projected[places] = math.prod([cosines] * self.kernel.degree) @ matrix
         return projected
 
     def whitening(self) -> np.ndarray:

@@ -4,7 +4,7 @@ The kernel of two sentences sums the subsequence kernel over all pairs of their
 one insult weighs the same in a long sentence as in a short one. Nyström landmarks turn it into a
 few hundred features: the insults found, and the harmless words most like them. The machine is
 trained on labelled sentences, in rounds that add the clean sentences it gets most wrong. A text
-is as toxic as its worst sentence.
+is at least as toxic as its worst sentence, however long it is.
 """
 
 from collections import Counter
@@ -25,8 +25,10 @@ from adclick.llm.tasks import of_text
 
 # The margin of a sentence that resembles no landmark. Fixing it makes unknown text clean.
 _BIAS = -1.0
-# Log odds per unit of margin, which puts the two margins at chances of about 0.02 and 0.98.
-_STEEPNESS = 4.0
+# A text has many sentences, so it is toxic only from halfway to the machine's toxic margin.
+_TOXIC_FROM = 0.5
+_LOG_ODDS_PER_MARGIN = 3.0
+_TEXT_BYTES_AT_ONCE = 6 * 2**20
 _SENTENCES_AT_ONCE = 1_000
 _MAX_NEWTON_STEPS = 50
 
@@ -97,16 +99,18 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score` to every row, from its whole text alone. From 0.5 up, the text is toxic.
 
-        Null counts as empty, and a text without words scores about 0.02.
+        Null counts as empty, and a text without words scores about 0.01.
         """
-        return docs.withColumn("score", of_text(docs.sparkSession, self.chances, "DOUBLE", 2**23))
+        chance = of_text(docs.sparkSession, self.chances, "DOUBLE", _TEXT_BYTES_AT_ONCE)
+        return docs.withColumn("score", chance)
 
     def chances(self, texts: list[str]) -> np.ndarray:
-        """The margin of each text's worst sentence, mapped to between 0 and 1."""
+        """From 0 to 1, by the sum of a text's positive margins, or else by its highest."""
         sentences = Sentences.of(pa.array(texts, pa.string()))
-        worst = np.full(len(texts), _BIAS)
-        np.maximum.at(worst, sentences.text_of_sentence, self.margins(sentences))
-        return logistic(_STEEPNESS * worst)
+        margins, highest = self.margins(sentences), np.full(len(texts), _BIAS)
+        np.maximum.at(highest, sentences.text_of_sentence, margins)
+        positive = np.bincount(sentences.text_of_sentence, np.maximum(margins, 0), len(texts))
+        return logistic(_LOG_ODDS_PER_MARGIN * (positive + np.minimum(highest, 0) - _TOXIC_FROM))
 
     def margins(self, sentences: Sentences) -> np.ndarray:
         """The machine's output for each sentence, above 0 for a toxic one."""
@@ -121,9 +125,16 @@ class ToxicityModel:
         return pa.array(self.landmarks.project(words.to_pylist(), self.weights))
 
     def _hardest_clean(self, n_sentences: int, shard: Shard) -> list[Sentence]:
+        """The clean sentences of highest margin, but only one for each word that is to blame."""
         sentences = sentences_labelled(shard, 0)
-        margin_of = dict(zip((words for _, words in sentences), self.margins(sentences), strict=True))
-        return sorted(margin_of, key=margin_of.get, reverse=True)[:n_sentences]
+        listed = [words for _, words in sentences]
+        places, word_margins = self._memo.look_up(sentences.words)
+        order = np.lexsort((-word_margins.to_numpy()[places], sentences.sentence_of_word))
+        to_blame = places[order[sentences.sentence_of_word.searchsorted(range(len(listed)))]]
+        hardest = {}
+        for row in np.argsort(-self.margins(sentences), kind="stable"):
+            hardest.setdefault(to_blame[row], listed[row])
+        return list(hardest.values())[:n_sentences]
 
     def _lookalikes(self, clean: Sequence[Sentence], known: Collection[str], n: int) -> list[str]:
         """The new words of clean sentences that look most toxic."""
