@@ -19,10 +19,10 @@ from adclick.llm.tasks import of_text
 
 _SHORTEST_NGRAM = 2
 _LONGEST_NGRAM = 4
-# No mean of word vectors shows repetition. So one more vector stands for every run of this many
-# words that occurred earlier in the text.
+# No mean of word vectors shows repetition. So one more vector counts for every word that repeats
+# the one before it, and for every run of this many words that occurred earlier in the text.
 _REPEATED_RUN = 3
-_REPETITION_BUCKET = 0
+_REPETITION_HASH = np.uint32(0)
 # The output layer takes part in every step, and each embedding only by its share of a text.
 _OUTPUT_RATE_SHARE = 1e-3
 
@@ -94,7 +94,8 @@ class QualityModel:
         of_words = np.fromiter(map(xxh32_intdigest, map(str.encode, words)), np.uint32, len(words))
         of_ngrams = ngram_hashes(code_points(f" {' '.join(words)} "), _LONGEST_NGRAM)
         runs = np.sort(ngram_hashes(of_words, _REPEATED_RUN)[-1])
-        repeats = np.full(np.count_nonzero(runs[1:] == runs[:-1]), _REPETITION_BUCKET, np.uint32)
+        n_repeats = sum(np.count_nonzero(part[1:] == part[:-1]) for part in (of_words, runs))
+        repeats = np.full(n_repeats, _REPETITION_HASH)
         hashes = np.concatenate([of_words, *of_ngrams[_SHORTEST_NGRAM - 1 :], repeats])
         return (hashes // (2**32 // len(self.embeddings))).astype(np.intp)
 
