@@ -4,8 +4,9 @@ A text is toxic if any of its sentences is, so its label does not say which. The
 are taken to be those with a cue: a word stem that occurs in toxic texts and hardly any others.
 """
 
+import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -81,13 +82,16 @@ def sentences_labelled(shard: Shard, label: int) -> Sentences:
 def toxic_sentences(sample: LabelledSample, seed: int) -> dict[Sentence, set[str]]:
     """The sentences that account for the toxic labels, each with the words that hold its cues.
 
-    Stems are tried from the most telling down. One becomes a cue if it accounts for a text that
-    no earlier cue does, or if its evidence is convincing and does not come from copied sentences.
+    Stems are tried from the most telling down, each on the words that no earlier cue has claimed.
+    One becomes a cue if it accounts for a text that no earlier cue does, or if its evidence is
+    convincing without the texts that merely copy each other.
     """
-    telling = _telling_stems(sample)
+    prior = (sample.counts.get(1, 0) + 0.5) / (sum(sample.counts.values()) + 1)
+    counts = _mostly_toxic_stems(sample)
+    evidence = {stem: _evidence(*counts[stem], prior) for stem in counts}
     # Wrongly labelled texts offer only stems of weak evidence. With few texts, all of it is weak.
-    floor = min(_CONVINCING, max(telling.values(), default=0) / 4)
-    candidates = {stem: evidence for stem, evidence in telling.items() if evidence >= floor}
+    floor = min(_CONVINCING, max(evidence.values(), default=0) / 4)
+    candidates = {stem: counts[stem][1] for stem in counts if evidence[stem] > floor}
 
     def sightings(shard: Shard) -> list[tuple[str, int, Sentence, int]]:
         return [
@@ -103,17 +107,37 @@ def toxic_sentences(sample: LabelledSample, seed: int) -> dict[Sentence, set[str
             by_stem[stem].append(((shard_no, text), sentence, place))
 
     toxic, accounted_for = defaultdict(set), set()
-    for stem, evidence in candidates.items():
-        texts = {text for text, _, _ in by_stem[stem]}
-        contexts = {sentence[max(place - 1, 0) : place + 2] for _, sentence, place in by_stem[stem]}
-        convincing = evidence >= _CONVINCING and 2 * len(contexts) > len(texts)
-        if convincing or texts - accounted_for:
-            accounted_for |= texts
+    for stem in sorted(candidates, key=evidence.get, reverse=True):
+        contexts, n_clean = defaultdict(set), candidates[stem]
+        for text, sentence, place in by_stem[stem]:
+            if sentence[place] not in toxic.get(sentence, ()):
+                contexts[text].add(sentence[max(place - 1, 0) : place + 2])
+        needed = contexts.keys() - accounted_for and _evidence(len(contexts), n_clean, prior)
+        if needed or _evidence(_n_original(contexts), n_clean, prior) >= _CONVINCING:
+            accounted_for.update(contexts)
             for _, sentence, place in by_stem[stem]:
                 toxic[sentence].add(sentence[place])
     return dict(toxic)
 
 
+def _evidence(n_toxic: int, n_clean: int, prior: float) -> float:
+    """The log-likelihood ratio of a stem's texts against chance, or 0 unless most are toxic."""
+    share = n_toxic / max(n_toxic + n_clean, 1)
+    if share < max(_MIN_TOXIC_SHARE, prior):
+        return 0.0
+    against = n_clean * math.log((1 - share) / (1 - prior)) if n_clean else 0
+    return n_toxic * math.log(share / prior) + against
+
+
+def _n_original(contexts: Mapping[object, set[Sentence]]) -> int:
+    """How many texts use a stem only between words that no earlier text had around it."""
+    seen, n_original = set(), 0
+    for own in contexts.values():
+        n_original += own.isdisjoint(seen)
+        seen |= own
+    return n_original
+
+
 def _continues_spelling(single: np.ndarray, opens_sentence: np.ndarray) -> np.ndarray:
     """Which words are later letters of a run of several one-letter words."""
     follows = single & np.roll(single, 1) & ~opens_sentence
@@ -126,8 +150,8 @@ def _stems(word: str) -> list[str]:
     return [f"{word} ", *(word[:length] for length in _STEM_LENGTHS if length <= len(word))]
 
 
-def _telling_stems(sample: LabelledSample) -> dict[str, float]:
-    """The stems found mostly in toxic texts, by falling log-likelihood ratio."""
+def _mostly_toxic_stems(sample: LabelledSample) -> dict[str, tuple[int, int]]:
+    """The commonest stems that few clean texts hold, with their numbers of toxic and clean texts."""
 
     def count(batches: Batches) -> Batches:
         for batch in batches:
@@ -144,14 +168,9 @@ def _telling_stems(sample: LabelledSample) -> dict[str, float]:
                 yield pa.record_batch([list(n_texts), *counts], schema=schema)
 
     schema = pa.schema({"stem": pa.string(), "n": pa.int64(), "toxic": pa.int64()})
-    prior = (sample.counts.get(1, 0) + 0.5) / (sum(sample.counts.values()) + 1)
-    evidence = (
-        f"toxic * ln(toxic / n / {prior!r}D)"
-        f" + coalesce((n - toxic) * ln((n - toxic) / n / {1 - prior!r}D), 0) AS evidence"
-    )
     counts = map_batches(sample.table, count, "stem STRING, n BIGINT, toxic BIGINT")
     totals = counts.groupBy("stem").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    telling = totals.where(F.col("toxic") >= max(_MIN_TOXIC_SHARE, prior) * F.col("n"))
+    telling = totals.where(F.col("toxic") >= _MIN_TOXIC_SHARE * F.col("n"))
     # Of stems that tell the same, the longest claims the fewest other words.
-    order = [F.desc("evidence"), F.length("stem").desc(), "stem"]
-    return dict(telling.selectExpr("stem", evidence).orderBy(*order).take(_MAX_CANDIDATES))
+    ranked = telling.orderBy(F.desc("toxic"), F.length("stem").desc(), "stem")
+    return {stem: (toxic, n - toxic) for stem, n, toxic in ranked.take(_MAX_CANDIDATES)}

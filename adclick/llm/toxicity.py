@@ -49,7 +49,7 @@ class ToxicityModel:
         max_sentences: int = 3_000,
         n_landmarks: int = 640,
         n_rounds: int = 2,
-        cost: float = 3.0,
+        cost: float = 15.0,
         kernel: SubsequenceKernel | None = None,
         seed: int = 42,
     ) -> "ToxicityModel":
