@@ -4,26 +4,50 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 class Memo:
-    """A function of strings that remembers its results in about `max_bytes` of Arrow arrays."""
+    """A function of strings that remembers its results in about `max_bytes` of Arrow arrays.
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 48 * 2**20):
+    That holds several times as many as a dict would. Frequent words are met early, so a full memo
+    keeps what it has.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 64 * 2**20):
         self._compute = compute
         self._max_bytes = max_bytes
         self._known = pa.array([], pa.string())
         self._results = compute(self._known)
+        # The hashes of the known strings in ascending order, and where each one's string stands.
+        self._hashes = np.empty(0, dtype=np.int64)
+        self._places = np.empty(0, dtype=np.int32)
 
     def look_up(self, strings: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        """An array of results, preceded by the place of each string's result in it."""
-        n_known = len(self._known)
-        # A dictionary lists values as they first appear, so the known ones keep their places.
-        coded = pa.concat_arrays([self._known, strings.cast(pa.string())]).dictionary_encode()
-        results = pa.concat_arrays([self._results, self._compute(coded.dictionary[n_known:])])
-
-        # Frequent words are met early, so the latest are the ones to forget.
-        n_bytes = max(coded.dictionary.nbytes + results.nbytes, self._max_bytes)
-        n_kept = len(results) * self._max_bytes // n_bytes
-        self._known, self._results = coded.dictionary[:n_kept], results[:n_kept]
-        return coded.indices[n_known:].to_numpy(), results
+        """The place of each string's result, and the results of the distinct strings."""
+        coded = strings.cast(pa.string()).dictionary_encode()
+        distinct = coded.dictionary
+        hashes = np.fromiter(map(hash, distinct.to_numpy(zero_copy_only=False)), np.int64)
+        by_hash = np.argsort(hashes)
+        places = self._find(distinct, hashes, by_hash)
+
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known) + np.arange(len(new))
+        unknown = distinct.take(new)
+        results = pa.concat_arrays([self._results, self._compute(unknown)])
+        if self._known.nbytes + unknown.nbytes + results.nbytes <= self._max_bytes:
+            added = by_hash[places[by_hash] >= len(self._known)]
+            slots = self._hashes.searchsorted(hashes[added])
+            self._hashes = np.insert(self._hashes, slots, hashes[added])
+            self._places = np.insert(self._places, slots, places[added])
+            self._known, self._results = pa.concat_arrays([self._known, unknown]), results
+        return coded.indices.to_numpy(), results.take(places)
+
+    def _find(self, strings: pa.Array, hashes: np.ndarray, by_hash: np.ndarray) -> np.ndarray:
+        """Each string's place among the known ones, or -1. Hashes only say where to compare."""
+        places = np.full(len(strings), -1)
+        if len(self._known):
+            slots = self._hashes.searchsorted(hashes[by_hash])
+            places[by_hash] = self._places.take(slots, mode="clip")
+            places[np.asarray(pc.not_equal(self._known.take(places), strings))] = -1
+        return places

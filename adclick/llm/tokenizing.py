@@ -7,7 +7,7 @@ single id. That is several times faster. Any other tokenizer is given whole text
 
 import json
 import re
-from string import ascii_letters
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +21,6 @@ _IDS = pa.list_(pa.uint32())
 _BYTES_PER_CALL = 4096
 
 
-def _byte_set(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
-
-
-_BLANKS = _byte_set(b" \n")
-_PUNCTUATION = _byte_set(b".,;:!?")
-_LETTERS = _byte_set(ascii_letters.encode())
-# In UTF-8, all white space beyond ASCII is two bytes from C2, or three from one of these.
-_LONG_SPACE_LEADS = _byte_set(b"\xe1\xe2\xe3")
-
-
 class TextEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated."""
 
@@ -62,7 +51,7 @@ class TextEncoder:
         return by_piece.flatten().to_numpy(), np.diff(ends)
 
     def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """Encode many pieces per call, joined where they could be cut, and part the ids again."""
@@ -105,9 +94,13 @@ def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _cuts(content: np.ndarray) -> np.ndarray:
     """Before which bytes a new token begins for certain. The end is included, as False."""
-    places = np.flatnonzero((_BLANKS | _PUNCTUATION)[content[1:]]) + 1
-    one, two, three = (content.take(places - back, mode="clip") for back in (1, 2, 3))
-    after_word = (one > ord(" ")) & (two != 0xC2) & ~_LONG_SPACE_LEADS[three]
-    cuts = np.zeros(len(content) + 1, dtype=bool)
-    cuts[places] = np.where(_BLANKS[content[places]], after_word, _LETTERS[one])
-    return cuts
+    padded = np.pad(content, (3, 1))
+    here, one_back, two_back, three_back = padded[3:], padded[2:-1], padded[1:-2], padded[:-3]
+    # In UTF-8, all white space beyond ASCII is two bytes from C2, or three from E1 to E3.
+    after_word = (one_back > ord(" ")) & (two_back != 0xC2) & (three_back - 0xE1 > 2)
+    after_letter = (one_back | 0x20) - ord("a") < 26
+    return _is_one_of(here, b" \n") & after_word | _is_one_of(here, b".,!?") & after_letter
+
+
+def _is_one_of(content: np.ndarray, members: bytes) -> np.ndarray:
+    return reduce(np.logical_or, (content == member for member in members))
