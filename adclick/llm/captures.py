@@ -11,7 +11,9 @@ from adclick.sources.scratch import materialize
 
 # The standard's name for a revisit whose payload equals that of an earlier record.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def record(**fields: Column | str) -> Column:
@@ -28,7 +30,9 @@ def record_id(*identity: Column | str) -> Column:
     return F.regexp_replace(digest, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
-def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int = 100) -> DataFrame:
+def page_records(
+    pages: DataFrame, captured_at: datetime, min_revisit_bytes: int = 100
+) -> DataFrame:
     """Two records per row of page_id, url and html: its response, and metadata with its page_id.
 
     Among equal payloads of at least `min_revisit_bytes`, only that of the smallest page_id is
@@ -52,7 +56,8 @@ def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
     revisits = materialize(revisits.select("id", "original").distinct(), "revisits")
 
     stored = F.isnull("original")
-    shared = {"date": f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}", "target_uri": F.col("url")}
+    date = f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
+    shared = {"date": date, "target_uri": F.col("url")}
     response = record(
         record_type=F.when(stored, "response").otherwise("revisit"),
         record_id=F.col("id"),
@@ -131,7 +136,7 @@ def with_originals(captures: DataFrame) -> DataFrame:
     stored = materialize(captures, "captures")
     content = F.struct("response", "metadata")
     is_revisit = F.col("response.record_type").eqNullSafe("revisit")
-    originals = stored.select(F.col("response.record_id").alias("wanted"), content.alias("original"))
+    originals = stored.select("response.record_id", content).toDF("wanted", "original")
     revisits = stored.where(is_revisit).withColumn("wanted", F.col("response.refers_to"))
     resolved = revisits.join(originals, "wanted", "left").drop("wanted")
     return stored.where(~is_revisit).withColumn("original", content).unionByName(resolved)

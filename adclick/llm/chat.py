@@ -125,7 +125,8 @@ class ChatTemplate:
 
         def marked(text: Column, place: Column) -> Column:
             mark = F.when(place == 0, opener).otherwise(self.separator)
-            return F.array(piece(mark), piece(self.escape(text), block["role"] == self.learned_role))
+            learned = block["role"] == self.learned_role
+            return F.array(piece(mark), piece(self.escape(text), learned))
 
         return F.array_append(F.flatten(F.transform(block["texts"], marked)), piece(closer))
 

@@ -94,13 +94,16 @@ def standard_curriculum(docs: DataFrame) -> Curriculum:
     return Curriculum(dict(zip(source_names(docs), cycle(SCHEDULES))))
 
 
-def export_tokens(docs: DataFrame, *order: Column, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write token files into scratch space. Gives doc_id, start, n_tokens and ids_crc32.
+def export_tokens(
+    docs: DataFrame, *order: Column, folder: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write token files, and read back each document's doc_id, start, n_tokens and ids_crc32.
 
-    `tokenizer_dir` defaults to the local folder that the variable TOKENIZER_DIR names.
+    `folder` defaults to scratch space, and `tokenizer_dir` to the local folder that the variable
+    TOKENIZER_DIR names.
     """
     tokenizer_dir = tokenizer_dir or f"file:{Path(os.environ['TOKENIZER_DIR']).resolve()}"
-    folder = scratch_folder(docs.sparkSession, "tokens")
+    folder = folder or scratch_folder(docs.sparkSession, "tokens")
     write_token_files(docs, folder, f"{tokenizer_dir}/{TOKENIZER_NAME}", END_ID, order)
     written = read_token_files(docs.sparkSession, folder)
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -151,7 +151,7 @@ def _stems(word: str) -> list[str]:
 
 
 def _mostly_toxic_stems(sample: LabelledSample) -> dict[str, tuple[int, int]]:
-    """The commonest stems that few clean texts hold, with their numbers of toxic and clean texts."""
+    """The commonest stems that few clean texts hold, with their toxic and clean counts."""
 
     def count(batches: Batches) -> Batches:
         for batch in batches:

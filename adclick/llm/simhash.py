@@ -101,7 +101,7 @@ class SimHash:
 
         distinct = materialize(fingerprints.select("fingerprint").distinct(), "fingerprints")
         lists = self._posting_lists(distinct).repartition("list_id").sortWithinPartitions("list_id")
-        return map_batches(lists, verify, "node BIGINT, root BIGINT")
+        return materialize(map_batches(lists, verify, "node BIGINT, root BIGINT"), "simhash-links")
 
     def _members(self, docs: DataFrame) -> DataFrame:
         """Each row's key and fingerprint, and the fingerprint `root` that stands for its group."""

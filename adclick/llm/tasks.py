@@ -5,6 +5,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from importlib.util import find_spec
 from pathlib import Path
 
 import pyarrow as pa
@@ -29,10 +30,14 @@ _GROUPED_ROWS_AT_ONCE = 100_000
 
 @functools.cache
 def ship_library(spark: SparkSession) -> None:
-    """Send this package to the session's executors, so that they need not have it installed."""
-    package = Path(adclick.__file__).parent
-    # A package that was imported from an archive came with the job, and the executors have it too.
-    if not package.is_dir():
+    """Send this package to the session's executors, unless they can import it already."""
+    name, package = adclick.__name__, Path(adclick.__file__).parent
+
+    def probe(batches: Batches) -> Batches:
+        for _ in batches:
+            yield pa.record_batch({"found": [find_spec(name) is not None]})
+
+    if spark.range(0, 1, numPartitions=1).mapInArrow(probe, "found BOOLEAN").collect()[0].found:
         return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
