@@ -6,13 +6,17 @@ All stages but the last return the columns that they were given. Every stage tak
 column, texts of any length and repeated rows, and turns no rows into no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adclick.llm import queries
 from adclick.llm.decontamination import ContainmentSearch
 from adclick.llm.simhash import SimHash
 from adclick.llm.token_files import present_order
-from adclick.sources.scratch import materialize
+from adclick.session import start_session
+from adclick.sources.folders import require_absent
+from adclick.sources.scratch import materialize, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +40,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return queries.standard_curriculum(docs).mix(docs)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write token files in the order of the rows, and describe each row as it is read back."""
-    return queries.export_tokens(docs, *present_order(docs))
+    return queries.export_tokens(docs, *present_order(docs), folder=folder)
 
 
 STAGES = [
@@ -50,9 +56,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Gives one row per document of the token files."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Gives one row per document of the token files.
+
+    Those go to `token_folder`, which must be new, or else to scratch space.
+    """
+    if token_folder:
+        require_absent(spark, token_folder)
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        options = {"folder": token_folder} if stage is write_tokens else {}
+        docs = materialize(stage(spark, docs, sf_dir, **options), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and remove its intermediate tables afterwards."""
+    parser = argparse.ArgumentParser(description="From raw documents to token files.")
+    parser.add_argument("data_dir", help="holds documents, labels and benchmark as Parquet")
+    parser.add_argument("token_folder", help="a new folder for the token files")
+    options = parser.parse_args()
+    spark = start_session("corpus pipeline")
+    with scratch_scope(spark):
+        written = run(spark, options.data_dir, options.token_folder)
+        written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
