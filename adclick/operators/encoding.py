@@ -6,15 +6,15 @@ hold billions of users and queries.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adclick.functions.literals import constant
 from adclick.functions.vectors import one_hot_vector, set_slots, vector_length
-from adclick.operators.joins import attach, measure
+from adclick.operators.joins import JoinSide, attach, measure
 from adclick.operators.ordering import rank_in_groups
 from adclick.schema import FEATURE_BLOCKS
 from adclick.sources import folders
@@ -31,11 +31,12 @@ class Vocabulary:
     `table` has one row per column_name and category. category_index ranks a column's categories
     from 0 by descending n_rows, ties in code point order. A feature column with k categories
     owns the k - 1 slots in `blocks`. Its last-ranked category, like null and unseen values,
-    sets no slot.
+    sets no slot. Each of the `extensions` holds further blocks, of categories added later.
     """
 
     table: DataFrame
     blocks: Mapping[str, range]
+    extensions: Sequence[Mapping[str, range]] = ()
 
     @classmethod
     def fit(
@@ -45,45 +46,57 @@ class Vocabulary:
         also_rank: Sequence[str] = (),
     ) -> "Vocabulary":
         """Rank the values of all columns in one scan. Only `features` get blocks, in order."""
-        values = rows.unpivot([], [*features, *also_rank], "column_name", "category")
-        counts = (
-            values.where("category IS NOT NULL")
-            .groupBy("column_name", "category")
-            .agg(F.expr("count(*) AS n_rows"))
-        )
-        order = [F.desc("n_rows"), "category"]
-        ranked, sizes = rank_in_groups(counts, "column_name", order, "category_index")
+        ranked, sizes = _ranked(_count_categories(rows, [*features, *also_rank]))
         blocks = _lay_out({name: max(sizes.get(name, 0) - 1, 0) for name in features})
+        return cls(_with_slot(ranked, blocks), blocks)
+
+    def extended(self, rows: DataFrame) -> "Vocabulary":
+        """Give every unseen value of the rows a slot after the last. No slot changes its meaning.
+
+        The new categories are counted and ranked among themselves.
+        """
+        counts = _count_categories(rows, list(self.blocks))
+        ranked, sizes = _ranked(counts.join(self.table, ["column_name", "category"], "left_anti"))
+        blocks = _lay_out({name: sizes.get(name, 0) for name in self.blocks}, self.n_slots)
+        table = self.table.unionByName(_with_slot(ranked, blocks))
+        return Vocabulary(table, self.blocks, (*self.extensions, blocks))
 
-        bounds = {name: [block.start, block.stop] for name, block in blocks.items()}
-        block = F.try_element_at(constant(bounds, "MAP<STRING, ARRAY<BIGINT>>"), "column_name")
-        slot = block[0] + F.col("category_index")
-        table = ranked.withColumn("slot", F.when(slot < block[1], slot))
-        return cls(table, blocks)
+    @property
+    def layout(self) -> list[tuple[str, range]]:
+        """Every block with its column, in slot order."""
+        return [entry for blocks in (self.blocks, *self.extensions) for entry in blocks.items()]
 
     @property
     def n_slots(self) -> int:
         """The length of a feature vector."""
-        return sum(map(len, self.blocks.values()))
+        return sum(len(block) for _, block in self.layout)
 
     @property
     def slot_columns(self) -> list[str]:
         """The columns that `with_slots` adds, in block order."""
         return [f"{name}_slot" for name in self.blocks]
 
-    def with_indexes(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Add `<column>_index`, the rank of the row's value, or null if it has none."""
-        return self._look_up(rows, columns, "category_index", "index")
+    def with_indexes(
+        self, rows: DataFrame, columns: Sequence[str], counted: bool = False
+    ) -> DataFrame:
+        """Add `<column>_index`, the rank of the row's value, or null if it has none.
+
+        `counted` says that the vocabulary was fitted to these rows, and so knows their hot values.
+        """
+        return attach(rows, self._sides(columns, "category_index", "index"), counted=counted)
 
     def with_slots(self, rows: DataFrame) -> DataFrame:
         """Add `<column>_slot`, the slot that the row sets in that block, or null."""
-        return self._look_up(rows, list(self.blocks), "slot", "slot")
+        return attach(rows, self._sides(list(self.blocks), "slot", "slot"))
 
     def with_features(self, rows: DataFrame) -> DataFrame:
         """Add `features`, the sparse MLlib vector of all blocks."""
-        slots = F.array_compact(F.array(*self.slot_columns))
-        features = one_hot_vector(slots, self.n_slots).alias("features")
-        return self.with_slots(rows).select(*rows.columns, features)
+        return self.with_slots(rows).select(*rows.columns, self.vector())
+
+    def vector(self) -> Column:
+        """`features` for rows that hold the slot columns."""
+        slots = F.sort_array(F.array_compact(F.array(*self.slot_columns)))
+        return one_hot_vector(slots, self.n_slots).alias("features")
 
     def with_block_vectors(self, rows: DataFrame) -> DataFrame:
         """Add `<column>_onehot`, each block as a sparse MLlib vector of its own."""
@@ -101,38 +114,73 @@ class Vocabulary:
         unpacked = rows.withColumns(
             {"n_slots": vector_length("features").cast("bigint"), "slots": set_slots("features")}
         )
-        per_block = [
-            f"bigint(get(filter(slots, s -> s >= {block.start} AND s < {block.stop}), 0))"
-            f" AS {name}_slot"
-            for name, block in self.blocks.items()
-        ]
-        return unpacked.selectExpr(*kept, "n_slots", *per_block)
+
+        def slot_of(column: str) -> str:
+            blocks = (block for name, block in self.layout if name == column)
+            own = " OR ".join(f"s >= {block.start} AND s < {block.stop}" for block in blocks)
+            return f"bigint(get(filter(slots, s -> {own}), 0)) AS {column}_slot"
+
+        return unpacked.selectExpr(*kept, "n_slots", *map(slot_of, self.blocks))
+
+    def with_categories(self, rows: DataFrame) -> DataFrame:
+        """Add to rows of slot columns the values that their slots stand for."""
+
+        def names(column: str) -> tuple[DataFrame, list[str]]:
+            own = self.table.where(f"column_name = '{column}' AND slot IS NOT NULL")
+            return own.select("slot", "category").toDF(f"{column}_slot", column), [f"{column}_slot"]
+
+        return attach(rows, measure([names(column) for column in self.blocks]))
 
     def save(self, folder: str) -> None:
         """Store the vocabulary in a new folder."""
         self.table.write.parquet(f"{folder}/categories")
-        widths = {name: len(block) for name, block in self.blocks.items()}
-        folders.write_json(self.table.sparkSession, f"{folder}/block_widths.json", widths)
+        for number, blocks in enumerate((self.blocks, *self.extensions)):
+            widths = {name: len(block) for name, block in blocks.items()}
+            folders.write_json(self.table.sparkSession, _widths_file(folder, number), widths)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Vocabulary":
         """Open a vocabulary stored by `save`."""
-        blocks = _lay_out(folders.read_json(spark, f"{folder}/block_widths.json"))
-        return cls(spark.read.schema(_TABLE_SCHEMA).parquet(f"{folder}/categories"), blocks)
-
-    def _look_up(
-        self, rows: DataFrame, columns: Sequence[str], value: str, suffix: str
-    ) -> DataFrame:
-        def codes(name: str) -> DataFrame:
+        table = spark.read.schema(_TABLE_SCHEMA).parquet(f"{folder}/categories")
+        loaded = cls(table, _lay_out(folders.read_json(spark, _widths_file(folder, 0))))
+        while folders.exists(spark, path := _widths_file(folder, len(loaded.extensions) + 1)):
+            blocks = _lay_out(folders.read_json(spark, path), loaded.n_slots)
+            loaded = replace(loaded, extensions=(*loaded.extensions, blocks))
+        return loaded
+
+    def _sides(self, columns: Sequence[str], value: str, suffix: str) -> list[JoinSide]:
+        def of(name: str, selected: str) -> DataFrame:
             own = self.table.where(f"column_name = '{name}'")
-            return own.selectExpr(f"category AS {name}", f"{value} AS {name}_{suffix}")
+            return own.selectExpr(f"category AS {name}", selected)
+
+        sides = measure([(of(name, f"{value} AS {name}_{suffix}"), [name]) for name in columns])
+        return [replace(side, counts=of(*side.keys, "n_rows")) for side in sides]
+
+
+def _count_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    values = rows.unpivot([], list(columns), "column_name", "category")
+    known = values.where("category IS NOT NULL")
+    return known.groupBy("column_name", "category").agg(F.expr("count(*) AS n_rows"))
+
+
+def _ranked(counts: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    return rank_in_groups(counts, "column_name", [F.desc("n_rows"), "category"], "category_index")
+
+
+def _with_slot(ranked: DataFrame, blocks: Mapping[str, range]) -> DataFrame:
+    bounds = {name: [block.start, block.stop] for name, block in blocks.items()}
+    block = F.try_element_at(constant(bounds, "MAP<STRING, ARRAY<BIGINT>>"), "column_name")
+    slot = block[0] + F.col("category_index")
+    return ranked.withColumn("slot", F.when(slot < block[1], slot))
+
 
-        return attach(rows, measure([(codes(name), [name]) for name in columns]))
+def _widths_file(folder: str, extension_no: int) -> str:
+    return f"{folder}/block_widths{extension_no or ''}.json"
 
 
-def _lay_out(widths: Mapping[str, int]) -> dict[str, range]:
-    """Consecutive ranges of the given widths, from 0."""
-    stops = accumulate(widths.values())
+def _lay_out(widths: Mapping[str, int], start: int = 0) -> dict[str, range]:
+    """Consecutive ranges of the given widths."""
+    stops = (start + total for total in accumulate(widths.values()))
     return {
         name: range(stop - width, stop)
         for (name, width), stop in zip(widths.items(), stops, strict=True)

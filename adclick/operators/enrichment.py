@@ -6,10 +6,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from adclick.operators.buckets import BucketedSide
 from adclick.operators.joins import JoinSide, attach, measure, narrowed
 from adclick.operators.pairs import TOP_PAIRS, frequent_pairs, keep_pairs
 from adclick.operators.parsing import type_lookup
 from adclick.schema import LOOKUP_KEYS, TOKEN_FIELDS
+from adclick.session import broadcast_limit
+from adclick.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,28 @@ class Lookups:
         return measure(keyed, unique=False)
 
 
+class BatchEnricher:
+    """Enriches one batch after another, at a cost that follows the batch and not the lookups.
+
+    Make it once, before a stream starts. Large lookups are cut to the ids in `ids_within`, if it
+    has their column, and those that stay large are stored by key bucket.
+    """
+
+    def __init__(self, lookups: Lookups, ids_within: DataFrame | None = None):
+        self.sides = lookups.sides if ids_within is None else narrowed(lookups.sides, ids_within)
+        self.bucketed = {
+            place: BucketedSide.store(side)
+            for place, side in enumerate(self.sides)
+            if side.n_bytes > broadcast_limit(side.table.sparkSession)
+        }
+
+    def enrich(self, batch: DataFrame) -> DataFrame:
+        """The rows that `enrich` gives."""
+        rows = materialize(batch, "batch") if self.bucketed else batch
+        cut = {place: side.for_rows(rows) for place, side in self.bucketed.items()}
+        return attach(rows, [cut.get(*placed) for placed in enumerate(self.sides)], "inner")
+
+
 def enrich(log: DataFrame, lookups: Lookups, ids_within: DataFrame | None = None) -> DataFrame:
     """One row per log row and combination of matching lookup rows.
 

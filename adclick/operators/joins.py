@@ -7,7 +7,7 @@ that no task gets much more than an even share. Both ways give the same rows.
 
 import math
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,7 @@ from adclick.schema import AD_IDS
 from adclick.session import broadcast_limit, shuffle_width
 from adclick.sources.scratch import materialize
 
-# Hot keys are found in this share of the rows. A miss costs balance, never a row.
+# Uncounted hot keys are found in this share of the rows. A miss costs balance, never a row.
 _SAMPLE_FRACTION = 0.01
 _SAMPLE_SEED = 42
 _MIN_SIGHTINGS = 2
@@ -31,19 +31,23 @@ _MAX_HASHED_BYTES = 64 * 2**20
 # What a row takes in a join's hash table on top of its text.
 _FIELD_BYTES = 8
 _ROW_BYTES = 32
+# What xxhash64 gives for a null key: its seed.
+_NULL_HASH = 42
 
 
 @dataclass(frozen=True)
 class JoinSide:
     """A table to be joined on `keys`, with the bytes that it takes in memory.
 
-    `unique` promises that no key occurs twice.
+    `unique` promises that no key occurs twice. A side that was aggregated from a log may have
+    `counts`: the keys, with their n_rows in that log.
     """
 
     table: DataFrame
     keys: tuple[str, ...]
     n_bytes: int
     unique: bool
+    counts: DataFrame | None = None
 
     @property
     def values(self) -> list[str]:
@@ -83,7 +87,7 @@ def measure(
     if not sides:
         return []
     sizes = union_all(
-        table.selectExpr(f"{place} AS side", f"{_row_bytes(table)} AS n_bytes")
+        table.selectExpr(f"{place} AS side", f"{row_bytes(table)} AS n_bytes")
         for place, (table, _) in enumerate(sides)
     )
     n_bytes = dict(sizes.groupBy("side").sum("n_bytes").collect())
@@ -93,10 +97,13 @@ def measure(
     ]
 
 
-def attach(rows: DataFrame, sides: Sequence[JoinSide], how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame, sides: Sequence[JoinSide], how: str = "left", counted: bool = False
+) -> DataFrame:
     """Add the value columns of every side to `rows`, by left or inner joins.
 
-    If a side is too large to broadcast, `rows` is read more than once.
+    If a side is too large to broadcast, `rows` is read more than once. `counted` says that the
+    sides' counts are those of `rows`, which saves the scan that looks for hot keys.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"attach joins are left or inner, not {how}")
@@ -105,7 +112,7 @@ def attach(rows: DataFrame, sides: Sequence[JoinSide], how: str = "left") -> Dat
     small = [side for side in sides if side.n_bytes <= limit]
 
     # Shuffling first keeps the columns of the small sides out of the shuffles.
-    joined = _join_salted(rows, _bundled(rows, large, how), how) if large else rows
+    joined = _join_salted(rows, _bundled(rows, large, how), how, counted) if large else rows
     for side in small:
         joined = null_safe_join(joined, F.broadcast(side.table), side.keys, how)
     return joined.select(*rows.columns, *(name for side in sides for name in side.values))
@@ -132,7 +139,8 @@ def narrowed(sides: Sequence[JoinSide], wanted: DataFrame) -> list[JoinSide]:
     return [smaller.get(place, side) for place, side in enumerate(sides)]
 
 
-def _row_bytes(table: DataFrame) -> str:
+def row_bytes(table: DataFrame) -> str:
+    """SQL for what a row of the table takes in a join's hash table."""
     fields = table.schema.fields
     contents = [
         f"coalesce(octet_length(CAST(`{field.name}` AS STRING)), 0)"
@@ -144,36 +152,40 @@ def _row_bytes(table: DataFrame) -> str:
 
 def _bundled(rows: DataFrame, sides: Sequence[JoinSide], how: str) -> Sequence[JoinSide]:
     """Join the sides keyed by an ad's ids to their combinations first, making them one side."""
-    related = [side for side in sides if set(side.keys) <= set(AD_IDS)]
+    related = [side for side in sides if set(side.keys) <= {*AD_IDS, "log_hour"}]
     if len(related) < _MIN_BUNDLE:
         return sides
     keys = tuple(dict.fromkeys(key for side in related for key in side.keys))
-    combinations = materialize(rows.select(*keys).distinct(), "id-combinations")
-    bundle = materialize(_join_salted(combinations, related, how), "bundle")
-    unrelated = [side for side in sides if side not in related]
-    return unrelated + measure([(bundle, keys)], unique=all(side.unique for side in related))
-
-
-def _join_salted(rows: DataFrame, sides: Sequence[JoinSide], how: str) -> DataFrame:
-    hot_rows, *hot_by_side = _hot_keys(rows, [rows.columns, *(side.keys for side in sides)])
-    # A row's salt comes from its content, so a task that is run again sends it the same way.
-    joined = rows.withColumn("_spread", F.xxhash64(*rows.columns))
-    if hot_rows:
-        # Exact copies can be parted only by numbering them. Sorting makes that repeatable too.
-        ordered = joined.sortWithinPartitions("_spread", *rows.columns)
-        joined = ordered.withColumn("_spread", F.xxhash64(F.monotonically_increasing_id()))
+    counts = materialize(count_copies(rows.select(*keys), "n_rows"), "id-combinations")
+    joined = materialize(_join_salted(counts.select(*keys), related, how), "bundle")
+    (bundle,) = measure([(joined, keys)], unique=all(side.unique for side in related))
+    return [*(side for side in sides if side not in related), replace(bundle, counts=counts)]
+
+
+def _join_salted(
+    rows: DataFrame, sides: Sequence[JoinSide], how: str, counted: bool = False
+) -> DataFrame:
+    # A row's salt comes from its content and its partition, so a task that is run again sends it
+    # the same way, and only the exact copies within one partition stay together.
+    joined = rows.withColumn("_spread", F.xxhash64(*rows.columns, F.spark_partition_id()))
+    if counted:
+        hot_by_side = _counted_hot_keys(sides)
+    else:
+        hot_rows, *hot_by_side = _hot_keys(rows, [rows.columns, *(side.keys for side in sides)])
+        if hot_rows:
+            # Those copies can be parted only by numbering them. Sorting makes that repeatable too.
+            ordered = joined.sortWithinPartitions("_spread", *rows.columns)
+            joined = ordered.withColumn("_spread", F.xxhash64(F.monotonically_increasing_id()))
     for side, hot_keys in zip(sides, hot_by_side, strict=True):
         joined = _shuffle_join(joined, side, hot_keys, how)
     return joined.drop("_spread")
 
 
-def _shuffle_join(
-    rows: DataFrame, side: JoinSide, hot_keys: Sequence[tuple[int, int]], how: str
-) -> DataFrame:
+def _shuffle_join(rows: DataFrame, side: JoinSide, hot_keys: dict[int, int], how: str) -> DataFrame:
     spark = rows.sparkSession
     table, keys = side.table, side.keys
     if hot_keys:
-        salts = small_table(spark, hot_keys, "_key_hash BIGINT, _n_salts BIGINT")
+        salts = small_table(spark, list(hot_keys.items()), "_key_hash BIGINT, _n_salts BIGINT")
         n_salts = F.coalesce("_n_salts", F.lit(1))
         rows = _with_salt(rows, keys, salts, F.pmod("_spread", n_salts))
         table = _with_salt(table, keys, salts, F.explode(F.sequence(F.lit(0), n_salts - 1)))
@@ -186,25 +198,40 @@ def _shuffle_join(
 
 
 def _with_salt(table: DataFrame, keys: Sequence[str], salts: DataFrame, salt: Column) -> DataFrame:
-    """Add `_salt`. The hot keys are few enough to broadcast: see `_hot_keys`."""
+    """Add `_salt`. The hot keys are few enough to broadcast: see `_salts_needed`."""
     marked = table.join(F.broadcast(salts), F.xxhash64(*keys) == F.col("_key_hash"), "left")
     return marked.select(*table.columns, salt.alias("_salt"))
 
 
-def _hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[list[tuple[int, int]]]:
-    """For each set of columns, the (hash, number of salts) of its values too frequent for a task.
-
-    A hot value holds over 1/n of the sample, so a set has fewer than n of them, where n depends
-    on the shuffle width alone.
-    """
-    n_shares = _SALTS_PER_PARTITION * shuffle_width(rows.sparkSession)
+def _hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[dict[int, int]]:
+    """The hot values of each set of columns in a sample of the rows."""
     hashes = F.array(*(F.xxhash64(*keys) for keys in key_sets))
     sample = rows.sample(_SAMPLE_FRACTION, _SAMPLE_SEED)
     counts = sample.select(F.posexplode(hashes).alias("set", "key")).groupBy("set", "key").count()
-    share = counts.select(F.sum("count") / (len(key_sets) * n_shares)).scalar()
+    return _salts_needed(counts, len(key_sets))
+
+
+def _counted_hot_keys(sides: Sequence[JoinSide]) -> list[dict[int, int]]:
+    """The hot keys by each side's counts. Those may leave out null, so it is taken to be hot."""
+    counts = union_all(
+        side.counts.select(F.lit(place).alias("set"), F.xxhash64(*side.keys).alias("key"), "n_rows")
+        for place, side in enumerate(sides)
+    ).withColumnRenamed("n_rows", "count")
+    of_null = {_NULL_HASH: _SALTS_PER_PARTITION * shuffle_width(counts.sparkSession)}
+    return [of_null | salts for salts in _salts_needed(counts, len(sides))]
+
+
+def _salts_needed(counts: DataFrame, n_sets: int) -> list[dict[int, int]]:
+    """For each set, the number of salts by the hash of each value too frequent for one task.
+
+    A hot value holds over 1/n of the rows, so a set has fewer than n of them, where n depends on
+    the shuffle width alone.
+    """
+    n_shares = _SALTS_PER_PARTITION * shuffle_width(counts.sparkSession)
+    share = counts.select(F.sum("count") / (n_sets * n_shares)).scalar()
     shares = counts.withColumn("shares", F.col("count") / share)
 
-    found = [[] for _ in key_sets]
+    found = [{} for _ in range(n_sets)]
     for hot in shares.where(f"shares > 1 AND count >= {_MIN_SIGHTINGS}").collect():
-        found[hot.set].append((hot.key, math.ceil(hot.shares)))
+        found[hot.set][hot.key] = math.ceil(hot.shares)
     return found

@@ -1,12 +1,13 @@
 """Click-rate tables, and the position-scaled rate features made from them."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adclick.functions.rates import TOTALS, click_rate, position_scaled, summed, totals
-from adclick.operators.joins import JoinSide, attach, measure
+from adclick.operators.joins import JoinSide, attach, measure, union_all
 from adclick.schema import COUNTS, IDS, LOOKUP_KEYS, PAIR_RATE, RATE_KEYS, TARGET
 from adclick.sources.scratch import materialize
 
@@ -53,24 +54,45 @@ def fit_rates(log: DataFrame, rate_keys: RateKeys = RATE_KEYS) -> list[JoinSide]
     """One stored table of `<name>_rate` for each rate, ready to be attached to any rows."""
     keyed = by_rate_key(log, COUNTS, rate_keys)
     keys = [name for name in keyed.columns if name not in COUNTS]
-    stored = materialize(rate_table(keyed, keys).drop(*TOTALS), "rates", partition_by="key_name")
+    return _stored_rates(rate_table(keyed, keys).select(*keys, "n_rows", "rate"), rate_keys)
 
-    def table(name: str, fields: Sequence[str]) -> DataFrame:
-        named = [f"key_{place} AS {field}" for place, field in enumerate(fields)]
-        return stored.where(f"key_name = '{name}'").selectExpr(*named, f"rate AS {name}_rate")
 
-    return measure([(table(name, fields), fields) for name, fields in rate_keys.items()])
+def point_in_time_features(history: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add to parsed lines the position-scaled rates that were known when their hour began.
 
-
-def attach_scaled_rates(rows: DataFrame, rates: Sequence[JoinSide]) -> DataFrame:
+    Known are all of `history`, and the lines that were both logged and delivered before then.
+    Running sums go over a key's totals per moment, so a hot key adds no rows to a window.
+    """
+    counts = [*COUNTS, "0 AS asks"]
+    events = union_all(
+        [
+            history.selectExpr(*IDS, *counts),
+            lines.selectExpr(*IDS, *counts, "greatest(log_hour, arrived_at) AS log_hour"),
+            lines.selectExpr(*IDS, "1 AS asks", "log_hour"),
+        ]
+    )
+    keys = ["key_name", "key_0", "key_1"]
+    moments = by_rate_key(events, [*COUNTS, "asks", "log_hour"]).groupBy(*keys, "log_hour")
+    # The history has no moment, and null comes first.
+    in_time = Window.partitionBy(*keys).orderBy("log_hour")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    rate = F.try_divide(*(F.sum(name).over(earlier) for name in COUNTS)).alias("rate")
+    rates = moments.agg(*summed(*COUNTS), F.sum("asks").alias("n_rows"))
+    asked = rates.select(*keys, "log_hour", "n_rows", rate).where("n_rows > 0")
+    return attach_scaled_rates(lines, _stored_rates(asked, RATE_KEYS, "log_hour"), counted=True)
+
+
+def attach_scaled_rates(
+    rows: DataFrame, rates: Sequence[JoinSide], counted: bool = False
+) -> DataFrame:
     """Add each rate as `<name>_rate_norm`, scaled by the row's own place. Unknown keys get null."""
     scaled = [position_scaled(name).alias(f"{name}_norm") for side in rates for name in side.values]
-    return attach(rows, rates).select(*rows.columns, *scaled)
+    return attach(rows, rates, counted=counted).select(*rows.columns, *scaled)
 
 
 def rate_features(log: DataFrame, rate_keys: RateKeys = RATE_KEYS) -> DataFrame:
     """Add to every row the position-scaled rates of the log itself, the row included."""
-    return attach_scaled_rates(log, fit_rates(log, rate_keys))
+    return attach_scaled_rates(log, fit_rates(log, rate_keys), counted=True)
 
 
 def with_label(log: DataFrame) -> DataFrame:
@@ -88,3 +110,17 @@ def with_group_rate(cells: DataFrame, group: str, name: str) -> DataFrame:
     groups = stored.groupBy(group).agg(*summed(*TOTALS), F.expr("count(*) AS n_cells"))
     side = measure([(groups.select(group, click_rate(name), "n_cells"), [group])])
     return attach(with_rate(stored), side)
+
+
+def _stored_rates(rates: DataFrame, rate_keys: RateKeys, *also_by: str) -> list[JoinSide]:
+    """Store the n_rows and rate of rows keyed as in `by_rate_key`, as one join side per rate."""
+    stored = materialize(rates, "rates", partition_by="key_name")
+
+    def table(name: str, selected: str) -> DataFrame:
+        named = [f"key_{place} AS {field}" for place, field in enumerate(rate_keys[name])]
+        return stored.where(f"key_name = '{name}'").selectExpr(*named, *also_by, selected)
+
+    keys = {name: [*fields, *also_by] for name, fields in rate_keys.items()}
+    sides = measure([(table(name, f"rate AS {name}_rate"), keys[name]) for name in keys])
+    counts = (table(name, "n_rows") for name in keys)
+    return [replace(side, counts=own) for side, own in zip(sides, counts, strict=True)]

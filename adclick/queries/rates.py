@@ -9,13 +9,15 @@ from adclick.operators.rates import (
     attach_scaled_rates,
     fit_rates,
     key_totals,
+    point_in_time_features,
     rate_features,
     rate_table,
     with_rate,
 )
 from adclick.plans import stages
 from adclick.plans.warehouse import Warehouse
-from adclick.schema import COUNTS, ID_RATES, PAIR, PAIR_RATE, PLACE, TARGET
+from adclick.schema import COUNTS, ID_RATES, LINE_KEY, PAIR, PAIR_RATE, PLACE, SCALED_RATES, TARGET
+from adclick.sources.scratch import materialize
 
 
 def key_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,13 +43,13 @@ def training_pair_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_key_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log row with the unscaled click rate of each of its eight ids."""
     log = Warehouse(spark, data_dir).log
-    return attach(log, fit_rates(log, ID_RATES))
+    return attach(log, fit_rates(log, ID_RATES), counted=True)
 
 
 def attach_pair_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log row with the unscaled click rate of its pair."""
     log = Warehouse(spark, data_dir).log
-    return attach(log, fit_rates(log, PAIR_RATE))
+    return attach(log, fit_rates(log, PAIR_RATE), counted=True)
 
 
 def scale_key_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +73,13 @@ def rates_for_unlabelled_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_scaled_rates(tables.unlabelled_log, fit_rates(tables.log))
 
 
+def backfill_point_in_time_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each later line's nine scaled rates as known when its hour began, free of future clicks."""
+    tables = Warehouse(spark, data_dir)
+    featured = point_in_time_features(tables.log, materialize(tables.later_log, "lines"))
+    return featured.select(*LINE_KEY, "log_hour", *COUNTS, *SCALED_RATES)
+
+
 def build_rate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table, made from the enriched log's files and read back from its own."""
     return stages.read_feature_table(spark, Warehouse(spark, data_dir).feature_files)

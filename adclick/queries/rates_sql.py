@@ -2,10 +2,13 @@
 
 from adclick.queries.shared_sql import (
     LOG,
+    PARSED_LINES,
+    POSITION_FACTOR,
     PREPARED_LOG,
     TOTALS,
     UNLABELLED_LOG,
     listed,
+    same,
     stacked,
     with_rates,
 )
@@ -17,6 +20,20 @@ def _key_rates(log: str) -> str:
     return f"SELECT key_name, key_value, {TOTALS} FROM ({values}) GROUP BY ALL"
 
 
+def _known_rate(name: str) -> str:
+    return f"""(
+    SELECT sum(h.click) / nullif(sum(h.impression), 0) FROM history AS h
+    WHERE {same("h", "l", RATE_KEYS[name])}
+      AND (h.log_hour IS NULL OR h.log_hour < l.log_hour AND h.arrived_at < l.log_hour)
+    ) * {POSITION_FACTOR} AS {name}_rate_norm"""
+
+
+POINT_IN_TIME_RATES = f"""
+WITH lines AS MATERIALIZED ({PARSED_LINES}),
+     history AS MATERIALIZED (FROM lines UNION ALL BY NAME {LOG})
+SELECT file_id, line_no, log_hour, click, impression, {listed(map(_known_rate, RATE_KEYS))}
+FROM lines AS l"""
+
 KEY_RATES = _key_rates(LOG)
 TRAINING_KEY_RATES = _key_rates(PREPARED_LOG)
 PAIR_RATES = f"SELECT ad_id, query_id, {TOTALS} FROM ({LOG}) GROUP BY ALL"

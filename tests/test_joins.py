@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from adclick.functions.literals import small_table
+from adclick.operators import buckets
+from adclick.operators.encoding import Vocabulary
 from adclick.operators.joins import attach, measure, narrowed
-from adclick.session import BROADCAST_BYTES_SETTING, default_settings
-from tests.comparing import plan_of
+from adclick.session import BROADCAST_BYTES_SETTING
+from adclick.sources.scratch import materialize
+from tests.comparing import plan_of, settings
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -27,7 +30,7 @@ def test_nulls_match_and_repeated_keys_multiply(spark, how, threshold):
         for key in keys
         for value in [value for other, value in entries if other == key] or unmatched
     )
-    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         assert Counter(map(tuple, attach(rows, side, how).collect())) == expected
 
 
@@ -37,26 +40,60 @@ def test_a_key_with_a_third_of_the_rows_is_spread(spark, no_broadcasts, other_co
         "if(id % 3 = 0, 0, id) AS key", f"{other_column} AS other"
     )
     side = measure([(spark.range(90_000).selectExpr("id AS key", "-id AS value"), ["key"])])
-    with default_settings(spark, UNCOALESCED):
+    with settings(spark, UNCOALESCED):
         tasks = attach(rows, side, "inner").groupBy(F.spark_partition_id()).count().collect()
     sizes = [size for _, size in tasks]
     assert sum(sizes) == 90_000
     assert max(sizes) < 2 * 90_000 / len(sizes)
 
 
+@pytest.mark.parametrize("hot", ["'hot'", "NULL"])
+def test_stored_counts_spread_a_hot_key_without_a_scan(spark, no_broadcasts, hot):
+    rows = spark.range(90_000).selectExpr("id", f"if(id % 3 = 0, {hot}, string(id)) AS ad_id")
+    vocabulary = Vocabulary.fit(rows, ["ad_id"])
+    unreadable = rows.withColumn("id", F.raise_error("scanned").cast("long"))
+    vocabulary.with_indexes(unreadable, ["ad_id"], counted=True)
+
+    with settings(spark, UNCOALESCED):
+        indexed = vocabulary.with_indexes(rows, ["ad_id"], counted=True)
+        tasks = indexed.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("ad_id_index"))
+        sizes = [size for _, size, _ in tasks.collect()]
+    assert sum(sizes) == 90_000
+    assert max(sizes) < 2 * 90_000 / len(sizes)
+
+
+@pytest.mark.parametrize("n_wanted", [3, 600])
+def test_a_bucketed_side_is_narrowed_without_being_shuffled(spark, monkeypatch, n_wanted):
+    (side,) = measure([(spark.range(5_000).withColumn("value", -F.col("id")), ["id"])])
+    bucketed = buckets.BucketedSide.store(side, bucket_bytes=20_000)
+    plans = []
+
+    def explained(table, label):
+        plans.append(plan_of(table))
+        return materialize(table, label)
+
+    monkeypatch.setattr(buckets, "materialize", explained)
+    # 600 keys are too many for one broadcast.
+    with settings(spark, {BROADCAST_BYTES_SETTING: "10000"}):
+        cut = bucketed.for_rows(spark.range(n_wanted))
+    assert sorted(cut.table.collect()) == [(key, -key) for key in range(n_wanted)]
+    assert "hashpartitioning" not in plans[-1]
+    assert "PartitionFilters: [_bucket" in plans[-1]
+
+
 def test_only_sides_within_the_limit_are_broadcast(spark):
     def side(text_length):
         table = spark.range(100).selectExpr("id", f"repeat('x', int(id) + {text_length}) AS text")
         return measure([(table, ["id"])])
 
-    with default_settings(spark, {BROADCAST_BYTES_SETTING: "50000"}):
+    with settings(spark, {BROADCAST_BYTES_SETTING: "50000"}):
         assert "Broadcast" in plan_of(attach(spark.range(10), side(1)))
         assert "Broadcast" not in plan_of(attach(spark.range(10), side(1_000)))
 
 
 def test_a_large_side_is_narrowed_to_few_wanted_keys_only(spark):
     (side,) = measure([(spark.range(5_000).withColumn("value", F.lit(1)), ["id"])])
-    with default_settings(spark, {BROADCAST_BYTES_SETTING: "10000"}):
+    with settings(spark, {BROADCAST_BYTES_SETTING: "10000"}):
         (cut,) = narrowed([side], spark.range(3).union(spark.range(3)))
         assert narrowed([side], spark.range(4_000)) == [side]
         assert narrowed([side], spark.range(3).toDF("other")) == [side]
