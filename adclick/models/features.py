@@ -5,7 +5,6 @@ asks whether a number is above some value. In training, a row is an array with o
 categorical column and one per threshold, so answering is a single array lookup.
 """
 
-from bisect import bisect_right
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -17,7 +16,7 @@ from adclick.operators.encoding import Vocabulary
 from adclick.schema import FEATURE_BLOCKS
 
 NO_SLOT = -1
-MAX_BINS = 32
+DEFAULT_MAX_BINS = 32
 
 
 @dataclass(frozen=True)
@@ -33,9 +32,14 @@ class FeatureSpace:
         rows: DataFrame,
         categories: Sequence[str] = FEATURE_BLOCKS,
         numbers: Sequence[str] = (),
+        max_bins: int = DEFAULT_MAX_BINS,
     ) -> "FeatureSpace":
-        """Find the categories and thresholds of the named columns. A null number counts as 0."""
-        thresholds = _find_thresholds(rows, numbers) if numbers else ()
+        """Find the categories and thresholds of the named columns. A null number counts as 0.
+
+        A number column is cut into at most `max_bins` bins: one per value if it has so few, and
+        otherwise at approximate quantiles of all rows.
+        """
+        thresholds = _find_thresholds(rows, numbers, max_bins) if numbers else ()
         return cls(Vocabulary.fit(rows, categories), thresholds)
 
     @property
@@ -43,10 +47,17 @@ class FeatureSpace:
         """The number of category and threshold slots."""
         return self.vocabulary.n_slots + len(self.thresholds)
 
+    @property
+    def n_features(self) -> int:
+        """Each category slot is a feature, and so is each number column that has a threshold."""
+        return self.vocabulary.n_slots + len(dict(self.thresholds))
+
     def position_of(self, slot: int) -> int:
         """Where the answer to a slot stands in `slot_array`."""
-        stops = [block.stop for block in self.vocabulary.blocks.values()]
-        return bisect_right(stops, slot) + max(slot - self.vocabulary.n_slots, 0)
+        columns, layout = list(self.vocabulary.blocks), self.vocabulary.layout
+        if slot >= self.vocabulary.n_slots:
+            return len(columns) + slot - self.vocabulary.n_slots
+        return next(columns.index(name) for name, block in layout if slot in block)
 
     def slot_array(self) -> Column:
         """For rows encoded by the vocabulary: the slot set at each position, or NO_SLOT."""
@@ -58,13 +69,13 @@ class FeatureSpace:
         return F.expr(f"array({', '.join(categories + numbers)})")
 
     def feature_of(self, slot: str) -> str:
-        """SQL for one number per feature, so that a column's thresholds are tried together."""
+        """SQL for a slot's feature, from 0, so that a column's thresholds are tried together."""
         if not self.thresholds:
             return slot
-        first = self.vocabulary.n_slots
-        columns = [column for column, _ in self.thresholds]
-        leaders = sql_numbers([first + columns.index(column) for column in columns], "BIGINT")
-        return f"if({slot} < {first}, {slot}, get({leaders}, int({slot} - {first})))"
+        first, columns = self.vocabulary.n_slots, list(dict(self.thresholds))
+        features = [first + columns.index(name) for name, _ in self.thresholds]
+        numbers = sql_numbers(features, "BIGINT")
+        return f"if({slot} < {first}, {slot}, get({numbers}, int({slot} - {first})))"
 
     def describe(self, slots: Collection[int]) -> dict[int, tuple[str, str]]:
         """The (column, category) of the few slots that a model tests."""
@@ -89,8 +100,10 @@ def _is_above(column: str, value: float) -> str:
     return f"coalesce({column}, 0) > {value!r}D"
 
 
-def _find_thresholds(rows: DataFrame, columns: Sequence[str]) -> list[tuple[str, float]]:
-    """Every gap between a column's values, or its quantiles if it has over MAX_BINS values."""
+def _find_thresholds(
+    rows: DataFrame, columns: Sequence[str], max_bins: int
+) -> list[tuple[str, float]]:
+    """Every gap between a column's values, or its quantiles if it has over `max_bins` values."""
     numbers = rows.selectExpr(*(f"double(coalesce({name}, 0)) AS {name}" for name in columns))
     values = numbers.unpivot([], list(columns), "name", "value")
 
@@ -100,8 +113,8 @@ def _find_thresholds(rows: DataFrame, columns: Sequence[str]) -> list[tuple[str,
         return dict(table.groupBy("name").agg(found).collect())
 
     # Quantiles this close together land on every distinct value, provided that there are few.
-    cuts = quantiles(values.distinct(), 2 * MAX_BINS)
-    crowded = [name for name, found in cuts.items() if len(found) > MAX_BINS]
+    cuts = quantiles(values.distinct(), 2 * max_bins)
+    crowded = [name for name, found in cuts.items() if len(found) > max_bins]
     if crowded:
-        cuts.update(quantiles(values.where(F.col("name").isin(crowded)), MAX_BINS))
+        cuts.update(quantiles(values.where(F.col("name").isin(crowded)), max_bins))
     return [(name, value) for name in columns for value in cuts.get(name, [])[:-1]]

@@ -10,6 +10,7 @@ Each level walks the rows down from the roots again, so the lineage never grows.
 """
 
 import math
+import random
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -32,9 +33,9 @@ _TIE_TOLERANCE = 1e-9
 class ForestSettings:
     """How to grow a forest that minimises squared error.
 
-    Each node tries each slot with chance `slot_share`. Gains that agree to about seven digits
-    tie, and the lowest slot wins. `exact` takes two more passes per level to count every node
-    directly rather than by subtraction, and to tie gains within a relative 1e-9 of the best.
+    Each node tries `slot_share` of the features, rounded up. Gains that agree to about seven
+    digits tie, and the lowest slot wins. `exact` takes two more passes per level to count every
+    node directly rather than by subtraction, and to tie gains within a relative 1e-9 of the best.
     """
 
     n_trees: int = 20
@@ -89,6 +90,15 @@ def grow_forests(
     return [growth.trees[start : start + settings.n_trees] for start in starts]
 
 
+def shuffle_of(n_features: int, seed: int, node_key: int) -> tuple[int, int]:
+    """A node's random order of the features: feature f stands at (step * f + shift) mod n."""
+    draw = random.Random(f"{seed} {node_key}")
+    step = 0
+    while math.gcd(step, n_features) != 1:
+        step = draw.randrange(min(n_features, 2**62 // n_features))
+    return step, draw.randrange(n_features)
+
+
 def _bootstrap_weights() -> list[int]:
     """For each draw, how often a row is in a bootstrap sample: Poisson with mean 1."""
     cumulative = list(accumulate(1 / (math.e * math.factorial(times)) for times in range(12)))
@@ -149,15 +159,13 @@ class _Growth:
         labels = self.data.labels
         return Node(n_rows, min(max(mean, labels.lowest), labels.highest))
 
-    def _draw(self, *keys: str) -> str:
-        return f"int(xxhash64({self.settings.seed}, {', '.join(keys)}) & {_DRAWS - 1})"
-
     def _sample(self, examples: DataFrame) -> DataFrame:
         """Each example at the root of every tree that learns from it, with its weight there."""
-        weight = "n_rows"
+        weight = "1L"
         if self.settings.bootstrap:
-            draw = self._draw("row_key", f"node % {self.settings.n_trees}")
-            weight += f" * get({sql_numbers(_bootstrap_weights(), 'INT')}, {draw})"
+            draw = f"xxhash64({self.settings.seed}, row_key, node % {self.settings.n_trees})"
+            weights = sql_numbers(_bootstrap_weights(), "BIGINT")
+            weight = f"get({weights}, int({draw} & {_DRAWS - 1}))"
         roots = f"posexplode({sql_numbers(self.seen_folds, 'BIGINT')}) AS (node, seen_folds)"
         return (
             examples.selectExpr("*", roots)
@@ -182,6 +190,17 @@ class _Growth:
     def _node_key(self, tree_no: int, node_id: int) -> int:
         return tree_no % self.settings.n_trees * 2**32 + node_id
 
+    def _is_tried(self, index: NodeIndex) -> str:
+        """SQL for whether the feature of `slot` is among the first in the order of `node`."""
+        n_features = max(self.data.features.n_features, 1)
+        shuffles = [
+            shuffle_of(n_features, self.settings.seed, self._node_key(tree_no, node_id))
+            for tree_no, node_id, _ in index.entries
+        ]
+        step, shift = (index.at_node(part, "BIGINT") for part in zip(*shuffles, strict=True))
+        place = f"({step} * {self.data.features.feature_of('slot')} + {shift}) % {n_features}"
+        return f"{place} < {math.ceil(self.settings.slot_share * n_features)}"
+
     def _slot_sums(self, index: NodeIndex, groups: Mapping[int, Sequence[int]]) -> DataFrame:
         """By group of twins and tried slot, each fold's weight n_<fold> and label sum_<fold>."""
         firsts, counted_folds = [0] * len(index.nodes), [0] * len(index.nodes)
@@ -194,8 +213,6 @@ class _Growth:
                 firsts[number] = first
 
         is_counted = f"getbit({index.at_node(counted_folds, 'BIGINT')}, fold) = 1"
-        node_key = index.at_node([self._node_key(*entry[:2]) for entry in index.entries], "BIGINT")
-        draw = self._draw(node_key, self.data.features.feature_of("slot"))
         sums = [
             F.expr(f"sum(if(fold = {fold}, {amount}, 0)) AS {name}_{fold}")
             for fold in range(self.n_folds)
@@ -204,7 +221,7 @@ class _Growth:
         return (
             index.descend(self.at_roots)
             .selectExpr("*", f"explode(if({is_counted}, slots, NULL)) AS slot")
-            .where(f"slot != {NO_SLOT} AND {draw} < {math.ceil(self.settings.slot_share * _DRAWS)}")
+            .where(f"slot != {NO_SLOT} AND {self._is_tried(index)}")
             .groupBy(F.expr(f"{index.at_node(firsts, 'INT')} AS first_twin"), "slot")
             .agg(*sums)
         )

@@ -8,13 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adclick.models.features import FeatureSpace
+from adclick.models.features import DEFAULT_MAX_BINS, FeatureSpace
 from adclick.operators.encoding import Vocabulary
 from adclick.schema import FEATURE_BLOCKS
+from adclick.session import shuffle_width
 
-# Identical rows draw their folds and bootstrap weights one by one, up to this many. A larger
-# group is divided into this many equal parts, so no group of copies is ever a hot spot.
-_MAX_PARTS = 1_000
+# A larger group of identical rows is numbered by several tasks, this many copies at a time.
+_COPIES_PER_PART = 10_000
 
 # Sized so that a task's partial sums stay in memory and its start-up cost stays small.
 _MIN_ROW_TREES_PER_TASK = 100_000
@@ -56,19 +56,24 @@ class TrainingData:
         rows: DataFrame,
         categories: Sequence[str] = FEATURE_BLOCKS,
         numbers: Sequence[str] = (),
+        max_bins: int = DEFAULT_MAX_BINS,
     ) -> "TrainingData":
         """Fit a feature space to rows that hold the named columns and `label`.
 
         The rows are read several times, so store them first if they take a shuffle to compute.
         """
-        features = FeatureSpace.fit(rows, categories, numbers)
+        features = FeatureSpace.fit(rows, categories, numbers, max_bins)
         return cls(features, features.vocabulary.with_slots(rows), LabelSummary.of(rows))
 
+    @classmethod
+    def from_slots(cls, encoded: DataFrame, vocabulary: Vocabulary) -> "TrainingData":
+        """Use rows that hold `label` and the vocabulary's slot columns."""
+        return cls(FeatureSpace(vocabulary), encoded, LabelSummary.of(encoded))
+
     @classmethod
     def from_vectors(cls, training_set: DataFrame, vocabulary: Vocabulary) -> "TrainingData":
         """Use a table of `features` and `label` that was encoded with the vocabulary."""
-        encoded = vocabulary.describe_features(training_set)
-        return cls(FeatureSpace(vocabulary), encoded, LabelSummary.of(training_set))
+        return cls.from_slots(vocabulary.describe_features(training_set), vocabulary)
 
     def require_labels(self) -> None:
         """Refuse to fit a model that could predict nothing."""
@@ -81,23 +86,17 @@ class TrainingData:
     ) -> Iterator[DataFrame]:
         """Cache the labelled rows, partitioned for growing `n_trees` trees at once.
 
-        The columns are `fold_by`, slots, label, n_rows (the rows that the example stands for),
-        row_key (its random number) and fold. Rows that agree in `fold_by` share a fold.
+        The columns are `fold_by`, slots, label, row_key (the row's random number) and fold. Rows
+        that agree in `fold_by` share a fold.
 
         Random numbers are hashes of a row's content and its number among its copies. They
         survive the loss of an executor and do not depend on the order or partitioning of rows.
         """
         labelled = self.encoded.where("label IS NOT NULL")
         slots = self.features.slot_array().alias("slots")
-        copies = labelled.groupBy(*fold_by, slots, "label").count()
-        parts = copies.selectExpr("*", f"explode(sequence(1, least(count, {_MAX_PARTS}))) AS part")
-        keyed = parts.select(
-            *fold_by,
-            "slots",
-            "label",
-            F.expr(f"1 + (count - part) DIV {_MAX_PARTS} AS n_rows"),
-            F.xxhash64(F.lit(seed), *fold_by, "slots", "label", "part").alias("row_key"),
-        )
+        copies = _numbered_copies(labelled.groupBy(*fold_by, slots, "label").count())
+        content = [*fold_by, "slots", "label"]
+        keyed = copies.select(*content, F.xxhash64(F.lit(seed), *content, "copy").alias("row_key"))
         fold = F.pmod(F.xxhash64(F.lit(seed), *(fold_by or ["row_key"])), n_folds).cast("int")
 
         # The last block is the ad, which nearly fixes the title, description, keyword and
@@ -115,3 +114,14 @@ class TrainingData:
         cores = self.encoded.sparkSession.sparkContext.defaultParallelism
         useful = min(cores, math.ceil(work / _MIN_ROW_TREES_PER_TASK))
         return min(max(1, useful, math.ceil(work / _MAX_ROW_TREES_PER_TASK)), _MAX_TASKS)
+
+
+def _numbered_copies(counted: DataFrame) -> DataFrame:
+    """Each row `count` times, numbered by `copy`. No task expands a large group by itself."""
+    firsts = f"explode(sequence(1L, count, {_COPIES_PER_PART})) AS first"
+    small = counted.where(f"count <= {_COPIES_PER_PART}").selectExpr("*", "1L AS first")
+    large = counted.where(f"count > {_COPIES_PER_PART}").selectExpr("*", firsts)
+    numbers = f"explode(sequence(first, least(count, first + {_COPIES_PER_PART - 1}))) AS copy"
+    # A fixed width, or Spark would merge these few small rows into one task again.
+    dealt = large.repartition(shuffle_width(counted.sparkSession), *large.columns)
+    return small.union(dealt).selectExpr("*", numbers)

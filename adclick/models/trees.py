@@ -104,6 +104,18 @@ class NodeIndex:
 
     def descend(self, at_roots: DataFrame) -> DataFrame:
         """Move `node` from a root to the leaf that the row's `slots` lead to."""
+        routed, next_node = at_roots, F.expr(self._next_node())
+        for _ in range(self.depth):
+            routed = routed.withColumn("node", next_node)
+        return routed
+
+    def mean_leaf(self, roots: str) -> str:
+        """SQL for the mean of the leaves that a row's `slots` lead to from an array of roots."""
+        leaf = f"aggregate(array_repeat(0, {self.depth}), root, (node, _) -> {self._next_node()},"
+        leaf += f" node -> {self.at_node([node.mean for node in self.nodes], 'DOUBLE')})"
+        return f"aggregate({roots}, 0D, (total, root) -> total + {leaf}) / size({roots})"
+
+    def _next_node(self) -> str:
         numbers = {entry[:2]: number for number, entry in enumerate(self.entries)}
         if_unset = [
             numbers[tree_no, 2 * node_id if node.split else node_id]
@@ -112,10 +124,4 @@ class NodeIndex:
         splits = [node.split or _NEVER_SET for node in self.nodes]
         position = self.at_node([split.position for split in splits], "INT")
         slot = self.at_node([split.slot for split in splits], "BIGINT")
-        is_set = f"get(slots, {position}) <=> {slot}"
-        next_node = F.expr(f"{self.at_node(if_unset, 'INT')} + int({is_set})")
-
-        routed = at_roots
-        for _ in range(self.depth):
-            routed = routed.withColumn("node", next_node)
-        return routed
+        return f"{self.at_node(if_unset, 'INT')} + int(get(slots, {position}) <=> {slot})"

@@ -10,7 +10,7 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from adclick.functions.literals import constant
+from adclick.functions.literals import sql_numbers
 from adclick.models.click_model import ClickModel
 from adclick.models.growing import DEFAULT_FOREST, ForestSettings, grow_forests
 from adclick.models.training_data import LabelSummary, TrainingData
@@ -112,10 +112,10 @@ def validate_by_group(
             _predict_held_out(examples, [forests], n_folds)
             .groupBy(*group, F.col("fold").alias("fold_no"))
             .agg(
-                F.expr("sum(n_rows) AS n_rows"),
-                F.expr("sum(n_rows * label) / sum(n_rows) AS mean_label"),
-                mean_prediction("n_rows").alias("mean_prediction"),
-                F.expr("sum(n_rows * pow(label - prediction, 2)) AS squared_error"),
+                F.count("*").alias("n_rows"),
+                F.avg("label").alias("mean_label"),
+                mean_prediction().alias("mean_prediction"),
+                F.expr("sum(pow(label - prediction, 2)) AS squared_error"),
             )
         )
         return materialize(errors, "group-errors")
@@ -131,22 +131,15 @@ def _predict_held_out(
     examples: DataFrame, forests: Sequence[Sequence[Forest]], n_folds: int
 ) -> DataFrame:
     """Each example once per `candidate`, with the prediction of `forests[candidate][fold]`."""
-    trees, owners = [], []
-    roots_by_fold = [[] for _ in range(n_folds)]
-    for candidate, fold_forests in enumerate(forests):
+    trees, roots_by_fold = [], [[] for _ in range(n_folds)]
+    for fold_forests in forests:
         for roots, forest in zip(roots_by_fold, fold_forests[:n_folds], strict=True):
-            roots.extend(range(len(trees), len(trees) + len(forest)))
+            roots.append(list(range(len(trees), len(trees) + len(forest))))
             trees.extend(forest)
-            owners.extend([candidate] * len(forest))
 
-    index = NodeIndex(trees)
-    roots = F.get(constant(roots_by_fold, "ARRAY<ARRAY<INT>>"), "fold")
-    at_roots = examples.withColumn("node", F.explode(roots))
-    candidate = F.expr(index.at_node(owners, "INT"))
-    at_leaves = index.descend(at_roots.withColumn("candidate", candidate))
-    mean = F.avg(F.expr(index.at_node([node.mean for node in index.nodes], "DOUBLE")))
-    example = [name for name in examples.columns if name != "slots"]
-    return at_leaves.groupBy(*example, "candidate").agg(mean.alias("prediction"))
+    own_fold = f"get({sql_numbers(roots_by_fold, 'ARRAY<ARRAY<INT>>')}, fold)"
+    by_candidate = examples.selectExpr("*", f"posexplode({own_fold}) AS (candidate, roots)")
+    return by_candidate.withColumn("prediction", F.expr(NodeIndex(trees).mean_leaf("roots")))
 
 
 def _grow_candidates(
@@ -180,18 +173,15 @@ def _score_folds(
     forests: Mapping[ForestSettings, Sequence[Forest]],
     n_folds: int,
 ) -> list[Fold]:
-    def mean(value: Column) -> Column:
-        return F.sum(F.col("n_rows") * value) / F.sum("n_rows")
-
     offset = F.col("label") - labels.mean
     scores = (
         _predict_held_out(examples, list(forests.values()), n_folds)
         .groupBy("fold", "candidate")
         .agg(
-            F.sum("n_rows").alias("n_rows"),
-            mean(offset).alias("offset"),
-            mean(offset * offset).alias("spread"),
-            F.sqrt(mean(F.expr("pow(label - prediction, 2)"))).alias("rmse"),
+            F.count("*").alias("n_rows"),
+            F.avg(offset).alias("offset"),
+            F.avg(offset * offset).alias("spread"),
+            rmse().alias("rmse"),
         )
     )
     by_fold = defaultdict(list)

@@ -3,7 +3,7 @@
 import math
 import random
 from dataclasses import replace
-from statistics import fmean
+from statistics import fmean, stdev
 
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from adclick.functions.literals import small_table
 from adclick.models.click_model import ClickModel
-from adclick.models.features import MAX_BINS, FeatureSpace
-from adclick.models.growing import SINGLE_TREE, ForestSettings, grow_forests
+from adclick.models.features import DEFAULT_MAX_BINS, FeatureSpace
+from adclick.models.growing import SINGLE_TREE, ForestSettings, grow_forests, shuffle_of
 from adclick.models.training_data import TrainingData
 from adclick.models.trees import prune, walk
 from adclick.models.validation import cross_validate, rmse, settings_grid, validate_by_group
@@ -158,13 +158,41 @@ def test_no_forest_learns_from_the_group_that_it_predicts(spark):
         assert own.squared_error == pytest.approx(3 * (own.mean_label - others) ** 2)
 
 
-def test_a_huge_group_of_copies_is_counted_whole_and_shared_among_folds(spark):
-    rows = spark.range(60_001).selectExpr("string(least(id, 10)) AS ad_id", "1D AS label")
-    with TrainingData.from_rows(rows, ["ad_id"]).examples(1, 42, n_folds=5) as examples:
-        sizes = [n_rows for _, n_rows in examples.groupBy("fold").sum("n_rows").collect()]
-        assert examples.count() < 2_000
-    assert sum(sizes) == 60_001
-    assert all(0.15 < size / 60_001 < 0.25 for size in sizes)
+def test_every_copy_of_a_huge_group_draws_its_own_fold_and_weights(spark):
+    rows = spark.range(200_001).selectExpr("string(least(id, 10)) AS ad_id", "1D AS label")
+    data, settings = TrainingData.from_rows(rows, ["ad_id"]), ForestSettings(40, max_depth=0)
+    with data.examples(settings.n_trees, settings.seed, n_folds=5) as examples:
+        folds = dict(examples.groupBy("fold").count().collect())
+        tasks = dict(examples.groupBy(F.spark_partition_id()).count().collect())
+        (forest,) = grow_forests(data, examples, settings, n_folds=5)
+    assert sum(folds.values()) == 200_001
+    assert list(folds.values()) == pytest.approx([40_000] * 5, rel=0.02)
+    assert len(tasks) > 1 and max(tasks.values()) < 1.5 * fmean(tasks.values())
+    # A sum of n Poisson(1) weights deviates by the square root of n.
+    assert stdev(tree[1].n_rows for tree in forest) == pytest.approx(447, rel=0.35)
+
+
+@pytest.mark.parametrize("n_features", [1, 2, 12, 30, 97])
+def test_a_node_orders_every_feature_once(n_features):
+    for node_key in range(50):
+        step, shift = shuffle_of(n_features, 42, node_key)
+        places = [(step * feature + shift) % n_features for feature in range(n_features)]
+        assert sorted(places) == list(range(n_features))
+
+
+def test_the_only_slot_is_tried_by_every_tree(spark):
+    rows = spark.range(200).selectExpr("string(id % 2) AS gender", "double(id % 2) AS label")
+    scored = ClickModel.fit(TrainingData.from_rows(rows, ["gender"])).score(rows)
+    assert {(row.label, row.prediction) for row in scored.collect()} == {(0, 0), (1, 1)}
+
+
+def test_of_three_equal_slots_a_node_tries_exactly_one(spark):
+    values = [(name, name, name, None, float(name == "a")) for name in "aaabb" * 20]
+    data = TrainingData.from_rows(small_table(spark, values, SCHEMA), COLUMNS)
+    forest = ClickModel.fit(data, ForestSettings(n_trees=300, max_depth=1)).forest
+    # Trying none would leave a bare root, and trying several would favour the lowest slot.
+    chosen = [tree[1].split.slot for tree in forest]
+    assert [chosen.count(slot) for slot in range(3)] == pytest.approx([100] * 3, abs=25)
 
 
 def test_numbers_split_at_thresholds_and_null_counts_as_zero(spark, tmp_path):
@@ -183,7 +211,8 @@ def test_thresholds_cover_rare_values_but_stay_few(spark):
     rows = spark.range(5_000).selectExpr("'a' AS ad_id", "id AS many", "least(id, 3) AS few")
     thresholds = FeatureSpace.fit(rows, ["ad_id"], ["many", "few"]).thresholds
     assert [value for name, value in thresholds if name == "few"] == [0, 1, 2]
-    assert sum(name == "many" for name, _ in thresholds) == MAX_BINS - 1
+    assert sum(name == "many" for name, _ in thresholds) == DEFAULT_MAX_BINS - 1
+    assert len(FeatureSpace.fit(rows, ["ad_id"], ["many"], max_bins=4).thresholds) == 3
 
 
 def test_equal_labels_give_bare_roots_that_predict_them_exactly(spark):
