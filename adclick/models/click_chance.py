@@ -22,7 +22,6 @@ from adclick.sources.scratch import materialize
 
 _KEYS = (*IDS, "place")
 _EVIDENCE = [f"{key}_evidence" for key in _KEYS]
-_HELD_OUT_ONE_IN = 5
 _RIDGE = 1e-3
 # Keeps a probability from reaching exactly 0 or 1 in floating point.
 _MAX_LOG_ODDS = 20.0
@@ -37,39 +36,43 @@ class ClickChanceModel:
     weights: Sequence[float]
 
     @classmethod
-    def fit(cls, log: DataFrame, prior_impressions: float = 30.0) -> "ClickChanceModel":
-        """Learn from all rows whose counts are possible.
+    def fit(
+        cls, log: DataFrame, prior_impressions: float = 30.0, n_folds: int = 5
+    ) -> "ClickChanceModel":
+        """Learn the evidence and the weights from all rows whose counts are possible.
 
         Every rate starts from `prior_impressions` at the overall rate, which tames rare ids.
-        The weights are fitted on a fifth of the rows against the evidence of the others, or
-        each row's own clicks would vouch for it. The final evidence then uses all rows.
+        The weights are fitted on every row against the evidence of the folds other than its own,
+        or its own clicks would vouch for it. The final evidence then uses all folds. If all
+        impressions had the same outcome, no id tells anything, and every weight is 0.
         """
-        held_out = F.pmod(F.xxhash64(*_KEYS), _HELD_OUT_ONE_IN) == 0
-        rows = _with_place(log.where(has_possible_counts())).withColumn("held_out", held_out)
-        counts = materialize(
-            rows.unpivot([*COUNTS, "held_out"], list(_KEYS), "key_name", "key_value")
-            .groupBy("key_name", "key_value")
-            .agg(
-                *(tally(name, f"all_{name}s") for name in COUNTS),
-                *(tally(name, f"other_{name}s", "NOT held_out") for name in COUNTS),
-            ),
-            "evidence",
-            partition_by="key_name",
-        )
-        sums = [tally(name, name) for name in counts.columns[2:]]
-        total = counts.where("key_name = 'place'").agg(*sums).first()
-        prior = (total.all_clicks + 0.5) / (total.all_impressions + 1)
-
-        def evidence(source: str) -> list[JoinSide]:
+        fold = F.pmod(F.xxhash64(*_KEYS), n_folds).cast("int")
+        rows = _with_place(log.where(has_possible_counts())).withColumn("fold", fold)
+        sources = {"all": "true", **{f"without_{no}": f"fold != {no}" for no in range(n_folds)}}
+        sums = [
+            tally(name, f"{source}_{name}s", condition)
+            for source, condition in sources.items()
+            for name in COUNTS
+        ]
+        by_key = rows.unpivot([*COUNTS, "fold"], list(_KEYS), "key_name", "key_value")
+        counts = by_key.groupBy("key_name", "key_value").agg(*sums)
+        counts = materialize(counts, "evidence", partition_by="key_name")
+        overall = [tally(f"all_{name}s", name) for name in COUNTS]
+        n_clicks, n_impressions = counts.where("key_name = 'place'").agg(*overall).first()
+        prior = (n_clicks + 0.5) / (n_impressions + 1)
+
+        def evidence(source: str) -> Column:
             clicks = F.col(f"{source}_clicks") + prior_impressions * prior
             misses = F.col(f"{source}_impressions") + prior_impressions - clicks
-            return _split_by_key(counts, F.log(clicks / misses) - _log_odds(prior))
+            return F.log(clicks / misses) - _log_odds(prior)
 
-        held_clicks = total.all_clicks - total.other_clicks
-        if not 0 < held_clicks < total.all_impressions - total.other_impressions:
-            # With only one outcome among the held-out rows, nothing favours any of the keys.
-            return cls(evidence("all"), _log_odds(prior), [1 / len(_KEYS)] * len(_KEYS))
-        return cls(evidence("all"), *_weigh(attach(rows.where("held_out"), evidence("other"))))
+        of_all, *out_of_fold = map(evidence, sources)
+        final = _split_by_key(counts, of_all)
+        if not 0 < n_clicks < n_impressions:
+            return cls(final, _log_odds(prior), [0.0] * len(_KEYS))
+        attached = attach(rows, _split_by_key(counts, F.array(*out_of_fold)))
+        own = {name: F.col(name)[F.col("fold")] for name in _EVIDENCE}
+        return cls(final, *_weigh(attached.withColumns(own)))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `probability`, strictly between 0 and 1. An unseen value gives no evidence."""
@@ -107,5 +110,5 @@ def _weigh(rows: DataFrame) -> tuple[float, list[float]]:
     regression = GeneralizedLinearRegression(
         family="binomial", weightCol="impression", regParam=_RIDGE, tol=1e-4
     )
-    fitted = regression.fit(materialize(examples, "held-out-evidence"))
+    fitted = regression.fit(materialize(examples, "out-of-fold-evidence"))
     return fitted.intercept, fitted.coefficients.toArray().tolist()
