@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from adclick.functions.rates import has_possible_counts, has_possible_place, totals
 from adclick.operators.joins import JoinSide, attach, measure
 from adclick.schema import PAIR, PLACE
-from adclick.session import default_settings
 from adclick.sources.scratch import materialize
 
 _SWEEPS_PER_PLAN = 5
-_COALESCED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def position_effects(log: DataFrame, n_sweeps: int = 10) -> DataFrame:
@@ -31,8 +29,8 @@ def position_effects(log: DataFrame, n_sweeps: int = 10) -> DataFrame:
     # A pair without clicks has appeal 0 and adds nothing to any sum. The others stay
     # partitioned by pair, so a sweep shuffles only one row per place and task.
     pair_clicks = F.sum("click_sum").over(Window.partitionBy(*PAIR))
-    with default_settings(log.sparkSession, _COALESCED_CACHE):
-        clicked = cells.withColumn("pair_clicks", pair_clicks).where("pair_clicks > 0").persist()
+    by_pair = cells.repartition(max(cells.rdd.getNumPartitions(), 1), *PAIR)
+    clicked = by_pair.withColumn("pair_clicks", pair_clicks).where("pair_clicks > 0").persist()
     try:
         clicked.count()
         for sweep in range(1, n_sweeps + 1):

@@ -1,5 +1,7 @@
 """Rate tables that are kept up to date load by load, without reading earlier logs again."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,19 +70,27 @@ class DailyAdRates:
         """Fold parsed lines in. False if this load was added before."""
         return self.table.add(self._totals(lines), load_id)
 
-    def catch_up(self, lines: DataFrame) -> list[str]:
+    def catch_up(self, lines: DataFrame, before: date | None = None) -> list[str]:
         """Run one load per UTC date of arrival, oldest first, and return the dates that were new.
 
-        A date is loaded once, so `lines` must hold whole days of arrivals.
+        A date is loaded once, so name as `before` the first date whose lines may still be coming.
+        A date that is offered again with another number of lines is refused, before any load.
         """
+        if before:
+            lines = lines.where(utc_date("arrived_at") < before)
         # The loads are summed in one pass over the lines, and then applied one by one.
         arrival = utc_date("arrived_at").cast("string").alias("arrival")
         loads = materialize(self._totals(lines, arrival), "loads", partition_by="arrival")
-        loaded = []
-        for (date,) in sorted(loads.select("arrival").distinct().collect()):
-            if self.table.add(loads.where(F.col("arrival") == date).drop("arrival"), date):
-                loaded.append(date)
-        return loaded
+        sizes = sorted(loads.groupBy("arrival").sum("n_rows").collect())
+        load_ids = {day: f"{day}_{n_lines}-lines" for day, n_lines in sizes}
+        for stored in self.table.versions():
+            if (offered := load_ids.get(stored.partition("_")[0], stored)) != stored:
+                raise ValueError(f"the load {stored} is stored, but is now offered as {offered}")
+        return [
+            day
+            for day, load_id in load_ids.items()
+            if self.table.add(loads.where(F.col("arrival") == day).drop("arrival"), load_id)
+        ]
 
     def read(self) -> DataFrame:
         """The rates, with the latest arrival date among each row's lines."""

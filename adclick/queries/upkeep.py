@@ -9,11 +9,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from adclick.operators.enrichment import BatchEnricher
 from adclick.operators.pairs import frequent_pairs
 from adclick.plans.incremental import DailyAdRates, HourlyAdvertiserRates, KeyRates, PairCounts
 from adclick.plans.warehouse import Warehouse
 from adclick.schema import RAW_UNLABELLED_LOG
-from adclick.session import default_settings
 from adclick.sources.scratch import scratch_folder
 from adclick.sources.versioned import read_appended
 from adclick.streaming import backfill, ingest, rates, rows
@@ -57,7 +57,8 @@ def stream_ingest_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_prepare_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving lines, narrowed to the training log's frequent pairs and enriched."""
     tables = Warehouse(spark, data_dir)
-    pairs, lookups = frequent_pairs(tables.log), tables.lookups()
+    pairs = frequent_pairs(tables.log)
+    lookups = BatchEnricher(tables.lookups(), ids_within=pairs.table)
     folder = scratch_folder(spark, "prepared-lines")
     _backfill_lines(
         spark, data_dir, lambda lines: rows.start_preparing(lines, pairs, lookups, folder)
@@ -68,10 +69,8 @@ def stream_prepare_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_pair_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running totals and click rate of every pair, kept up to date as lines arrive."""
     folder = scratch_folder(spark, "pair-rates")
-    # State partitions are never coalesced, so one per core suits better than Spark's fixed 200.
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, one_per_core):
-        _backfill_lines(spark, data_dir, lambda lines: rates.start_pair_rates(lines, folder))
+    session = rates.stateful_session(spark)
+    _backfill_lines(session, data_dir, lambda lines: rates.start_pair_rates(lines, folder))
     return rates.pair_rate_table(spark, folder).read()
 
 
@@ -85,11 +84,11 @@ def stream_hourly_advertiser_rates(spark: SparkSession, data_dir: str) -> DataFr
 def stream_score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placements scored as they arrive, by a model that was stored before the stream began."""
     tables = Warehouse(spark, data_dir)
-    model_folder = tables.model_folder
+    model_folder, lookups = tables.model_folder, BatchEnricher(tables.lean_lookups)
     inbox, folder = scratch_folder(spark, "inbox"), scratch_folder(spark, "predictions")
     for _ in backfill.deliver_rows(tables.raw("unlabelled_log"), inbox):
         arriving = watch(spark, inbox, RAW_UNLABELLED_LOG)
-        rows.start_scoring(arriving, model_folder, tables.lean_lookups, folder).awaitTermination()
+        rows.start_scoring(arriving, model_folder, lookups, folder).awaitTermination()
     return read_appended(spark, folder, rows.SCORED_ROWS)
 
 

@@ -1,8 +1,8 @@
 """Starting a Spark session, and the session settings that operators size their work by."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -24,17 +24,13 @@ def start_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return builder.getOrCreate()
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those settings that the session has not chosen itself."""
-    unchosen = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unchosen:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unchosen:
-            spark.conf.unset(key)
+def session_with(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A separate session with the same settings, and with `defaults` where none was chosen."""
+    session = spark.newSession()
+    for key, value in {**defaults, **spark.conf.getAll}.items():
+        if session.conf.get(key, None) != value:
+            session.conf.set(key, value)
+    return session
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -56,5 +52,6 @@ def broadcast_limit(spark: SparkSession) -> int:
 def run_together(spark: SparkSession, *jobs: Callable) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(jobs)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        targets = (inheritable_thread_target(spark)(job) for job in jobs)
+        started = [pool.submit(copy_context().run, target) for target in targets]
         return [job.result() for job in started]

@@ -7,6 +7,7 @@ and one that is offered again is recognised by its id. A table has one writer at
 
 import re
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,29 +86,97 @@ class _KeyedTable(VersionedFolder):
         return reader.parquet(*paths)
 
 
-class TotalsTable(_KeyedTable):
-    """Running sums by key. Each load stores the whole table anew.
+class _LayeredTable(_KeyedTable, ABC):
+    """A table whose loads store only their own rows, as layers that reading merges.
 
-    The column added_rows is the part of n_rows that came with the latest load.
+    To keep reading short, a load that finds `max_layers` of them stores a full copy instead.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, folder, f"{schema}, added_rows BIGINT", keys)
+    _FULL_COPY_MARK = "_FULL_COPY"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        max_layers: int = 48,
+    ):
+        super().__init__(spark, folder, schema, keys)
+        self.max_layers = max_layers
+
+    def layers(self) -> list[str]:
+        """The versions that make up the table, oldest first."""
+        layers = []
+        for version in reversed(self.versions().values()):
+            layers.insert(0, version)
+            if folders.exists(self.spark, f"{version}/{self._FULL_COPY_MARK}"):
+                break
+        return layers
+
+    def replaced(self) -> list[str]:
+        """The versions that a full copy has replaced, for a retention job to expire.
+
+        The full copy remembers their load ids, so a load that is offered again still counts once.
+        """
+        versions = list(self.versions().values())
+        return versions[: len(versions) - len(self.layers())]
 
     def read(self) -> DataFrame:
         """The table as of the latest complete load."""
-        return self._read(list(self.versions().values())[-1:]).select(*self.columns)
+        layers = self.layers()
+        return self._merged(self._read(layers), _version_of(layers[-1]) if layers else "")
+
+    def _add_layer(self, rows: DataFrame, load_id: str) -> bool:
+        layers, loads = self.layers(), set(self.versions())
+        if layers and folders.exists(self.spark, mark := f"{layers[0]}/{self._FULL_COPY_MARK}"):
+            loads.update(folders.read_json(self.spark, mark)["loads"])
+
+        def write(target: str) -> None:
+            if len(layers) < self.max_layers:
+                rows.write.parquet(target)
+                return
+            newest = _version_of(target)
+            both = self._read(layers).unionByName(rows.withColumn("version", F.lit(newest)))
+            self._merged(both, newest).write.parquet(target)
+            absorbed = {"loads": sorted(loads)}
+            folders.write_json(self.spark, f"{target}/{self._FULL_COPY_MARK}", absorbed)
+
+        return load_id not in loads and self.commit(load_id, write)
+
+    @abstractmethod
+    def _merged(self, layers: DataFrame, newest: str) -> DataFrame:
+        """One row per key, from rows that each have the `version` of their layer."""
+
+
+class TotalsTable(_LayeredTable):
+    """Running sums by key. added_rows is the part of n_rows that came with the latest load."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], **options
+    ):
+        super().__init__(spark, folder, f"{schema}, added_rows BIGINT", keys, **options)
 
     def add(self, totals: DataFrame, load_id: str) -> bool:
         """Add a load's sums to the stored ones. False if it was added before."""
+        return self._add_layer(totals.withColumn("added_rows", F.col("n_rows")), load_id)
 
-        def write(target: str) -> None:
-            stored = self.read().withColumn("added_rows", F.lit(0))
-            both = stored.unionByName(totals.withColumn("added_rows", F.col("n_rows")))
-            sums = [F.sum(name).alias(name) for name in self.values]
-            both.groupBy(*self.keys).agg(*sums).write.parquet(target)
+    def _merged(self, layers: DataFrame, newest: str) -> DataFrame:
+        added = F.when(F.col("version") == newest, F.col("added_rows")).otherwise(0)
+        sums = [F.sum(name).alias(name) for name in self.values]
+        return layers.withColumn("added_rows", added).groupBy(*self.keys).agg(*sums)
 
-        return self.commit(load_id, write)
+
+class UpsertTable(_LayeredTable):
+    """The latest row of each key."""
+
+    def upsert(self, changes: DataFrame, load_id: str) -> bool:
+        """Insert or replace rows, one per key. False if the load was applied before."""
+        return self._add_layer(changes, load_id)
+
+    def _merged(self, layers: DataFrame, newest: str) -> DataFrame:
+        latest = [F.max_by(name, "version").alias(name) for name in self.values]
+        return layers.groupBy(*self.keys).agg(*latest).select(*self.columns)
 
 
 class DailyTotalsTable(_KeyedTable):
@@ -155,53 +224,5 @@ class DailyTotalsTable(_KeyedTable):
         return self.commit(load_id, write)
 
 
-class UpsertTable(_KeyedTable):
-    """The latest row of each key. A load stores only the rows that it changes.
-
-    Reading merges the loads since the last full copy. To keep that short, a load that finds
-    `max_layers` of them stores a full copy instead.
-    """
-
-    _FULL_COPY_MARK = "_FULL_COPY"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str,
-        keys: Sequence[str],
-        max_layers: int = 48,
-    ):
-        super().__init__(spark, folder, schema, keys)
-        self.max_layers = max_layers
-
-    def layers(self) -> list[str]:
-        """The versions that make up the table, oldest first. Earlier ones can be expired."""
-        layers = []
-        for version in reversed(self.versions().values()):
-            layers.insert(0, version)
-            if folders.exists(self.spark, f"{version}/{self._FULL_COPY_MARK}"):
-                break
-        return layers
-
-    def read(self) -> DataFrame:
-        """The table as of the latest complete load."""
-        return self._latest(self._read(self.layers()))
-
-    def upsert(self, changes: DataFrame, load_id: str) -> bool:
-        """Insert or replace rows, one per key. False if the load was applied before."""
-
-        def write(target: str) -> None:
-            layers = self.layers()
-            if len(layers) < self.max_layers:
-                changes.write.parquet(target)
-                return
-            newest = changes.withColumn("version", F.lit(target.rpartition("version=")[2]))
-            self._latest(self._read(layers).unionByName(newest)).write.parquet(target)
-            folders.write_json(self.spark, f"{target}/{self._FULL_COPY_MARK}", {"merges": layers})
-
-        return self.commit(load_id, write)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        latest = [F.max_by(name, "version").alias(name) for name in self.values]
-        return rows.groupBy(*self.keys).agg(*latest).select(*self.columns)
+def _version_of(folder: str) -> str:
+    return folder.rpartition("version=")[2]

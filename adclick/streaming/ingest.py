@@ -3,22 +3,29 @@
 A file may be sent again at any later time, so no watermark can say when to forget a line, and
 remembering every line in stream state would grow with the whole history. The table is its own
 memory instead. A resent line has the log_hour of its first copy, so a batch is compared only
-with the stored lines of the hours that it covers.
+with the stored lines of the hours that it covers. Each batch leaves a note under every date that
+it holds, so finding those lines never lists the whole table.
 
 The other line streams read this table, and so never see a line twice.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adclick.functions.utc import utc_date
 from adclick.operators.parsing import parse_lines
-from adclick.schema import DELIVERED_LINES, LINE_KEY, PARSED_LINES
+from adclick.schema import DELIVERED_LINES, LINE_KEY, PARSED_LINES, typed_schema
 from adclick.sources import folders
 from adclick.sources.versioned import append_once, read_appended
 from adclick.streaming.running import start, watch
 
+_NOTES = "_batches_by_date"
+# The hour is also stored as a number, as Spark's Parquet timestamps have no statistics to skip by.
+_HOUR_NO = "unix_seconds(log_hour) DIV 3600"
+
 
 def start_ingest(
     spark: SparkSession, inbox: str, table: str, every: str | None = None
@@ -33,10 +40,33 @@ def start_ingest(
 
 def ingest_batch(delivered: DataFrame, table: str, batch_id: int) -> None:
     """Append the lines of a batch that the table does not hold yet."""
-    lines = parse_lines(delivered)
-    stored = _stored_in_same_hours(delivered, table)
+    spark, lines = delivered.sparkSession, parse_lines(delivered)
+    times = {"log_date": utc_date("log_hour"), "log_hour_no": F.expr(_HOUR_NO)}
+    covered = delivered.select(*times.values()).distinct().collect()
+    dates, hours = {day.isoformat() for day, _ in covered}, {hour for _, hour in covered}
+    stored = stored_lines(spark, table, dates, hours)
     fresh = lines if stored is None else lines.join(stored, list(LINE_KEY), "left_anti")
-    append_once(fresh.withColumn("log_date", utc_date("log_hour")), table, batch_id, "log_date")
+    # The notes come first: one that leads nowhere is harmless, but a batch without them is not.
+    for note in (f"{table}/{_NOTES}/{day}/batch={batch_id}" for day in dates):
+        if not folders.exists(spark, note):
+            folders.write_bytes(spark, note, b"")
+    append_once(fresh.withColumns(times).sortWithinPartitions(*times), table, batch_id, "log_date")
+
+
+def stored_lines(
+    spark: SparkSession, table: str, dates: Collection[str], hours: Collection[int]
+) -> DataFrame | None:
+    """The keys of the lines stored for some ISO dates and hours since 1970, or None."""
+    noted = (
+        f"{table}/{batch}/log_date={day}"
+        for day in dates
+        for batch in folders.find(spark, f"{table}/{_NOTES}/{day}", "batch=*")
+    )
+    paths = [path for path in noted if folders.exists(spark, path)]
+    if not paths:
+        return None
+    stored = spark.read.schema(typed_schema(LINE_KEY).add("log_hour_no", "long")).parquet(*paths)
+    return stored.where(F.col("log_hour_no").isin(*hours)).select(*LINE_KEY)
 
 
 def read_lines(spark: SparkSession, table: str) -> DataFrame:
@@ -57,16 +87,3 @@ def file_ledger(lines: DataFrame) -> DataFrame:
         F.sum("click").alias("click_sum"),
         F.sum("impression").alias("impression_sum"),
     )
-
-
-def _stored_in_same_hours(delivered: DataFrame, table: str) -> DataFrame | None:
-    spark = delivered.sparkSession
-    hour_no = "unix_seconds(log_hour) DIV 3600"
-    covered = delivered.select(F.expr(hour_no), utc_date("log_hour")).distinct().collect()
-    dates = ",".join({date.isoformat() for _, date in covered})
-    paths = folders.find(spark, table, f"batch=*/log_date={{{dates}}}")
-    if not paths:
-        return None
-    stored = spark.read.schema(PARSED_LINES).parquet(*(f"{table}/{path}" for path in paths))
-    hours = ", ".join(str(hour) for hour, _ in covered)
-    return stored.where(f"{hour_no} IN ({hours})").select(*LINE_KEY)

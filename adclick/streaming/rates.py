@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adclick.operators.rates import rate_table
 from adclick.plans.incremental import TOTALS_SCHEMA, HourlyAdvertiserRates
 from adclick.schema import PAIR
-from adclick.session import default_settings
+from adclick.session import session_with
 from adclick.sources.versioned import UpsertTable
 from adclick.streaming.running import start
 
@@ -19,6 +19,15 @@ _DISK_STATE = {
 }
 
 
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A session of its own to read the lines of `start_pair_rates` in, with state on disk.
+
+    State partitions are never coalesced, so unless their number is set, there is one per core.
+    """
+    width = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return session_with(spark, _DISK_STATE | width)
+
+
 def pair_rate_table(spark: SparkSession, folder: str) -> UpsertTable:
     """The table that `start_pair_rates` maintains."""
     schema = f"ad_id STRING, query_id STRING, {TOTALS_SCHEMA}, rate DOUBLE"
@@ -37,8 +46,7 @@ def start_pair_rates(lines: DataFrame, folder: str, every: str | None = None) ->
             # A replayed batch is already stored, but state only advances if it is computed.
             changed.write.format("noop").mode("append").save()
 
-    with default_settings(lines.sparkSession, _DISK_STATE):
-        return start(rate_table(lines, PAIR), store, folder, every, output_mode="update")
+    return start(rate_table(lines, PAIR), store, folder, every, output_mode="update")
 
 
 def start_hourly_rates(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

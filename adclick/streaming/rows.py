@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from adclick.models.click_model import ClickModel
-from adclick.operators.enrichment import Lookups, enrich
+from adclick.operators.enrichment import BatchEnricher
 from adclick.operators.joins import JoinSide
 from adclick.operators.pairs import keep_pairs
 from adclick.operators.parsing import type_unlabelled_log
@@ -18,20 +18,24 @@ SCORED_ROWS = typed_schema((*UNLABELLED_FIELDS, "gender")).add("prediction", "do
 
 
 def start_preparing(
-    lines: DataFrame, pairs: JoinSide, lookups: Lookups, folder: str, every: str | None = None
+    lines: DataFrame, pairs: JoinSide, lookups: BatchEnricher, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Narrow ingested lines to a fixed list of pairs, and enrich them."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
-            prepared = enrich(keep_pairs(batch, pairs), lookups, ids_within=batch)
+            prepared = lookups.enrich(keep_pairs(batch, pairs))
             append_once(prepared.select(*PREPARED_LINES.names), folder, batch_id)
 
     return start(lines, store, folder, every)
 
 
 def start_scoring(
-    raw_rows: DataFrame, model_folder: str, lookups: Lookups, folder: str, every: str | None = None
+    raw_rows: DataFrame,
+    model_folder: str,
+    lookups: BatchEnricher,
+    folder: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Type, enrich and score arriving unlabelled rows with a stored model."""
     model = ClickModel.load(raw_rows.sparkSession, model_folder)
@@ -39,7 +43,7 @@ def start_scoring(
     def store(batch: DataFrame, batch_id: int) -> None:
         typed = type_unlabelled_log(batch)
         with scratch_scope(batch.sparkSession):
-            scored = model.score(enrich(typed, lookups, ids_within=typed))
+            scored = model.score(lookups.enrich(typed))
             append_once(scored.select(*SCORED_ROWS.names), folder, batch_id)
 
     return start(raw_rows, store, folder, every)

@@ -6,8 +6,9 @@ import pytest
 
 from adclick import cli
 from adclick.plans.warehouse import Warehouse
-from adclick.session import default_settings, start_session
+from adclick.session import start_session
 from tests import tables
+from tests.comparing import settings
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +35,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def supplied_dir():
     """The smallest supplied tables that hold more pairs than the training cut keeps."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -60,5 +63,5 @@ def warehouse(spark):
 @pytest.fixture
 def no_broadcasts(spark):
     """Sends every join down the path that it takes when both sides are large."""
-    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

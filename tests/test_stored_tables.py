@@ -1,5 +1,6 @@
 """Stored tables take each load once, and survive a load that stops midway."""
 
+import shutil
 from datetime import date, timedelta
 
 import pytest
@@ -57,6 +58,32 @@ def test_a_load_that_stops_or_repeats_leaves_the_totals_right(spark, tmp_path, m
     assert set(table.read().collect()) == {("a", 1, 0), (None, 12, 10), ("b", 20, 20)}
 
 
+def test_a_load_stores_only_its_own_keys_and_replaced_versions_can_go(spark, tmp_path):
+    table = TotalsTable(spark, str(tmp_path), SCHEMA, ["name"], max_layers=2)
+    table.add(counts(spark, {"a": 1, "b": 2, None: 3}), "first")
+    table.add(counts(spark, {"a": 10}), "second")
+    assert [spark.read.parquet(layer).count() for layer in table.layers()] == [3, 1]
+    assert table.replaced() == []
+
+    table.add(counts(spark, {"b": 100}), "third")
+    assert len(table.replaced()) == 2
+    for version in table.replaced():
+        shutil.rmtree(version)
+    assert not table.add(counts(spark, {"a": 10}), "second")
+    assert set(table.read().collect()) == {("a", 11, 0), ("b", 102, 100), (None, 3, 0)}
+
+
+def test_a_day_that_is_still_arriving_is_held_back_or_refused(spark, tmp_path):
+    partial, whole = (lines_of(spark, [(0, 1)] + [(1, 2)] * n_lines) for n_lines in (4, 10))
+    patient = DailyAdRates(spark, f"{tmp_path}/patient")
+    assert patient.catch_up(partial, before=date(2025, 3, 5)) == ["2025-03-04"]
+    assert patient.catch_up(whole) == ["2025-03-05"]
+    assert sorted(row.n_rows for row in patient.read().collect()) == [1, 10]
+
+    with pytest.raises(ValueError, match="10-lines is stored, but is now offered as .*4-lines"):
+        patient.catch_up(partial)
+
+
 def test_a_late_file_rewrites_its_own_date_only(spark, tmp_path):
     rates = DailyAdRates(spark, str(tmp_path))
     on_time = [(0, 1), (1, 2)]

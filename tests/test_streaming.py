@@ -1,5 +1,6 @@
 """Streams lose and double nothing across resent files, failures and restarts."""
 
+import re
 from datetime import timedelta
 from itertools import count
 
@@ -13,8 +14,11 @@ from adclick.plans.incremental import HourlyAdvertiserRates
 from adclick.schema import DELIVERED_LINES
 from adclick.sources import folders
 from adclick.streaming import ingest, rates
+from tests.comparing import plan_of
 from tests.tables import WEEK_START, line
 
+FIRST_HOUR = int(WEEK_START.timestamp()) // 3600
+
 
 class Site:
     """An inbox, and the table that it is ingested into."""
@@ -79,6 +83,24 @@ def test_a_line_is_stored_once_however_late_it_is_resent(site, monkeypatch):
     assert site.stored_lines() == [(1, 1), (1, 2), (1, 3), (2, 1), (3, 1)]
 
 
+def test_a_batch_is_compared_with_the_files_and_rows_of_its_own_hours_only(spark, site):
+    for file_id, hour in enumerate([0, 1, 24]):
+        site.send(file_id, [1], hour)
+    site.ingest()
+    stored = ingest.stored_lines(spark, site.table, ["2025-03-03"], [FIRST_HOUR + 1])
+    assert stored.collect() == [(1, 1)]
+    assert all("log_date=2025-03-03" in path for path in stored.inputFiles())
+    assert re.search(r"PushedFilters: \[[^]]*log_hour_no", plan_of(stored))
+
+
+def test_a_stateful_session_leaves_the_callers_settings_alone(spark):
+    before = spark.conf.getAll
+    session = rates.stateful_session(spark)
+    assert "RocksDB" in session.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert session.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert spark.conf.getAll == before
+
+
 def test_a_running_stream_picks_up_new_files(spark, site):
     stream = ingest.start_ingest(spark, str(site.inbox), site.table, every="100 milliseconds")
     try:
