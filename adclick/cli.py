@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adclick.models.click_model import ClickModel
 from adclick.models.growing import DEFAULT_FOREST, ForestSettings
+from adclick.models.validation import settings_grid
 from adclick.operators.pairs import TOP_PAIRS
 from adclick.plans.stages import read_rows_to_score
 from adclick.plans.training_run import TrainingRun
@@ -69,8 +70,9 @@ def _run(options: argparse.Namespace) -> None:
 
 def _train(options: argparse.Namespace) -> None:
     spark = start_session("adclick train")
-    settings = ForestSettings(n_trees=options.trees, max_depth=options.depth, seed=options.seed)
-    run = TrainingRun(spark, _raw_files(options), options.output, options.pairs, settings)
+    base = ForestSettings(seed=options.seed)
+    grid = settings_grid(base, n_trees=options.trees, max_depth=options.depth)
+    run = TrainingRun(spark, _raw_files(options), options.output, options.pairs, grid)
     outputs = run.run()
     print(f"model: {run.model_folder()}")
     print(f"predictions: {outputs['predictions'].folder}")
@@ -104,8 +106,9 @@ def _parser() -> argparse.ArgumentParser:
 
     train = commands.add_parser("train", parents=[raw], help="start or resume a training run")
     train.add_argument("--pairs", type=int, default=TOP_PAIRS, help="most frequent pairs to keep")
-    train.add_argument("--trees", type=int, default=DEFAULT_FOREST.n_trees)
-    train.add_argument("--depth", type=int, default=DEFAULT_FOREST.max_depth)
+    tuned = {"type": int, "nargs": "+", "help": "give several to choose by cross-validation"}
+    train.add_argument("--trees", default=[DEFAULT_FOREST.n_trees], **tuned)
+    train.add_argument("--depth", default=[DEFAULT_FOREST.max_depth], **tuned)
     train.add_argument("--seed", type=int, default=DEFAULT_FOREST.seed)
     train.set_defaults(command=_train)
 

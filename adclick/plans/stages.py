@@ -1,6 +1,7 @@
 """The file-to-file stages between raw logs and a training set.
 
 Every stage writes a new folder and fails, before doing any work, if that folder exists.
+A stage parses its text once, into Parquet, however often it needs the rows.
 """
 
 import logging
@@ -12,26 +13,23 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from adclick.functions.vectors import one_hot_vector, set_slots
 from adclick.operators.encoding import Vocabulary
 from adclick.operators.enrichment import Lookups, enrich, prepare
 from adclick.operators.pairs import TOP_PAIRS
 from adclick.operators.parsing import type_log, type_unlabelled_log, validate_lines, without_resends
 from adclick.operators.rates import rate_features, with_label
-from adclick.schema import ENRICHED_LOG, FEATURE_TABLE, LINE_KEY, PARSED_LINES
+from adclick.schema import ENRICHED_LOG, FEATURE_TABLE, LINE_KEY, LOG_FIELDS, PARSED_LINES
 from adclick.session import run_together
 from adclick.sources.delimited import COMMA, TAB, RawFiles, read_delimited, write_delimited
 from adclick.sources.folders import require_absent
+from adclick.sources.scratch import materialize
 
 TRAINING_SET = StructType().add("features", VectorUDT()).add("label", DoubleType())
 
 logger = logging.getLogger(__name__)
 
 
-def files_in(folder: str) -> str:
-    """The pattern of the files that a text stage wrote."""
-    return f"{folder}/*.csv"
-
-
 def export_raw_files(log: DataFrame, lookups: Mapping[str, DataFrame], folder: str) -> RawFiles:
     """Write tables out as the headerless tab-separated files that the stages start from."""
     tables = {"log": log, **lookups}
@@ -48,8 +46,8 @@ def write_enriched_log(
 ) -> None:
     """Raw files to the enriched log of the most frequent pairs, comma-separated with headers."""
     require_absent(spark, folder)
-    lookups = Lookups.from_raw(raw.read_lookups(spark))
-    write_delimited(prepare(type_log(raw.read_log(spark)), lookups, n_pairs), folder, COMMA)
+    log, lookups = _parsed_once(type_log(raw.read_log(spark)), raw)
+    write_delimited(prepare(log, lookups, n_pairs), folder, COMMA)
 
 
 def read_enriched_log(spark: SparkSession, pattern: str) -> DataFrame:
@@ -63,7 +61,7 @@ def write_feature_table(spark: SparkSession, enriched_pattern: str, folder: str)
     Returns the number of rows read. Each gives one row, so they are counted as they are written.
     """
     require_absent(spark, folder)
-    features = rate_features(read_enriched_log(spark, enriched_pattern))
+    features = rate_features(materialize(read_enriched_log(spark, enriched_pattern), "enriched"))
     counter = Observation()
     write_delimited(features.observe(counter, F.count("*").alias("n_rows")), folder, TAB)
     n_rows = counter.get["n_rows"]
@@ -76,27 +74,70 @@ def read_feature_table(spark: SparkSession, pattern: str) -> DataFrame:
     return read_delimited(spark, pattern, FEATURE_TABLE, TAB)
 
 
-def training_set(feature_table: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The `features` vector and `label` of each row, which any MLlib estimator accepts."""
-    labelled = with_label(feature_table).select(*vocabulary.blocks, "label")
-    return vocabulary.with_features(labelled).select(*TRAINING_SET.names)
+def read_labelled_rows(spark: SparkSession, pattern: str) -> DataFrame:
+    """What training and scoring need of feature-table files: log fields, gender and label."""
+    labelled = with_label(read_feature_table(spark, pattern))
+    return materialize(labelled.select(*LOG_FIELDS, "gender", "label"), "labelled-rows")
+
+
+def encode_rows(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The slot columns and the label of labelled rows."""
+    encoded = vocabulary.with_slots(rows.select(*vocabulary.blocks, "label"))
+    return encoded.select(*vocabulary.slot_columns, "label")
+
+
+def training_set(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The `features` vector and `label` of encoded rows, which any MLlib estimator accepts."""
+    return encoded.select(vocabulary.vector(), "label")
 
 
-def write_training_set(feature_table: DataFrame, vocabulary: Vocabulary, folder: str) -> None:
-    """Store the training set of a feature table as Parquet."""
-    require_absent(feature_table.sparkSession, folder)
-    training_set(feature_table, vocabulary).write.parquet(folder)
+def write_training_set(encoded: DataFrame, vocabulary: Vocabulary, folder: str) -> None:
+    """Store encoded rows as a Parquet training set, and beside it the names of its slots."""
+    spark = encoded.sparkSession
+    require_absent(spark, folder)
+    run_together(
+        spark,
+        partial(training_set(encoded, vocabulary).write.parquet, f"{folder}/examples"),
+        partial(vocabulary.save, f"{folder}/vocabulary"),
+    )
+
+
+def extend_training_set(spark: SparkSession, folder: str, pattern: str, new_folder: str) -> None:
+    """Store a training set again, with the labelled rows of tab-separated files added.
+
+    The files name their columns in a header. Their unseen ids get new slots, and the old vectors
+    only grow longer. The folders origin=old and origin=new keep the two kinds of rows apart.
+    """
+    require_absent(spark, new_folder)
+    vocabulary = read_vocabulary(spark, folder)
+    arrived = read_delimited(spark, pattern, None, TAB)
+    rows = materialize(arrived.select(*vocabulary.blocks, F.col("label").cast("double")), "added")
+    extended = vocabulary.extended(rows)
+
+    longer = one_hot_vector(set_slots("features"), extended.n_slots).alias("features")
+    old = read_training_set(spark, folder).select(longer, "label")
+    new = training_set(encode_rows(rows, extended), extended)
+    run_together(
+        spark,
+        partial(old.write.parquet, f"{new_folder}/examples/origin=old"),
+        partial(new.write.parquet, f"{new_folder}/examples/origin=new"),
+        partial(extended.save, f"{new_folder}/vocabulary"),
+    )
+
+
+def read_vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
+    """The vocabulary of a stored training set."""
+    return Vocabulary.load(spark, f"{folder}/vocabulary")
 
 
 def read_training_set(spark: SparkSession, folder: str) -> DataFrame:
-    """A stored training set."""
-    return spark.read.schema(TRAINING_SET).parquet(folder)
+    """A stored training set. One that was extended also has the column `origin`."""
+    return spark.read.schema(TRAINING_SET).parquet(f"{folder}/examples")
 
 
 def read_rows_to_score(spark: SparkSession, raw: RawFiles, fillers: bool = True) -> DataFrame:
     """Raw files of a log without counts, typed and enriched. There is no cut to frequent pairs."""
-    log = type_unlabelled_log(raw.read_unlabelled_log(spark, fillers))
-    return enrich(log, Lookups.from_raw(raw.read_lookups(spark)))
+    return enrich(*_parsed_once(type_unlabelled_log(raw.read_unlabelled_log(spark, fillers)), raw))
 
 
 def sort_out_lines(lines: DataFrame, accepted_folder: str, quarantine_folder: str) -> None:
@@ -111,3 +152,11 @@ def sort_out_lines(lines: DataFrame, accepted_folder: str, quarantine_folder: st
         partial(without_resends(accepted).write.parquet, accepted_folder),
         partial(without_resends(rejected).write.parquet, quarantine_folder),
     )
+
+
+def _parsed_once(log: DataFrame, raw: RawFiles) -> tuple[DataFrame, Lookups]:
+    """A typed log and its lookups, all stored as Parquet side by side."""
+    lookups = Lookups.from_raw(raw.read_lookups(log.sparkSession)).tables
+    writes = (partial(materialize, table, name) for name, table in {"log": log, **lookups}.items())
+    stored_log, *stored = run_together(log.sparkSession, *writes)
+    return stored_log, Lookups(dict(zip(lookups, stored, strict=True)))

@@ -2,7 +2,8 @@
 
 import hashlib
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,17 +19,15 @@ from adclick.operators.rates import with_label
 from adclick.plans import stages
 from adclick.schema import LOG_FIELDS
 from adclick.sources import folders
-from adclick.sources.delimited import RawFiles
+from adclick.sources.delimited import RawFiles, files_in
 from adclick.sources.versioned import VersionedFolder
 
 logger = logging.getLogger(__name__)
 
 
-def score_feature_table(
-    feature_table: DataFrame, model: ClickModel, cv_rmse: float | None
-) -> DataFrame:
+def score_labelled_rows(rows: DataFrame, model: ClickModel, cv_rmse: float | None) -> DataFrame:
     """Each row's log fields, gender, label and prediction, with the model's held-out error."""
-    scored = model.score(with_label(feature_table).select(*LOG_FIELDS, "gender", "label"))
+    scored = model.score(rows.select(*LOG_FIELDS, "gender", "label"))
     return scored.withColumn("cv_rmse", F.lit(cv_rmse).cast("double"))
 
 
@@ -44,8 +43,9 @@ class TrainingRun:
     """Preparation, rates, encoding, training and scoring, each reading what the last one stored.
 
     Every attempt at a stage gets its own folder under `<folder>/<stage>`. Running again reuses
-    the stages that were completed from the same input locations and settings, and redoes the
-    rest. A half-written attempt is never read. Input files are taken not to change in between.
+    the stages that were completed from the same input files and settings, and redoes the rest.
+    A half-written attempt is never read. Of the `candidates`, the one with the lowest
+    cross-validated error is refitted.
     """
 
     def __init__(
@@ -54,23 +54,23 @@ class TrainingRun:
         raw: RawFiles,
         folder: str,
         n_pairs: int = TOP_PAIRS,
-        settings: ForestSettings = DEFAULT_FOREST,
+        candidates: Sequence[ForestSettings] = (DEFAULT_FOREST,),
     ):
         self.spark = spark
         self.raw = raw
         self.folder = folder
         self.n_pairs = n_pairs
-        self.settings = settings
+        self.candidates = tuple(candidates)
         self.outputs: dict[str, StageOutput] = {}
 
     def run(self, until: str = "predictions") -> dict[str, StageOutput]:
         """Bring the stages up to and including `until` to completion."""
+        inputs = (self.raw, self.raw.fingerprint(self.spark))
         plan = {
-            "enriched_log": (self.write_enriched_log, (self.raw, self.n_pairs)),
+            "enriched_log": (self.write_enriched_log, (inputs, self.n_pairs)),
             "feature_table": (self.write_feature_table, None),
-            "vocabulary": (self.write_vocabulary, None),
             "training_set": (self.write_training_set, None),
-            "model": (self.write_model, self.settings),
+            "model": (self.write_model, self.candidates),
             "predictions": (self.write_predictions, None),
         }
         if until not in plan:
@@ -100,7 +100,7 @@ class TrainingRun:
 
     def vocabulary(self) -> Vocabulary:
         """The stored vocabulary."""
-        return Vocabulary.load(self.spark, self.outputs["vocabulary"].folder)
+        return stages.read_vocabulary(self.spark, self.outputs["training_set"].folder)
 
     def training_set(self) -> DataFrame:
         """The stored training set."""
@@ -139,27 +139,26 @@ class TrainingRun:
         """Add the nine position-scaled rates to the enriched log."""
         stages.write_feature_table(self.spark, self._files("enriched_log"), target)
 
-    def write_vocabulary(self, target: str) -> None:
-        """Rank the categories of the feature table."""
-        Vocabulary.fit(self.feature_table()).save(target)
-
     def write_training_set(self, target: str) -> None:
-        """Encode the feature table as vectors and labels."""
-        stages.write_training_set(self.feature_table(), self.vocabulary(), target)
+        """Rank the categories of the feature table, and encode it as vectors and labels."""
+        rows = stages.read_labelled_rows(self.spark, self._files("feature_table"))
+        vocabulary = Vocabulary.fit(rows)
+        stages.write_training_set(stages.encode_rows(rows, vocabulary), vocabulary, target)
 
     def write_model(self, target: str) -> None:
-        """Cross-validate the forest on the training set and refit it on all labelled rows."""
+        """Cross-validate the candidates on the training set and refit the best on all of it."""
         data = TrainingData.from_vectors(self.training_set(), self.vocabulary())
-        validation = cross_validate(data, [self.settings])
-        validation.model.save(f"{target}/forest")
-        report = {"cv_rmse": validation.mean_rmse(self.settings)}
+        search = cross_validate(data, self.candidates)
+        search.model.save(f"{target}/forest")
+        report = {"cv_rmse": search.mean_rmse(search.best), "settings": asdict(search.best)}
         folders.write_json(self.spark, f"{target}/validation.json", report)
 
     def write_predictions(self, target: str) -> None:
         """Score every row of the feature table with the stored model."""
         model = ClickModel.load(self.spark, self.model_folder())
         report = folders.read_json(self.spark, f"{self.outputs['model'].folder}/validation.json")
-        score_feature_table(self.feature_table(), model, report["cv_rmse"]).write.parquet(target)
+        rows = with_label(self.feature_table())
+        score_labelled_rows(rows, model, report["cv_rmse"]).write.parquet(target)
 
     def _files(self, stage: str) -> str:
-        return stages.files_in(self.outputs[stage].folder)
+        return files_in(self.outputs[stage].folder)

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adclick.models.click_model import ClickModel
 from adclick.models.training_data import TrainingData
-from adclick.operators.enrichment import Lookups, enrich, prepare
-from adclick.operators.pairs import TOP_PAIRS
+from adclick.operators.enrichment import Lookups, enrich
+from adclick.operators.pairs import TOP_PAIRS, frequent_pairs, keep_pairs
 from adclick.operators.parsing import parse_lines, type_log, type_lookup, type_unlabelled_log
 from adclick.operators.rates import with_label
-from adclick.plans.stages import files_in, write_feature_table
+from adclick.plans.stages import write_feature_table
 from adclick.schema import LOOKUP_FIELDS
-from adclick.sources.delimited import COMMA, write_delimited
+from adclick.session import run_together
+from adclick.sources.delimited import COMMA, files_in, write_delimited
 from adclick.sources.scratch import materialize, scratch_folder
 from adclick.sources.tables import read_table, spread
 
@@ -63,16 +64,24 @@ class Warehouse:
         """The typed lines that were delivered after the training log, each once."""
         return parse_lines(self.raw("log_lines"))
 
+    def prepared(self, lookups: Lookups) -> DataFrame:
+        """The enriched rows of the training log's frequent pairs, not stored."""
+        # The cut and the sizes of the lookups do not depend on each other.
+        pairs, _ = run_together(
+            self.spark, lambda: frequent_pairs(self.log, self.n_pairs), lambda: lookups.sides
+        )
+        kept = spread(keep_pairs(self.log, pairs), scan=self.log)
+        return enrich(kept, lookups, ids_within=pairs.table)
+
     @cached_property
     def training_rows(self) -> DataFrame:
         """The enriched rows of the training log's frequent pairs, without token texts."""
-        prepared = prepare(spread(self.log), self.lean_lookups, self.n_pairs)
-        return materialize(prepared, "training-rows")
+        return materialize(self.prepared(self.lean_lookups), "training-rows")
 
     @cached_property
     def labelled_rows(self) -> DataFrame:
         """The training rows with their label."""
-        return with_label(self.training_rows)
+        return materialize(with_label(self.training_rows), "labelled-rows")
 
     @cached_property
     def rows_to_score(self) -> DataFrame:
@@ -89,7 +98,7 @@ class Warehouse:
         """The pattern of the feature table's files, made from those of the enriched log."""
         folder = scratch_folder(self.spark, "features")
         enriched, features = f"{folder}/enriched_log", f"{folder}/feature_table"
-        write_delimited(prepare(spread(self.log), self.lookups(), self.n_pairs), enriched, COMMA)
+        write_delimited(self.prepared(self.lookups()), enriched, COMMA)
         write_feature_table(self.spark, files_in(enriched), features)
         return files_in(features)
 

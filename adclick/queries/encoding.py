@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 from adclick.functions.vectors import set_slots, vector_length
 from adclick.operators.encoding import Vocabulary
 from adclick.operators.enrichment import enrich
+from adclick.operators.rates import with_label
 from adclick.plans import stages
 from adclick.plans.warehouse import Warehouse
 from adclick.schema import ENCODED_COLUMNS, FEATURE_BLOCKS, IDS, LOG_FIELDS
+from adclick.sources.delimited import TAB, files_in, write_delimited
 from adclick.sources.scratch import scratch_folder
 
 
 def category_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training category's frequency rank and slot, to read vectors and trees back to ids."""
-    return _nine_column_vocabulary(Warehouse(spark, data_dir).training_rows).table
+    tables = Warehouse(spark, data_dir)
+    return _nine_column_vocabulary(tables.prepared(tables.lean_lookups)).table
 
 
 def uncut_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,13 +32,13 @@ def uncut_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine categorical columns of each training row, with the frequency rank of each."""
     rows = Warehouse(spark, data_dir).training_rows.select(*ENCODED_COLUMNS)
-    return _nine_column_vocabulary(rows).with_indexes(rows, ENCODED_COLUMNS)
+    return _nine_column_vocabulary(rows).with_indexes(rows, ENCODED_COLUMNS, counted=True)
 
 
 def index_full_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the whole log with the frequency rank of each of its eight ids."""
     log = Warehouse(spark, data_dir).log
-    return Vocabulary.fit(log, features=(), also_rank=IDS).with_indexes(log, IDS)
+    return Vocabulary.fit(log, features=(), also_rank=IDS).with_indexes(log, IDS, counted=True)
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +71,9 @@ def derive_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training set made without any text files: label, vector length and list of set slots."""
-    rows = Warehouse(spark, data_dir).training_rows
-    return stages.training_set(rows, Vocabulary.fit(rows)).select(
+    rows = Warehouse(spark, data_dir).labelled_rows
+    vocabulary = Vocabulary.fit(rows)
+    return stages.training_set(stages.encode_rows(rows, vocabulary), vocabulary).select(
         "label",
         vector_length("features").alias("n_slots"),
         F.array_join(set_slots("features").cast("ARRAY<STRING>"), " ").alias("set_slots"),
@@ -78,14 +82,32 @@ def select_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Parquet training set made from the feature table's files, described row by row."""
-    feature_table = stages.read_feature_table(spark, Warehouse(spark, data_dir).feature_files)
-    vocabulary = Vocabulary.fit(feature_table)
-    folder = scratch_folder(spark, "training-set")
-    stages.write_training_set(feature_table, vocabulary, folder)
+    folder = _store_training_set(Warehouse(spark, data_dir))
+    vocabulary = stages.read_vocabulary(spark, folder)
     stored = vocabulary.describe_features(stages.read_training_set(spark, folder))
     return stored.select("n_slots", *vocabulary.slot_columns, "label")
 
 
+def extend_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored training set with the later log added, in new slots where its ids are new."""
+    tables, folder = Warehouse(spark, data_dir), scratch_folder(spark, "extension")
+    write_delimited(with_label(tables.later_rows), f"{folder}/rows", TAB)
+    original, extended = _store_training_set(tables), f"{folder}/training-set"
+    stages.extend_training_set(spark, original, files_in(f"{folder}/rows"), extended)
+
+    vocabulary = stages.read_vocabulary(spark, extended)
+    stored = vocabulary.describe_features(stages.read_training_set(spark, extended))
+    named = vocabulary.with_categories(stored)
+    return named.select("origin", "n_slots", *vocabulary.slot_columns, *FEATURE_BLOCKS, "label")
+
+
+def _store_training_set(tables: Warehouse) -> str:
+    rows = stages.read_labelled_rows(tables.spark, tables.feature_files)
+    vocabulary, folder = Vocabulary.fit(rows), scratch_folder(tables.spark, "training-set")
+    stages.write_training_set(stages.encode_rows(rows, vocabulary), vocabulary, folder)
+    return folder
+
+
 def _nine_column_vocabulary(rows: DataFrame) -> Vocabulary:
     return Vocabulary.fit(rows, also_rank=["display_url"])
 

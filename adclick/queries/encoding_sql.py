@@ -1,5 +1,6 @@
 """What the jobs in `encoding` return, in DuckDB SQL."""
 
+from adclick.queries.files_sql import ENRICHED_LINES
 from adclick.queries.preparation_sql import ENRICHED_FULL_LOG, PREPARED_UNLABELLED_LOG
 from adclick.queries.shared_sql import (
     LABELLED_ROWS,
@@ -7,7 +8,9 @@ from adclick.queries.shared_sql import (
     PREPARED_LOG,
     coded,
     in_training_slots,
+    labelled,
     listed,
+    stacked,
     vocabulary,
 )
 from adclick.schema import ENCODED_COLUMNS, FEATURE_BLOCKS, IDS, LOG_FIELDS
@@ -32,3 +35,23 @@ TRAINING_SLOT_LISTS = f"""
 SELECT label, n_slots::INT AS n_slots,
        concat_ws(' ', {listed(FEATURE_BLOCKS, "{0}_slot")}) AS set_slots
 FROM ({TRAINING_SET})"""
+
+_EXTENDED_VOCABULARY = f"""
+WITH old AS MATERIALIZED ({vocabulary(PREPARED_LOG, FEATURE_BLOCKS)})
+SELECT column_name, category, slot FROM old WHERE slot IS NOT NULL
+UNION ALL
+SELECT column_name, category, (SELECT count(slot) FROM old) - 1 + row_number() OVER (
+           ORDER BY list_position([{listed(FEATURE_BLOCKS, "'{0}'")}], column_name),
+                    count(*) DESC, category)
+FROM ({stacked(ENRICHED_LINES, FEATURE_BLOCKS, "column_name", "category")})
+ANTI JOIN old USING (column_name, category)
+GROUP BY column_name, category"""
+_OLD_AND_NEW = f"""
+SELECT 'old' AS origin, * FROM ({LABELLED_ROWS})
+UNION ALL BY NAME SELECT 'new' AS origin, * FROM ({labelled(ENRICHED_LINES)})"""
+_SLOTS = f"""
+origin, label, (SELECT count(*) FROM codes) AS n_slots,
+{listed(FEATURE_BLOCKS, "v_{0}.slot AS {0}_slot")}"""
+EXTENDED_TRAINING_SET = f"""
+SELECT * EXCLUDE (label), label
+FROM ({coded(_OLD_AND_NEW, _SLOTS, _EXTENDED_VOCABULARY, FEATURE_BLOCKS, "v_{0}.category {0}")})"""

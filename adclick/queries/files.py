@@ -6,11 +6,18 @@ from pyspark.sql import functions as F
 from adclick.operators.encoding import Vocabulary
 from adclick.operators.enrichment import enrich
 from adclick.operators.joins import union_all
-from adclick.operators.rates import rate_features
+from adclick.operators.rates import rate_features, with_label
 from adclick.plans import stages
 from adclick.plans.warehouse import Warehouse
 from adclick.schema import LOG_FIELDS, PAIR_RATE, TOKEN_LOOKUPS
-from adclick.sources.delimited import COMMA, TAB, read_delimited, read_raw, write_delimited
+from adclick.sources.delimited import (
+    COMMA,
+    TAB,
+    files_in,
+    read_delimited,
+    read_raw,
+    write_delimited,
+)
 from adclick.sources.scratch import scratch_folder
 
 
@@ -62,7 +69,8 @@ def export_later_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Warehouse(spark, data_dir)
     vocabulary = Vocabulary.fit(tables.training_rows)
     folder = scratch_folder(spark, "test-set")
-    stages.write_training_set(tables.later_rows, vocabulary, folder)
+    encoded = stages.encode_rows(with_label(tables.later_rows), vocabulary)
+    stages.write_training_set(encoded, vocabulary, folder)
     return vocabulary.describe_features(stages.read_training_set(spark, folder))
 
 
@@ -83,5 +91,5 @@ def _through_files(tables: list[DataFrame], separator: str) -> DataFrame:
     folder = scratch_folder(spark, "export")
     for number, table in enumerate(tables):
         write_delimited(table, f"{folder}/{number}", separator)
-    pattern = stages.files_in(f"{folder}/*")
+    pattern = files_in(f"{folder}/*")
     return read_delimited(spark, pattern, tables[0].schema, separator)

@@ -8,18 +8,19 @@ from adclick.models.click_chance import ClickChanceModel
 from adclick.models.click_model import ClickModel
 from adclick.models.growing import DEFAULT_FOREST, SINGLE_TREE
 from adclick.models.training_data import TrainingData
-from adclick.models.validation import cross_validate
+from adclick.models.validation import cross_validate, settings_grid
 from adclick.operators.encoding import Vocabulary
 from adclick.operators.enrichment import enrich
 from adclick.operators.ordering import first_rows
 from adclick.operators.parsing import split_lines
 from adclick.operators.rates import with_label
-from adclick.plans import stages
-from adclick.plans.training_run import TrainingRun, score_feature_table
+from adclick.plans import promotion, stages
+from adclick.plans.training_run import TrainingRun, score_labelled_rows
 from adclick.plans.warehouse import Warehouse
 from adclick.reports.baselines import split_gains
 from adclick.reports.predictions import best_predicted_ads, importance_ranking
 from adclick.schema import COUNTS, ENCODED_COLUMNS, LINE_KEY, LOG_FIELDS, PLACE, UNLABELLED_FIELDS
+from adclick.session import run_together
 from adclick.sources.scratch import materialize, scratch_folder
 from adclick.sources.tables import spread
 
@@ -31,15 +32,16 @@ def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The rows were learned from, so their error flatters the model. cv_rmse is the held-out one.
     """
-    feature_table = stages.read_feature_table(spark, Warehouse(spark, data_dir).feature_files)
-    vocabulary = Vocabulary.fit(feature_table)
+    rows = stages.read_labelled_rows(spark, Warehouse(spark, data_dir).feature_files)
+    vocabulary = Vocabulary.fit(rows)
+    encoded = materialize(stages.encode_rows(rows, vocabulary), "encoded")
     folder = scratch_folder(spark, "training-set")
-    stages.write_training_set(feature_table, vocabulary, folder)
-
-    data = TrainingData.from_vectors(stages.read_training_set(spark, folder), vocabulary)
-    validation = cross_validate(data)
-    cv_rmse = validation.mean_rmse(DEFAULT_FOREST)
-    return score_feature_table(feature_table, validation.model, cv_rmse)
+    _, validation = run_together(
+        spark,
+        lambda: stages.write_training_set(encoded, vocabulary, folder),
+        lambda: cross_validate(TrainingData.from_slots(encoded, vocabulary)),
+    )
+    return score_labelled_rows(rows, validation.model, validation.mean_rmse(DEFAULT_FOREST))
 
 
 def raw_files_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +55,12 @@ def raw_files_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.predictions()
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving forest and one tuned on the grown log, compared on the latest day."""
+    grid = settings_grid(max_depth=(3, 5), n_trees=(10, 20))
+    return promotion.retrain(spark, data_dir, scratch_folder(spark, "models"), grid)
+
+
 def score_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training row with the forest's prediction, without files or cross-validation."""
     tables = Warehouse(spark, data_dir)

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from adclick.operators.enrichment import enrich, prepare
 from adclick.operators.pairs import count_pairs, frequent_pairs, keep_pairs, rank_pairs
+from adclick.operators.relevance import with_text_similarities
 from adclick.plans import stages
 from adclick.plans.warehouse import Warehouse
 from adclick.schema import PAIR
+from adclick.sources.delimited import files_in
 from adclick.sources.scratch import scratch_folder
 from adclick.sources.tables import spread
 
@@ -92,7 +94,7 @@ def prepare_log(spark: SparkSession, data_dir: str) -> DataFrame:
     log = spread(tables.raw("ad_log"))
     raw = stages.export_raw_files(log, tables.raw_lookups(), f"{folder}/raw")
     stages.write_enriched_log(spark, raw, f"{folder}/enriched_log")
-    return stages.read_enriched_log(spark, stages.files_in(f"{folder}/enriched_log"))
+    return stages.read_enriched_log(spark, files_in(f"{folder}/enriched_log"))
 
 
 def count_prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +111,12 @@ def prepare_unlabelled_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.read_rows_to_score(spark, raw)
 
 
+def text_relevance_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the query of each enriched log row matches its keyword, title and description."""
+    tables = Warehouse(spark, data_dir)
+    return with_text_similarities(tables.log, tables.lookups())
+
+
 def _joined_with(spark: SparkSession, data_dir: str, lookup_name: str) -> DataFrame:
     tables = Warehouse(spark, data_dir)
     return enrich(tables.log, tables.lookups([lookup_name]))

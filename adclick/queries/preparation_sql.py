@@ -6,8 +6,10 @@ from adclick.queries.shared_sql import (
     PREPARED_LOG,
     UNLABELLED_LOG,
     enriched,
+    listed,
     lookup,
 )
+from adclick.schema import LOG_FIELDS, TOKEN_LOOKUPS
 
 TYPED_PROFILES = lookup("user_dim")
 LOG_WITH_QUERIES = enriched(LOG, ["query_dim"])
@@ -19,3 +21,25 @@ ENRICHED_FULL_LOG = enriched(LOG)
 ENRICHED_LATER_LOG = enriched(PARSED_LINES)
 PREPARED_ROW_COUNT = f"SELECT count(*) AS n_rows FROM ({PREPARED_LOG})"
 PREPARED_UNLABELLED_LOG = enriched(UNLABELLED_LOG)
+
+_COSINE = """
+coalesce((SELECT sum(q.unit * t.unit) FROM units AS q JOIN units AS t USING (token)
+          WHERE q.text = query_tokens AND t.text = {0}_tokens), 0) AS {0}_similarity"""
+TEXT_SIMILARITIES = f"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS text_no, text
+    FROM ({listed(TOKEN_LOOKUPS, "FROM {0}", " UNION ALL ")}) AS entries(id, text)
+), counts AS (
+    SELECT text_no, text, token, count(*) AS times
+    FROM (SELECT *, unnest(string_split(text, '|')) AS token FROM texts)
+    WHERE token != '' GROUP BY ALL
+), weights AS (
+    SELECT DISTINCT text, token, count(*) OVER (PARTITION BY token) AS holders,
+           times * ln((SELECT count(*) + 1 FROM texts) / (holders + 1)) AS w
+    FROM counts
+), units AS MATERIALIZED (
+    SELECT text, token, w / sqrt(sum(w * w) OVER (PARTITION BY text)) AS unit
+    FROM weights WHERE w > 0
+)
+SELECT {listed(LOG_FIELDS)}, {listed(("keyword", "title", "description"), _COSINE)}
+FROM ({ENRICHED_FULL_LOG})"""

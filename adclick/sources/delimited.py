@@ -1,18 +1,20 @@
 """Comma- and tab-separated files: raw logs, lookups, and the outputs of the text stages.
 
-Values that hold a separator, a quote or a line break are quoted, with backslash escapes, and
-spaces are never trimmed, so text comes back as it was written. Empty text reads as null, and a
-byte order mark at the very start of a file is not part of its first value.
+Values that hold a separator or a quote are quoted, with backslash escapes, and spaces are never
+trimmed. Line breaks and byte order marks are written as a pair of visible characters. So every row
+is one line, a file of any size is split across tasks, and text comes back as it was written.
+Empty text reads as null.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adclick.functions.fields import has_content, named_fields
+from adclick.functions.literals import sql_text
 from adclick.schema import (
     FILLER_FIELDS,
     LOG_FIELDS,
@@ -21,7 +23,6 @@ from adclick.schema import (
     UNLABELLED_FIELDS,
     raw_schema,
 )
-from adclick.session import default_settings
 
 COMMA = ","
 TAB = "\t"
@@ -29,31 +30,51 @@ TAB = "\t"
 _DIALECT = {
     "quote": '"',
     "escape": "\\",
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose values may span lines is read by a single task, so written files stay small.
-_MAX_ROWS_PER_FILE = 500_000
+_MARK = "\N{SYMBOL FOR ESCAPE}"
+_ESCAPES = {_MARK: f"{_MARK}e", "\n": f"{_MARK}n", "\r": f"{_MARK}r", "\ufeff": f"{_MARK}b"}
+# Stands for nothing. It keeps a row of white space from being skipped as a blank line.
+_FILLER = f"{_MARK}-"
+_OWN_FILES = "*.csv"
 
-# Spark otherwise looks for a stream's file list inside a pattern, and logs a stack trace.
-_PLAIN_LISTING = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
+
+def files_in(folder: str) -> str:
+    """The pattern of the files that `write_delimited` put in a folder."""
+    return f"{folder}/{_OWN_FILES}"
 
 
 def write_delimited(table: DataFrame, folder: str, separator: str, header: bool = True) -> None:
     """Write `*.csv` files into a new folder. Fails if the folder exists."""
-    writer = table.write.options(**_DIALECT, maxRecordsPerFile=_MAX_ROWS_PER_FILE)
+    escaped = table.withColumns({name: _escaped(name) for name in _text_columns(table)})
+    name = table.columns[0]
+    first = F.coalesce(F.col(_quoted(name)).cast("string"), F.lit(""))
+    blank = (F.ascii(first) <= ord(" ")) & first.rlike(r"^[\x00-\x20]+\z")
+    visible = F.when(blank, F.concat(F.lit(_FILLER), first)).otherwise(first)
+    writer = escaped.withColumn(name, visible).write.options(**_DIALECT, lineSep="\n")
     writer.csv(folder, mode="errorifexists", sep=separator, header=header)
 
 
 def read_delimited(
-    spark: SparkSession, pattern: str, schema: StructType, separator: str, header: bool = True
+    spark: SparkSession,
+    pattern: str,
+    schema: StructType | None,
+    separator: str,
+    header: bool = True,
+    multiline: bool = False,
 ) -> DataFrame:
-    """Read the files that a path or pattern names. A header must agree with the schema."""
-    reader = spark.read.options(**_DIALECT, multiLine=True)
-    with default_settings(spark, _PLAIN_LISTING):
-        return reader.csv(pattern, schema, sep=separator, header=header, enforceSchema=not header)
+    """Read the files that a path or pattern names, with either kind of line end.
+
+    Without a schema, the header names the columns and all are text. Every header must agree with
+    the schema, and a row that is cut short or has an unreadable value fails the job. `multiline`
+    is for other programs' files with line breaks inside quotes, which take one task each.
+    """
+    # A reader that skips the columns nobody asked for would not notice a short row.
+    strict = {"mode": "FAILFAST", "columnPruning": False, "enforceSchema": not header}
+    options = {"header": header, "multiLine": multiline, **strict}
+    return _read_csv(spark, pattern, schema, separator, **options)
 
 
 def read_raw(
@@ -63,16 +84,19 @@ def read_raw(
 
     Missing fields are null and extra ones are ignored. As a server writes them, files are plain:
     every line that is not blank is a row, quotes are ordinary characters, and a token text runs
-    to the end of its line. Plain files of any size are split across tasks. `quoted` is for the
-    files of `write_delimited`, which can hold any text.
+    to the end of its line. `quoted` is for the files of `write_delimited`, which can hold any text.
     """
     if quoted:
-        return read_delimited(spark, pattern, raw_schema(fields), TAB, header=False)
+        return _read_csv(spark, pattern, raw_schema(fields), TAB)
     n_pieces = len(fields) if fields[-1] in TOKEN_FIELDS else len(fields) + 1
-    with default_settings(spark, _PLAIN_LISTING):
-        lines = spark.read.text(pattern).where(has_content("value"))
-    pieces = lines.select(F.split("value", TAB, n_pieces).alias("pieces"))
-    return pieces.select(*named_fields("pieces", fields))
+    return split_plain_lines(spark, pattern, n_pieces).select(*named_fields("pieces", fields))
+
+
+def split_plain_lines(spark: SparkSession, pattern: str, n_pieces: int) -> DataFrame:
+    """Each line that is not blank, cut at its tabs into an array of at most so many `pieces`."""
+    reader, path = _reader(spark, pattern)
+    lines = reader.text(path).where(has_content("value"))
+    return lines.select(F.split("value", TAB, n_pieces).alias("pieces"))
 
 
 @dataclass(frozen=True)
@@ -98,3 +122,51 @@ class RawFiles:
             name: read_raw(spark, pattern, LOOKUP_FIELDS[name], self.quoted)
             for name, pattern in self.lookups.items()
         }
+
+    def fingerprint(self, spark: SparkSession) -> str:
+        """A value that changes when any of the files is added, removed or written again."""
+        files = spark.read.format("binaryFile").load([self.log, *self.lookups.values()])
+        total = "sum(CAST(xxhash64(path, length, modificationTime) AS DECIMAL(38)))"
+        return str(files.selectExpr(total).first()[0])
+
+
+def _reader(spark: SparkSession, pattern: str) -> tuple[DataFrameReader, str]:
+    """Filtering a folder's listing spares the look-up of every file that a pattern would take."""
+    folder, _, name = pattern.rpartition("/")
+    if folder and name == _OWN_FILES:
+        return spark.read.option("pathGlobFilter", name), folder
+    return spark.read, pattern
+
+
+def _read_csv(
+    spark: SparkSession, pattern: str, schema: StructType | None, separator: str, **options
+) -> DataFrame:
+    reader, path = _reader(spark, pattern)
+    table = reader.options(**_DIALECT, **options).csv(path, schema, sep=separator)
+    return table.withColumns({name: _unescaped(name) for name in _text_columns(table)})
+
+
+def _text_columns(table: DataFrame) -> list[str]:
+    return [name for name, kind in table.dtypes if kind == "string"]
+
+
+def _escaped(name: str) -> Column:
+    return _replaced(name, list(_ESCAPES.items()), if_holding=list(_ESCAPES))
+
+
+def _unescaped(name: str) -> Column:
+    undone = [(escape, original) for original, escape in reversed(_ESCAPES.items())]
+    return _replaced(name, [(_FILLER, ""), *undone], if_holding=[_MARK])
+
+
+def _replaced(name: str, swaps: Sequence[tuple[str, str]], if_holding: Sequence[str]) -> Column:
+    """Few values need a change, and searching is much cheaper than replacing."""
+    value = changed = _quoted(name)
+    for old, new in swaps:
+        changed = f"replace({changed}, {sql_text(old)}, {sql_text(new)})"
+    needed = " OR ".join(f"contains({value}, {sql_text(sign)})" for sign in if_holding)
+    return F.expr(f"if({needed}, {changed}, {value})")
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"

@@ -25,14 +25,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan of a few splits out to more tasks, before its rows are written anywhere.
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal the rows of a scan of a few splits out to more tasks, before they are written anywhere.
 
     A row group is read by one task, which would write one file and leave every later stage one
     task too. A single split is too little work to share, and a large table is left as it is.
+    If `rows` is not the scan itself, name the `scan` that it was narrowed from.
     """
-    splits = scan.rdd.getNumPartitions()
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     if 1 < splits < cores:
-        return scan.repartition(min(cores, _MAX_TASKS_PER_SPLIT * splits))
-    return scan
+        return rows.repartition(min(cores, _MAX_TASKS_PER_SPLIT * splits))
+    return rows

@@ -10,18 +10,19 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from adclick.functions.literals import small_table
-from adclick.schema import raw_schema
+from adclick.schema import raw_schema, typed_schema
 from adclick.sources.delimited import COMMA, TAB, RawFiles, read_delimited, write_delimited
 from adclick.sources.scratch import materialize, scratch_folder, scratch_scope
 from adclick.sources.tables import spread
+from tests.comparing import settings
 from tests.tables import line
 
 
 @pytest.mark.parametrize(("separator", "header"), [(COMMA, True), (TAB, True), (TAB, False)])
 def test_any_text_survives_writing_and_reading(spark, tmp_path, separator, header):
-    awkward = 'a \t,"\\\n\r\0#é'
+    awkward = 'n- \t,"\\\n\r\0#é\ufeff\N{SYMBOL FOR ESCAPE}'
     texts = ["".join(chars) for size in (1, 2, 3) for chars in product(awkward, repeat=size)]
-    rows = [(text, None, text) for text in texts] + [(None, None, None)]
+    rows = [(text, None, last) for text in ["\ufeff1", *texts, None] for last in (text, None)]
     table = small_table(spark, rows, "a STRING, b STRING, c STRING")
     write_delimited(table, str(tmp_path / "out"), separator, header)
 
@@ -40,6 +41,35 @@ def test_a_file_with_other_columns_is_refused(spark, tmp_path):
         read_delimited(spark, str(tmp_path), raw_schema("ab"), COMMA).collect()
 
 
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path):
+    table = spark.range(0, 20_000, numPartitions=1).selectExpr("id", "concat(id, '\\n,') AS text")
+    write_delimited(table, f"{tmp_path}/out", COMMA)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        back = read_delimited(spark, f"{tmp_path}/out/*.csv", table.schema, COMMA)
+        assert len(back.inputFiles()) == 1 < back.rdd.getNumPartitions()
+        assert sorted(back.collect()) == table.collect()
+
+
+def test_a_header_can_name_the_columns_and_lines_may_end_in_crlf(spark, tmp_path):
+    (tmp_path / "part.csv").write_bytes(b'b,a.1\r\n007,"x,y"\r\n')
+    table = read_delimited(spark, f"{tmp_path}/*.csv", None, COMMA)
+    assert [row.asDict() for row in table.collect()] == [{"b": "007", "a.1": "x,y"}]
+
+
+def test_line_breaks_inside_quotes_are_read_on_request(spark, tmp_path):
+    (tmp_path / "part.csv").write_text('a,b\n1,"x\ny"\n')
+    table = read_delimited(spark, str(tmp_path), raw_schema("ab"), COMMA, multiline=True)
+    assert table.collect() == [("1", "x\ny")]
+
+
+@pytest.mark.parametrize(("row", "column"), [("7", "ad_id"), ("7,0.x", "pair_rate_norm")])
+def test_a_damaged_row_fails_instead_of_turning_into_nulls(spark, tmp_path, row, column):
+    (tmp_path / "part.csv").write_text(f"ad_id,pair_rate_norm\n6,0.5\n{row}\n")
+    table = read_delimited(spark, str(tmp_path), typed_schema(["ad_id", "pair_rate_norm"]), COMMA)
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        table.select(column).collect()
+
+
 def test_plain_files_are_split_at_tabs_only(spark, tmp_path):
     quoted_id = line(ad_id='"7', user_id="9\textra")
     (tmp_path / "log").write_text(f"{quoted_id}\r\n\n \t\n1\t\t3\n")

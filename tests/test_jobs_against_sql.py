@@ -21,6 +21,9 @@ from tests.comparing import assert_same_table, run_sql
 pytestmark = pytest.mark.usefixtures("warehouse")
 
 EXPECTED = {
+    "backfill_point_in_time_rates": rates_sql.POINT_IN_TIME_RATES,
+    "extend_training_set": encoding_sql.EXTENDED_TRAINING_SET,
+    "text_relevance_features": preparation_sql.TEXT_SIMILARITIES,
     "scan_log": files_sql.RAW_LOG,
     "scan_tokens": files_sql.RAW_TOKENS,
     "scan_profiles": files_sql.RAW_PROFILES,
@@ -121,6 +124,8 @@ def test_on_odd_tables(spark, odd_dir, name):
         "top_pair_cut_sizing",
         "refresh_top_pairs",
         "grow_regression_tree",
+        "enrich_full_log",
+        "uncut_vocabularies",
     ],
 )
 def test_where_the_cut_drops_pairs(spark, supplied_dir, name):
@@ -135,6 +140,10 @@ def test_where_the_cut_drops_pairs(spark, supplied_dir, name):
         "encode_unlabelled_log",
         "token_match_click_rates",
         "creative_click_lift",
+        "index_full_log",
+        "stream_prepare_log",
+        "backfill_point_in_time_rates",
+        "text_relevance_features",
     ],
 )
 def test_when_nothing_can_be_broadcast(spark, tmp_path, no_broadcasts, name):

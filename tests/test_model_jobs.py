@@ -6,7 +6,9 @@ from statistics import fmean, pstdev
 
 import pytest
 
+from adclick.models import click_chance
 from adclick.models.click_chance import ClickChanceModel
+from adclick.plans.warehouse import Warehouse
 from adclick.queries import evaluation, learning, upkeep
 from adclick.queries.files_sql import ENRICHED_LINES
 from adclick.queries.preparation_sql import ENRICHED_FULL_LOG, PREPARED_UNLABELLED_LOG
@@ -197,9 +199,22 @@ def test_training_through_files_beats_the_mean_on_held_out_rows(spark, odd_dir,
     assert len(grouped(rows, FEATURE_BLOCKS)) == len(grouped(rows, (*FEATURE_BLOCKS, "prediction")))
 
 
-def test_the_uncut_forest_scores_the_whole_enriched_log(spark, odd_dir):
-    expected = run_sql(labelled(ENRICHED_FULL_LOG), odd_dir)
-    assert_sound_predictions(learning.train_forest_uncut(spark, odd_dir), expected)
+def test_the_forest_beats_the_mean_where_the_cut_drops_pairs(spark, supplied_dir):
+    result = learning.train_and_score(spark, supplied_dir)
+    rows, spread = assert_sound_predictions(result, run_sql(LABELLED_ROWS, supplied_dir))
+    assert rows[0]["cv_rmse"] <= 0.97 * spread
+
+
+def test_the_uncut_forest_scores_the_rows_that_the_cut_would_drop(spark, supplied_dir):
+    expected = run_sql(labelled(ENRICHED_FULL_LOG), supplied_dir)
+    assert expected.num_rows > run_sql(LABELLED_ROWS, supplied_dir).num_rows
+    assert_sound_predictions(learning.train_forest_uncut(spark, supplied_dir), expected)
+
+
+def test_the_forest_is_the_same_without_broadcasts(spark, odd_dir, walked, no_broadcasts):
+    tables = Warehouse(spark, odd_dir)
+    scored = tables.model.score(tables.labelled_rows)
+    assert_sound_predictions(scored, walked(LABELLED_ROWS), [*LABELLED_COLUMNS, "prediction"])
 
 
 def test_placement_features_are_used_and_help(spark, odd_dir, learned):
@@ -271,6 +286,20 @@ def test_every_usable_odd_line_gets_a_click_chance(spark, odd_dir):
     assert all(0 < chance < 1 for chance in table["probability"].to_pylist())
 
 
+def test_all_usable_rows_reach_the_regression(warehouse, odd_dir, no_broadcasts, monkeypatch):
+    weighed = []
+
+    def weigh_equally(rows):
+        weighed.append(rows.select(*LOG_FIELDS).toArrow())
+        return 0.0, [0.1] * 9
+
+    monkeypatch.setattr(click_chance, "_weigh", weigh_equally)
+    log = warehouse(odd_dir).log
+    scored = ClickChanceModel.fit(log).score(log).collect()
+    assert_same_table(*weighed, run_sql(f"FROM ({LOG}) {USABLE}", odd_dir))
+    assert len(scored) == log.count() and all(0 < row.probability < 1 for row in scored)
+
+
 def test_calibration_sums_up_the_click_chances(spark, odd_dir):
     rows = learning.click_probability_model(spark, odd_dir).collect()
     bands = evaluation.click_probability_calibration(spark, odd_dir).collect()

@@ -1,5 +1,6 @@
 """The stages, the restartable run and the command line, on plain files."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from adclick import cli
 from adclick.plans import stages
 from adclick.plans.training_run import TrainingRun
 from adclick.schema import LOOKUP_FIELDS
-from adclick.sources.delimited import RawFiles
+from adclick.sources.delimited import RawFiles, files_in
 from tests.comparing import files_under
 from tests.tables import line
 
@@ -26,14 +27,14 @@ def raw(tmp_path):
 def test_stages_count_rows_and_refuse_existing_folders(spark, raw, tmp_path):
     enriched, features = f"{tmp_path}/enriched", f"{tmp_path}/features"
     stages.write_enriched_log(spark, raw, enriched, n_pairs=2)
-    assert stages.write_feature_table(spark, stages.files_in(enriched), features) == 50
+    assert stages.write_feature_table(spark, files_in(enriched), features) == 50
     assert next(Path(enriched).glob("*.csv")).read_text().startswith("click,impression,")
     assert next(Path(features).glob("*.csv")).read_text().startswith("click\timpression\t")
 
     with pytest.raises(FileExistsError):
         stages.write_enriched_log(spark, raw, enriched)
     with pytest.raises(FileExistsError):
-        stages.write_feature_table(spark, stages.files_in(enriched), features)
+        stages.write_feature_table(spark, files_in(enriched), features)
 
 
 def test_a_second_attempt_reuses_only_what_is_complete_and_current(spark, raw, tmp_path):
@@ -58,17 +59,29 @@ def test_a_second_attempt_reuses_only_what_is_complete_and_current(spark, raw, t
         ("feature_table", 51, 31.0, False),
         ("training_set", 51, 31.0, False),
     }
-    stored = spark.read.parquet(outputs["training_set"].folder).schema
+    stored = spark.read.parquet(f"{outputs['training_set'].folder}/examples").schema
     assert (stored.names, stored["features"].dataType) == (["features", "label"], VectorUDT())
 
+    assert resumed.vocabulary().table.where("column_name = 'ad_id'").count() == 3
+
     other_cut = TrainingRun(spark, raw, str(folder), n_pairs=1)
     assert not any(output.reused for output in other_cut.run(until="feature_table").values())
     assert other_cut.feature_table().count() == 30
 
 
+def test_a_new_input_file_makes_the_run_start_over(spark, raw, tmp_path):
+    run = TrainingRun(spark, replace(raw, log=f"{tmp_path}/log*.txt"), f"{tmp_path}/run")
+    run.run(until="enriched_log")
+    (tmp_path / "log-2.txt").write_text(line(ad_id=4))
+    assert not run.run(until="enriched_log")["enriched_log"].reused
+    assert run.enriched_log().count() == 52
+
+
 def test_the_command_line_trains_and_then_scores(spark, raw, tmp_path, capsys):
     lookups = [f"--{name.replace('_', '-')}={path}" for name, path in raw.lookups.items()]
-    cli.main(["train", f"--log={raw.log}", *lookups, f"--output={tmp_path}/run", "--depth=1"])
+    # Only the deeper candidate can tell the ads apart.
+    grid = ["--depth", "0", "1"]
+    cli.main(["train", f"--log={raw.log}", *lookups, f"--output={tmp_path}/run", *grid])
     printed = dict(text.split(": ") for text in capsys.readouterr().out.splitlines())
     trained = spark.read.parquet(printed["predictions"])
 
