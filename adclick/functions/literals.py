@@ -25,6 +25,11 @@ def sql_text(value: str) -> str:
     return f"CAST(X'{value.encode().hex()}' AS STRING)"
 
 
+def sql_name(column: str) -> str:
+    """A column name in quotes, so that it may hold dots and spaces."""
+    return f"`{column.replace('`', '``')}`"
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
     """A few tuples as a table that lives in the plan, so reading it starts no Python worker."""
     schema = StructType.fromDDL(ddl)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adclick.functions.fields import has_content, named_fields
-from adclick.functions.literals import sql_text
+from adclick.functions.literals import sql_name, sql_text
 from adclick.schema import (
     FILLER_FIELDS,
     LOG_FIELDS,
@@ -50,7 +50,7 @@ def write_delimited(table: DataFrame, folder: str, separator: str, header: bool
     """Write `*.csv` files into a new folder. Fails if the folder exists."""
     escaped = table.withColumns({name: _escaped(name) for name in _text_columns(table)})
     name = table.columns[0]
-    first = F.coalesce(F.col(_quoted(name)).cast("string"), F.lit(""))
+    first = F.coalesce(F.col(sql_name(name)).cast("string"), F.lit(""))
     blank = (F.ascii(first) <= ord(" ")) & first.rlike(r"^[\x00-\x20]+\z")
     visible = F.when(blank, F.concat(F.lit(_FILLER), first)).otherwise(first)
     writer = escaped.withColumn(name, visible).write.options(**_DIALECT, lineSep="\n")
@@ -161,12 +161,8 @@ def _unescaped(name: str) -> Column:
 
 def _replaced(name: str, swaps: Sequence[tuple[str, str]], if_holding: Sequence[str]) -> Column:
     """Few values need a change, and searching is much cheaper than replacing."""
-    value = changed = _quoted(name)
+    value = changed = sql_name(name)
     for old, new in swaps:
         changed = f"replace({changed}, {sql_text(old)}, {sql_text(new)})"
     needed = " OR ".join(f"contains({value}, {sql_text(sign)})" for sign in if_holding)
     return F.expr(f"if({needed}, {changed}, {value})")
-
-
-def _quoted(name: str) -> str:
-    return f"`{name.replace('`', '``')}`"

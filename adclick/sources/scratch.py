@@ -11,6 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adclick.functions.literals import sql_name
 from adclick.sources.folders import temporary_folder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -63,4 +64,4 @@ def materialize(table: DataFrame, label: str, partition_by: str | None = None) -
     spark = table.sparkSession
     folder = scratch_folder(spark, label)
     table.write.parquet(folder, partitionBy=partition_by)
-    return spark.read.schema(table.schema).parquet(folder).select(*table.columns)
+    return spark.read.schema(table.schema).parquet(folder).select(*map(sql_name, table.columns))
