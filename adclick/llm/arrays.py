@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 import numpy as np
+from xxhash import xxh32_intdigest
 
 # The odd number nearest to 2^32 divided by the golden ratio, as in multiplicative hashing.
 _MULTIPLIER = np.uint32(0x9E3779B9)
@@ -30,6 +31,11 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
 
 
+def word_hashes(words: list[str]) -> np.ndarray:
+    """A 32-bit hash of each word."""
+    return np.fromiter(map(xxh32_intdigest, map(str.encode, words)), np.uint32, len(words))
+
+
 def ngram_hashes(symbols: np.ndarray, longest: int) -> list[np.ndarray]:
     """For each n from 1 to `longest`, a 32-bit hash of every n adjacent symbols.
 

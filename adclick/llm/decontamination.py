@@ -15,16 +15,15 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
 
-from adclick.llm.arrays import ngram_hashes, ranges
+from adclick.llm.arrays import ngram_hashes, ranges, word_hashes
 from adclick.llm.blocks import search_in_blocks
 from adclick.llm.documents import document_key, packed, whole_text
 from adclick.llm.tasks import Batches, map_batches, text_slices
@@ -160,12 +159,12 @@ class _ItemIndex:
     def _matches(self, text: str) -> Iterator[tuple[int, int, int]]:
         words = _words(text)
         if candidates := self._candidates(self._shingle_hashes(words)):
-            present = self._shingles(words)
-            for item in candidates:
-                wanted = self._shingles(_words(self.texts[item]))
-                n_shared = len(wanted & present)
-                if n_shared / len(wanted) >= self.settings.threshold:
-                    yield item, len(wanted), n_shared
+            wanted = {item: set(self._shingles(_words(self.texts[item]))) for item in candidates}
+            present = set().union(*wanted.values()).intersection(self._shingles(words))
+            for item, shingles in wanted.items():
+                n_shared = len(shingles & present)
+                if n_shared / len(shingles) >= self.settings.threshold:
+                    yield item, len(shingles), n_shared
 
     def _candidates(self, shingles: np.ndarray) -> list[int]:
         if not (self.partitions and len(shingles)):
@@ -184,12 +183,11 @@ class _ItemIndex:
         return _minima(shingles[:, None] * self.multipliers, window)
 
     def _shingle_hashes(self, words: list[str]) -> np.ndarray:
-        hashes = np.fromiter(map(xxh32_intdigest, map(str.encode, words)), np.uint32, len(words))
-        return ngram_hashes(hashes, self.settings.shingle_words)[-1]
+        return ngram_hashes(word_hashes(words), self.settings.shingle_words)[-1]
 
-    def _shingles(self, words: list[str]) -> set[tuple[str, ...]]:
-        shifted = (words[offset:] for offset in range(self.settings.shingle_words))
-        return set(zip(*shifted, strict=False))
+    def _shingles(self, words: list[str]) -> Iterator[tuple[str, ...]]:
+        shifted = (islice(words, offset, None) for offset in range(self.settings.shingle_words))
+        return zip(*shifted, strict=False)
 
 
 def _words(text: str) -> list[str]:

@@ -6,17 +6,19 @@ Both are learned by stochastic gradient descent. Shards of the sample descend si
 the same parameters, which are averaged after every round (McDonald et al., 2010).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from xxhash import xxh32_intdigest
 
-from adclick.llm.arrays import code_points, ngram_hashes
+from adclick.llm.arrays import code_points, ngram_hashes, word_hashes
 from adclick.llm.sampling import LabelledSample, Shard
 from adclick.llm.tasks import of_text
 
+# Features take some fifty bytes per character, so a very long text is read in sections.
+_SECTION_CHARS = 2**18
 _SHORTEST_NGRAM = 2
 _LONGEST_NGRAM = 4
 # No mean of word vectors shows repetition. So one more vector counts for every word that repeats
@@ -80,24 +82,18 @@ class QualityModel:
         """Each text's chance of being good."""
         # The output layer is linear, so it can be applied before the mean instead of after.
         by_class = (self.embeddings @ self.output).T.astype(np.float32, order="C")
-        logits = np.zeros((len(texts), 2))
+        sums, sizes = np.zeros((len(texts), 2)), np.zeros((len(texts), 1))
         for row, text in enumerate(texts):
-            if len(buckets := self.buckets(text)):
-                logits[row] = [column.take(buckets).mean(dtype=np.float64) for column in by_class]
-        return _softmax(logits + self.bias)[:, 1]
-
-    def buckets(self, text: str) -> np.ndarray:
-        """The embeddings that a text averages, each as often as it counts."""
-        words = text.split()
-        if not words:
-            return np.empty(0, dtype=np.intp)
-        of_words = np.fromiter(map(xxh32_intdigest, map(str.encode, words)), np.uint32, len(words))
-        of_ngrams = ngram_hashes(code_points(f" {' '.join(words)} "), _LONGEST_NGRAM)
-        runs = np.sort(ngram_hashes(of_words, _REPEATED_RUN)[-1])
-        n_repeats = sum(np.count_nonzero(part[1:] == part[:-1]) for part in (of_words, runs))
-        repeats = np.full(n_repeats, _REPETITION_HASH)
-        hashes = np.concatenate([of_words, *of_ngrams[_SHORTEST_NGRAM - 1 :], repeats])
-        return (hashes // (2**32 // len(self.embeddings))).astype(np.intp)
+            for buckets in self.buckets(text):
+                sums[row] += [column.take(buckets).sum(dtype=np.float64) for column in by_class]
+                sizes[row] += len(buckets)
+        return _softmax(sums / np.maximum(sizes, 1) + self.bias)[:, 1]
+
+    def buckets(self, text: str) -> Iterator[np.ndarray]:
+        """The embeddings that a text averages, each as often as it counts, section by section."""
+        for start in range(0, len(text), _SECTION_CHARS):
+            if words := text[start : start + _SECTION_CHARS].split():
+                yield (_feature_hashes(words) // (2**32 // len(self.embeddings))).astype(np.intp)
 
     def _chance(self, docs: DataFrame) -> Column:
         return of_text(docs.sparkSession, self.chances, "DOUBLE")
@@ -120,9 +116,23 @@ class QualityModel:
         return embeddings, output, bias
 
 
-def _bag(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, counts = np.unique(buckets, return_counts=True)
-    return distinct.astype(np.int32), (counts / max(len(buckets), 1)).astype(np.float32)
+def _feature_hashes(words: list[str]) -> np.ndarray:
+    of_words = word_hashes(words)
+    of_ngrams = ngram_hashes(code_points(f" {' '.join(words)} "), _LONGEST_NGRAM)
+    runs = np.sort(ngram_hashes(of_words, _REPEATED_RUN)[-1])
+    n_repeats = sum(np.count_nonzero(part[1:] == part[:-1]) for part in (of_words, runs))
+    repeats = np.full(n_repeats, _REPETITION_HASH)
+    return np.concatenate([of_words, *of_ngrams[_SHORTEST_NGRAM - 1 :], repeats])
+
+
+def _bag(sections: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """A text's distinct buckets, and the share of each in its mean."""
+    distinct, counts = np.empty(0, dtype=np.intp), np.empty(0)
+    for section in sections:
+        found, times = np.unique(section, return_counts=True)
+        distinct, places = np.unique(np.append(distinct, found), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, times))
+    return distinct.astype(np.int32), (counts / max(counts.sum(), 1)).astype(np.float32)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

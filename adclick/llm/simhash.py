@@ -13,7 +13,7 @@ of near copies.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ from adclick.sources.scratch import materialize
 
 _N_BYTES = 8
 _HASH_SEED = 42
+_HASHES_AT_ONCE = 2**15
 _TALLIES_AT_ONCE = 1_000_000
 
 
@@ -80,11 +81,11 @@ class SimHash:
         majorities = np.zeros((len(texts), 8 * _N_BYTES), dtype=bool)
         for row, text in enumerate(texts):
             words = text.encode().lower().split()
-            shifted = (words[offset:] for offset in range(min(self.shingle_words, len(words))))
+            length = min(self.shingle_words, len(words))
+            shifted = (islice(words, offset, None) for offset in range(length))
             shingles = map(b" ".join, zip(*shifted, strict=False))
             hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
-            bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 8 * _N_BYTES)
-            majorities[row] = bits.sum(axis=0, dtype=np.uint32) > len(hashes) // 2
+            majorities[row] = _count_bits(hashes) > len(hashes) // 2
         return np.packbits(majorities).view(np.int64)
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
@@ -131,6 +132,14 @@ class SimHash:
         return union_all([*finished, _by_next_shared_byte(entries, 0).withColumns(last)])
 
 
+def _count_bits(hashes: np.ndarray) -> np.ndarray:
+    counts = np.zeros(8 * _N_BYTES, dtype=np.int64)
+    for start in range(0, len(hashes), _HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
+        counts += bits.reshape(-1, len(counts)).sum(axis=0, dtype=np.uint16)
+    return counts
+
+
 def _by_next_shared_byte(entries: DataFrame, needed: int) -> DataFrame:
     """Post each entry under every open position that leaves room for `needed` more after it."""
     positions = f"explode(sequence(open, {_N_BYTES - 1 - needed})) AS position"
