@@ -115,8 +115,8 @@ class LanguageModel:
         Passages vote by their length, and a tie goes to the first language by name. Texts that are
         null or have no letter get `und` and 0, as do all if the model learned no language.
         """
-        verdict = of_text(docs.sparkSession, self.classify, "STRUCT<lang: STRING, score: DOUBLE>")
-        return docs.withColumns({"lang_pred": verdict["lang"], "score": verdict["score"]})
+        best = of_text(docs.sparkSession, self.classify, "STRUCT<lang: STRING, score: DOUBLE>")
+        return docs.withColumns({"lang_pred": best["lang"], "score": best["score"]})
 
     def classify(self, texts: list[str]) -> list[tuple[str, float]]:
         """Each text's language, and that language's share of the positive outputs."""

@@ -69,13 +69,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, from a model that never saw the labels of a fifth of them."""
     docs = read_corpus_table(spark, data_dir, "documents")
     model = ToxicityModel.fit(docs, _training_labels(spark, data_dir, "toxic"))
-    return _verdicts(model.score(docs), TOXICITY_THRESHOLD)
+    return _predictions(model.score(docs), TOXICITY_THRESHOLD)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, from a model that never saw the labels of a fifth of them."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return _verdicts(fit_quality_model(spark, data_dir).score(docs), QUALITY_THRESHOLD)
+    return _predictions(fit_quality_model(spark, data_dir).score(docs), QUALITY_THRESHOLD)
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +118,6 @@ def _training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return labels.select("doc_id", F.col(name).cast("int").alias("label"))
 
 
-def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", _in_fold(0, n_folds=5).alias("held_out"), "score", predicted)

@@ -6,7 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from adclick.llm import queries
+from adclick.llm import queries, queries_sql
+from tests.comparing import assert_same_table, run_sql
 
 
 def supplied(supplied_dir, name):
@@ -32,6 +33,12 @@ def test_neighbour_recall(spark, supplied_dir):
     assert len(found) == len(best) and len(best & set(found)) >= 0.98 * len(best)
 
 
+def test_contamination_is_what_joining_all_shingles_finds(spark, supplied_dir):
+    expected = run_sql(queries_sql.CONTAINED_ITEMS, supplied_dir)
+    assert expected.num_rows > 0
+    assert_same_table(queries.benchmark_contamination(spark, supplied_dir), expected)
+
+
 def test_language_accuracy(spark, supplied_dir):
     truth = supplied(supplied_dir, "documents")
     rows = held_out_rows(queries.language_id(spark, supplied_dir), truth, fold=2, n_folds=4)
