@@ -10,10 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adclick.functions.literals import small_table
 from adclick.llm.documents import whole_text
 from adclick.llm.tasks import ship_library
-from adclick.operators.ordering import first_rows_per_group
+from adclick.operators.ordering import first_rows
 from adclick.sources.scratch import materialize
 
 _SHARD_ROWS = 1_000
@@ -37,24 +36,18 @@ class LabelledSample:
 
     @classmethod
     def draw(cls, docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> "LabelledSample":
-        """The whole texts of at most `max_rows` ids of `labels`, with an equal quota per label.
+        """The whole texts of at most `max_rows` ids of `labels`, shared evenly among the labels.
 
-        `labels` has doc_id and label, and its rows that hold a null are skipped. Copies of a text
-        count once, so a large group of them cannot take over. The draw is a hash of the id.
+        `labels` has doc_id and label, and its rows that hold a null are skipped. What a rare label
+        cannot fill goes to the others. Copies of a text count once, so a large group of them cannot
+        take over. The draw is a hash of the id.
         """
         labelled = labels.select("doc_id", "label").dropna()
-        sizes = labelled.groupBy("label").count().limit(max_rows + 1).collect()
-        if len(sizes) > max_rows:
-            raise ValueError(f"a sample of {max_rows} rows cannot hold every label")
-        quota = max_rows // max(len(sizes), 1)
-
-        # Thinning first leaves each label about twice its quota, few enough to rank in one task.
-        ddl = f"label {dict(labelled.dtypes)['label']}, share DOUBLE"
-        shares = [(label, (2 * quota + 20) / size) for label, size in sizes]
-        draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / 2**53
-        offered = labelled.join(F.broadcast(small_table(docs.sparkSession, shares, ddl)), "label")
-        thinned = offered.where(draw < F.col("share")).select("doc_id", "label")
-        chosen = first_rows_per_group(thinned, "label", [draw, "doc_id"], quota, "rank")
+        sizes = materialize(labelled.groupBy("label").count(), "label-sizes")
+        # A uniform draw times the label's size is about the row's place in a shuffle of its label.
+        place = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / 2**53 * F.col("count")
+        order = [place, "doc_id", "label"]
+        chosen = first_rows(labelled.join(sizes, "label"), order, max_rows, "rank")
 
         texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         table = materialize(texts.select(whole_text().alias("text"), "label").distinct(), "sample")

@@ -58,7 +58,7 @@ def test_components_follow_chains_and_stars_across_tasks(spark):
 
 def test_a_sample_is_bounded_and_keeps_the_rare_label(spark):
     rows = spark.range(5_000).selectExpr("id doc_id", "string(id) text", "int(id < 7) label")
-    assert LabelledSample.draw(rows, rows, max_rows=100, seed=1).counts == {0: 50, 1: 7}
+    assert LabelledSample.draw(rows, rows, max_rows=100, seed=1).counts == {0: 93, 1: 7}
 
 
 def test_a_failed_write_leaves_no_file_and_no_folder_is_replaced(spark, tmp_path):
