@@ -108,11 +108,12 @@ def toxic_sentences(sample: LabelledSample, seed: int) -> dict[Sentence, set[str
 
     toxic, accounted_for = defaultdict(set), set()
     for stem in sorted(candidates, key=evidence.get, reverse=True):
-        contexts, n_clean = defaultdict(set), candidates[stem]
+        contexts, uses, n_clean = defaultdict(set), set(), candidates[stem]
         for text, sentence, place in by_stem[stem]:
             if sentence[place] not in toxic.get(sentence, ()):
                 contexts[text].add(sentence[max(place - 1, 0) : place + 2])
-        needed = contexts.keys() - accounted_for and _evidence(len(contexts), n_clean, prior)
+                uses.add((text, sentence[place]))
+        needed = contexts.keys() - accounted_for and _evidence(len(uses), n_clean, prior)
         if needed or _evidence(_n_original(contexts), n_clean, prior) >= _CONVINCING:
             accounted_for.update(contexts)
             for _, sentence, place in by_stem[stem]:
@@ -121,7 +122,7 @@ def toxic_sentences(sample: LabelledSample, seed: int) -> dict[Sentence, set[str
 
 
 def _evidence(n_toxic: int, n_clean: int, prior: float) -> float:
-    """The log-likelihood ratio of a stem's texts against chance, or 0 unless most are toxic."""
+    """The log-likelihood ratio of a stem's uses against chance, or 0 unless most are toxic."""
     share = n_toxic / max(n_toxic + n_clean, 1)
     if share < max(_MIN_TOXIC_SHARE, prior):
         return 0.0
@@ -151,7 +152,10 @@ def _stems(word: str) -> list[str]:
 
 
 def _mostly_toxic_stems(sample: LabelledSample) -> dict[str, tuple[int, int]]:
-    """The commonest stems that few clean texts hold, with their toxic and clean counts."""
+    """The commonest stems that clean texts seldom use, with their toxic and their clean uses.
+
+    A text uses a stem once for every distinct word that it forms with it.
+    """
 
     def count(batches: Batches) -> Batches:
         for batch in batches:
@@ -159,13 +163,13 @@ def _mostly_toxic_stems(sample: LabelledSample) -> dict[str, tuple[int, int]]:
                 words = defaultdict(set)
                 for text, sentence in Sentences.of(batch["text"][part]):
                     words[text].update(sentence)
-                n_texts, n_toxic = Counter(), Counter()
+                n_uses, n_toxic = Counter(), Counter()
                 for text, label in enumerate(batch["label"][part].to_pylist()):
-                    stems = {stem for word in words[text] for stem in _stems(word)}
-                    n_texts.update(stems)
+                    stems = [stem for word in words[text] for stem in _stems(word)]
+                    n_uses.update(stems)
                     n_toxic.update(stems if label else ())
-                counts = [list(n_texts.values()), [n_toxic.get(stem, 0) for stem in n_texts]]
-                yield pa.record_batch([list(n_texts), *counts], schema=schema)
+                counts = [list(n_uses.values()), [n_toxic.get(stem, 0) for stem in n_uses]]
+                yield pa.record_batch([list(n_uses), *counts], schema=schema)
 
     schema = pa.schema({"stem": pa.string(), "n": pa.int64(), "toxic": pa.int64()})
     counts = map_batches(sample.table, count, "stem STRING, n BIGINT, toxic BIGINT")
