@@ -1,10 +1,14 @@
 """What the corpus jobs return, in DuckDB SQL, where SQL can state it."""
 
 _SHINGLES = r"""
-SELECT DISTINCT {id}, unnest(
-           [array_to_string(words[i : i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS shingle
-FROM (SELECT {id}, regexp_extract_all(replace(lower(text), 'ß', 'ss'), '[\pL\pN_]+') AS words
-      FROM {table})"""
+SELECT DISTINCT {id}, word || ' ' || lead(word, 1) OVER text || ' ' || lead(word, 2) OVER text
+           || ' ' || lead(word, 3) OVER text || ' ' || lead(word, 4) OVER text AS shingle
+FROM (
+    SELECT {id}, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM (SELECT {id}, regexp_extract_all(replace(lower(text), 'ß', 'ss'), '[\pL\pN_]+') AS words
+          FROM {table}))
+WINDOW text AS (PARTITION BY {id} ORDER BY place)
+QUALIFY shingle IS NOT NULL"""
 
 CONTAINED_ITEMS = f"""
 WITH items AS (
