@@ -185,6 +185,9 @@ class DailyTotalsTable(_KeyedTable):
     Values are combined by `sum`, unless `combine` names another aggregate for them.
     """
 
+    # Each version notes where all dates lie, so that no load has to look through earlier ones.
+    _DATES_FILE = "_dates.json"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -198,13 +201,9 @@ class DailyTotalsTable(_KeyedTable):
 
     def partitions(self) -> dict[str, str]:
         """The current folder of each date, by the date in ISO form."""
-        complete = set(self.versions().values())
-        current = {}
-        for path in folders.find(self.spark, self.folder, "version=*/log_date=*"):
-            version, date = path.split("/log_date=")
-            if f"{self.folder}/{version}" in complete:
-                current[date] = f"{self.folder}/{path}"
-        return current
+        latest = next(reversed(self.versions().values()), None)
+        holders = folders.read_json(self.spark, f"{latest}/{self._DATES_FILE}") if latest else {}
+        return {date: f"{self.folder}/{path}" for date, path in holders.items()}
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """The current rows of the given ISO dates, or of all."""
@@ -216,10 +215,13 @@ class DailyTotalsTable(_KeyedTable):
 
         def write(target: str) -> None:
             arrived = materialize(totals, "load")
-            dates = arrived.selectExpr("string(log_date)").distinct().collect()
-            both = arrived.unionByName(self.read({date for (date,) in dates}))
+            dates = {str(date) for (date,) in arrived.select("log_date").distinct().collect()}
+            both = arrived.unionByName(self.read(dates))
             merged = [F.expr(f"{how}({name}) AS {name}") for name, how in self._combine.items()]
             both.groupBy(*self.keys).agg(*merged).write.parquet(target, partitionBy="log_date")
+            current = self.partitions() | {date: f"{target}/log_date={date}" for date in dates}
+            holders = {date: path.removeprefix(f"{self.folder}/") for date, path in current.items()}
+            folders.write_json(self.spark, f"{target}/{self._DATES_FILE}", holders)
 
         return self.commit(load_id, write)
 
