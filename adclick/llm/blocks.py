@@ -31,7 +31,7 @@ def search_in_blocks(
         shared = share(spark, prepare(block.select(*queries.columns).toArrow()))
         found = search(shared)
         found.write.parquet(f"{folder}/block={number}")
-        shared.unpersist()
+        shared.destroy()
     return spark.read.schema(found.schema).parquet(folder).select(*found.columns)
 
 

@@ -73,7 +73,7 @@ def write_token_files(
 
     ordered = rows.repartitionByRange("place").sortWithinPartitions("place").drop("place")
     files = write_files(ordered, encode, folder, ".svb", max_file_bytes)
-    encoder.unpersist()
+    encoder.destroy()
     folders.write_bytes(spark, f"{folder}/{_RANKS_FILE}", ids_by_rank.astype("<u4").tobytes())
     folders.write_json(spark, f"{folder}/{_MANIFEST_FILE}", {"end_id": end_id, "files": files})
 
