@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adclick.functions.literals import constant
 from adclick.functions.vectors import one_hot_vector, set_slots, vector_length
-from adclick.operators.joins import JoinSide, attach, measure
+from adclick.operators.joins import JoinSide, attach, measure, measure_parts
 from adclick.operators.ordering import rank_in_groups
 from adclick.schema import FEATURE_BLOCKS
 from adclick.sources import folders
@@ -153,8 +153,12 @@ class Vocabulary:
             own = self.table.where(f"column_name = '{name}'")
             return own.selectExpr(f"category AS {name}", selected)
 
-        sides = measure([(of(name, f"{value} AS {name}_{suffix}"), [name]) for name in columns])
-        return [replace(side, counts=of(*side.keys, "n_rows")) for side in sides]
+        def side(name: str) -> JoinSide:
+            codes = of(name, f"{value} AS {name}_{suffix}")
+            return JoinSide(codes, (name,), n_bytes[name], unique=True, counts=of(name, "n_rows"))
+
+        n_bytes = measure_parts(self.table.select("column_name", "category", value), "column_name")
+        return [side(name) for name in columns]
 
 
 def _count_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -34,6 +34,11 @@ class Lookups:
         """
         return Lookups({name: table.drop(*TOKEN_FIELDS) for name, table in self.tables.items()})
 
+    def measured(self) -> "Lookups":
+        """The same lookups, measured now instead of at their first use."""
+        _ = self.sides
+        return self
+
     @cached_property
     def sides(self) -> list[JoinSide]:
         """The lookups, ready to be joined."""

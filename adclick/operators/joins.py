@@ -6,6 +6,7 @@ that no task gets much more than an even share. Both ways give the same rows.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -97,6 +98,11 @@ def measure(
     ]
 
 
+def measure_parts(table: DataFrame, by: str) -> Counter[str]:
+    """The size of each of the few sides that one table holds, named by a column, in one scan."""
+    return Counter(dict(table.groupBy(by).agg(F.sum(F.expr(row_bytes(table.drop(by))))).collect()))
+
+
 def attach(
     rows: DataFrame, sides: Sequence[JoinSide], how: str = "left", counted: bool = False
 ) -> DataFrame:

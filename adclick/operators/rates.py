@@ -1,13 +1,12 @@
 """Click-rate tables, and the position-scaled rate features made from them."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adclick.functions.rates import TOTALS, click_rate, position_scaled, summed, totals
-from adclick.operators.joins import JoinSide, attach, measure, union_all
+from adclick.operators.joins import JoinSide, attach, measure, measure_parts, union_all
 from adclick.schema import COUNTS, IDS, LOOKUP_KEYS, PAIR_RATE, RATE_KEYS, TARGET
 from adclick.sources.scratch import materialize
 
@@ -120,7 +119,9 @@ def _stored_rates(rates: DataFrame, rate_keys: RateKeys, *also_by: str) -> list[
         named = [f"key_{place} AS {field}" for place, field in enumerate(rate_keys[name])]
         return stored.where(f"key_name = '{name}'").selectExpr(*named, *also_by, selected)
 
-    keys = {name: [*fields, *also_by] for name, fields in rate_keys.items()}
-    sides = measure([(table(name, f"rate AS {name}_rate"), keys[name]) for name in keys])
-    counts = (table(name, "n_rows") for name in keys)
-    return [replace(side, counts=own) for side, own in zip(sides, counts, strict=True)]
+    def side(name: str) -> JoinSide:
+        keys, counts = (*rate_keys[name], *also_by), table(name, "n_rows")
+        return JoinSide(table(name, f"rate AS {name}_rate"), keys, n_bytes[name], True, counts)
+
+    n_bytes = measure_parts(stored.drop("n_rows"), "key_name")
+    return [side(name) for name in rate_keys]

@@ -156,7 +156,11 @@ def sort_out_lines(lines: DataFrame, accepted_folder: str, quarantine_folder: st
 
 def _parsed_once(log: DataFrame, raw: RawFiles) -> tuple[DataFrame, Lookups]:
     """A typed log and its lookups, all stored as Parquet side by side."""
-    lookups = Lookups.from_raw(raw.read_lookups(log.sparkSession)).tables
-    writes = (partial(materialize, table, name) for name, table in {"log": log, **lookups}.items())
-    stored_log, *stored = run_together(log.sparkSession, *writes)
-    return stored_log, Lookups(dict(zip(lookups, stored, strict=True)))
+    spark = log.sparkSession
+
+    def store_lookups() -> Lookups:
+        typed = Lookups.from_raw(raw.read_lookups(spark)).tables
+        stored = run_together(spark, *(partial(materialize, typed[name], name) for name in typed))
+        return Lookups(dict(zip(typed, stored, strict=True))).measured()
+
+    return tuple(run_together(spark, partial(materialize, log, "log"), store_lookups))

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adclick.models.click_model import ClickModel
-from adclick.models.training_data import TrainingData
+from adclick.models.features import FeatureSpace
+from adclick.models.training_data import LabelSummary, TrainingData
+from adclick.operators.encoding import Vocabulary
 from adclick.operators.enrichment import Lookups, enrich
 from adclick.operators.pairs import TOP_PAIRS, frequent_pairs, keep_pairs
 from adclick.operators.parsing import parse_lines, type_log, type_lookup, type_unlabelled_log
@@ -68,7 +70,7 @@ class Warehouse:
         """The enriched rows of the training log's frequent pairs, not stored."""
         # The cut and the sizes of the lookups do not depend on each other.
         pairs, _ = run_together(
-            self.spark, lambda: frequent_pairs(self.log, self.n_pairs), lambda: lookups.sides
+            self.spark, lambda: frequent_pairs(self.log, self.n_pairs), lookups.measured
         )
         kept = spread(keep_pairs(self.log, pairs), scan=self.log)
         return enrich(kept, lookups, ids_within=pairs.table)
@@ -105,7 +107,13 @@ class Warehouse:
     @cached_property
     def training_data(self) -> TrainingData:
         """The labelled rows, encoded by the default feature blocks."""
-        return TrainingData.from_rows(self.labelled_rows)
+        # Categories do not depend on labels, so the two are computed side by side.
+        fit = partial(Vocabulary.fit, self.training_rows)
+        vocabulary, labels = run_together(
+            self.spark, fit, lambda: LabelSummary.of(self.labelled_rows)
+        )
+        encoded = vocabulary.with_slots(self.labelled_rows)
+        return TrainingData(FeatureSpace(vocabulary), encoded, labels)
 
     @cached_property
     def model(self) -> ClickModel:
