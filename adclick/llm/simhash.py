@@ -73,7 +73,9 @@ class SimHash:
         """
         first = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key")).alias("key")
         kept = self._members(docs).groupBy("root").agg(first)
-        rows = packed(docs, document_key()).dropDuplicates(["key"])
+        # With keys of exactly one type, the join reuses the shuffle that removes repeated rows.
+        key = document_key().cast(kept.schema["key"].dataType).alias("key")
+        rows = packed(docs, key).dropDuplicates(["key"])
         return rows.join(kept, "key", "left_semi").select("row.*")
 
     def fingerprints(self, texts: list[str]) -> np.ndarray:

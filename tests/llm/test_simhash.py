@@ -9,6 +9,7 @@ from xxhash import xxh64_intdigest
 
 from adclick.functions.literals import small_table
 from adclick.llm.simhash import SimHash
+from tests.comparing import plan_of
 from tests.llm.corpus import documents, prose
 
 
@@ -79,6 +80,12 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert by_text == [("", 1), ("a b c", 5), ("x y", 5), ("z", None)]
 
 
+def test_dropping_duplicates_shuffles_the_texts_once(spark, no_broadcasts):
+    plan = plan_of(SimHash().drop_duplicates(documents(spark, [(1, "a"), (2, "a"), (3, "b")])))
+    # One exchange by key is that of the texts, the other that of the keys to keep.
+    assert len(re.findall(r"Exchange hashpartitioning\([^,]*key", plan)) == 2, plan
+
+
 def test_no_documents_give_no_groups(spark):
     assert SimHash().groups(documents(spark, [])).collect() == []
 
