@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of SQL over views of the tables in a folder."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"memory_limit": "4GB"}) as database:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
