@@ -1,6 +1,6 @@
 """NumPy helpers that tasks share: ragged ranges, bounded slices and n-gram hashes."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from xxhash import xxh32_intdigest
@@ -31,9 +31,9 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
 
 
-def word_hashes(words: list[str]) -> np.ndarray:
+def word_hashes(words: Iterable[bytes]) -> np.ndarray:
     """A 32-bit hash of each word."""
-    return np.fromiter(map(xxh32_intdigest, map(str.encode, words)), np.uint32, len(words))
+    return np.fromiter(map(xxh32_intdigest, words), np.uint32)
 
 
 def ngram_hashes(symbols: np.ndarray, longest: int) -> list[np.ndarray]:

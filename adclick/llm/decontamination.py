@@ -28,7 +28,9 @@ from adclick.llm.blocks import search_in_blocks
 from adclick.llm.documents import document_key, packed, whole_text
 from adclick.llm.tasks import Batches, map_batches, text_slices
 
-_WORD = re.compile(r"\w+")
+# Words are runs of \w. A byte table blanks out ASCII symbols much faster than a pattern does.
+_BLANK_ASCII_SYMBOLS = re.sub(rb"[^\w\x80-\xff]", b" ", bytes(range(256)))
+_OTHER_SYMBOL = re.compile(r"[^\x00-\x7f\w]")
 _SHINGLES_AT_ONCE = 2**14
 _FILTER_SLOTS = 2**20
 # A signature value and the number of its item.
@@ -182,16 +184,17 @@ class _ItemIndex:
     def _signatures(self, shingles: np.ndarray, window: int) -> np.ndarray:
         return _minima(shingles[:, None] * self.multipliers, window)
 
-    def _shingle_hashes(self, words: list[str]) -> np.ndarray:
+    def _shingle_hashes(self, words: list[bytes]) -> np.ndarray:
         return ngram_hashes(word_hashes(words), self.settings.shingle_words)[-1]
 
-    def _shingles(self, words: list[str]) -> Iterator[tuple[str, ...]]:
+    def _shingles(self, words: list[bytes]) -> Iterator[tuple[bytes, ...]]:
         shifted = (islice(words, offset, None) for offset in range(self.settings.shingle_words))
         return zip(*shifted, strict=False)
 
 
-def _words(text: str) -> list[str]:
-    return _WORD.findall(text.casefold())
+def _words(text: str) -> list[bytes]:
+    folded = text.lower() if text.isascii() else _OTHER_SYMBOL.sub(" ", text.casefold())
+    return folded.encode().translate(_BLANK_ASCII_SYMBOLS).split()
 
 
 def _minima(rows: np.ndarray, n_rows: int) -> np.ndarray:

@@ -117,7 +117,7 @@ class QualityModel:
 
 
 def _feature_hashes(words: list[str]) -> np.ndarray:
-    of_words = word_hashes(words)
+    of_words = word_hashes(map(str.encode, words))
     of_ngrams = ngram_hashes(code_points(f" {' '.join(words)} "), _LONGEST_NGRAM)
     runs = np.sort(ngram_hashes(of_words, _REPEATED_RUN)[-1])
     n_repeats = sum(np.count_nonzero(part[1:] == part[:-1]) for part in (of_words, runs))

@@ -74,6 +74,12 @@ def test_signatures_find_every_item_at_the_threshold_and_no_stranger():
         assert index._candidates(index._shingle_hashes(_words(planted))) == [item]
 
 
+@pytest.mark.parametrize("n_characters", [128, 0xD800])
+def test_words_are_the_runs_of_letters_and_digits(n_characters):
+    text = "x".join(map(chr, range(n_characters)))
+    assert [word.decode() for word in _words(text)] == re.findall(r"\w+", text.casefold())
+
+
 def test_empty_tables_match_nothing(spark, corpus):
     docs, items = corpus
     for some_docs, some_items in [([], items), (docs, [])]:
