@@ -4,7 +4,8 @@ The kernel of two sentences sums the subsequence kernel over all pairs of their
 one insult weighs the same in a long sentence as in a short one. Nyström landmarks turn it into a
 few hundred features: the insults found, and the harmless words most like them. The machine is
 trained on labelled sentences, in rounds that add the clean sentences it gets most wrong. A text
-is at least as toxic as its worst sentence, however long it is.
+is at least as toxic as its worst sentence, however long it is. How much evidence makes it toxic is
+learned from the labelled texts, since some insults are harmless words too.
 """
 
 from collections import Counter
@@ -25,8 +26,8 @@ from adclick.llm.tasks import of_text
 
 # The margin of a sentence that resembles no landmark. Fixing it makes unknown text clean.
 _BIAS = -1.0
-# A text has many sentences, so it is toxic only from halfway to the machine's toxic margin.
-_TOXIC_FROM = 0.5
+# A text has many sentences, so it is never toxic before halfway to the machine's toxic margin.
+_LOWEST_CUTOFF = 0.5
 _LOG_ODDS_PER_MARGIN = 3.0
 _TEXT_BYTES_AT_ONCE = 6 * 2**20
 _SENTENCES_AT_ONCE = 1_000
@@ -34,10 +35,12 @@ _MAX_NEWTON_STEPS = 50
 
 
 class ToxicityModel:
-    """Landmark words and the weight of each one's kernel in a sentence's margin."""
+    """Landmark words, each one's weight in a margin, and the evidence that makes a text toxic."""
 
-    def __init__(self, landmarks: Landmarks | None, weights: np.ndarray):
-        self.landmarks, self.weights = landmarks, weights
+    def __init__(
+        self, landmarks: Landmarks | None, weights: np.ndarray, cutoff: float = _LOWEST_CUTOFF
+    ):
+        self.landmarks, self.weights, self.cutoff = landmarks, weights, cutoff
         self._memo = Memo(self._word_margins)
 
     @classmethod
@@ -77,7 +80,9 @@ class ToxicityModel:
             clean = list(dict.fromkeys(clean + found))
             words = words + model._lookalikes(found, set(words), n_landmarks // 2 // n_rounds)
             model = cls.from_sentences(Landmarks(kernel, words), toxic, clean, cost)
-        return model
+
+        judged = sample.map_shards(lambda shard: (model.evidence(shard.texts), shard.labels), seed)
+        return cls(model.landmarks, model.weights, best_cutoff(*np.hstack(judged)))
 
     @classmethod
     def from_sentences(
@@ -99,18 +104,22 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score` to every row, from its whole text alone. From 0.5 up, the text is toxic.
 
-        Null counts as empty, and a text without words scores about 0.01.
+        Null counts as empty, and a text without words scores about 0.01 at most.
         """
         chance = of_text(docs.sparkSession, self.chances, "DOUBLE", _TEXT_BYTES_AT_ONCE)
         return docs.withColumn("score", chance)
 
     def chances(self, texts: list[str]) -> np.ndarray:
-        """From 0 to 1, by the sum of a text's positive margins, or else by its highest."""
+        """Each text's evidence on a scale from 0 to 1, with the cutoff at 0.5."""
+        return logistic(_LOG_ODDS_PER_MARGIN * (self.evidence(texts) - self.cutoff))
+
+    def evidence(self, texts: list[str]) -> np.ndarray:
+        """The sum of the positive margins of each text's sentences, or else their highest."""
         sentences = Sentences.of(pa.array(texts, pa.string()))
         margins, highest = self.margins(sentences), np.full(len(texts), _BIAS)
         np.maximum.at(highest, sentences.text_of_sentence, margins)
         positive = np.bincount(sentences.text_of_sentence, np.maximum(margins, 0), len(texts))
-        return logistic(_LOG_ODDS_PER_MARGIN * (positive + np.minimum(highest, 0) - _TOXIC_FROM))
+        return positive + np.minimum(highest, 0)
 
     def margins(self, sentences: Sentences) -> np.ndarray:
         """The machine's output for each sentence, above 0 for a toxic one."""
@@ -143,6 +152,16 @@ class ToxicityModel:
         return [words[place] for place in order[:n]]
 
 
+def best_cutoff(evidence: np.ndarray, labels: np.ndarray) -> float:
+    """The lowest of the cutoffs that misjudge the fewest texts, midway between two of them."""
+    levels = np.unique(evidence)
+    between = (levels[:-1] + levels[1:]) / 2
+    cutoffs = np.append(_LOWEST_CUTOFF, between[between > _LOWEST_CUTOFF])
+    clean, toxic = (np.sort(evidence[labels == label]) for label in (0, 1))
+    n_errors = toxic.searchsorted(cutoffs) + len(clean) - clean.searchsorted(cutoffs)
+    return float(cutoffs[n_errors.argmin()])
+
+
 def _with_disguises(
     insults_in: Mapping[Sentence, Collection[str]], n_sentences: int, random: np.random.Generator
 ) -> list[Sentence]:

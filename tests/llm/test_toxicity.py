@@ -10,7 +10,7 @@ import pytest
 
 from adclick.llm.sentences import Sentences
 from adclick.llm.subsequences import Landmarks, SubsequenceKernel
-from adclick.llm.toxicity import ToxicityModel
+from adclick.llm.toxicity import ToxicityModel, best_cutoff
 from tests.llm.corpus import documents, labels, prose
 
 INSULTS = ["blorgwad", "snerfle", "dunkmop", "grubnik"]
@@ -83,6 +83,31 @@ def test_odd_texts_and_one_insult_at_the_end_of_a_long_one(spark, model):
     assert scores[:3] == pytest.approx([0.011] * 3, abs=0.001)
 
 
+def test_one_use_of_a_word_that_clean_texts_use_too_is_not_toxic(spark):
+    draw = random.Random(4)
+
+    def using(n_times):
+        return " ".join(f"{prose(draw, 6)} {'dunkmop' * (no < n_times)}." for no in range(8))
+
+    uses = [6 if no % 5 == 0 else int(no % 50 == 1) for no in range(500)]
+    rows = [(no, using(n_times)) for no, n_times in enumerate(uses)]
+    marks = [(no, int(n_times > 1)) for no, n_times in enumerate(uses)]
+    lenient = ToxicityModel.fit(documents(spark, rows), labels(spark, marks))
+    assert list(lenient.chances([using(0), using(1), using(6)]) >= 0.5) == [False, False, True]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_no_cutoff_misjudges_fewer_texts_than_the_learned_one(seed):
+    draw = np.random.default_rng(seed)
+    marks = draw.integers(2, size=200)
+    evidence = np.round(draw.normal(1 + 2 * marks), 1)
+    n_errors = [
+        np.count_nonzero((evidence >= cutoff) != marks)
+        for cutoff in [best_cutoff(evidence, marks), *evidence[evidence >= 0.5]]
+    ]
+    assert n_errors[0] == min(n_errors)
+
+
 @pytest.mark.parametrize("marks", [[], [(1, 0)]], ids=["no labels", "only clean"])
 def test_without_toxic_examples_every_text_is_clean(spark, marks):
     untrained = ToxicityModel.fit(documents(spark, [(1, "ka ri")]), labels(spark, marks))
