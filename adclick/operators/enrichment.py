@@ -1,25 +1,30 @@
 """Adding token texts and user profiles to log rows."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from adclick.operators.buckets import BucketedSide
-from adclick.operators.joins import JoinSide, attach, measure, narrowed
+from adclick.operators.joins import JoinSide, attach, measure, narrowed, store_side
 from adclick.operators.pairs import TOP_PAIRS, frequent_pairs, keep_pairs
 from adclick.operators.parsing import type_lookup
 from adclick.schema import LOOKUP_KEYS, TOKEN_FIELDS
-from adclick.session import broadcast_limit
+from adclick.session import broadcast_limit, run_together
+from adclick.sources.folders import rough_file_bytes
 from adclick.sources.scratch import materialize
 
+# In files of this many times the broadcast limit, even the ids alone are too many to broadcast.
+_PLAINLY_LARGE = 32
+
 
 @dataclass(frozen=True)
 class Lookups:
     """Typed lookups by name. They are measured once, however many logs or batches they enrich."""
 
     tables: Mapping[str, DataFrame]
+    stored_sides: Sequence[JoinSide] = ()
 
     @classmethod
     def from_raw(cls, raw: Mapping[str, DataFrame]) -> "Lookups":
@@ -34,6 +39,15 @@ class Lookups:
         """
         return Lookups({name: table.drop(*TOKEN_FIELDS) for name, table in self.tables.items()})
 
+    def stored(self, spark: SparkSession) -> "Lookups":
+        """The same lookups as Parquet, written side by side and measured on the way."""
+        writes = (
+            partial(store_side, table, [LOOKUP_KEYS[name]], name, unique=False)
+            for name, table in self.tables.items()
+        )
+        sides = dict(zip(self.tables, run_together(spark, *writes), strict=True))
+        return Lookups({name: side.table for name, side in sides.items()}, list(sides.values()))
+
     def measured(self) -> "Lookups":
         """The same lookups, measured now instead of at their first use."""
         _ = self.sides
@@ -41,9 +55,18 @@ class Lookups:
 
     @cached_property
     def sides(self) -> list[JoinSide]:
-        """The lookups, ready to be joined."""
-        keyed = [(table, [LOOKUP_KEYS[name]]) for name, table in self.tables.items()]
-        return measure(keyed, unique=False)
+        """The lookups, ready to be joined. One that is plainly large is not read to be sized."""
+        if self.stored_sides:
+            return list(self.stored_sides)
+        sides, unsure = {}, {}
+        for name, table in self.tables.items():
+            keys, n_bytes = (LOOKUP_KEYS[name],), rough_file_bytes(table)
+            if n_bytes > max(_PLAINLY_LARGE * broadcast_limit(table.sparkSession), 0):
+                sides[name] = JoinSide(table, keys, n_bytes, unique=False)
+            else:
+                unsure[name] = (table, keys)
+        sides.update(zip(unsure, measure(list(unsure.values()), unique=False), strict=True))
+        return [sides[name] for name in self.tables]
 
 
 class BatchEnricher:

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -98,6 +98,13 @@ def measure(
     ]
 
 
+def store_side(table: DataFrame, keys: Sequence[str], label: str, unique: bool = True) -> JoinSide:
+    """Materialize a table, and size it while it is written instead of reading it again."""
+    size = Observation()
+    stored = materialize(table.observe(size, F.expr(f"sum({row_bytes(table)}) AS n_bytes")), label)
+    return JoinSide(stored, tuple(keys), size.get["n_bytes"] or 0, unique)
+
+
 def measure_parts(table: DataFrame, by: str) -> Counter[str]:
     """The size of each of the few sides that one table holds, named by a column, in one scan."""
     return Counter(dict(table.groupBy(by).agg(F.sum(F.expr(row_bytes(table.drop(by))))).collect()))
@@ -136,12 +143,11 @@ def narrowed(sides: Sequence[JoinSide], wanted: DataFrame) -> list[JoinSide]:
         if side.n_bytes > limit >= 0 and set(side.keys) <= set(wanted.columns)
     }
     keys = measure([(wanted.select(*side.keys).distinct(), side.keys) for side in large.values()])
-    cut = {}
+    smaller = {}
     for (place, side), used in zip(large.items(), keys, strict=True):
         if used.n_bytes <= limit:
             kept = null_safe_join(side.table, F.broadcast(used.table), side.keys, "left_semi")
-            cut[place] = (materialize(kept, "narrowed"), side.keys)
-    smaller = dict(zip(cut, measure(list(cut.values()), unique=False), strict=True))
+            smaller[place] = store_side(kept, side.keys, "narrowed", unique=False)
     return [smaller.get(place, side) for place, side in enumerate(sides)]
 
 

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adclick.operators.joins import JoinSide, attach, measure
+from adclick.operators.joins import JoinSide, attach, store_side
 from adclick.operators.ordering import first_rows, rank_in_groups
 from adclick.schema import PAIR
-from adclick.sources.scratch import materialize
 
 # How many of the most frequent pairs training keeps by default.
 TOP_PAIRS = 25_000
@@ -35,8 +34,7 @@ def rank_pairs(counts: DataFrame, n: int = TOP_PAIRS, by: str = "pair_rows") ->
 
 def frequent_pairs(log: DataFrame, n: int = TOP_PAIRS) -> JoinSide:
     """The log's `n` most frequent pairs with their pair_rows, stored and ready to be joined."""
-    top = materialize(rank_pairs(count_pairs(log), n).drop("pair_rank"), "top-pairs")
-    return measure([(top, PAIR)])[0]
+    return store_side(rank_pairs(count_pairs(log), n).drop("pair_rank"), PAIR, "top-pairs")
 
 
 def keep_pairs(log: DataFrame, pairs: JoinSide) -> DataFrame:

@@ -159,8 +159,6 @@ def _parsed_once(log: DataFrame, raw: RawFiles) -> tuple[DataFrame, Lookups]:
     spark = log.sparkSession
 
     def store_lookups() -> Lookups:
-        typed = Lookups.from_raw(raw.read_lookups(spark)).tables
-        stored = run_together(spark, *(partial(materialize, typed[name], name) for name in typed))
-        return Lookups(dict(zip(typed, stored, strict=True))).measured()
+        return Lookups.from_raw(raw.read_lookups(spark)).stored(spark)
 
     return tuple(run_together(spark, partial(materialize, log, "log"), store_lookups))

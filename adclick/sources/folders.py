@@ -4,8 +4,9 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _COMPLETION_MARK = "_COMPLETE"
 
@@ -31,6 +32,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def rough_file_bytes(table: DataFrame) -> int:
+    """The size of the files behind a table, if all are like the first. It reads none of them."""
+    files = table.inputFiles()
+    if not files:
+        return 0
+    file_system, location = _locate(table.sparkSession, unquote(min(files)))
+    return len(files) * file_system.getFileStatus(location).getLen()
+
+
 def require_absent(spark: SparkSession, *paths: str) -> None:
     """Refuse to start work whose output would replace something."""
     for path in paths:

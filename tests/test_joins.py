@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from adclick.functions.literals import small_table
 from adclick.operators import buckets
 from adclick.operators.encoding import Vocabulary
-from adclick.operators.joins import attach, measure, narrowed
+from adclick.operators.enrichment import Lookups
+from adclick.operators.joins import attach, measure, narrowed, store_side
 from adclick.session import BROADCAST_BYTES_SETTING
 from adclick.sources.scratch import materialize
 from tests.comparing import plan_of, settings
@@ -101,6 +102,24 @@ def test_a_large_side_is_narrowed_to_few_wanted_keys_only(spark):
     assert cut.n_bytes < 10_000
 
 
+@pytest.mark.parametrize("n_rows", [0, 300])
+def test_a_side_sized_while_it_is_stored_has_its_measured_size(spark, n_rows):
+    table = spark.range(n_rows).selectExpr("id", "nullif(repeat('é', int(id)), '') AS text")
+    side = store_side(table.distinct(), ["id"], "side")
+    assert side.n_bytes == measure([(table, ["id"])])[0].n_bytes
+    assert sorted(side.table.collect()) == table.collect()
+
+
+def test_a_plainly_large_lookup_is_not_read_to_be_sized(spark, tmp_path):
+    folder = str(tmp_path / "user profiles")
+    spark.range(5_000).selectExpr("string(id) AS user_id").write.parquet(folder)
+    unreadable = spark.read.parquet(folder).withColumn("age", F.raise_error("user_id").cast("int"))
+    queries = small_table(spark, [("1", "a")], "query_id STRING, query_tokens STRING")
+    with settings(spark, {BROADCAST_BYTES_SETTING: "100"}):
+        large, small = Lookups({"user_dim": unreadable, "query_dim": queries}).sides
+    assert large.n_bytes > 100 >= small.n_bytes > 0
+
+
 def test_outer_joins_are_refused(spark):
     with pytest.raises(ValueError, match="left or inner"):
         attach(spark.range(1), [], "full")
