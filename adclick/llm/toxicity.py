@@ -61,7 +61,8 @@ class ToxicityModel:
         `labels` has doc_id and label, 1 for toxic and 0 for clean. Its other rows are skipped, and
         copies count once. The machine sees up to `max_sentences` toxic sentences, each once more
         with characters inserted, and per round as many clean ones. Without a word that sets the
-        toxic texts apart, every text is clean.
+        toxic texts apart, every text is clean. Where clean texts use such words too, the learned
+        `cutoff` rises, and one disguised insult alone may stay below it. Lower it to be stricter.
         """
         kernel, random = kernel or SubsequenceKernel(), np.random.default_rng(seed)
         sample = LabelledSample.draw(docs, labels.where("label IN (0, 1)"), max_rows, seed)
