@@ -5,17 +5,21 @@ are taken to be those with a cue: a word stem that occurs in toxic texts and har
 """
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adclick.llm.near_copies import NearCopies
 from adclick.llm.sampling import LabelledSample, Shard
 from adclick.llm.tasks import Batches, map_batches, text_slices
+from adclick.sources.scratch import materialize
 
 Sentence = tuple[str, ...]
 
@@ -25,7 +29,6 @@ _MIN_SPELLED_OUT = 3
 
 _STEM_LENGTHS = range(3, 9)
 _MIN_TOXIC_SHARE = 0.8
-_MAX_CANDIDATES = 4_000
 # Chance gives about one stem in a hundred thousand a log-likelihood ratio this high.
 _CONVINCING = 11.5
 
@@ -72,6 +75,13 @@ class Sentences:
             yield text, tuple(words[start : start + size])
             start += size
 
+    def distinct_words(self) -> tuple[np.ndarray, pa.Array]:
+        """For each distinct word of each text, the text's number and the word."""
+        texts = self.text_of_sentence[self.sentence_of_word]
+        codes = self.words.dictionary_encode().indices.to_numpy()
+        _, firsts = np.unique(texts << 32 | codes, return_index=True)
+        return texts[firsts], self.words.take(firsts).cast(pa.string())
+
 
 def sentences_labelled(shard: Shard, label: int) -> Sentences:
     """The sentences of those texts of a shard that have a label."""
@@ -84,39 +94,45 @@ def toxic_sentences(sample: LabelledSample, seed: int) -> dict[Sentence, set[str
 
     Stems are tried from the most telling down, each on the words that no earlier cue has claimed.
     One becomes a cue if it accounts for a text that no earlier cue does, or if its evidence is
-    convincing without the texts that merely copy each other.
+    convincing without the texts that merely copy each other. In ranking and weighing stems, a
+    group of near copies counts as one text.
     """
-    prior = (sample.counts.get(1, 0) + 0.5) / (sum(sample.counts.values()) + 1)
-    counts = _mostly_toxic_stems(sample)
-    evidence = {stem: _evidence(*counts[stem], prior) for stem in counts}
-    # Wrongly labelled texts offer only stems of weak evidence. With few texts, all of it is weak.
-    floor = min(_CONVINCING, max(evidence.values(), default=0) / 4)
-    candidates = {stem: counts[stem][1] for stem in counts if evidence[stem] > floor}
-
-    def sightings(shard: Shard) -> list[tuple[str, int, Sentence, int]]:
-        return [
-            (stem, text, sentence, place)
-            for text, sentence in sentences_labelled(shard, 1)
-            for place, word in enumerate(sentence)
-            for stem in candidates.keys() & _stems(word)
-        ]
+    copies = NearCopies.find(sample, seed)
+    prior = (copies.counts[1] + 0.5) / (copies.counts.total() + 1)
+    candidates = _telling_stems(sample, copies, prior)
+
+    def sightings(shard: Shard) -> dict[tuple[int | None, int | None, Sentence], list[int]]:
+        """The texts of each sentence that holds a candidate, by their group or else one by one."""
+        sentences, found = sentences_labelled(shard, 1), defaultdict(list)
+        groups = [copies.group_of(text) for text in compress(shard.texts, shard.labels)]
+        words = sentences.words.unique().to_pylist()
+        telling = {word for word in words if candidates.keys() & _stems(word)}
+        for text, sentence in sentences:
+            if not telling.isdisjoint(sentence):
+                found[groups[text], text if groups[text] is None else None, sentence].append(text)
+        return found
 
     by_stem = defaultdict(list)
     for shard_no, found in enumerate(sample.map_shards(sightings, seed)):
-        for stem, text, sentence, place in found:
-            by_stem[stem].append(((shard_no, text), sentence, place))
+        for (group, lone_text, sentence), numbers in found.items():
+            source = (shard_no, lone_text) if group is None else group
+            texts = [(shard_no, number) for number in numbers]
+            for place, word in enumerate(sentence):
+                for stem in candidates.keys() & _stems(word):
+                    by_stem[stem].append((source, texts, sentence, place))
 
     toxic, accounted_for = defaultdict(set), set()
-    for stem in sorted(candidates, key=evidence.get, reverse=True):
-        contexts, uses, n_clean = defaultdict(set), set(), candidates[stem]
-        for text, sentence, place in by_stem[stem]:
+    for stem, n_clean in candidates.items():
+        contexts, uses, users = defaultdict(set), set(), set()
+        for source, texts, sentence, place in by_stem[stem]:
             if sentence[place] not in toxic.get(sentence, ()):
-                contexts[text].add(sentence[max(place - 1, 0) : place + 2])
-                uses.add((text, sentence[place]))
-        needed = contexts.keys() - accounted_for and _evidence(len(uses), n_clean, prior)
+                contexts[source].add(sentence[max(place - 1, 0) : place + 2])
+                uses.add((source, sentence[place]))
+                users.update(texts)
+        needed = users - accounted_for and _evidence(len(uses), n_clean, prior)
         if needed or _evidence(_n_original(contexts), n_clean, prior) >= _CONVINCING:
-            accounted_for.update(contexts)
-            for _, sentence, place in by_stem[stem]:
+            accounted_for.update(users)
+            for _, _, sentence, place in by_stem[stem]:
                 toxic[sentence].add(sentence[place])
     return dict(toxic)
 
@@ -151,30 +167,58 @@ def _stems(word: str) -> list[str]:
     return [f"{word} ", *(word[:length] for length in _STEM_LENGTHS if length <= len(word))]
 
 
-def _mostly_toxic_stems(sample: LabelledSample) -> dict[str, tuple[int, int]]:
-    """The commonest stems that clean texts seldom use, with their toxic and their clean uses.
+def _telling_stems(sample: LabelledSample, copies: NearCopies, prior: float) -> dict[str, int]:
+    """Every stem of more than weak evidence, the most telling first, each with its clean uses.
+
+    Stems that owe their evidence to near copies come last, to account for those if no other does.
+    """
+
+    def evidence(toxic: Column, clean: Column) -> Column:
+        share = toxic / (toxic + clean)
+        against = F.when(clean > 0, clean * F.log((1 - share) / (1 - prior))).otherwise(0)
+        return F.when(share >= max(_MIN_TOXIC_SHARE, prior), toxic * F.log(share / prior) + against)
+
+    weighed = _stem_uses(sample, copies).select(
+        *("stem", "toxic", "clean"),
+        evidence(F.col("toxic"), F.col("clean")).alias("evidence"),
+        evidence(F.col("all_toxic"), F.col("clean")).alias("with_copies"),
+    )
+    stems = materialize(weighed.where("evidence IS NOT NULL"), "stems")
+    # Wrongly labelled texts offer only stems of weak evidence. With few texts, all of it is weak.
+    floor = min(_CONVINCING, (stems.agg(F.max("evidence")).first()[0] or 0) / 4)
+    telling = stems.where(F.col("with_copies") > floor).collect()
+    # Of stems that tell the same, the longest claims the fewest other words.
+    telling.sort(key=lambda row: (-row.evidence, -row.toxic, -len(row.stem), row.stem))
+    return {row.stem: row.clean for row in telling}
+
+
+def _stem_uses(sample: LabelledSample, copies: NearCopies) -> DataFrame:
+    """Each stem's `toxic` and `clean` uses with near copies as one text, and `all_toxic` ones.
 
     A text uses a stem once for every distinct word that it forms with it.
     """
 
-    def count(batches: Batches) -> Batches:
+    def by_word(batches: Batches) -> Batches:
         for batch in batches:
             for part in text_slices(batch["text"]):
-                words = defaultdict(set)
-                for text, sentence in Sentences.of(batch["text"][part]):
-                    words[text].update(sentence)
-                n_uses, n_toxic = Counter(), Counter()
-                for text, label in enumerate(batch["label"][part].to_pylist()):
-                    stems = [stem for word in words[text] for stem in _stems(word)]
-                    n_uses.update(stems)
-                    n_toxic.update(stems if label else ())
-                counts = [list(n_uses.values()), [n_toxic.get(stem, 0) for stem in n_uses]]
-                yield pa.record_batch([list(n_uses), *counts], schema=schema)
-
-    schema = pa.schema({"stem": pa.string(), "n": pa.int64(), "toxic": pa.int64()})
-    counts = map_batches(sample.table, count, "stem STRING, n BIGINT, toxic BIGINT")
-    totals = counts.groupBy("stem").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    telling = totals.where(F.col("toxic") >= _MIN_TOXIC_SHARE * F.col("n"))
-    # Of stems that tell the same, the longest claims the fewest other words.
-    ranked = telling.orderBy(F.desc("toxic"), F.length("stem").desc(), "stem")
-    return {stem: (toxic, n - toxic) for stem, n, toxic in ranked.take(_MAX_CANDIDATES)}
+                texts, labels = batch["text"][part], batch["label"][part].cast(pa.int64())
+                groups = pa.array(map(copies.group_of, texts.to_pylist()), pa.int64())
+                rows, words = Sentences.of(texts).distinct_words()
+                uses = {"word": words, "label": labels.take(rows), "copy_of": groups.take(rows)}
+                grouped = pa.table(uses).group_by(list(uses), use_threads=False)
+                yield from grouped.aggregate([([], "count_all")]).to_batches()
+
+    def by_stem(batches: Batches) -> Batches:
+        for batch in batches:
+            stems = pa.array(map(_stems, batch["word"].to_pylist()), pa.list_(pa.string()))
+            counts = batch.drop_columns("word").take(pc.list_parent_indices(stems))
+            yield counts.append_column("stem", stems.flatten())
+
+    ddl = "word STRING, label BIGINT, copy_of BIGINT, count_all BIGINT"
+    parts = map_batches(sample.table, by_word, ddl)
+    uses = parts.groupBy("word", "label", "copy_of").agg(F.sum("count_all").alias("n"))
+    label, once = F.col("label"), F.when(F.isnull("copy_of"), F.col("n")).otherwise(1)
+    terms = {"toxic": label * once, "clean": (1 - label) * once, "all_toxic": label * F.col("n")}
+    words = uses.groupBy("word").agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+    stems = map_batches(words, by_stem, "toxic BIGINT, clean BIGINT, all_toxic BIGINT, stem STRING")
+    return stems.groupBy("stem").agg(*(F.sum(name).alias(name) for name in terms))

@@ -3,12 +3,14 @@
 import random
 from collections import Counter
 from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from adclick.llm.sentences import Sentences
+from adclick.llm.sampling import LabelledSample
+from adclick.llm.sentences import Sentences, toxic_sentences
 from adclick.llm.subsequences import Landmarks, SubsequenceKernel
 from adclick.llm.toxicity import ToxicityModel, best_cutoff
 from tests.llm.corpus import documents, labels, prose
@@ -29,6 +31,10 @@ def mixed(seed, n_docs, max_words):
     return [(no, (prose if no % 5 else insulting)(draw, size)) for no, size in enumerate(sizes)]
 
 
+def rare_words(draw, n_words):
+    return ["".join(draw.choices(ascii_lowercase, k=9)) for _ in range(n_words)]
+
+
 @pytest.fixture(scope="module", params=[8, 200], ids=["labelled sentences", "labelled documents"])
 def model(spark, request):
     rows = mixed(1, 500, request.param)
@@ -96,6 +102,42 @@ def test_one_use_of_a_word_that_clean_texts_use_too_is_not_toxic(spark):
     assert list(lenient.chances([using(0), using(1), using(6)]) >= 0.5) == [False, False, True]
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_hide_other_insults(spark):
+    # Made up for the test: one long text of random words, and copies that each change one word.
+    draw, rows = random.Random(5), mixed(1, 500, 8)
+    long = rare_words(draw, 1_000)
+    for no in range(500, 800):
+        words = long.copy()
+        words[draw.randrange(len(words))] = prose(draw, 1)
+        rows.append((no, f"Kari vexplug tomu. {' '.join(words)}"))
+    marks = [(no, int(no % 5 == 0 or no >= 500)) for no, _ in rows]
+    fitted = ToxicityModel.fit(documents(spark, rows), labels(spark, marks))
+    chances = fitted.chances([text for _, text in mixed(2, 200, 400)])
+    assert np.flatnonzero(chances >= 0.5).tolist() == list(range(0, 200, 5))
+    assert min(fitted.chances([text for _, text in rows[500:]])) >= 0.5
+
+
+def test_a_stock_insult_is_a_cue_and_the_ordinary_words_of_near_copies_are_not(spark):
+    # Made up for the test: different texts end in one phrase, and so do 300 edited copies of one.
+    draw = random.Random(7)
+    texts, long = [prose(draw, 40) for _ in range(500)], prose(draw, 600).split()
+    texts += [" ".join(word for word in long if draw.random() > 0.03) for _ in range(300)]
+    marks = [(no, int(no % 5 == 0 or no >= 500)) for no in range(800)]
+    rows = [(no, texts[no] + ". Ka vexplug ri." * mark) for no, mark in marks]
+    sample = LabelledSample.draw(documents(spark, rows), labels(spark, marks), len(rows), seed=1)
+    assert toxic_sentences(sample, seed=1) == {("ka", "vexplug", "ri"): {"vexplug"}}
+
+
+def test_every_telling_stem_is_tried_however_many_there_are(spark):
+    # Made up for the test: each toxic text is an insult of its own, which has seven stems.
+    draw = random.Random(6)
+    insults = rare_words(draw, 4_200)
+    rows = list(enumerate(insults + [prose(draw, 8) for _ in range(1_500)]))
+    marks = [(no, int(no < len(insults))) for no, _ in rows]
+    sample = LabelledSample.draw(documents(spark, rows), labels(spark, marks), len(rows), seed=1)
+    assert toxic_sentences(sample, seed=1) == {(word,): {word} for word in insults}
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_no_cutoff_misjudges_fewer_texts_than_the_learned_one(seed):
     draw = np.random.default_rng(seed)
