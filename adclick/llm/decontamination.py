@@ -8,6 +8,7 @@ length. Candidates are verified by exact containment in the whole document.
 
 If a document holds a share t of an item's q shingles, in one place or scattered, each hash function
 gives the item and some window of w shingles the same minimum with chance t q / (q + w - 1) or more.
+An item shorter than a shingle is one shingle of its own length, which is looked up by its hash.
 """
 
 import math
@@ -41,8 +42,9 @@ _POSTING_BYTES = 16
 class ContainmentSearch:
     """Finds documents that hold at least `threshold` of an item's distinct word shingles.
 
-    Words are runs of letters and digits, in any case. Documents and items that are null or shorter
-    than one shingle match nothing. No reported match is false, and a true one is missed with
+    Words are runs of letters and digits, in any case. An item shorter than one shingle matches the
+    documents that hold all its words in a row, however common they are. Documents and items that
+    are null or wordless match nothing. No reported match is false, and a true one is missed with
     chance `miss_chance` at most. The documents are never shuffled to be searched: they are
     scanned once for every `block_bytes` of item texts and signatures.
     """
@@ -125,8 +127,24 @@ class _SizePartition:
         return items[agreements >= self.min_agreements]
 
 
+class _ShortPartition:
+    """The hashes of the items that have one number of words, fewer than a shingle has."""
+
+    def __init__(self, items: list[int], hashes: list[np.uint32]):
+        order = np.argsort(hashes)
+        self.items, self.hashes = np.array(items)[order], np.array(hashes)[order]
+        self.filter = np.zeros(_FILTER_SLOTS, dtype=bool)
+        self.filter[self.hashes % _FILTER_SLOTS] = True
+
+    def candidates(self, runs: np.ndarray) -> np.ndarray:
+        """The items whose hash is that of one of a document's runs of as many words."""
+        probes = np.unique(runs[self.filter.take(runs & _FILTER_SLOTS - 1)])
+        starts = self.hashes.searchsorted(probes)
+        return self.items[ranges(starts, self.hashes.searchsorted(probes, side="right") - starts)]
+
+
 class _ItemIndex:
-    """One block of items, partitioned by size at the powers of two."""
+    """One block of items, partitioned by size at the powers of two, or by words if very short."""
 
     def __init__(self, items: pa.Table, settings: ContainmentSearch):
         self.settings = settings
@@ -135,12 +153,19 @@ class _ItemIndex:
         draws = np.random.default_rng(settings.seed).integers(2**32, size=settings.n_hashes)
         self.multipliers = draws.astype(np.uint32) | 1
 
-        by_window = defaultdict(list)
-        for number, text in enumerate(self.texts):
-            shingles = np.unique(self._shingle_hashes(_words(text)))
+        by_window, by_length = defaultdict(list), defaultdict(list)
+        for number, words in enumerate(map(_words, self.texts)):
+            shingles = np.unique(self._shingle_hashes(words))
             if size := len(shingles):
                 signature = self._signatures(shingles, size)[0]
                 by_window[1 << (size - 1).bit_length()].append((number, size, signature))
+            elif words:
+                whole = ngram_hashes(word_hashes(words), len(words))[-1][0]
+                by_length[len(words)].append((number, whole))
+        self.short_partitions = {
+            n_words: _ShortPartition(*zip(*members, strict=True))
+            for n_words, members in by_length.items()
+        }
         self.partitions = {}
         for window, members in sorted(by_window.items()):
             numbers, sizes, signatures = zip(*members, strict=True)
@@ -160,9 +185,15 @@ class _ItemIndex:
 
     def _matches(self, text: str) -> Iterator[tuple[int, int, int]]:
         words = _words(text)
-        if candidates := self._candidates(self._shingle_hashes(words)):
-            wanted = {item: set(self._shingles(_words(self.texts[item]))) for item in candidates}
-            present = set().union(*wanted.values()).intersection(self._shingles(words))
+        runs = ngram_hashes(word_hashes(words), self.settings.shingle_words)
+        candidates = self._candidates(runs[-1])
+        for n_words, partition in self.short_partitions.items():
+            candidates.extend(partition.candidates(runs[n_words - 1]))
+        if candidates:
+            wanted = {item: self._item_shingles(item) for item in candidates}
+            sought, present = set().union(*wanted.values()), set()
+            for n_words in set(map(len, sought)):
+                present |= sought.intersection(_shingles(words, n_words))
             for item, shingles in wanted.items():
                 n_shared = len(shingles & present)
                 if n_shared / len(shingles) >= self.settings.threshold:
@@ -187,9 +218,13 @@ class _ItemIndex:
     def _shingle_hashes(self, words: list[bytes]) -> np.ndarray:
         return ngram_hashes(word_hashes(words), self.settings.shingle_words)[-1]
 
-    def _shingles(self, words: list[bytes]) -> Iterator[tuple[bytes, ...]]:
-        shifted = (islice(words, offset, None) for offset in range(self.settings.shingle_words))
-        return zip(*shifted, strict=False)
+    def _item_shingles(self, item: int) -> set[tuple[bytes, ...]]:
+        words = _words(self.texts[item])
+        return set(_shingles(words, min(len(words), self.settings.shingle_words)))
+
+
+def _shingles(words: list[bytes], n_words: int) -> Iterator[tuple[bytes, ...]]:
+    return zip(*(islice(words, offset, None) for offset in range(n_words)), strict=False)
 
 
 def _words(text: str) -> list[bytes]:

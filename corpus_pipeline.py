@@ -30,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold 80% of a benchmark item's five-word shingles. Shorter ones stay."""
+    """Drop documents that hold 80% of a benchmark item's five-word shingles, or a shorter item."""
     items = queries.read_corpus_table(spark, sf_dir, "benchmark")
     return ContainmentSearch(shingle_words=5, threshold=0.8).drop_contaminated(docs, items)
 

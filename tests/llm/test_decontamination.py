@@ -4,22 +4,25 @@ import random
 import re
 from collections import Counter
 
+import duckdb
 import pyarrow as pa
 import pytest
 
 from adclick.functions.literals import small_table
 from adclick.llm.decontamination import ContainmentSearch, _ItemIndex, _words
+from adclick.llm.queries_sql import CONTAINED_ITEMS
 from tests.llm.corpus import documents, prose, with_clashes
 
 
-def shingles(text):
+def shingles(text, lengths=None):
     words = re.findall(r"\w+", (text or "").lower())
-    return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+    lengths = lengths or [min(len(words), 5) or 5]
+    return {tuple(words[at : at + n]) for n in lengths for at in range(len(words) - n + 1)}
 
 
 def all_matches(docs, items):
     found = Counter()
-    for doc_id, present in ((doc_id, shingles(text)) for doc_id, text in docs):
+    for doc_id, present in ((doc_id, shingles(text, range(1, 6))) for doc_id, text in docs):
         for item_id, wanted in ((item_id, shingles(text)) for item_id, text in set(items)):
             if wanted and (share := len(wanted & present) / len(wanted)) >= 0.8:
                 found[doc_id, item_id, len(wanted), len(wanted & present), share] += 1
@@ -65,6 +68,20 @@ def test_only_contaminated_rows_are_dropped_whatever_their_ids(spark, corpus):
     assert Counter(row[:2] for row in kept.collect()) == Counter(clean)
 
 
+def test_an_item_shorter_than_a_shingle_matches_where_it_stands_whole(spark):
+    items = [*enumerate(["Zog", "pim wex", "fu da gol", "bex nu, jil op", "PIM wex!", "?!", None])]
+    hits = ["zog", "ka Pim-Wex", "fu da gol ka ri to mu", f"{'ka ' * 20_000}zog bex nu jil op"]
+    docs = [*enumerate([*hits, "zogs wex pim", "fu da ka gol bex nu jil", "?!", None])]
+    expected = [(*pair, 1, 1, 1.0) for pair in [(0, 0), (1, 1), (1, 4), (2, 2), (3, 0), (3, 3)]]
+    search, tables = ContainmentSearch(), (documents(spark, docs), item_table(spark, items))
+    assert sorted(map(tuple, search.matches(*tables).collect())) == expected
+    assert sorted(row.doc_id for row in search.drop_contaminated(*tables).collect()) == [4, 5, 6, 7]
+    with duckdb.connect() as connection:
+        for name, table in zip(["documents", "benchmark"], tables, strict=True):
+            connection.register(name, table.toArrow())
+        assert sorted(connection.sql(CONTAINED_ITEMS).fetchall()) == expected
+
+
 def test_signatures_find_every_item_at_the_threshold_and_no_stranger():
     draw = random.Random(6)
     texts = [prose(draw, 4 + 5 * draw.randint(1, 14)) for _ in range(600)]
