@@ -6,6 +6,7 @@ Both are learned by stochastic gradient descent. Shards of the sample descend si
 the same parameters, which are averaged after every round (McDonald et al., 2010).
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,6 +20,7 @@ from adclick.llm.tasks import of_text
 
 # Features take some fifty bytes per character, so a very long text is read in sections.
 _SECTION_CHARS = 2**18
+_SECTION_OF_WHOLE_WORDS = re.compile(rf"\S.{{0,{_SECTION_CHARS}}}\S*", re.DOTALL)
 _SHORTEST_NGRAM = 2
 _LONGEST_NGRAM = 4
 # No mean of word vectors shows repetition. So one more vector counts for every word that repeats
@@ -91,9 +93,8 @@ class QualityModel:
 
     def buckets(self, text: str) -> Iterator[np.ndarray]:
         """The embeddings that a text averages, each as often as it counts, section by section."""
-        for start in range(0, len(text), _SECTION_CHARS):
-            if words := text[start : start + _SECTION_CHARS].split():
-                yield (_feature_hashes(words) // (2**32 // len(self.embeddings))).astype(np.intp)
+        for hashes in _feature_hashes(text):
+            yield (hashes // (2**32 // len(self.embeddings))).astype(np.intp)
 
     def _chance(self, docs: DataFrame) -> Column:
         return of_text(docs.sparkSession, self.chances, "DOUBLE")
@@ -116,13 +117,33 @@ class QualityModel:
         return embeddings, output, bias
 
 
-def _feature_hashes(words: list[str]) -> np.ndarray:
-    of_words = word_hashes(map(str.encode, words))
-    of_ngrams = ngram_hashes(code_points(f" {' '.join(words)} "), _LONGEST_NGRAM)
+def _feature_hashes(text: str) -> Iterator[np.ndarray]:
+    """The features of the whole text, in parts. They do not depend on where its sections end."""
+    of_words, carried = [], " "
+    for section in _SECTION_OF_WHOLE_WORDS.finditer(text):
+        words = section[0].split()
+        of_words.append(word_hashes(map(str.encode, words)))
+        pending, spaced = [of_words[-1]], f"{' '.join(words)} "
+        # One word can be longer than a section.
+        for start in range(0, len(spaced), _SECTION_CHARS):
+            chars = carried + spaced[start : start + _SECTION_CHARS]
+            yield np.concatenate([*pending, *_new_ngrams(chars, len(carried))])
+            pending, carried = [], chars[1 - _LONGEST_NGRAM :]
+    n_repeats = _n_repeats(np.concatenate(of_words)) if of_words else 0
+    for start in range(0, n_repeats, _SECTION_CHARS):
+        yield np.full(min(n_repeats - start, _SECTION_CHARS), _REPETITION_HASH)
+
+
+def _new_ngrams(chars: str, n_carried: int) -> list[np.ndarray]:
+    """The hashes of the n-grams that end after the first `n_carried` characters."""
+    by_length = ngram_hashes(code_points(chars), _LONGEST_NGRAM)
+    lengths = range(_SHORTEST_NGRAM, _LONGEST_NGRAM + 1)
+    return [by_length[n - 1][max(n_carried - n + 1, 0) :] for n in lengths]
+
+
+def _n_repeats(of_words: np.ndarray) -> int:
     runs = np.sort(ngram_hashes(of_words, _REPEATED_RUN)[-1])
-    n_repeats = sum(np.count_nonzero(part[1:] == part[:-1]) for part in (of_words, runs))
-    repeats = np.full(n_repeats, _REPETITION_HASH)
-    return np.concatenate([of_words, *of_ngrams[_SHORTEST_NGRAM - 1 :], repeats])
+    return sum(np.count_nonzero(part[1:] == part[:-1]) for part in (of_words, runs))
 
 
 def _bag(sections: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

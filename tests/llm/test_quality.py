@@ -6,6 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from adclick.llm.arrays import code_points, ngram_hashes, word_hashes
 from adclick.llm.quality import QualityModel
 from adclick.llm.sampling import Shard
 from tests.llm.corpus import documents, junk, labels, prose
@@ -52,6 +53,20 @@ def test_odd_texts_and_long_ones_with_a_good_beginning(spark, model):
     assert scores[3] > 0.5 > scores[4] == scores[5] >= 0
 
 
+@pytest.mark.parametrize("filler", ["", "x", "\u2003\n"], ids=["prose", "long word", "long gap"])
+def test_a_text_of_several_sections_has_the_features_of_the_whole(filler):
+    # Made up for the test: a passage that comes again more than a section later.
+    passage = prose(random.Random(4), 50_000)
+    text = f"{passage} {filler * 600_000} {passage}"
+    of_words = word_hashes(map(str.encode, text.split()))
+    of_ngrams = ngram_hashes(code_points(f" {' '.join(text.split())} "), 4)[1:]
+    runs = ngram_hashes(of_words, 3)[-1]
+    n_repeats = len(runs) - len(set(runs)) + np.count_nonzero(of_words[1:] == of_words[:-1])
+    expected = np.concatenate([of_words, *of_ngrams, np.zeros(n_repeats, np.uint32)]) >> 15
+    untrained = QualityModel(np.zeros((2**17, 1)), np.zeros((1, 2)), np.zeros(2))
+    assert np.array_equal(np.sort(np.concatenate([*untrained.buckets(text)])), np.sort(expected))
+
+
 def test_without_examples_every_text_scores_one_half(spark):
     untrained = QualityModel.fit(documents(spark, []), labels(spark, []))
     assert untrained.score(documents(spark, [])).collect() == []
