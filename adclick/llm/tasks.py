@@ -1,12 +1,6 @@
 """Running NumPy code inside Spark tasks, on pieces of bounded size."""
 
-import functools
-import io
-import uuid
-import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from importlib.util import find_spec
-from pathlib import Path
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,38 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-import adclick
 from adclick.llm.arrays import bounded_slices
 from adclick.llm.documents import whole_text
-from adclick.sources import folders
-from adclick.sources.scratch import application_folder
-
-Batches = Iterable[pa.RecordBatch]
+from adclick.shipping import Batches, ship_library
 
 _TEXT_BYTES_AT_ONCE = 2 * 2**20
 _GROUPED_ROWS_AT_ONCE = 100_000
 
 
-@functools.cache
-def ship_library(spark: SparkSession) -> None:
-    """Send this package to the session's executors, unless they can import it already."""
-    name, package = adclick.__name__, Path(adclick.__file__).parent
-
-    def probe(batches: Batches) -> Batches:
-        for _ in batches:
-            yield pa.record_batch({"found": [find_spec(name) is not None]})
-
-    if spark.range(0, 1, numPartitions=1).mapInArrow(probe, "found BOOLEAN").collect()[0].found:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    path = folders.qualified(spark, f"{application_folder(spark)}/library-{uuid.uuid4().hex}.zip")
-    folders.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-
-
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a bounded object. A Python worker keeps it, with its caches, from task to task."""
     ship_library(spark)
