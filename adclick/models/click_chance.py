@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from adclick.functions.rates import has_possible_counts, tally
 from adclick.operators.joins import JoinSide, attach, measure
-from adclick.schema import COUNTS, IDS, PLACE
+from adclick.schema import AD_IDS, COUNTS, IDS, PLACE
 from adclick.sources.scratch import materialize
 
 _KEYS = (*IDS, "place")
 _EVIDENCE = [f"{key}_evidence" for key in _KEYS]
+# These keys are joined first, so their evidence travels with the rows through later shuffles.
+_CARRIED = tuple(key for key in IDS if key not in AD_IDS)
 _RIDGE = 1e-3
 # Keeps a probability from reaching exactly 0 or 1 in floating point.
 _MAX_LOG_ODDS = 20.0
@@ -67,12 +69,10 @@ class ClickChanceModel:
             return F.log(clicks / misses) - _log_odds(prior)
 
         of_all, *out_of_fold = map(evidence, sources)
-        final = _split_by_key(counts, of_all)
+        final = measure([(_of_key(counts, key, of_all), [key]) for key in _KEYS])
         if not 0 < n_clicks < n_impressions:
             return cls(final, _log_odds(prior), [0.0] * len(_KEYS))
-        attached = attach(rows, _split_by_key(counts, F.array(*out_of_fold)))
-        own = {name: F.col(name)[F.col("fold")] for name in _EVIDENCE}
-        return cls(final, *_weigh(attached.withColumns(own)))
+        return cls(final, *_weigh(_with_own_evidence(rows, counts, out_of_fold)))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `probability`, strictly between 0 and 1. An unseen value gives no evidence."""
@@ -94,11 +94,24 @@ def _with_place(rows: DataFrame) -> DataFrame:
     return rows.withColumn("place", F.array(*PLACE).cast("string"))
 
 
-def _split_by_key(counts: DataFrame, evidence: Column) -> list[JoinSide]:
-    def table(key: str, name: str) -> DataFrame:
-        return counts.where(f"key_name = '{key}'").select("key_value", evidence).toDF(key, name)
-
-    return measure([(table(key, name), [key]) for key, name in zip(_KEYS, _EVIDENCE, strict=True)])
+def _of_key(counts: DataFrame, key: str, evidence: Column, *also: str) -> DataFrame:
+    own = counts.where(f"key_name = '{key}'")
+    return own.select("key_value", evidence, *also).toDF(key, f"{key}_evidence", *also)
+
+
+def _with_own_evidence(rows: DataFrame, counts: DataFrame, by_fold: Sequence[Column]) -> DataFrame:
+    """Add each key's evidence for the row's fold, without shuffling that for the other folds."""
+    of_all_folds, fold = F.array(*by_fold), F.col("fold")
+    occurs = (F.expr(f"without_{no}_impressions < all_impressions") for no in range(len(by_fold)))
+    in_folds = counts.select("*", F.posexplode(F.array(*occurs)).alias("fold", "occurs"))
+    sides = [
+        (_of_key(in_folds.where("occurs"), key, of_all_folds[fold], "fold"), [key, "fold"])
+        if key in _CARRIED
+        else (_of_key(counts, key, of_all_folds), [key])
+        for key in sorted(_KEYS, key=lambda key: key not in _CARRIED)
+    ]
+    lists = [f"{key}_evidence" for key in _KEYS if key not in _CARRIED]
+    return attach(rows, measure(sides)).withColumns({name: F.col(name)[fold] for name in lists})
 
 
 def _weigh(rows: DataFrame) -> tuple[float, list[float]]:
