@@ -22,7 +22,7 @@ from adclick.sources.scratch import materialize
 
 def key_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals and click rate of every value of each of the eight ids, over the whole log."""
-    return with_rate(key_totals(Warehouse(spark, data_dir).log))
+    return with_rate(key_totals(Warehouse(spark, data_dir).log, stored=True))
 
 
 def pair_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def training_pair_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_key_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log row with the unscaled click rate of each of its eight ids."""
     log = Warehouse(spark, data_dir).log
-    return attach(log, fit_rates(log, ID_RATES), counted=True)
+    return attach(log, fit_rates(log, ID_RATES, stored=True), counted=True)
 
 
 def attach_pair_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def attach_pair_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_key_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log row with the position-scaled click rate of each of its eight ids."""
-    return rate_features(Warehouse(spark, data_dir).log, ID_RATES)
+    return rate_features(Warehouse(spark, data_dir).log, ID_RATES, stored=True)
 
 
 def scale_pair_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,19 +64,20 @@ def scale_pair_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_log_rate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the whole log with all nine position-scaled rates: no cut and no lookups."""
-    return rate_features(Warehouse(spark, data_dir).log)
+    return rate_features(Warehouse(spark, data_dir).log, stored=True)
 
 
 def rates_for_unlabelled_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unlabelled row with the training log's nine rates, scaled by its own position."""
     tables = Warehouse(spark, data_dir)
-    return attach_scaled_rates(tables.unlabelled_log, fit_rates(tables.log))
+    return attach_scaled_rates(tables.unlabelled_log, fit_rates(tables.log, stored=True))
 
 
 def backfill_point_in_time_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each later line's nine scaled rates as known when its hour began, free of future clicks."""
     tables = Warehouse(spark, data_dir)
-    featured = point_in_time_features(tables.log, materialize(tables.later_log, "lines"))
+    lines = materialize(tables.later_log, "lines")
+    featured = point_in_time_features(tables.log, lines, stored=True)
     return featured.select(*LINE_KEY, "log_hour", *COUNTS, *SCALED_RATES)
 
 
