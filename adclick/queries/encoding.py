@@ -38,7 +38,8 @@ def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_full_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the whole log with the frequency rank of each of its eight ids."""
     log = Warehouse(spark, data_dir).log
-    return Vocabulary.fit(log, features=(), also_rank=IDS).with_indexes(log, IDS, counted=True)
+    vocabulary = Vocabulary.fit(log, features=(), also_rank=IDS, stored=True)
+    return vocabulary.with_indexes(log, IDS, counted=True)
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:

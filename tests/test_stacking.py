@@ -1,8 +1,9 @@
 """Stored logs are aggregated id by id, so that no task holds the values of all ids."""
 
 from adclick.operators import stacking
+from adclick.operators.encoding import Vocabulary
 from adclick.operators.rates import by_rate_key
-from adclick.schema import COUNTS
+from adclick.schema import COUNTS, IDS
 from tests.comparing import assert_same_table, plan_of
 
 
@@ -12,3 +13,10 @@ def test_a_large_stored_log_is_scanned_once_per_key(warehouse, odd_dir, monkeypa
     apart, together = (by_rate_key(log, COUNTS, stored=stored) for stored in (True, False))
     assert [plan_of(rows).count("FileScan") for rows in (apart, together)] == [9, 1]
     assert_same_table(apart, together.toArrow())
+
+
+def test_ranks_do_not_depend_on_the_scans(warehouse, odd_dir, monkeypatch):
+    monkeypatch.setattr(stacking, "_MAX_BYTES_IN_ONE_SCAN", 0)
+    log = warehouse(odd_dir).log
+    apart, together = (Vocabulary.fit(log, IDS, stored=stored).table for stored in (True, False))
+    assert_same_table(apart, together.toArrow())
