@@ -91,8 +91,9 @@ def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extend_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored training set with the later log added, in new slots where its ids are new."""
-    tables, folder = Warehouse(spark, data_dir), scratch_folder(spark, "extension")
-    write_delimited(with_label(tables.later_rows), f"{folder}/rows", TAB)
+    tables = Warehouse(spark, data_dir, compact_files=True)
+    folder = scratch_folder(spark, "extension")
+    write_delimited(with_label(tables.later_rows), f"{folder}/rows", TAB, compact=True)
     original, extended = _store_training_set(tables), f"{folder}/training-set"
     stages.extend_training_set(spark, original, files_in(f"{folder}/rows"), extended)
 
