@@ -4,6 +4,7 @@ from pathlib import Path
 
 from adclick.plans import stages
 from adclick.sources.delimited import TAB, files_in, read_delimited, write_delimited
+from tests.comparing import assert_same_table
 
 
 def suffixes(table):
@@ -20,3 +21,10 @@ def test_compact_files_are_short_and_keep_their_headers(spark, tmp_path):
 def test_the_feature_files_of_a_warehouse_can_be_compressed(spark, warehouse, odd_dir):
     pattern = warehouse(odd_dir, compact_files=True).feature_files
     assert suffixes(stages.read_feature_table(spark, pattern)) == {".gz"}
+
+
+def test_exported_raw_files_are_compressed(spark, warehouse, odd_dir, tmp_path):
+    log = warehouse(odd_dir).raw("ad_log")
+    back = stages.export_raw_files(log, {}, str(tmp_path)).read_log(spark)
+    assert suffixes(back) == {".gz"}
+    assert_same_table(back, log.replace("", None).toArrow())
