@@ -24,9 +24,12 @@ class KeyRates:
         schema = f"key_name STRING, key_value STRING, {TOTALS_SCHEMA}"
         self.table = TotalsTable(spark, folder, schema, ["key_name", "key_value"])
 
-    def add(self, log: DataFrame, load_id: str) -> bool:
-        """Fold typed log rows in. False if this load was added before."""
-        return self.table.add(key_totals(log), load_id)
+    def add(self, log: DataFrame, load_id: str, stored: bool = False) -> bool:
+        """Fold typed log rows in. False if this load was added before.
+
+        `stored` says that the rows are read straight from Parquet, which lets tasks hold less.
+        """
+        return self.table.add(key_totals(log, stored=stored), load_id)
 
     def read(self) -> DataFrame:
         """The rates, with the `outcome` of the latest load for each value."""

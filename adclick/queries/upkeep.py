@@ -14,7 +14,7 @@ from adclick.operators.pairs import frequent_pairs
 from adclick.plans.incremental import DailyAdRates, HourlyAdvertiserRates, KeyRates, PairCounts
 from adclick.plans.warehouse import Warehouse
 from adclick.schema import RAW_UNLABELLED_LOG
-from adclick.sources.scratch import scratch_folder
+from adclick.sources.scratch import materialize, scratch_folder
 from adclick.sources.versioned import read_appended
 from adclick.streaming import backfill, ingest, rates, rows
 from adclick.streaming.running import watch
@@ -27,9 +27,10 @@ def merge_key_rate_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Warehouse(spark, data_dir)
     stored = KeyRates(spark, scratch_folder(spark, "key-rates"))
-    stored.add(tables.log, "training-log")
+    stored.add(tables.log, "training-log", stored=True)
+    lines = materialize(tables.later_log, "lines")
     for _ in range(2):
-        stored.add(tables.later_log, "later-lines")
+        stored.add(lines, "later-lines", stored=True)
     return stored.read()
 
 
