@@ -9,7 +9,7 @@ from adclick.operators.joins import union_all
 from adclick.operators.rates import rate_features, with_label
 from adclick.plans import stages
 from adclick.plans.warehouse import Warehouse
-from adclick.schema import LOG_FIELDS, PAIR_RATE, TOKEN_LOOKUPS
+from adclick.schema import LOG_FIELDS, PAIR, PAIR_RATE, TOKEN_LOOKUPS
 from adclick.sources.delimited import (
     COMMA,
     TAB,
@@ -61,7 +61,8 @@ def combine_exported_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def combine_exported_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both click logs with their own targets, exported tab-separated and read by one pattern."""
     targets = [rate_features(log, PAIR_RATE) for log in _both_logs(spark, data_dir)]
-    return _through_files(targets, TAB)
+    # The rows of one ad share most of their fields, which compress when they are neighbours.
+    return _through_files([rows.sortWithinPartitions(*PAIR) for rows in targets], TAB)
 
 
 def export_later_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +91,6 @@ def _through_files(tables: list[DataFrame], separator: str) -> DataFrame:
     spark = tables[0].sparkSession
     folder = scratch_folder(spark, "export")
     for number, table in enumerate(tables):
-        write_delimited(table, f"{folder}/{number}", separator)
+        write_delimited(table, f"{folder}/{number}", separator, compact=True)
     pattern = files_in(f"{folder}/*")
     return read_delimited(spark, pattern, tables[0].schema, separator)

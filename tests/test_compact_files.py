@@ -3,6 +3,7 @@
 from pathlib import Path
 
 from adclick.plans import stages
+from adclick.queries import files
 from adclick.sources.delimited import TAB, files_in, read_delimited, write_delimited
 from tests.comparing import assert_same_table
 
@@ -28,3 +29,7 @@ def test_exported_raw_files_are_compressed(spark, warehouse, odd_dir, tmp_path):
     back = stages.export_raw_files(log, {}, str(tmp_path)).read_log(spark)
     assert suffixes(back) == {".gz"}
     assert_same_table(back, log.replace("", None).toArrow())
+
+
+def test_exported_targets_are_compressed(spark, odd_dir):
+    assert suffixes(files.combine_exported_targets(spark, odd_dir)) == {".gz"}
