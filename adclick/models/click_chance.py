@@ -16,14 +16,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adclick.functions.rates import has_possible_counts, tally
-from adclick.operators.joins import JoinSide, attach, measure
+from adclick.operators.joins import JoinSide, attach, measure, union_all
 from adclick.schema import AD_IDS, COUNTS, IDS, PLACE
+from adclick.sources.folders import rough_file_bytes
 from adclick.sources.scratch import materialize
 
 _KEYS = (*IDS, "place")
 _EVIDENCE = [f"{key}_evidence" for key in _KEYS]
 # These keys are joined first, so their evidence travels with the rows through later shuffles.
 _CARRIED = tuple(key for key in IDS if key not in AD_IDS)
+# Every scan reads all keys to find a row's fold, so keys with few values share one.
+_SUMMED_TOGETHER = (
+    ("query_id", "display_url"),
+    ("user_id", "advertiser_id", "place"),
+    ("title_id", "keyword_id"),
+    ("ad_id", "description_id"),
+)
+_MAX_BYTES_IN_ONE_SCAN = 64 * 2**20
 _RIDGE = 1e-3
 # Keeps a probability from reaching exactly 0 or 1 in floating point.
 _MAX_LOG_ODDS = 20.0
@@ -50,15 +59,7 @@ class ClickChanceModel:
         """
         fold = F.pmod(F.xxhash64(*_KEYS), n_folds).cast("int")
         rows = _with_place(log.where(has_possible_counts())).withColumn("fold", fold)
-        sources = {"all": "true", **{f"without_{no}": f"fold != {no}" for no in range(n_folds)}}
-        sums = [
-            tally(name, f"{source}_{name}s", condition)
-            for source, condition in sources.items()
-            for name in COUNTS
-        ]
-        by_key = rows.unpivot([*COUNTS, "fold"], list(_KEYS), "key_name", "key_value")
-        counts = by_key.groupBy("key_name", "key_value").agg(*sums)
-        counts = materialize(counts, "evidence", partition_by="key_name")
+        counts = _fold_totals(rows, n_folds)
         overall = [tally(f"all_{name}s", name) for name in COUNTS]
         n_clicks, n_impressions = counts.where("key_name = 'place'").agg(*overall).first()
         prior = (n_clicks + 0.5) / (n_impressions + 1)
@@ -68,7 +69,7 @@ class ClickChanceModel:
             misses = F.col(f"{source}_impressions") + prior_impressions - clicks
             return F.log(clicks / misses) - _log_odds(prior)
 
-        of_all, *out_of_fold = map(evidence, sources)
+        of_all, out_of_fold = evidence("all"), [evidence(f"without_{no}") for no in range(n_folds)]
         final = measure([(_of_key(counts, key, of_all), [key]) for key in _KEYS])
         if not 0 < n_clicks < n_impressions:
             return cls(final, _log_odds(prior), [0.0] * len(_KEYS))
@@ -94,6 +95,26 @@ def _with_place(rows: DataFrame) -> DataFrame:
     return rows.withColumn("place", F.array(*PLACE).cast("string"))
 
 
+def _fold_totals(rows: DataFrame, n_folds: int) -> DataFrame:
+    """Each key's clicks and impressions in `all` folds, and `without_<fold>`.
+
+    Only the folds' own sums are shuffled and stored, as most of those are 0. A large log is summed
+    a few keys at a time, so that a task's sums stay in memory.
+    """
+    folds, derived = range(n_folds), {}
+    groups = _SUMMED_TOGETHER if rough_file_bytes(rows) > _MAX_BYTES_IN_ONE_SCAN else [_KEYS]
+    by_key = union_all(
+        rows.unpivot([*COUNTS, "fold"], list(group), "key_name", "key_value") for group in groups
+    )
+    sums = (tally(name, f"{name}s_{no}", f"fold = {no}") for no in folds for name in COUNTS)
+    for name in COUNTS:
+        total = " + ".join(f"{name}s_{no}" for no in folds)
+        derived[f"all_{name}s"] = F.expr(total)
+        derived |= {f"without_{no}_{name}s": F.expr(f"{total} - {name}s_{no}") for no in folds}
+    totals = by_key.groupBy("key_name", "key_value").agg(*sums)
+    return materialize(totals, "evidence", "key_name", compact=True).withColumns(derived)
+
+
 def _of_key(counts: DataFrame, key: str, evidence: Column, *also: str) -> DataFrame:
     own = counts.where(f"key_name = '{key}'")
     return own.select("key_value", evidence, *also).toDF(key, f"{key}_evidence", *also)
@@ -123,5 +144,5 @@ def _weigh(rows: DataFrame) -> tuple[float, list[float]]:
     regression = GeneralizedLinearRegression(
         family="binomial", weightCol="impression", regParam=_RIDGE, tol=1e-4
     )
-    fitted = regression.fit(materialize(examples, "out-of-fold-evidence"))
+    fitted = regression.fit(materialize(examples, "out-of-fold-evidence", compact=True))
     return fitted.intercept, fitted.coefficients.toArray().tolist()

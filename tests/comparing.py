@@ -10,6 +10,11 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from adclick.session import BROADCAST_BYTES_SETTING
+
+# Settings under which no side is broadcast and every stored table counts as bulky.
+ALL_BULKY = {BROADCAST_BYTES_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "1"}
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of SQL over views of the tables in a folder."""

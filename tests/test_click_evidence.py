@@ -6,7 +6,7 @@ import pytest
 
 from adclick.models import click_chance
 from adclick.schema import AD_IDS
-from tests.comparing import plan_of
+from tests.comparing import ALL_BULKY, assert_same_table, plan_of, settings
 
 
 def test_a_row_is_joined_to_the_user_evidence_of_its_own_fold_only(spark, monkeypatch):
@@ -30,3 +30,17 @@ def test_a_row_is_joined_to_the_user_evidence_of_its_own_fold_only(spark, monkey
         others = [row.click for row in rows if row.user_id == own.user_id and row.fold != own.fold]
         odds = (sum(others) + 30 * prior) / (others.count(0) + 30 * (1 - prior))
         assert own.user_id_evidence == pytest.approx(math.log(odds * (1 - prior) / prior), abs=1e-9)
+
+
+def test_a_bulky_log_gets_the_same_evidence_without_being_shuffled(
+    spark, warehouse, odd_dir, monkeypatch
+):
+    weighed, log = [], warehouse(odd_dir).log
+    monkeypatch.setattr(click_chance, "_weigh", lambda rows: (weighed.append(rows), []))
+    click_chance.ClickChanceModel.fit(log)
+    monkeypatch.setattr(click_chance, "_MAX_BYTES_IN_ONE_SCAN", 0)
+    with settings(spark, ALL_BULKY):
+        click_chance.ClickChanceModel.fit(log)
+        small, bulky = weighed
+        assert "Exchange" not in plan_of(bulky)
+    assert_same_table(bulky, small.toArrow())
