@@ -1,15 +1,18 @@
 """How well an ad's texts match the search: cosines of TF-IDF weights."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adclick.operators.enrichment import Lookups, enrich
-from adclick.operators.joins import attach, count_copies, measure, union_all
+from adclick.operators.joins import attach, bucket_count, count_copies, store_side, union_all
 from adclick.schema import LOOKUP_FIELDS, TOKEN_LOOKUPS
-from adclick.sources.scratch import materialize
+from adclick.sources.folders import rough_file_bytes
+from adclick.sources.scratch import materialize, materialize_buckets
 
 _AD_TEXTS = ("keyword", "title", "description")
-_TEXT_KEY = ("lookup", "id", "digest", "copies")
+_TEXT_KEY = ("lookup", "id", "variant", "copies")
+# With a row per token, texts need about this many times the buckets that their files suggest.
+_TOKEN_ROWS_GROWTH = 4
 
 
 def with_text_similarities(log: DataFrame, lookups: Lookups) -> DataFrame:
@@ -19,38 +22,56 @@ def with_text_similarities(log: DataFrame, lookups: Lookups) -> DataFrame:
     """
 
     def cosine(text: str) -> str:
-        product = f"entry.value * coalesce({text}_tokens[entry.key], 0)"
-        total = f"aggregate(map_entries(query_tokens), 0D, (total, entry) -> total + {product})"
-        return f"{total} AS {text}_similarity"
+        query, other = "query_tokens", f"{text}_tokens"
+        product = f"entry.value * coalesce({other}.weights[entry.key], 0)"
+        total = f"aggregate(map_entries({query}.weights), 0D, (total, entry) -> total + {product})"
+        lengths = f"{query}.length * {other}.length"
+        return f"if({lengths} > 0, {total} / ({lengths}), 0D) AS {text}_similarity"
 
-    weighted = enrich(log, Lookups({**lookups.tables, **token_weights(lookups)}))
+    ids_alone = {name: table.select(table.columns[0]) for name, table in lookups.tables.items()}
+    weighted = enrich(log, Lookups({**ids_alone, **token_weights(lookups)}))
     return weighted.selectExpr(*log.columns, *map(cosine, _AD_TEXTS))
 
 
 def token_weights(lookups: Lookups) -> dict[str, DataFrame]:
-    """The token lookups with each text as a map from token to weight, scaled to length 1.
+    """The token lookups with each text as its `weights` by token, and that vector's `length`.
 
     A token weighs its count in the text times ln((N + 1) / (d + 1)), where d of all N rows of the
-    four lookups hold it. Weights are computed once per lookup row, never per log row.
+    four lookups hold it. Weights are computed once per lookup row, never per log row. They are
+    left unscaled, as they then take few different values and compress well.
     """
     texts = union_all(
         lookups.tables[name].select(F.lit(name), "*").toDF("lookup", "id", "text")
         for name in TOKEN_LOOKUPS
     )
-    pieces = r"explode_outer(array_remove(split(text, r'\|'), '')) AS token"
-    distinct = count_copies(texts, "copies").withColumn("digest", F.xxhash64("text"))
-    counts = materialize(count_copies(distinct.selectExpr(*_TEXT_KEY, pieces), "times"), "tokens")
+    n_buckets = bucket_count(_TOKEN_ROWS_GROWTH * _file_bytes(lookups), texts.sparkSession)
+
+    def together(table: DataFrame, *keys: str) -> DataFrame:
+        return materialize_buckets(table, keys, n_buckets) if n_buckets else table
+
+    pieces = r"array_remove(split(text, r'\|'), '')"
+    holders = texts.selectExpr(f"explode(array_distinct({pieces})) AS token").groupBy("token")
+    rarity = F.log((texts.count() + 1) / (F.count("*") + 1)).alias("rarity")
+    rarities = store_side(holders.agg(rarity), ["token"], "rarities")
+
+    # Nearly every id has one text, so its number among them takes next to no space.
+    variant = F.row_number().over(Window.partitionBy("lookup", "id").orderBy("text"))
+    distinct = count_copies(together(texts, "id"), "copies").withColumn("variant", variant)
+    tokens = distinct.selectExpr(*_TEXT_KEY, f"explode_outer({pieces}) AS token")
+    rated = together(attach(tokens, [rarities], n_buckets=n_buckets), "id", "variant")
 
-    rarity = F.log((texts.count() + 1) / (F.sum("copies") + 1)).alias("rarity")
-    rarities = materialize(counts.dropna(subset="token").groupBy("token").agg(rarity), "rarities")
     weight = F.col("times") * F.col("rarity")
-    by_text = attach(counts, measure([(rarities, ["token"])])).groupBy(*_TEXT_KEY)
     entries = F.sort_array(F.collect_list(F.when(weight > 0, F.struct("token", weight))))
-    vectors = by_text.agg(entries.alias("entries"), F.sqrt(F.sum(weight * weight)).alias("length"))
-    unit = "transform_values(map_from_entries(entries), (token, weight) -> weight / length) AS unit"
-    every_row = vectors.selectExpr("lookup", "id", unit, "explode(sequence(1, copies))")
-    stored = materialize(every_row, "token-weights", partition_by="lookup")
+    length = F.sqrt(F.sum(weight * weight)).alias("length")
+    vector = F.struct(F.map_from_entries(entries).alias("weights"), length).alias("vector")
+    vectors = count_copies(rated, "times").groupBy(*_TEXT_KEY).agg(vector)
+    every_row = vectors.selectExpr("lookup", "id", "vector", "explode(sequence(1, copies))")
+    stored = materialize(every_row, "token-weights", partition_by="lookup", compact=True)
     return {
-        name: stored.where(F.col("lookup") == name).select("id", "unit").toDF(*LOOKUP_FIELDS[name])
+        name: stored.where(f"lookup = '{name}'").select("id", "vector").toDF(*LOOKUP_FIELDS[name])
         for name in TOKEN_LOOKUPS
     }
+
+
+def _file_bytes(lookups: Lookups) -> int:
+    return sum(rough_file_bytes(lookups.tables[name]) for name in TOKEN_LOOKUPS)
