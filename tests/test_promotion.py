@@ -1,6 +1,7 @@
 """Retraining replaces the serving model only if that predicts the latest day better."""
 
 from datetime import timedelta
+from threading import Barrier
 
 from adclick.models.growing import ForestSettings
 from adclick.models.validation import settings_grid
@@ -35,3 +36,21 @@ def test_a_better_model_is_promoted_and_an_equal_one_is_not(spark, tmp_path):
     again = retrain(spark, data_dir, folder, grid).collect()
     assert [(row.rmse, row.is_serving) for row in again] == [(0.5, True), (0.5, False)]
     assert ModelStore(spark, folder).serving() == promoted
+
+
+def test_the_first_model_and_its_challenger_are_trained_side_by_side(spark, tmp_path, monkeypatch):
+    both_trained, add = Barrier(2, timeout=180), ModelStore.add
+
+    def when_both_trained(*arguments):
+        both_trained.wait()
+        return add(*arguments)
+
+    monkeypatch.setattr(ModelStore, "add", when_both_trained)
+    lookups = {name: [{key: "1"}] for name, key in LOOKUP_KEYS.items()}
+    logs = {"ad_log": [dict.fromkeys(LOG_FIELDS, "1")] * 10}
+    logs["log_lines"] = delivered(0, "12") + delivered(1, "122")
+    data_dir = tables.write(tmp_path, {**logs, **lookups})
+
+    compared = retrain(spark, data_dir, f"{tmp_path}/models", [ForestSettings(2, 0)]).collect()
+    counts = [(row.model_name, row.n_labelled, row.n_test) for row in compared]
+    assert counts == [("current", 10, 3), ("retrained", 12, 3)]
