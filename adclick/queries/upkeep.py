@@ -14,6 +14,7 @@ from adclick.operators.pairs import frequent_pairs
 from adclick.plans.incremental import DailyAdRates, HourlyAdvertiserRates, KeyRates, PairCounts
 from adclick.plans.warehouse import Warehouse
 from adclick.schema import RAW_UNLABELLED_LOG
+from adclick.session import run_together
 from adclick.sources.scratch import materialize, scratch_folder
 from adclick.sources.versioned import read_appended
 from adclick.streaming import backfill, ingest, rates, rows
@@ -85,7 +86,10 @@ def stream_hourly_advertiser_rates(spark: SparkSession, data_dir: str) -> DataFr
 def stream_score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placements scored as they arrive, by a model that was stored before the stream began."""
     tables = Warehouse(spark, data_dir)
-    model_folder, lookups = tables.model_folder, BatchEnricher(tables.lean_lookups)
+    lean = tables.lean_lookups.measured()
+    model_folder, lookups = run_together(
+        spark, lambda: tables.model_folder, lambda: BatchEnricher(lean)
+    )
     inbox, folder = scratch_folder(spark, "inbox"), scratch_folder(spark, "predictions")
     for _ in backfill.deliver_rows(tables.raw("unlabelled_log"), inbox):
         arriving = watch(spark, inbox, RAW_UNLABELLED_LOG)
