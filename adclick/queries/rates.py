@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adclick.operators.homes import HOME
 from adclick.operators.joins import attach
 from adclick.operators.ordering import first_rows
 from adclick.operators.rates import (
     attach_scaled_rates,
     fit_rates,
+    grouped_by_ad,
     key_totals,
     point_in_time_features,
     rate_features,
@@ -42,8 +44,8 @@ def training_pair_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_key_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log row with the unscaled click rate of each of its eight ids."""
-    log = Warehouse(spark, data_dir).log
-    return attach(log, fit_rates(log, ID_RATES, stored=True), counted=True)
+    log = grouped_by_ad(Warehouse(spark, data_dir).log, ID_RATES)
+    return attach(log, fit_rates(log, ID_RATES, stored=True), counted=True).drop(HOME)
 
 
 def attach_pair_rate(spark: SparkSession, data_dir: str) -> DataFrame:

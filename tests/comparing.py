@@ -8,9 +8,11 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from adclick.session import BROADCAST_BYTES_SETTING
+from adclick.sources.scratch import application_folder
 
 # Settings under which no side is broadcast and every stored table counts as bulky.
 ALL_BULKY = {BROADCAST_BYTES_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "1"}
@@ -63,6 +65,17 @@ def files_under(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
 
 
+def scratch_files(spark: SparkSession) -> set[Path]:
+    """The Parquet files that the session's jobs have stored between their steps."""
+    return set(Path(application_folder(spark)).rglob("part-*.parquet"))
+
+
+def rows_holding(column: str, files: set[Path]) -> int:
+    """The number of rows in those of the Parquet files that have a column."""
+    footers = map(pq.read_metadata, files)
+    return sum(footer.num_rows for footer in footers if column in footer.schema.names)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, field.type) for field in table.schema]
 
