@@ -1,9 +1,12 @@
 """A bulky log is stored once, however many large tables it meets."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from adclick.operators.homes import in_sortable_parts
 from adclick.operators.rates import grouped_by_ad
-from adclick.queries import rates
+from adclick.queries import preparation, rates
+from adclick.session import split_bytes
 from adclick.sources.scratch import materialize
 from adclick.sources.tables import read_table
 from tests.comparing import ALL_BULKY, rows_holding, scratch_files, settings
@@ -30,3 +33,27 @@ def test_one_task_sums_an_ad_unless_the_ad_is_hot(spark):
     assert sizes.sum() == 90_000
     assert sizes.max() < 1.5 * 90_000 / spark.sparkContext.defaultParallelism
     assert len(seen.drop_duplicates()) < 1.1 * 10_000
+
+
+def test_five_lookups_cost_one_copy_of_the_log(spark, odd_dir):
+    before = scratch_files(spark)
+    with settings(spark, ALL_BULKY):
+        preparation.enrich_full_log(spark, odd_dir)
+    n_stored = rows_holding("ad_depth", scratch_files(spark) - before)
+    assert 1 <= n_stored / read_table(spark, odd_dir, "ad_log").count() < 1.1
+
+
+def test_a_split_too_large_to_sort_is_shared_between_tasks(spark):
+    log = spark.range(0, 4_000, numPartitions=1).selectExpr("id", "nullif(id % 999, 7) AS key")
+    stored = materialize(log, "log")
+    a_gigabyte_each = 2**30 * spark.sparkContext.defaultParallelism
+    parts = in_sortable_parts(stored, ["key"], 16, a_gigabyte_each)
+    assert sorted(parts.collect()) == log.collect()
+    assert max(size for _, size in parts.groupBy(F.spark_partition_id()).count().collect()) < 1_500
+    assert in_sortable_parts(stored, ["key"], 16, 2**20) is stored
+
+
+@pytest.mark.parametrize("setting", ["16m", "16MB", "16384k", "16777216", "16777216b"])
+def test_the_split_size_is_read_in_any_unit(spark, setting):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": setting}):
+        assert split_bytes(spark) == 16 * 2**20
